@@ -1,0 +1,27 @@
+"""Playing a table's history into a running stream, one period at a time."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+
+from slopefit.sources.files import SharedPath, work_folder
+from slopefit.sources.loads import split_into_loads
+from slopefit.streaming.runtime import read_stream
+
+
+class Replay:
+    """`stream` shows a period's rows, unchanged, once that period has been delivered."""
+
+    def __init__(self, rows: DataFrame, period: Column):
+        spark = rows.sparkSession
+        self._waiting = split_into_loads(rows, period)
+        self._inbox = SharedPath(spark, work_folder(spark, "inbox"))
+        self._inbox.make_folder()
+        self.periods = list(self._waiting)
+        self.stream = read_stream(spark, f"{self._inbox}/*", rows.schema.toDDL())
+
+    def deliver(self, period: date) -> bool:
+        """Release a period's files together, and tell whether it has any."""
+        if folder := self._waiting.pop(period, None):
+            folder.move_to(self._inbox / period.isoformat())
+        return folder is not None
