@@ -26,9 +26,9 @@ BAD_INDICES = "bad_indices"
 BAD_FEATURE = "bad_feature"
 BAD_LABEL = "bad_label"
 
-# Up to this width a dot product is written out term by term, which Spark compiles.
-# Longer ones use higher-order functions, which it interprets.
-MAX_UNROLLED_WIDTH = 64
+# Up to this width a dot product is written out term by term, which is several times faster than
+# higher-order functions. Longer ones would outgrow the method size that the JVM compiles.
+MAX_UNROLLED_WIDTH = 32
 
 
 def width_metadata(width: int) -> dict:

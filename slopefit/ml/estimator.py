@@ -201,7 +201,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             return objective.scaling.from_terms(np.array(terms))
         if self.getLoss() == "huber" and self.getOptimizer() == "spectral" and moments:
             # Least squares costs no further pass and lies close by, unless outliers are extreme.
-            near = objective.scaling.from_terms(moments.least_squares()[0])
+            near = objective.scaling.from_terms(moments.least_squares())
             return min(zero, near, key=lambda theta: objective.at(theta).value)
         return zero
 

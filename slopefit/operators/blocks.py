@@ -4,6 +4,7 @@ A block is only a unit of computation. Its size never changes a result beyond ro
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,8 @@ class SparseBlock:
 
     def column_sums(self, row_factors: np.ndarray, power: int = 1) -> np.ndarray:
         """Xᵀ r, with each stored entry of X first raised to `power`."""
-        entries = self._values**power * row_factors[self._rows]
-        return np.bincount(self._columns, entries, self._shape[1])
+        values = self._values if power == 1 else self._values**power
+        return np.bincount(self._columns, values * row_factors[self._rows], self._shape[1])
 
 
 def block_of(batch: pa.RecordBatch, width: int) -> DenseBlock | SparseBlock:
@@ -65,12 +66,47 @@ def row_weights(batch: pa.RecordBatch) -> np.ndarray:
     return batch["weight"].to_numpy() if "weight" in batch.column_names else np.ones(len(batch))
 
 
+def split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch for each value of its integer column `part`."""
+    parts, counts = np.unique(batch["part"].to_numpy(), return_counts=True)
+    ordered = batch.sort_by("part") if len(parts) > 1 else batch
+    for part, (start, stop) in zip(parts.tolist(), pairwise([0, *counts.cumsum()])):
+        yield part, ordered[start:stop]
+
+
+def pack_blocks(rows: DataFrame) -> DataFrame:
+    """One row `part, packed` per block, holding the block in Arrow's own format.
+
+    Spark converts arrays to Arrow element by element. Packed blocks pay for that once, and each
+    later pass over their cache only copies bytes.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, block in split_by_part(batch):
+                sink, block = pa.BufferOutputStream(), block.drop_columns("part")
+                with pa.ipc.new_stream(sink, block.schema) as writer:
+                    writer.write_batch(block)
+                yield pa.record_batch({"part": [part], "packed": [sink.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, "part bigint, packed binary")
+
+
+def unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The non-empty blocks in a batch of packed or of plain rows."""
+    if "packed" in batch.column_names:
+        for packed in batch["packed"]:
+            yield from pa.ipc.open_stream(packed.as_buffer())
+    elif batch.num_rows:
+        yield batch
+
+
 def partition_sums(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """Add up `measure` over each partition's blocks; one row `slot, total` per vector element."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore", invalid="ignore"):
-            totals = sum(measure(batch) for batch in batches if batch.num_rows)
+            totals = sum(measure(block) for batch in batches for block in unpack(batch))
         if isinstance(totals, np.ndarray):
             slots = np.arange(totals.size, dtype=np.int32)
             yield pa.record_batch({"slot": slots, "total": totals.astype(np.float64).ravel()})

@@ -70,6 +70,7 @@ class Examples:
 
     rows: DataFrame
     width: int
+    holds_out: bool
 
     @classmethod
     def of(cls, table: DataFrame, roles: Roles = Roles()) -> "Examples":
@@ -86,7 +87,8 @@ class Examples:
         if roles.weight:
             columns["weight"] = F.col(roles.weight).cast("double")
             table = table.where(~columns["weight"].eqNullSafe(0.0))
-        return cls(table.select(*(column.alias(name) for name, column in columns.items())), width)
+        rows = table.select(*(column.alias(name) for name, column in columns.items()))
+        return cls(rows, width, holds_out=bool(roles.held_out))
 
     @property
     def sparse(self) -> bool:

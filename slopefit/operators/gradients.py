@@ -40,12 +40,13 @@ def column_sums(
     rows: DataFrame,
     feature_cols: Sequence[str],
     terms: Sequence[float],
-    label_col: str = "label",
+    label_col: str | None = "label",
     threshold: float = math.inf,
 ) -> DataFrame:
     """One row with the array `sums`, by plain aggregation over unweighted scalar columns.
 
-    The loss is r²/2 up to `threshold` and grows linearly beyond it (Huber's loss).
+    The loss is r²/2 up to `threshold` and grows linearly beyond it (Huber's loss). Without a
+    `label_col`, all labels are 0.
     """
     *weights, intercept = map(float, terms)
     residual, clipped = F.col("_residual"), F.col("_residual")
@@ -55,18 +56,19 @@ def column_sums(
     loss = F.sum(clipped * (residual - clipped * 0.5))
     slopes = [F.sum(clipped * F.col(name)) for name in feature_cols]
     sums = F.array(n, n, loss, *slopes, F.sum(clipped))
-    errors = weighted_sum(feature_cols, weights) + intercept - F.col(label_col)
+    errors = weighted_sum(feature_cols, weights) + intercept - (F.col(label_col) if label_col else 0)
     return rows.withColumn("_residual", errors).agg(sums.alias("sums"))
 
 
 def block_measure(
-    terms: np.ndarray, threshold: float = math.inf
+    terms: np.ndarray, label_col: str | None = "label", threshold: float = math.inf
 ) -> Callable[[pa.RecordBatch], np.ndarray]:
     """The same sums for one block of dense or sparse rows: r = X w + b - y, then Xᵀ r."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         block, weight = block_of(batch, len(terms) - 1), row_weights(batch)
-        residual = block.times(terms[:-1]) + terms[-1] - batch["label"].to_numpy()
+        label = batch[label_col].to_numpy() if label_col else 0.0
+        residual = block.times(terms[:-1]) + terms[-1] - label
         clipped = np.clip(residual, -threshold, threshold)
         pull = weight * clipped
         leading = [len(batch), weight.sum(), pull @ (residual - clipped * 0.5)]

@@ -62,6 +62,10 @@ def solve_groups(
     table: DataFrame, keys: Sequence[str], width: int, ridge: float = 0.0
 ) -> DataFrame:
     """The minimiser of sum(r²) + ridge * sum(w²) for each group that has exactly one."""
-    unique = StructField("is_unique", BooleanType())
-    models = _fit_groups(table, keys, width, lambda groups: groups.least_squares(ridge), unique)
-    return (models if ridge else models.where("is_unique")).drop("is_unique")
+
+    def solve(groups: Moments) -> tuple[np.ndarray, np.ndarray]:
+        unique = np.full(len(groups.n), True) if ridge else groups.has_unique_fit()
+        return groups.least_squares(ridge), unique
+
+    models = _fit_groups(table, keys, width, solve, StructField("is_unique", BooleanType()))
+    return models.where("is_unique").drop("is_unique")

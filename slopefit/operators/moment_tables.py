@@ -6,8 +6,10 @@ per partition through the shuffle.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidInput
-from slopefit.operators.blocks import row_weights, to_matrix
+from slopefit.operators.blocks import row_weights, split_by_part, to_matrix, unpack
 from slopefit.operators.moments import Moments
 
 MOMENT_COLUMNS = ("n", "weight", "mean", "scatter", "low", "high")
@@ -37,32 +39,28 @@ def column_moments(
     It uses built-in aggregates only, so it also works on streams.
     """
     n = F.count("*")
-    pairs = combinations_with_replacement(columns, 2)
+    covariances = (
+        F.var_pop(first) if first == second else F.covar_pop(first, second)
+        for first, second in combinations_with_replacement(columns, 2)
+    )
     table = rows.groupBy(*keys).agg(
         n.alias("n"),
         n.cast("double").alias("weight"),
         F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*(F.covar_pop(first, second) * n for first, second in pairs)).alias("scatter"),
+        F.array(*(covariance * n for covariance in covariances)).alias("scatter"),
         F.array(*map(F.min, columns)).alias("low"),
         F.array(*map(F.max, columns)).alias("high"),
     )
     return table if keys else table.where("n > 0")
 
 
-def _split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    parts, counts = np.unique(batch["part"].to_numpy(), return_counts=True)
-    ordered = batch.sort_by("part") if len(parts) > 1 else batch
-    for part, (start, stop) in zip(parts.tolist(), pairwise([0, *counts.cumsum()])):
-        yield part, ordered[start:stop]
-
-
 def _reduce_partitions(rows: DataFrame, measure: Callable[[pa.RecordBatch], Moments]) -> DataFrame:
     """One row of moments per partition and `part`, holding one block of rows at a time."""
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, Moments] = {}
         for batch in batches:
-            for part, block in _split_by_part(batch):
+            for part, block in split_by_part(batch):
                 found = measure(block)
                 totals[part] = Moments.merge([totals[part], found]) if part in totals else found
         if totals:
@@ -72,9 +70,12 @@ def _reduce_partitions(rows: DataFrame, measure: Callable[[pa.RecordBatch], Mome
     return rows.mapInArrow(reduce_partition, _SCHEMA)
 
 
-def _measure_rows(block: pa.RecordBatch) -> Moments:
-    matrix = np.column_stack([to_matrix(block["values"]), block["label"].to_numpy()])
-    return Moments.of(matrix, row_weights(block))
+def _measure_rows(batch: pa.RecordBatch) -> Moments:
+    def measure(block: pa.RecordBatch) -> Moments:
+        matrix = np.column_stack([to_matrix(block["values"]), block["label"].to_numpy()])
+        return Moments.of(matrix, row_weights(block))
+
+    return Moments.merge([measure(block) for block in unpack(batch)])
 
 
 def _measure_moments(block: pa.RecordBatch) -> Moments:
@@ -91,7 +92,7 @@ def block_moments(rows: DataFrame, parts: int = 1) -> DataFrame:
     """A moment table for dense vectors, by the matrix product XᵀX on blocks of rows.
 
     Args:
-        rows: valid rows `values, label, part` and optionally `weight`.
+        rows: valid rows `values, label, part` and optionally `weight`; plain or packed.
         parts: how many values `part` can take. The result has a few rows for each.
     """
     return _merge_in_lanes(_reduce_partitions(rows, _measure_rows), parts)
@@ -104,17 +105,20 @@ def merge_moments(table: DataFrame, part: Column) -> DataFrame:
     return _reduce_partitions(partial.repartition("part"), _measure_moments)
 
 
-def collect_moments(table: DataFrame, key: str = "part") -> dict:
-    """Fetch a moment table with a bounded number of keys, merging rows of the same key."""
+def collect_moments(table: DataFrame, key: str = "part", *more_keys: str) -> dict:
+    """Fetch a moment table with a bounded number of keys, merging rows of the same key.
+
+    With several key columns, the result is keyed by tuples.
+    """
     found = table.toArrow().combine_chunks()
     if not found.num_rows:
         return {}
     stack = Moments.from_arrow(found.to_batches()[0])
     if not (np.isfinite(stack.scatter).all() and np.isfinite(stack.mean).all()):
         raise InvalidInput("some values are not finite, or too large to be squared")
-    positions: dict = {}
-    for position, value in enumerate(found[key].to_pylist()):
-        positions.setdefault(value, []).append(position)
+    positions = defaultdict(list)
+    for position, value in enumerate(found.select([key, *more_keys]).to_pylist()):
+        positions[itemgetter(key, *more_keys)(value)].append(position)
     return {
         value: stack[rows[0]] if len(rows) == 1 else stack[np.array(rows)].total()
         for value, rows in positions.items()

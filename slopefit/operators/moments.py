@@ -169,12 +169,16 @@ class Moments:
         roots = inverse(np.sqrt(np.where(kept, values, 0.0)))
         return factor[..., :, None] * vectors * roots[..., None, :], kept.sum(axis=-1)
 
-    def least_squares(self, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Terms that minimise sum(r²) + ridge * sum(w²), and whether they are the only ones."""
-        basis, rank = self.whitening(ridge)
+    def least_squares(self, ridge: float = 0.0) -> np.ndarray:
+        """Terms that minimise sum(r²) + ridge * sum(w²); any such terms if there are several."""
+        basis, _ = self.whitening(ridge)
         weights = np.matvec(basis, np.vecmat(self.scatter[..., :-1, -1], basis))
         intercept = self.mean[..., -1] - np.vecdot(self.mean[..., :-1], weights)
-        return with_last(weights, intercept), rank == self.width
+        return with_last(weights, intercept)
+
+    def has_unique_fit(self) -> bool | np.ndarray:
+        """Whether no feature is constant or a linear mix of the others."""
+        return self.whitening()[1] == self.width
 
     def condition(self) -> float:
         """The ratio of the steepest curvature to the flattest, after standardization."""

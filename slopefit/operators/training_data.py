@@ -12,12 +12,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.errors import NoTrainingRows
-from slopefit.operators.blocks import block_of, block_sums, row_weights
+from slopefit.operators.blocks import block_of, block_sums, pack_blocks, row_weights
 from slopefit.operators.examples import (
     HELD_OUT,
     MAX_DENSE_WIDTH,
@@ -77,34 +76,37 @@ class ScannedData:
     `moments` is None for sparse and very wide rows.
     """
 
-    def __init__(self, rows: DataFrame, width: int, threshold: float):
+    def __init__(self, rows: DataFrame, width: int, sparse: bool, threshold: float):
         self._rows, self._width, self._threshold = rows, width, threshold
         self._partitions = rows.rdd.getNumPartitions()
         training = self._select(None)
-        if "indices" in rows.columns or width > MAX_DENSE_WIDTH:
+        if sparse or width > MAX_DENSE_WIDTH:
             self.moments = None
             self.profile, self.listed = _profile_columns(training, width, self._partitions)
         else:
-            whole = ReducedData(_moments_by_part(training.withColumn("part", F.lit(0)), width, 1))
+            whole = ReducedData(_moments_by_part(training, width, parts=1))
             self.moments, self.profile, self.listed = whole.moments, whole.profile, whole.listed
 
     def _select(self, part: int | None) -> DataFrame:
         return self._rows.where(f"part != {HELD_OUT}" if part is None else f"part = {part}")
 
-    def _scan(self, rows: DataFrame, terms: np.ndarray) -> Gradient | None:
-        if "values" in self._rows.columns:
-            measure, size = block_measure(terms, self._threshold), LEADING_SUMS + len(terms)
-            return Gradient.from_sums(block_sums(rows, measure, size, self._partitions))
-        sums = column_sums(rows, _scalar_names(self._width), terms, threshold=self._threshold)
-        return Gradient.from_sums(np.array(sums.collect()[0].sums, dtype=np.float64))
+    def _scan(self, terms: np.ndarray, part: int | None, label_col: str | None) -> Gradient | None:
+        rows = self._select(part)
+        if "packed" in self._rows.columns:
+            measure = block_measure(terms, label_col, self._threshold)
+            sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
+        else:
+            names = _scalar_names(self._width)
+            sums = column_sums(rows, names, terms, label_col, self._threshold).first().sums
+        return Gradient.from_sums(np.array(sums, dtype=np.float64))
 
     def gradient(self, terms: np.ndarray, part: int | None = None) -> Gradient | None:
         """The gradient over one part, or all training rows; None if the part is empty."""
-        return self._scan(self._select(part), terms)
+        return self._scan(terms, part, "label")
 
     def curvature(self, direction: np.ndarray, part: int | None = None) -> float:
         """The mean squared change of the predictions per unit moved along `direction`."""
-        return 2 * self._scan(self._select(part).withColumn("label", F.lit(0.0)), direction).loss
+        return 2 * self._scan(direction, part, label_col=None).loss
 
 
 TrainingData = ReducedData | ScannedData
@@ -121,8 +123,10 @@ def moments_by_batch(examples: Examples, batchings: Sequence[Batching]) -> list[
     offsets = list(accumulate((batching.parts for batching in batchings[:-1]), initial=0))
     parts = [batching.part() + offset for batching, offset in zip(batchings, offsets)]
     rows = _fastest_layout(examples, F.explode(F.array(*parts)) if len(parts) > 1 else parts[0])
+    undivided = list(batchings) == [Batching()] and not examples.holds_out
     with refusing_invalid_rows():
-        found = _moments_by_part(rows, examples.width, offsets[-1] + batchings[-1].parts)
+        count = 1 if undivided else sum(batching.parts for batching in batchings)
+        found = _moments_by_part(rows, examples.width, count)
     return [
         {
             part - offset: moments
@@ -145,10 +149,10 @@ def scanning(
     if batching.count > 1:
         # Spark skips cached blocks by their extremes, so each step decodes only its own batch.
         rows = rows.sortWithinPartitions("part")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    rows = (pack_blocks(rows) if "values" in rows.columns else rows).persist()
     try:
         with refusing_invalid_rows():
-            data = ScannedData(rows, examples.width, threshold)
+            data = ScannedData(rows, examples.width, examples.sparse, threshold)
         yield data
     finally:
         rows.unpersist()
@@ -169,9 +173,13 @@ def _fastest_layout(examples: Examples, part: Column) -> DataFrame:
 
 
 def _moments_by_part(rows: DataFrame, width: int, parts: int) -> dict[int, Moments]:
-    if "values" in rows.columns:
-        return collect_moments(block_moments(rows, parts))
-    return collect_moments(column_moments(rows, [*_scalar_names(width), "label"], ["part"]))
+    """The moments of each part or, if `parts` is 1, of all rows as part 0."""
+    columns, only_part = [*_scalar_names(width), "label"], {"part": F.lit(0)} if parts == 1 else {}
+    if columns[0] not in rows.columns:
+        return collect_moments(block_moments(rows.withColumns(only_part), parts))
+    # An aggregation without a key needs no hash table and runs twice as fast.
+    table = column_moments(rows, columns, [] if only_part else ["part"])
+    return collect_moments(table.withColumns(only_part))
 
 
 def _profile_columns(rows: DataFrame, width: int, partitions: int) -> tuple[Profile, np.ndarray]:

@@ -5,7 +5,11 @@ A load adds the moments of its own rows and subtracts those of the versions that
 untouched rows are never measured again.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -16,41 +20,67 @@ from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_week
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
+from slopefit.operators.joins import lookup_join
 from slopefit.operators.moment_tables import collect_moments, column_moments, moments_of_columns
 from slopefit.operators.moments import Moments, diagonal
 from slopefit.plans.inputs import FEATURES_AND_LABEL, TERM_COLUMNS
-from slopefit.sources.files import work_folder
+from slopefit.sources.files import materialize, work_folder
 from slopefit.sources.journal import Journal
 from slopefit.sources.tables import read_table, report
 
-_VERSION_SCHEMA = "obs_id bigint, received_at timestamp, x0 double, x1 double, x2 double, label double"
-_VERSION_COLUMNS = ("obs_id", "received_at", *FEATURES_AND_LABEL)
-
-# The rows of one id are spread over this many lanes, so that a huge id fills no single task.
-_LANES = 1024
+_VERSION_SCHEMA = (
+    "obs_id bigint, received_at timestamp, x0 double, x1 double, x2 double, label double, "
+    "week date, replaced_in date"
+)
 
 # Subtraction loses the digits that the removed rows held. Once a column's sum of squares has fallen
 # to this share of its peak, the moments are measured afresh.
 _REMEASURE_BELOW = 1e-3
 
 
+@dataclass
+class _Load:
+    """The journal's record of a finished load.
+
+    Attributes:
+        versions: the folder that holds the load's rows.
+        moments: those of the training set after the load; None if it is empty.
+        peak: each column's largest sum of squares since the moments were last measured.
+        terms, model: the fit and the folder it was saved to; None if it isn't unique.
+    """
+
+    week: str
+    versions: str
+    moments: dict | None = None
+    peak: list[float] | float = 0.0
+    terms: list[float] | None = None
+    model: str | None = None
+
+
 def winning_versions(rows: DataFrame) -> DataFrame:
-    """Each id's latest distinct rows of each week, with that `week` and the one that replaced them.
+    """Each id's latest distinct rows of each `week`, and the week they were `replaced_in`, if any.
 
-    `replaced_in` is null for current rows. Rows that tie on `received_at` but differ all stay.
+    Rows that tie on `received_at` but differ all stay. Ids and times alone decide which few rows
+    have rivals, so the values of all others are neither sorted nor compared.
     """
-    lane = F.pmod(F.xxhash64(*_VERSION_COLUMNS), _LANES)
-    versions = rows.distinct().withColumns({"week": utc_week("received_at"), "lane": lane})
-    lanes = versions.groupBy("obs_id", "week", "lane").agg(F.max("received_at").alias("newest"))
-    history = Window.partitionBy("obs_id").orderBy(F.unix_date("week"))
-    winners = lanes.select(
-        "obs_id",
-        "week",
-        "lane",
-        F.max("newest").over(history).alias("received_at"),
-        F.min("week").over(history.rangeBetween(1, Window.unboundedFollowing)).alias("replaced_in"),
+    weeks = rows.groupBy("obs_id", F.col("week").alias("_week")).agg(
+        F.max("received_at").alias("_newest"), F.count("*").alias("_rows")
     )
-    return versions.join(winners, ["obs_id", "week", "lane", "received_at"]).drop("lane")
+    next_week = F.lead("_week").over(Window.partitionBy("obs_id").orderBy("_week"))
+    contested = weeks.withColumn("replaced_in", next_week).where("_rows > 1 OR replaced_in IS NOT NULL")
+    contested = materialize(contested.drop("_rows"), "contested-ids")
+    joined = lookup_join(rows, contested, "obs_id", F.col("week") == F.col("_week"))
+    winners = joined.where(F.col("received_at") == F.col("_newest")).distinct()
+    return joined.where(F.isnull("_newest")).union(winners).drop("_week", "_newest")
+
+
+def _weekly_changes(versions: DataFrame) -> dict[tuple[str, date], Moments]:
+    """The moments of the usable rows that are `added` and `removed` in each week."""
+    changes = F.stack(F.lit(2), F.lit("added"), "week", F.lit("removed"), "replaced_in")
+    usable = versions.where(all_finite(FEATURES_AND_LABEL))
+    rows = usable.select(changes.alias("change", "week"), *FEATURES_AND_LABEL).dropna()
+    table = column_moments(rows, FEATURES_AND_LABEL, ["change", "week"])
+    return collect_moments(table, "change", "week")
 
 
 class IncrementalTrainer:
@@ -58,99 +88,92 @@ class IncrementalTrainer:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
-        self._loads = Journal(spark, f"{path}/loads")
+        self._journal = Journal(spark, f"{path}/loads")
 
     def apply(self, arrivals: DataFrame) -> None:
         """Merge the whole weeks in `arrivals` that follow the last finished load, oldest first.
 
         Finished weeks are ignored, so repeating a call changes nothing. However many loads are
-        pending, they share one pass.
+        pending, they share their passes over the rows.
         """
-        last = self._loads.latest()
-        finished = F.lit(last["week"] if last else date.min.isoformat()).cast("date")
-        pending = arrivals.where(utc_week("received_at") > finished).select(*_VERSION_COLUMNS)
-        if last:
-            touched = self._stored_versions().join(pending.select("obs_id").distinct(), "obs_id")
-            pending = pending.unionByName(touched)
-        folder = f"versions/{uuid4().hex}"
-        relevant = winning_versions(pending).where(F.nvl("replaced_in", "week") > finished)
-        relevant.write.parquet(f"{self._path}/{folder}")
+        finished = self._finished_loads()
+        cutoff = F.lit(finished[-1].week if finished else date.min.isoformat()).cast("date")
+        rows = arrivals.select("obs_id", "received_at", *FEATURES_AND_LABEL)
+        rows = rows.withColumn("week", utc_week("received_at")).where(F.col("week") > cutoff)
+        if finished:
+            ids = rows.select("obs_id", F.lit(True).alias("_touched")).distinct()
+            earlier = lookup_join(self._stored_rows(finished), ids, "obs_id").where("_touched")
+            rows = rows.unionByName(earlier.drop("_touched"))
 
-        stored = self._spark.read.schema(relevant.schema).parquet(f"{self._path}/{folder}")
-        weeks = stored.where(F.col("week") > finished).select("week").distinct().collect()
-        changes = _moments_by_change(stored)
+        folder = f"versions/{uuid4().hex}"
+        changing = winning_versions(rows).where(F.coalesce("replaced_in", "week") > cutoff)
+        changing.write.parquet(f"{self._path}/{folder}")
+        versions = self._read_versions(folder)
+        changes = _weekly_changes(versions)
+        weeks = versions.select("week").where(F.col("week") > cutoff).distinct().collect()
         for (week,) in sorted(weeks):
-            self._commit(week, folder, changes.get(f"+{week}"), changes.get(f"-{week}"))
+            load = _Load(week.isoformat(), folder)
+            self._merge(load, finished, changes.get(("added", week)), changes.get(("removed", week)))
+            self._refit(load)
+            self._journal.append(asdict(load))
+            finished.append(load)
 
     def history(self) -> DataFrame:
         """The training set's size and its fit after each load; nulls if the fit isn't unique."""
-        loads = [
-            (date.fromisoformat(load["week"]), load["n"], *(load["terms"] or [None] * 4))
-            for load in self._loads.newest_first()
+        rows = [
+            (
+                date.fromisoformat(load.week),
+                load.moments["n"] if load.moments else 0,
+                *(load.terms or [None] * len(FEATURES_AND_LABEL)),
+            )
+            for load in self._finished_loads()
         ]
-        return report(self._spark, reversed(loads), f"load_week date, n bigint, {TERM_COLUMNS}")
+        return report(self._spark, rows, f"load_week date, n bigint, {TERM_COLUMNS}")
 
     def model_after(self, week: date) -> GradientDescentRegressionModel | None:
         """The model that was saved for a load, if it had one."""
-        for load in self._loads.newest_first():
-            if load["week"] == week.isoformat() and load["model"]:
-                return GradientDescentRegressionModel.load(f"{self._path}/{load['model']}")
-        return None
-
-    def _stored_versions(self, *unfinished: dict) -> DataFrame:
-        """The versions of all finished loads. A folder may also hold weeks that never finished."""
-        weeks_by_folder: dict[str, list[date]] = {}
-        for load in (*unfinished, *self._loads.newest_first()):
-            weeks_by_folder.setdefault(load["versions"], []).append(date.fromisoformat(load["week"]))
-        stored = report(self._spark, [], _VERSION_SCHEMA)
-        for folder, weeks in weeks_by_folder.items():
-            reader = self._spark.read.schema(f"{_VERSION_SCHEMA}, week date")
-            versions = reader.parquet(f"{self._path}/{folder}").where(F.col("week").isin(weeks))
-            stored = stored.unionByName(versions.drop("week"))
-        return stored
-
-    def _commit(
-        self, week: date, folder: str, added: Moments | None, removed: Moments | None
+        folder = {load.week: load.model for load in self._finished_loads()}.get(week.isoformat())
+        return GradientDescentRegressionModel.load(f"{self._path}/{folder}") if folder else None
+
+    def _finished_loads(self) -> list[_Load]:
+        return [_Load(**record) for record in self._journal.newest_first()][::-1]
+
+    def _read_versions(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(_VERSION_SCHEMA).parquet(f"{self._path}/{folder}")
+
+    def _stored_rows(self, loads: Iterable[_Load]) -> DataFrame:
+        """The rows of these loads. Their folders may also hold weeks that never finished."""
+        weeks = defaultdict(list)
+        for load in loads:
+            weeks[load.versions].append(F.lit(load.week).cast("date"))
+        parts = (self._read_versions(name).where(F.col("week").isin(weeks[name])) for name in weeks)
+        return reduce(DataFrame.union, parts).drop("replaced_in")
+
+    def _merge(
+        self, load: _Load, earlier: list[_Load], added: Moments | None, removed: Moments | None
     ) -> None:
-        load = {"week": week.isoformat(), "versions": folder, "n": 0}
-        load |= dict.fromkeys(["moments", "peak", "terms", "model"])
-        moments, peak = self._updated_moments(load, added, removed)
-        if moments:
-            load |= {"n": int(moments.n), "moments": moments.to_record(), "peak": peak.tolist()}
-        if moments and moments.least_squares()[1]:
+        """Work out the moments after a load from those before it."""
+        before = Moments.from_record(earlier[-1].moments) if earlier and earlier[-1].moments else None
+        parts = [part for part in (before, added) if part]
+        if sum(part.n for part in parts) == (removed.n if removed else 0):
+            return
+        moments = Moments.merge(parts)
+        peak = np.maximum(diagonal(moments.scatter), earlier[-1].peak if earlier else 0.0)
+        if removed:
+            moments = moments.without(removed)
+        if (diagonal(moments.scatter) < _REMEASURE_BELOW * peak).any():
+            versions = winning_versions(self._stored_rows([*earlier, load]))
+            current = versions.where(F.isnull("replaced_in") & all_finite(FEATURES_AND_LABEL))
+            moments = moments_of_columns(current, FEATURES_AND_LABEL)
+            peak = diagonal(moments.scatter)
+        load.moments, load.peak = moments.to_record(), peak.tolist()
+
+    def _refit(self, load: _Load) -> None:
+        moments = Moments.from_record(load.moments) if load.moments else None
+        if moments and moments.has_unique_fit():
             model = GradientDescentRegression.converging().fitMoments(moments)
-            load |= {"terms": model.terms, "model": f"models/{week}-{uuid4().hex}"}
-            model.save(f"{self._path}/{load['model']}")
-        self._loads.append(load)
-
-    def _updated_moments(
-        self, load: dict, added: Moments | None, removed: Moments | None
-    ) -> tuple[Moments | None, np.ndarray | None]:
-        """The moments after a load, and each column's largest sum of squares on the way there."""
-        last = self._loads.latest() or {}
-        before = Moments.from_record(last["moments"]) if last.get("moments") else None
-        if not (before or added):
-            return None, None
-        grown = Moments.merge([moments for moments in (before, added) if moments])
-        peak = np.maximum(diagonal(grown.scatter), last.get("peak") or 0.0)
-        if not removed:
-            return grown, peak
-        if removed.n == grown.n:
-            return None, None
-        left = grown.without(removed)
-        if (diagonal(left.scatter) >= _REMEASURE_BELOW * peak).all():
-            return left, peak
-        current = winning_versions(self._stored_versions(load)).where(F.isnull("replaced_in"))
-        left = moments_of_columns(current.where(all_finite(FEATURES_AND_LABEL)), FEATURES_AND_LABEL)
-        return left, diagonal(left.scatter)
-
-
-def _moments_by_change(versions: DataFrame) -> dict[str, Moments]:
-    """The moments of the usable rows that each week adds (`+week`) and removes (`-week`)."""
-    changes = F.array(F.concat(F.lit("+"), "week"), F.concat(F.lit("-"), "replaced_in"))
-    usable = versions.where(all_finite(FEATURES_AND_LABEL))
-    by_change = usable.withColumn("change", F.explode(changes)).where(F.isnotnull("change"))
-    return collect_moments(column_moments(by_change, FEATURES_AND_LABEL, ["change"]), "change")
+            load.terms, load.model = model.terms, f"models/{load.week}-{uuid4().hex}"
+            model.save(f"{self._path}/{load.model}")
 
 
 def incremental_refit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -29,14 +29,13 @@ def score_by_source(requests: DataFrame, history: DataFrame, min_rows: int) -> D
     whole = moments_of_columns(history, FEATURES_AND_LABEL)
     if whole is None:
         raise NoTrainingRows("there are no usable observations")
-    overall, unique = whole.least_squares()
-    if not unique:
+    if not whole.has_unique_fit():
         raise NoUniqueSolution("the overall model has constant or collinear features")
     own_models = solve_groups(source_moments(history, min_rows), ["source_id"], len(FEATURES))
     joined = lookup_join(requests, materialize(own_models, "source-models"), "source_id")
     *weights, intercept = (
         F.coalesce(name, F.lit(fallback))
-        for name, fallback in zip(term_names(len(FEATURES)), overall.tolist())
+        for name, fallback in zip(term_names(len(FEATURES)), whole.least_squares().tolist())
     )
     return joined.select(
         "request_id",

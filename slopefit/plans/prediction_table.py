@@ -36,10 +36,13 @@ class PredictionTable(KeyedTable):
         applied = self.note.get("loads", [])
         if load_name in applied:
             return
-        scored = load.withColumns(
-            {"prediction": served_prediction(), "first_received_at": F.col("received_at")}
+        scored = load.select(
+            "obs_id",
+            served_prediction().alias("prediction"),
+            "received_at",
+            F.col("received_at").alias("first_received_at"),
         )
-        self.upsert(_winning_rows(scored), {"loads": [*applied, load_name]})
+        self.upsert(scored, {"loads": [*applied, load_name]})
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

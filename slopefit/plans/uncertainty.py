@@ -43,7 +43,7 @@ def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     dof = moments.n - len(varying) - 1
     if dof < 1 or rank < len(varying):
         raise NoUniqueSolution("there are too few rows, or some features are collinear")
-    terms, _ = moments.least_squares()
+    terms = moments.least_squares()
     total, unexplained = moments.scatter[-1, -1], moments.n * moments.mse(terms)
     if unexplained <= _PERFECT_FIT * total:
         unexplained = 0.0
@@ -87,11 +87,10 @@ def bootstrap_intervals(
     whole = moments_of_columns(rows, FEATURES_AND_LABEL)
     if whole is None:
         raise NoTrainingRows("there are no usable observations")
-    estimates, unique = whole.least_squares()
-    if not unique:
+    if not whole.has_unique_fit():
         raise NoUniqueSolution("some features are constant or collinear")
     samples = bootstrap_moments(rows, FEATURES_AND_LABEL, whole.mean, resamples, seed)
-    errors = samples.least_squares()[0].std(axis=0, ddof=1)
+    estimates, errors = whole.least_squares(), samples.least_squares().std(axis=0, ddof=1)
     return report(
         spark,
         [

@@ -101,17 +101,19 @@ class KeyedTable(StoredTable):
         self._max_writes = max_writes
 
     def upsert(self, changes: DataFrame, note: dict | None = None) -> None:
-        """Insert new keys and update known ones. `changes` holds one row per key."""
+        """Insert new keys and update known ones."""
         self.append(changes, note)
         if len(self._live_writes()) > self._max_writes:
             self.compact()
 
     def current(self) -> DataFrame:
         """One row per key."""
-        versions = self.read()
-        return self._merge(versions) if len(self._live_writes()) > 1 else versions
+        return self._merge(self.read()) if self._has_changes() else self.read()
 
     def compact(self) -> None:
         """Store the merged rows, so that reading them needs no shuffle."""
-        if len(self._live_writes()) > 1:
+        if self._has_changes():
             self.replace(self.current(), self.note)
+
+    def _has_changes(self) -> bool:
+        return any(not write["replaces"] for write in self._live_writes())

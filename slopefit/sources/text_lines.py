@@ -43,9 +43,8 @@ def parse_lines(lines: DataFrame, schema: str, text_col: str = "raw_text") -> Da
         for position, field in enumerate(declared)
     }
     status = F.when(all_finite(values), USED).when(blank | header, SKIPPED).otherwise(MALFORMED)
-    return (
-        lines.withColumn("_fields", F.when(well_formed, F.split(text, ",")))
-        .withColumns(values)
-        .withColumn("status", status)
-        .drop("_fields")
-    )
+    # Exploding a one-element array keeps the row, and stops Spark from copying the pattern match
+    # into every expression and filter that uses a field.
+    fields = F.explode(F.array(F.when(well_formed, F.split(text, ","))))
+    parsed = lines.withColumn("_fields", fields).withColumns(values).drop("_fields")
+    return parsed.withColumn("status", status)

@@ -2,8 +2,8 @@
 
 No match may be lost, however late either side comes, so both sides must be kept for good. A
 stream-stream join would hold them all in its state store, with every outcome of a request in one
-task. Here the store holds only the ids seen. The events go to a Parquet log, and each micro-batch
-joins its new events with the stretch of the log that they can reach, splitting any hot request.
+task. Here they go to a Parquet log instead. Each micro-batch reads only the stretch of the log
+that its own events can reach, and joins with it in a way that splits any hot request.
 """
 
 from datetime import timedelta
@@ -22,11 +22,13 @@ from slopefit.streaming.runtime import once_per_batch, start, stream_table
 
 # An event is an outcome with its label or, if outcome_id is null, a request with its prediction.
 _EVENT_SCHEMA = "request_id bigint, outcome_id bigint, micros bigint, value double"
-_MATCH_SCHEMA = "outcome_id bigint, request_id bigint, prediction double, label double, residual double"
+_MATCH_SCHEMA = (
+    "outcome_id bigint, request_id bigint, prediction double, label double, residual double"
+)
 
 
 def _events(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Both streams as one, without redeliveries and without rows that can never match."""
+    """Both streams as one, without the rows that can never match."""
     scored = requests.where(all_finite(FEATURES)).select(
         "request_id",
         F.lit(None).cast("long").alias("outcome_id"),
@@ -36,7 +38,14 @@ def _events(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     labelled = outcomes.where(is_finite("label") & F.isnotnull("request_id")).select(
         "request_id", "outcome_id", F.unix_micros("reported_at"), "label"
     )
-    return scored.union(labelled).dropDuplicates(["request_id", "outcome_id"])
+    return scored.union(labelled)
+
+
+def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each event once, unless it came earlier."""
+    same = F.expr("new.request_id = seen.request_id AND new.outcome_id <=> seen.outcome_id")
+    distinct = events.dropDuplicates(["request_id", "outcome_id"])
+    return distinct.alias("new").join(earlier.alias("seen"), same, "left_anti")
 
 
 def _match(with_outcomes: DataFrame, with_requests: DataFrame, patience: int) -> DataFrame:
@@ -68,30 +77,28 @@ def start_label_join(
     A pair is written by the micro-batch that brings its second half, and so exactly once.
     """
     spark, patience = requests.sparkSession, micros(within)
-    log, matches = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA), label_matches(spark, job_dir)
-
-    def new_matches(new: DataFrame, first: int, last: int) -> DataFrame:
-        if not log.exists():
-            return _match(new, new, patience)
-        earliest, latest = first - patience, last + patience
-        nearby = log.read(lambda note: note["last"] >= earliest and note["first"] <= latest)
-        earlier = nearby.where(F.col("micros").between(earliest, latest))
-        return _match(new, new.union(earlier), patience).union(_match(earlier, new, patience))
-
-    def join_batch(new: DataFrame, note: dict) -> None:
-        new.persist()
-        try:
-            first, last = new.agg(F.min("micros"), F.max("micros")).first()
-            if first is None:
-                return
-            if matches.note != note:
-                matches.append(new_matches(new, first, last), note)
-            log.append(new, note | {"first": first, "last": last})
-        finally:
-            new.unpersist()
-
-    writer = _events(requests, outcomes).writeStream.foreachBatch(once_per_batch(log, join_batch))
-    return start(spark, writer, job_dir, interval)
+    log = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA)
+    matches = label_matches(spark, job_dir)
+
+    def join_batch(batch: DataFrame, note: dict) -> None:
+        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
+        if first is None:
+            return
+        batch_id, low, high = note["batch_id"], first - patience, last + patience
+        # A redelivery has its original's time, so this stretch holds the originals as well.
+        earlier = log.read(
+            lambda logged: logged["batch_id"] < batch_id
+            and logged["first"] <= high
+            and logged["last"] >= low
+        ).where(F.col("micros").between(low, high))
+        if log.note.get("batch_id") != batch_id:
+            log.append(_unseen(batch, earlier), note | {"first": first, "last": last})
+        new = log.read(lambda logged: logged["batch_id"] == batch_id)
+        found = _match(new, new.union(earlier), patience).union(_match(earlier, new, patience))
+        matches.append(found, note)
+
+    sink = once_per_batch(matches, join_batch)
+    return start(spark, _events(requests, outcomes).writeStream.foreachBatch(sink), job_dir, interval)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
