@@ -41,6 +41,11 @@ def declared_width(rows: DataFrame, name: str) -> int | None:
     return rows.schema[name].metadata.get("ml_attr", {}).get("num_attrs")
 
 
+def feature_names(width: int) -> list[str]:
+    """The usual names of scalar feature columns: `x0`, `x1`, ..."""
+    return [f"x{index}" for index in range(width)]
+
+
 def feature_array(columns: Sequence[str], name: str = "features") -> Column:
     """Numeric columns as one array of doubles, the cheapest form of features to train on."""
     values = [F.col(column).cast("double") for column in columns]

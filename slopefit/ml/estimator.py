@@ -33,6 +33,10 @@ from slopefit.operators.training_data import (
 # Each way of batching in a shared pass holds its own moments, so this bounds their memory.
 _BATCHINGS_PER_PASS = 8
 
+# Nearly collinear features magnify the rounding in moments. Beyond this share, a fit that asks for
+# accuracy takes its residuals from the rows instead.
+_MAX_MOMENT_NOISE = 1e-8
+
 
 @with_accessors
 class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
@@ -59,8 +63,9 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
     @classmethod
     def converging(cls, **params) -> "GradientDescentRegression":
         """An estimator that needs no tuning and descends all the way to the minimum."""
-        preset = {"optimizer": "spectral", "stepSize": 1.0, "accuracy": 1e-9, "tol": 1e-14}
-        return cls(**(preset | {"maxIter": 20_000} | params))
+        steps = {"optimizer": "spectral", "stepSize": 1.0, "decorrelate": True}
+        stopping = {"accuracy": 1e-9, "tol": 0.0, "maxIter": 20_000}
+        return cls(**(steps | stopping | params))
 
     @contextmanager
     def start(self, dataset: DataFrame) -> Iterator[Descent]:
@@ -68,11 +73,13 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         self.validate()
         examples, batching = Examples.of(dataset, self._roles()), self._batching()
         if self._reduces(examples):
-            yield self._descent(ReducedData(*moments_by_batch(examples, [batching])))
-        else:
-            threshold = self.getHuberThreshold() if self.getLoss() == "huber" else math.inf
-            with scanning(examples, batching, threshold) as data:
-                yield self._descent(data)
+            run = self._descent(ReducedData(*moments_by_batch(examples, [batching])))
+            if self._precise_enough(run):
+                yield run
+                return
+        threshold = self.getHuberThreshold() if self.getLoss() == "huber" else math.inf
+        with scanning(examples, batching, threshold) as data:
+            yield self._descent(data)
 
     def startOnMoments(self, moments: Moments) -> Descent:
         """Open a full-batch run on rows that have already been reduced to their moments."""
@@ -148,6 +155,10 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             raise ValueError("solver=moments needs squaredError and dense rows of moderate width")
         return possible and self.getSolver() != "scan"
 
+    def _precise_enough(self, run_on_moments: Descent) -> bool:
+        may_scan = self.getSolver() == "auto" and self.getAccuracy() > 0
+        return not (may_scan and run_on_moments.objective.noise > _MAX_MOMENT_NOISE)
+
     def _descent(self, data: TrainingData) -> Descent:
         objective, settings = self._objective(data), self.settings()
         plan = objective, self._rule(), self._schedule(objective), self._first_position(objective)
@@ -162,14 +173,14 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         unit = spread if self.getStandardization() else np.ones_like(spread)
         strength, l1_share = self.getRegParam(), self.getElasticNetParam()
         penalty = Penalty(strength * l1_share * unit, strength * (1 - l1_share) * unit**2)
-        if self.getOptimizer() == "spectral":
+        if self.getOptimizer() == "spectral" or self.getDecorrelate():
             # Only the minimum matters here, so descend in the units that reach it soonest.
             scaling = Scaling.standard(profile, intercept, penalty.l2)
         elif self.getStandardization():
             scaling = Scaling.standard(profile, intercept)
         else:
             scaling = Scaling.unscaled(len(spread), intercept)
-        return Objective(data, scaling, penalty)
+        return Objective(data, scaling, penalty, self.getDecorrelate())
 
     def _rule(self) -> step_rules.StepRule:
         return {
@@ -180,14 +191,11 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         }[self.getOptimizer()]
 
     def _schedule(self, objective: Objective) -> Schedule:
-        # The way left to the minimum is at most the last step times the condition number.
-        moments = objective.data.moments
-        way_left = objective.scaling.magnification() * (moments.condition() if moments else 1.0)
         return Schedule(
             max_steps=self.getMaxIter(),
             batches=self.getNumBatches(),
             tol=self.getTol(),
-            min_move=self.getAccuracy() / way_left,
+            min_move=self.getAccuracy() / objective.error_per_move,
             gap_tol=self.getGapTol(),
             validation_tol=self.getValidationTol() if self._roles().held_out else None,
             fail_on_divergence=self.getFailOnDivergence(),
@@ -219,5 +227,6 @@ def _fit_on_shared_moments(
         for batching, parts in zip(batchings, moments_by_batch(examples, batchings)):
             data = ReducedData(parts)
             for index, candidate in by_batching[batching].items():
-                models[index] = candidate.modelOf(candidate._descent(data))
+                if candidate._precise_enough(run := candidate._descent(data)):
+                    models[index] = candidate.modelOf(run)
     return models

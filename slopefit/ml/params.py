@@ -66,6 +66,12 @@ class RegressionParams(
         "the share of its velocity that the constant optimizer keeps at each step, in [0, 1).",
         TypeConverters.toFloat,
     )
+    decorrelate = param(
+        "decorrelate",
+        "for lineSearch and spectral: whether strongly correlated dense features are decorrelated, "
+        "which changes the way to the minimum but not the minimum.",
+        TypeConverters.toBoolean,
+    )
     loss = param("loss", "squaredError or huber.", TypeConverters.toString)
     huberThreshold = param(
         "huberThreshold",
@@ -145,6 +151,7 @@ class RegressionParams(
             regParam=0.0,
             optimizer="constant",
             momentum=0.0,
+            decorrelate=False,
             loss="squaredError",
             huberThreshold=1.0,
             solver="auto",
@@ -193,6 +200,9 @@ def _combination_rules(settings: dict[str, Any]) -> dict[str, bool]:
         "momentum needs the constant optimizer": optimizer == "constant" or not settings["momentum"],
         "the spectral optimizer needs numBatches=1": not spectral or settings["numBatches"] == 1,
         "lineSearch needs squaredError and no L1 penalty": optimizer != "lineSearch" or quadratic,
+        "decorrelate needs the lineSearch or spectral optimizer": (
+            optimizer in ("lineSearch", "spectral") or not settings["decorrelate"]
+        ),
         "accuracy needs the spectral optimizer": spectral or not settings["accuracy"],
         "gapTol needs the spectral optimizer, squaredError and a pure L2 penalty": (
             not settings["gapTol"] or (spectral and quadratic and penalty > 0)

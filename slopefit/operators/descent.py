@@ -18,6 +18,9 @@ MAX_STEPS = "max_steps"
 # A run is abandoned once its objective is this many times that of an untrained model.
 _BLOW_UP = 1e6
 
+# After this many moves no larger than the rounding noise in `theta`, doubles can do no better.
+_MAX_STALLS = 10
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -26,7 +29,7 @@ class Schedule:
     Attributes:
         batches: step t, counted from 0, uses mini-batch t modulo this.
         tol: stop when an epoch moves `theta` less than this times max(1, its norm).
-        min_move: stop when an epoch moves `theta` less than this.
+        min_move: stop when an epoch moves `theta` less than this, or rounding prevents that.
         gap_tol: stop when the objective is provably within this share of its minimum.
         validation_tol: stop when a step lowers the held-out loss by no more than this share;
             None if no rows are held out.
@@ -49,6 +52,7 @@ class Progress:
     epoch_start: np.ndarray
     best_theta: np.ndarray
     steps: int = 0
+    stalls: int = 0
     best_step: int = 0
     stop_reason: str | None = None
     memory: dict = field(default_factory=dict)
@@ -193,10 +197,13 @@ class Descent:
 
     def _close_epoch(self) -> bool:
         """Start the next epoch, and tell whether the last one met a rule of convergence."""
-        schedule, theta = self._schedule, self.progress.theta
-        moved = np.linalg.norm(theta - self.progress.epoch_start)
-        self.progress.epoch_start = theta
-        if moved < max(schedule.tol * max(np.linalg.norm(theta), 1.0), schedule.min_move):
+        schedule, progress, theta = self._schedule, self.progress, self.progress.theta
+        moved, size = np.linalg.norm(theta - progress.epoch_start), np.linalg.norm(theta)
+        progress.epoch_start = theta
+        progress.stalls += int(moved <= self.objective.noise * size)
+        if moved < schedule.tol * max(size, 1.0):
+            return True
+        if schedule.min_move and (moved < schedule.min_move or progress.stalls > _MAX_STALLS):
             return True
         if not schedule.gap_tol:
             return False

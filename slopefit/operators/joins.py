@@ -56,6 +56,7 @@ def lookup_join(
     The lookup table is measured first. A small one is broadcast, so `facts` isn't shuffled.
     Otherwise the join is salted, so that no task receives all rows of a frequent key.
     """
+    columns = [*facts.columns, *(name for name in lookup.columns if name != key)]
     matches = F.col(key) == F.col("_lookup_key")
     if condition is not None:
         matches &= condition
@@ -64,5 +65,4 @@ def lookup_join(
     else:
         facts, lookup = _salted(facts, lookup, key)
         matches &= F.col("_salt") == F.col("_lookup_salt")
-    joined = facts.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left")
-    return joined.drop("_lookup_key", "_salt", "_lookup_salt")
+    return facts.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left").select(columns)

@@ -179,9 +179,3 @@ class Moments:
     def has_unique_fit(self) -> bool | np.ndarray:
         """Whether no feature is constant or a linear mix of the others."""
         return self.whitening()[1] == self.width
-
-    def condition(self) -> float:
-        """The ratio of the steepest curvature to the flattest, after standardization."""
-        values = np.linalg.eigvalsh(self.correlation[:-1, :-1])
-        values = values[values > COLLINEAR_BELOW]
-        return values[-1] / values[0] if len(values) else 1.0

@@ -5,9 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from slopefit.operators.moments import COLLINEAR_BELOW, outer
 from slopefit.operators.scaling import Scaling, inverse, with_last
 from slopefit.operators.training_data import TrainingData
 
+# Up to this ratio of steepest to flattest curvature, plain gradients need only a few dozen steps.
+_WELL_CONDITIONED = 30.0
+
+_ROUNDING = 1e-14
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -29,13 +35,53 @@ class Point(NamedTuple):
 
 
 class Objective:
-    """Evaluates points, remembering the latest of each part so that no pass is made twice."""
+    """Evaluates points, remembering the last few so that no pass is made twice.
+
+    Strongly correlated features make a long narrow valley, in which plain gradients zigzag. With
+    `decorrelate`, they are taken in coordinates in which the valley is a bowl. That needs the
+    table's moments and no L1 penalty.
+    """
 
-    def __init__(self, data: TrainingData, scaling: Scaling, penalty: Penalty):
+    def __init__(
+        self, data: TrainingData, scaling: Scaling, penalty: Penalty, decorrelate: bool = False
+    ):
         self.data, self.scaling = data, scaling
         self._l1 = with_last(penalty.l1 * scaling.factor, 0.0)
         self._l2 = with_last(penalty.l2 * scaling.factor**2, 0.0)
         self._recent: list[Point] = []
+        self._condition, self._unmixing = 1.0, None
+        if data.moments:
+            hessian = self._hessian()
+            curvatures = np.linalg.eigvalsh(hessian)
+            curvatures = curvatures[curvatures > COLLINEAR_BELOW * curvatures[-1]]
+            self._condition = curvatures[-1] / curvatures[0] if len(curvatures) else 1.0
+            if decorrelate and self._condition > _WELL_CONDITIONED and not self._l1.any():
+                self._unmixing = np.linalg.pinv(hessian, COLLINEAR_BELOW, hermitian=True)
+
+    def _hessian(self) -> np.ndarray:
+        """The curvature of squared error plus the L2 penalty, in scaled units."""
+        moments, scaling = self.data.moments, self.scaling
+        hessian = outer(with_last(moments.mean[:-1] - scaling.centre, 1.0))
+        hessian[:-1, :-1] += moments.covariance[:-1, :-1]
+        return hessian * outer(with_last(scaling.factor, scaling.fit_intercept)) + np.diag(self._l2)
+
+    @property
+    def decorrelated(self) -> bool:
+        return self._unmixing is not None
+
+    @property
+    def error_per_move(self) -> float:
+        """About how far a term can still be from the minimiser, per unit of the last move."""
+        return self.scaling.magnification() * (1.0 if self.decorrelated else self._condition)
+
+    @property
+    def noise(self) -> float:
+        """The share of its norm by which rounding alone can move `theta` in a step."""
+        return _ROUNDING * (self._condition if self.decorrelated else 1.0)
+
+    def direction(self, gradient: np.ndarray) -> np.ndarray:
+        """The way uphill: the gradient itself, unless the features are decorrelated."""
+        return self._unmixing @ gradient if self.decorrelated else gradient
 
     def at(self, theta: np.ndarray, part: int | None = None) -> Point | None:
         """The objective over one part, or all training rows; None if the part is empty."""
@@ -51,6 +97,17 @@ class Objective:
         self._recent = [point, *self._recent[:2]]
         return point
 
+    def rise(self, here: Point, there: Point) -> float:
+        """How much higher the objective is `there`.
+
+        For squared error the two gradients give this exactly, and with far less rounding than the
+        difference of two nearly equal values.
+        """
+        if not self.data.quadratic:
+            return there.value - here.value
+        smooth = (there.theta - here.theta) @ (here.gradient + there.gradient) / 2
+        return smooth + self._l1 @ (np.abs(there.theta) - np.abs(here.theta))
+
     def curvature(self, direction: np.ndarray, part: int | None) -> float:
         """The second derivative of a squared-error objective along `direction`."""
         return self.data.curvature(self.scaling.to_terms(direction), part) + self._l2 @ direction**2

@@ -13,6 +13,11 @@ from slopefit.operators.objective import Objective, Point
 
 Move = tuple[np.ndarray, float]
 
+# A trial step must gain this share of what the gradient promises, give or take rounding.
+_MIN_GAIN = 1e-4
+_ROUNDING = 1e-13
+_MIN_STEP = 1e-30
+
 
 class StepRule(Protocol):
     def move(self, objective: Objective, here: Point, memory: dict) -> Move: ...
@@ -53,9 +58,10 @@ class ExactLineSearch:
     """The step that minimises squared error along the gradient."""
 
     def move(self, objective: Objective, here: Point, memory: dict) -> Move:
-        curvature = objective.curvature(here.gradient, here.part)
-        step = here.gradient @ here.gradient / curvature if curvature > 0 else 0.0
-        return here.theta - step * here.gradient, step
+        uphill = objective.direction(here.gradient)
+        curvature = objective.curvature(uphill, here.part)
+        step = here.gradient @ uphill / curvature if curvature > 0 else 0.0
+        return here.theta - step * uphill, step
 
 
 @dataclass(frozen=True)
@@ -70,17 +76,20 @@ class SpectralStep:
     window: int = 10
 
     def move(self, objective: Objective, here: Point, memory: dict) -> Move:
-        memory["values"] = np.append(memory.get("values", []), here.value)[-self.window :]
-        rounding = 1e-13 * memory.setdefault("first_value", here.value)
-        ceiling = memory["values"].max() + rounding
-        step = float(memory.get("step", self.first_step))
+        # The objective's recent values, as heights above the current one.
+        heights = np.append(memory.get("heights", []), 0.0)[-self.window :]
+        headroom = heights.max() + _ROUNDING * here.value
+        step, uphill = float(memory.get("step", self.first_step)), objective.direction(here.gradient)
         while True:
-            trial = objective.shrink(here.theta - step * here.gradient, step)
+            trial = objective.shrink(here.theta - step * uphill, step)
             there, moved = objective.at(trial, here.part), trial - here.theta
-            if step * (ceiling - there.value) >= 1e-4 * (moved @ moved) or step < 1e-30:
+            rise = objective.rise(here, there)
+            promised = -moved @ here.gradient if objective.decorrelated else moved @ moved / step
+            if rise <= headroom - _MIN_GAIN * promised or step < _MIN_STEP:
                 break
             step /= 2
+        memory["heights"] = heights - rise
         change = there.gradient - here.gradient
-        curved = moved @ change > 0
-        memory["step"] = moved @ change / (change @ change) if curved else 4 * step
+        along, squared = moved @ change, change @ objective.direction(change)
+        memory["step"] = along / squared if min(along, squared) > 0 else 4 * step
         return trial, step

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.errors import NoTrainingRows
+from slopefit.functions.vectors import feature_names
 from slopefit.operators.blocks import block_of, block_sums, pack_blocks, row_weights
 from slopefit.operators.examples import (
     HELD_OUT,
@@ -46,8 +47,11 @@ class ReducedData:
         moments: those of all training rows.
         profile: their column statistics.
         listed: for each feature, the number of training rows that store a value for it.
+        quadratic: whether the loss is squared error.
     """
 
+    quadratic = True
+
     def __init__(self, parts: dict[int, Moments]):
         training = [moments for part, moments in sorted(parts.items()) if part != HELD_OUT]
         if not training:
@@ -78,6 +82,7 @@ class ScannedData:
 
     def __init__(self, rows: DataFrame, width: int, sparse: bool, threshold: float):
         self._rows, self._width, self._threshold = rows, width, threshold
+        self.quadratic = threshold == math.inf
         self._partitions = rows.rdd.getNumPartitions()
         training = self._select(None)
         if sparse or width > MAX_DENSE_WIDTH:
@@ -96,7 +101,7 @@ class ScannedData:
             measure = block_measure(terms, label_col, self._threshold)
             sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
         else:
-            names = _scalar_names(self._width)
+            names = feature_names(self._width)
             sums = column_sums(rows, names, terms, label_col, self._threshold).first().sums
         return Gradient.from_sums(np.array(sums, dtype=np.float64))
 
@@ -149,32 +154,29 @@ def scanning(
     if batching.count > 1:
         # Spark skips cached blocks by their extremes, so each step decodes only its own batch.
         rows = rows.sortWithinPartitions("part")
-    rows = (pack_blocks(rows) if "values" in rows.columns else rows).persist()
+    if "values" in rows.columns:
+        rows = pack_blocks(rows)
     try:
         with refusing_invalid_rows():
-            data = ScannedData(rows, examples.width, examples.sparse, threshold)
+            data = ScannedData(rows.persist(), examples.width, examples.sparse, threshold)
         yield data
     finally:
         rows.unpersist()
 
 
-def _scalar_names(width: int) -> list[str]:
-    return [f"x{index}" for index in range(width)]
-
-
 def _fastest_layout(examples: Examples, part: Column) -> DataFrame:
     """Narrow unweighted rows as scalar columns, which never leave the JVM; others as arrays."""
     rows = examples.by_part(part)
     if examples.sparse or examples.weighted or examples.width > MAX_COLUMN_WIDTH:
         return rows
-    names = _scalar_names(examples.width)
+    names = feature_names(examples.width)
     scalars = {name: F.get("values", index).cast("double") for index, name in enumerate(names)}
     return rows.withColumns(scalars).drop("values")
 
 
 def _moments_by_part(rows: DataFrame, width: int, parts: int) -> dict[int, Moments]:
     """The moments of each part or, if `parts` is 1, of all rows as part 0."""
-    columns, only_part = [*_scalar_names(width), "label"], {"part": F.lit(0)} if parts == 1 else {}
+    columns, only_part = [*feature_names(width), "label"], {"part": F.lit(0)} if parts == 1 else {}
     if columns[0] not in rows.columns:
         return collect_moments(block_moments(rows.withColumns(only_part), parts))
     # An aggregation without a key needs no hash table and runs twice as fast.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.functions.checks import all_finite
-from slopefit.functions.vectors import Features, feature_array
+from slopefit.functions.vectors import Features, feature_array, feature_names
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.operators.evaluation import evaluate_models
 from slopefit.plans.inputs import FEATURES, fixed_steps, indexed_terms, valid_vectors
@@ -27,10 +27,11 @@ def repeated_weights(width: int) -> list[float]:
 
 
 def _plant(table: DataFrame, feature_cols: Sequence[str], weights: Sequence[float]) -> DataFrame:
-    """The finite rows of the feature columns, with `features` and the hidden model's `label`."""
+    """The finite rows of the features, as `x0, x1, ...` and `features`, with a hidden `label`."""
     require_columns(table, feature_cols)
-    rows = table.where(all_finite(feature_cols)).select(*feature_cols, feature_array(feature_cols))
-    return with_linear_label(rows, feature_cols, weights)
+    names = feature_names(len(feature_cols))
+    rows = table.select(*feature_cols).toDF(*names).where(all_finite(names))
+    return with_linear_label(rows, names, weights).select("*", feature_array(names))
 
 
 def recover_model(
@@ -43,7 +44,7 @@ def recover_model(
     """
     estimator = GradientDescentRegression.converging(solver="scan", accuracy=1e-5, maxIter=1000)
     model = estimator.fit(_plant(table, feature_cols, hidden_weights))
-    names = [*(f"x{index}" for index in range(len(feature_cols))), "intercept"]
+    names = [*feature_names(len(feature_cols)), "intercept"]
     effort = model.summary.numInstances, model.summary.totalIterations
     return report(
         table.sparkSession,
@@ -70,7 +71,12 @@ def recover_wide_model(
     vectors = table.select(id_col, F.col(vector_col).alias("features"))
     vectors = valid_vectors(vectors, len(hidden_weights), label_col=None)
     estimator = GradientDescentRegression(
-        optimizer="lineSearch", numBatches=num_batches, idCol=id_col, tol=1e-12, maxIter=200_000
+        numBatches=num_batches,
+        idCol=id_col,
+        optimizer="lineSearch",
+        decorrelate=True,
+        tol=1e-12,
+        maxIter=20_000,
     )
     model = estimator.fit(vectors.withColumn("label", Features.of(vectors).dot(hidden_weights)))
     return report(

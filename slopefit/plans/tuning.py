@@ -7,6 +7,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from slopefit.errors import NoTrainingRows
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.ml.tuning import cross_validate_grid
@@ -59,6 +60,8 @@ def run_trials(estimator: GradientDescentRegression, rows: DataFrame, trials: Da
     A trial is `invalid` if its settings are, `diverged` if it ends above its starting loss, and
     otherwise `ok`. The trials of a page share their passes over the rows.
     """
+    if rows.isEmpty():
+        raise NoTrainingRows("there are no rows to train on")
     outcomes = []
     for page in batched(trials.toLocalIterator(), _TRIALS_PER_FIT):
         checked = {trial.trial_id: _valid_overrides(estimator, trial) for trial in page}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.functions.hashing import DEFAULT_SEED, portable_uniform
-from slopefit.functions.vectors import linear_prediction
+from slopefit.functions.vectors import feature_names, linear_prediction
 
 # The weights of the model that the recovery jobs hide and then look for.
 HIDDEN_WEIGHTS = (1.5, 0.3, -0.7)
@@ -23,8 +23,7 @@ def random_matrix(
 
     A value depends only on the seed, its row and its column, never on the partitioning.
     """
-    names = [f"x{index}" for index in range(width)]
-    columns = {name: portable_uniform(F.col("id"), name, seed) for name in names}
+    columns = {name: portable_uniform(F.col("id"), name, seed) for name in feature_names(width)}
     return spark.range(0, rows, numPartitions=partitions).withColumns(columns)
 
 

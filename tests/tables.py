@@ -1,21 +1,24 @@
 """Builders for small input tables. All rows here are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from math import inf, nan
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slopefit.sources.tables import SCHEMAS
+from slopefit.sources.tables import SCHEMAS, report
 
 ALL_SCHEMAS = SCHEMAS | {
     "lineitem": "l_orderkey bigint, l_quantity double, l_discount double, l_tax double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+SPARSE_TYPE = "struct<width: int, indices: array<int>, vals: array<double>>"
 MONDAY = datetime(2025, 1, 6, tzinfo=UTC)
 NOT_FINITE = (None, nan, inf, -inf)
 
@@ -31,7 +34,9 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> None:
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(ALL_SCHEMAS[table]))
     name = f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / name)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) -> str:
@@ -88,6 +93,13 @@ def noisy_matrix(rows: int, seed: int = 0, noise: float = 0.1) -> tuple[np.ndarr
     return features, features @ [1.5, 0.3, -0.7] + 2 + noise * random.standard_normal(rows)
 
 
+def labelled_arrays(
+    spark: SparkSession, features: np.ndarray, labels: np.ndarray, first_id: int = 0
+) -> DataFrame:
+    rows = zip(count(first_id), features.tolist(), labels.tolist())
+    return report(spark, rows, "id bigint, features array<double>, label double")
+
+
 def _awkward_observations(random: np.random.Generator) -> list[dict]:
     rows = observations(*noisy_matrix(900), first_id=-300)
     for row in rows:
