@@ -40,9 +40,12 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     params = dict(options.set)
-    build = GradientDescentRegression if "optimizer" in params else GradientDescentRegression.converging
+    if "optimizer" in params:
+        estimator = GradientDescentRegression(**params)
+    else:
+        estimator = GradientDescentRegression.converging(**params)
     model, summary, set_aside = train_table(
-        spark, options.input, options.model, options.quarantine, options.features, build(**params)
+        spark, options.input, options.model, options.quarantine, options.features, estimator
     )
     print(
         f"{summary.numInstances} rows used, {set_aside} quarantined; loss {summary.loss:.6g} "
@@ -57,13 +60,19 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = JOBS[options.job](spark, options.data_dir)
+    result = JOBS[options.job](spark, options.data_dir, **dict(options.set))
     if not options.output:
         return result
     result.write.parquet(options.output)
     return spark.read.parquet(options.output)
 
 
+def _add_settings(command: argparse.ArgumentParser, meaning: str) -> None:
+    command.add_argument(
+        "--set", type=_setting, nargs="+", default=[], metavar="NAME=VALUE", help=meaning
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slopefit", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -74,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    _add_settings(run, "the job's keyword arguments, such as steps or output_dir")
     run.set_defaults(action=_run)
 
     demo = commands.add_parser("demo", help="hide a model in a random matrix and recover it")
@@ -92,14 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("model", help="a new folder for the model")
     train.add_argument("quarantine", help="a folder for the rows that can't be used")
     train.add_argument("--features", nargs="+", default=FEATURES)
-    train.add_argument(
-        "--set",
-        type=_setting,
-        nargs="+",
-        default=[],
-        metavar="NAME=VALUE",
-        help="estimator parameters; unless an optimizer is named, training runs to the minimum",
-    )
+    _add_settings(train, "estimator parameters; without an optimizer, training runs to the minimum")
     train.set_defaults(action=_train)
 
     score = commands.add_parser("score", help="score a Parquet table of requests")

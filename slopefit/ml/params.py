@@ -194,10 +194,10 @@ def _range_rules(settings: dict[str, Any]) -> dict[str, bool]:
 
 def _combination_rules(settings: dict[str, Any]) -> dict[str, bool]:
     optimizer, penalty = settings["optimizer"], settings["regParam"]
-    spectral = optimizer == "spectral"
+    constant, spectral = optimizer == "constant", optimizer == "spectral"
     quadratic = settings["loss"] == "squaredError" and not penalty * settings["elasticNetParam"]
     return {
-        "momentum needs the constant optimizer": optimizer == "constant" or not settings["momentum"],
+        "momentum needs the constant optimizer": constant or not settings["momentum"],
         "the spectral optimizer needs numBatches=1": not spectral or settings["numBatches"] == 1,
         "lineSearch needs squaredError and no L1 penalty": optimizer != "lineSearch" or quadratic,
         "decorrelate needs the lineSearch or spectral optimizer": (

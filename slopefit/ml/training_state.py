@@ -18,7 +18,7 @@ class TrainingState:
     def __init__(self, spark: SparkSession, settings: dict, profile: Profile):
         self._journal = Journal(spark, settings["statePath"])
         self._interval = settings["stateInterval"]
-        self._settings = {name: value for name, value in settings.items() if name not in _INCIDENTAL}
+        self._settings = {name: settings[name] for name in settings if name not in _INCIDENTAL}
         self._data = {"n": int(profile.n), "mean_square": profile.mean_square.tolist()}
 
     def restore(self) -> Progress | None:

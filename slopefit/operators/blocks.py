@@ -10,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 # Up to this many numbers, the partitions' sums are fetched as they are instead of being shuffled.
 MAX_UNSHUFFLED_SUMS = 1 << 20
 
+_SUMS_SCHEMA = StructType().add("slot", IntegerType()).add("total", DoubleType())
+
 
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix of doubles."""
@@ -111,7 +114,7 @@ def partition_sums(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarr
             slots = np.arange(totals.size, dtype=np.int32)
             yield pa.record_batch({"slot": slots, "total": totals.astype(np.float64).ravel()})
 
-    return rows.mapInArrow(add_up, "slot int, total double")
+    return rows.mapInArrow(add_up, _SUMS_SCHEMA)
 
 
 def merge_sums(sums: DataFrame) -> DataFrame:

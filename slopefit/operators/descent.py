@@ -29,7 +29,7 @@ class Schedule:
     Attributes:
         batches: step t, counted from 0, uses mini-batch t modulo this.
         tol: stop when an epoch moves `theta` less than this times max(1, its norm).
-        min_move: stop when an epoch moves `theta` less than this, or rounding prevents that.
+        min_move: stop when an epoch moves `theta` less than this.
         gap_tol: stop when the objective is provably within this share of its minimum.
         validation_tol: stop when a step lowers the held-out loss by no more than this share;
             None if no rows are held out.
@@ -201,9 +201,9 @@ class Descent:
         moved, size = np.linalg.norm(theta - progress.epoch_start), np.linalg.norm(theta)
         progress.epoch_start = theta
         progress.stalls += int(moved <= self.objective.noise * size)
-        if moved < schedule.tol * max(size, 1.0):
+        if moved < max(schedule.tol * max(size, 1.0), schedule.min_move):
             return True
-        if schedule.min_move and (moved < schedule.min_move or progress.stalls > _MAX_STALLS):
+        if (schedule.min_move or schedule.gap_tol) and progress.stalls > _MAX_STALLS:
             return True
         if not schedule.gap_tol:
             return False

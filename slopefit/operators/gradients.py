@@ -49,14 +49,15 @@ def column_sums(
     `label_col`, all labels are 0.
     """
     *weights, intercept = map(float, terms)
-    residual, clipped = F.col("_residual"), F.col("_residual")
+    residual = clipped = F.col("_residual")
     if threshold < math.inf:
         clipped = F.greatest(F.least(residual, F.lit(threshold)), F.lit(-threshold))
     n = F.count("*").cast("double")
     loss = F.sum(clipped * (residual - clipped * 0.5))
     slopes = [F.sum(clipped * F.col(name)) for name in feature_cols]
     sums = F.array(n, n, loss, *slopes, F.sum(clipped))
-    errors = weighted_sum(feature_cols, weights) + intercept - (F.col(label_col) if label_col else 0)
+    label = F.col(label_col) if label_col else 0.0
+    errors = weighted_sum(feature_cols, weights) + intercept - label
     return rows.withColumn("_residual", errors).agg(sums.alias("sums"))
 
 

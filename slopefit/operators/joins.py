@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
 MAX_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 16
 
 # Every key beyond the most frequent thousand holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
@@ -23,9 +24,9 @@ def _stored_bytes(field: StructField) -> Column:
 
 
 def table_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table, by measuring its rows."""
-    sizes = rows.agg(*(F.sum(_stored_bytes(field)) for field in rows.schema)).first()
-    return sum(size or 0 for size in sizes)
+    """The size of a table in memory, by measuring its rows."""
+    n, *sizes = rows.agg(F.count("*"), *map(F.sum, map(_stored_bytes, rows.schema))).first()
+    return n * _ROW_OVERHEAD_BYTES + sum(sizes) if n else 0
 
 
 def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -66,3 +67,9 @@ def lookup_join(
         facts, lookup = _salted(facts, lookup, key)
         matches &= F.col("_salt") == F.col("_lookup_salt")
     return facts.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left").select(columns)
+
+
+def semi_join(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `facts` whose key occurs in `wanted`. Either side may have hot keys."""
+    keys = wanted.select(key, F.lit(True).alias("_wanted")).distinct()
+    return lookup_join(facts, keys, key).where("_wanted").drop("_wanted")

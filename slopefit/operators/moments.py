@@ -50,9 +50,8 @@ class Moments:
     high: np.ndarray
 
     def __post_init__(self) -> None:
-        varies = self.low != self.high
-        object.__setattr__(self, "mean", np.where(varies, self.mean, self.low))
-        object.__setattr__(self, "scatter", np.where(outer(varies), self.scatter, 0.0))
+        object.__setattr__(self, "mean", np.where(self.varies, self.mean, self.low))
+        object.__setattr__(self, "scatter", np.where(outer(self.varies), self.scatter, 0.0))
 
     @classmethod
     def of(cls, matrix: np.ndarray, weights: np.ndarray) -> "Moments":
@@ -121,6 +120,11 @@ class Moments:
         """The number of features."""
         return self.mean.shape[-1] - 1
 
+    @property
+    def varies(self) -> np.ndarray:
+        """Which columns aren't constant."""
+        return self.low != self.high
+
     @property
     def covariance(self) -> np.ndarray:
         """The population covariance of all columns."""

@@ -5,57 +5,62 @@ first has logarithmic buckets, and each later one cuts a bucket into thousands,
 values take about four passes. Tasks exchange only bucket counts, which makes ties harmless.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_DOUBLING = 64
+_BUCKETS_PER_DOUBLING = 32
 _BUCKETS_PER_PASS = 1 << 14
 
 
 class _Bracket(NamedTuple):
-    """`count` values lie from `low` to `high`, and `below` values are smaller."""
+    """`n` values lie from `low` to `high`, and `below` values are smaller."""
 
     low: float
     high: float
-    count: int
+    n: int
     below: int
 
+    def holds(self, rank: int) -> bool:
+        return self.below < rank <= self.below + self.n
 
-def _histogram(values: DataFrame, *bucket: Column) -> pa.Table:
-    aggregates = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
-    return values.groupBy(*bucket).agg(*aggregates).toArrow().sort_by("low")
 
+def _extent() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
 
-def _locate(histogram: pa.Table, rank: int, below: int) -> _Bracket:
-    counts = histogram["n"].to_numpy()
-    reached = below + np.cumsum(counts)
-    row = int(np.searchsorted(reached, rank))
-    low, high = histogram["low"][row].as_py(), histogram["high"][row].as_py()
-    return _Bracket(low, high, int(counts[row]), int(reached[row] - counts[row]))
+
+def _coarse_brackets(values: DataFrame) -> list[_Bracket]:
+    """Brackets of all values by sign and magnitude. The range of a double bounds their number."""
+    magnitude = F.rint(F.log2(F.abs("value")) * _BUCKETS_PER_DOUBLING)
+    histogram = values.groupBy(F.signum("value"), magnitude).agg(*_extent())
+    buckets = sorted(histogram.select("low", "high", "n").collect())
+    below = accumulate((bucket.n for bucket in buckets), initial=0)
+    return [_Bracket(*bucket, smaller) for bucket, smaller in zip(buckets, below)]
 
 
 def _finer_bucket(bracket: _Bracket, buckets: int) -> Column:
-    """A value's bucket within the bracket; null outside it."""
+    """For a value in the bracket, the count below the bracket and its bucket there; else null."""
     value = bucket = F.col("value")
-    if bracket.count > buckets:
+    if bracket.n > buckets:
         bucket = F.rint((value - bracket.low) / (bracket.high - bracket.low) * buckets)
-    return F.when(value.between(bracket.low, bracket.high), bucket)
+    place = F.struct(F.lit(bracket.below).cast("long").alias("start"), bucket.alias("bucket"))
+    return F.when(value.between(bracket.low, bracket.high), place)
 
 
-def _narrow(values: DataFrame, open_ranks: dict[int, _Bracket], buckets: int) -> dict:
-    # Brackets are equal or disjoint, so a value has a bucket in at most one of these columns.
-    finer = [_finer_bucket(bracket, buckets) for bracket in set(open_ranks.values())]
-    histogram = _histogram(values.where(F.isnotnull(F.coalesce(*finer))), *finer)
-    return {
-        rank: _locate(histogram.filter(pc.field("low") >= bracket.low), rank, bracket.below)
-        for rank, bracket in open_ranks.items()
-    }
+def _narrow(
+    values: DataFrame, brackets: Iterable[_Bracket], ranks: Sequence[int], buckets: int
+) -> list[_Bracket]:
+    """Cut disjoint brackets into buckets, and fetch only those that hold one of the ranks."""
+    place = F.coalesce(*(_finer_bucket(bracket, buckets) for bracket in brackets))
+    inside = values.withColumn("place", place).where(F.isnotnull("place"))
+    histogram = inside.groupBy("place.start", "place.bucket").agg(*_extent())
+    reached = F.col("start") + F.sum("n").over(Window.partitionBy("start").orderBy("low"))
+    placed = histogram.select("low", "high", "n", (reached - F.col("n")).alias("below"))
+    wanted = " OR ".join(f"{rank} BETWEEN below + 1 AND below + n" for rank in ranks)
+    return [_Bracket(*row) for row in placed.where(wanted).collect()]
 
 
 def order_statistics(
@@ -64,19 +69,20 @@ def order_statistics(
     ranks_of: Callable[[int], Sequence[int]],
     buckets: int = _BUCKETS_PER_PASS,
 ) -> list[float | None]:
-    """The k-th smallest non-null `value`, counted from 1, for a handful of ranks k.
+    """The k-th smallest `value`, counted from 1, for a handful of ranks k.
 
-    `ranks_of` gives the ranks from the number of values. A rank outside the table gives None.
+    Null and NaN are left out. `ranks_of` gives the ranks from the number of values, and a rank
+    outside the table gives None.
     """
-    values = rows.select(value.cast("double").alias("value")).where("value is not null").persist()
+    values = rows.select(value.cast("double").alias("value")).dropna().persist()
     try:
-        magnitude = F.rint(F.log2(F.abs("value")) * _BUCKETS_PER_DOUBLING)
-        histogram = _histogram(values, F.signum("value"), magnitude)
-        n = int(histogram["n"].to_numpy().sum())
-        ranks = ranks_of(n)
-        found = {rank: _locate(histogram, rank, 0) for rank in ranks if 1 <= rank <= n}
-        while open_ranks := {rank: at for rank, at in found.items() if at.low < at.high}:
-            found |= _narrow(values, open_ranks, buckets)
+        coarse = _coarse_brackets(values)
+        ranks = ranks_of(sum(bracket.n for bracket in coarse))
+        found = [bracket for bracket in coarse if any(map(bracket.holds, ranks))]
+        while wide := [bracket for bracket in found if bracket.low < bracket.high]:
+            settled = [bracket for bracket in found if bracket not in wide]
+            found = settled + _narrow(values, wide, ranks, buckets)
     finally:
         values.unpersist()
-    return [found[rank].low if rank in found else None for rank in ranks]
+    by_rank = {rank: bracket.low for bracket in found for rank in ranks if bracket.holds(rank)}
+    return [by_rank.get(rank) for rank in ranks]

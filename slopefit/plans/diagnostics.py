@@ -1,5 +1,6 @@
 """What to know about a table before a long run: its scales, gradients and curvature."""
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -46,6 +47,15 @@ def largest_curvatures(moments: Moments) -> dict[str, float]:
     return {"raw": np.linalg.eigvalsh(moments.hessian)[-1], "standardized": standardized}
 
 
+def _column_pairs(moments: Moments) -> Iterator[tuple]:
+    covariance = moments.scatter / (moments.n - 1)
+    correlation = moments.correlation.clip(-1.0, 1.0)
+    np.fill_diagonal(correlation, 1.0)
+    for a, b in combinations_with_replacement(range(len(covariance)), 2):
+        defined = moments.varies[a] and moments.varies[b]
+        yield a, b, moments.n, covariance[a, b], correlation[a, b] if defined else None
+
+
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what standardization needs of each dense feature, and find the constant ones."""
     return describe_features(usable_wide_samples(spark, data_dir))
@@ -72,22 +82,15 @@ def step_size_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     curvatures = largest_curvatures(moments) if moments else {}
     return report(
         spark,
-        [(scaling, curvature, 2 / curvature, moments.n) for scaling, curvature in curvatures.items()],
+        [(scaling, largest, 2 / largest, moments.n) for scaling, largest in curvatures.items()],
         "scaling string, curvature double, max_step double, n bigint",
     )
 
 
 def moment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the covariance and correlation of each pair of dense features, with the label last."""
-    moments, pairs = moments_of_arrays(usable_wide_samples(spark, data_dir)), []
-    if moments and moments.n > 1:
-        covariance, varies = moments.scatter / (moments.n - 1), moments.low < moments.high
-        correlation = moments.correlation.clip(-1.0, 1.0)
-        np.fill_diagonal(correlation, 1.0)
-        pairs = [
-            (a, b, moments.n, covariance[a, b], correlation[a, b] if varies[a] & varies[b] else None)
-            for a, b in combinations_with_replacement(range(len(varies)), 2)
-        ]
+    moments = moments_of_arrays(usable_wide_samples(spark, data_dir))
+    pairs = _column_pairs(moments) if moments and moments.n > 1 else []
     return report(
         spark, pairs, "index_a int, index_b int, n bigint, covariance double, correlation double"
     )

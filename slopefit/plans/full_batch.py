@@ -16,7 +16,9 @@ from slopefit.sources.files import work_folder
 from slopefit.sources.tables import report
 
 
-def gd_fit(spark: SparkSession, data_dir: str, steps: int = 20, step_size: float = 0.5) -> DataFrame:
+def gd_fit(
+    spark: SparkSession, data_dir: str, steps: int = 20, step_size: float = 0.5
+) -> DataFrame:
     """Descend on unscaled observations; list the model and its loss at the start and each step."""
     estimator = fixed_steps(steps, stepSize=step_size, standardization=False)
     with estimator.start(usable_observations(spark, data_dir)) as run:
@@ -66,12 +68,14 @@ def momentum_fit(
     steps: int = 30,
     step_size: float = 0.1,
     momentum: float = 0.7,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Compare descent with and without momentum step by step, and save both models."""
     moments = moments_of_arrays(usable_wide_samples(spark, data_dir))
     if moments is None:
         raise NoTrainingRows("there are no usable dense samples")
-    folder, curves = work_folder(spark, "momentum-models"), []
+    folder = output_dir or work_folder(spark, "momentum-models")
+    curves = []
     for method, kept in {"plain": 0.0, "momentum": momentum}.items():
         estimator = fixed_steps(steps, stepSize=step_size, momentum=kept)
         run = estimator.startOnMoments(moments)

@@ -20,7 +20,7 @@ from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_week
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
-from slopefit.operators.joins import lookup_join
+from slopefit.operators.joins import lookup_join, semi_join
 from slopefit.operators.moment_tables import collect_moments, column_moments, moments_of_columns
 from slopefit.operators.moments import Moments, diagonal
 from slopefit.plans.inputs import FEATURES_AND_LABEL, TERM_COLUMNS
@@ -56,6 +56,9 @@ class _Load:
     terms: list[float] | None = None
     model: str | None = None
 
+    def training_set(self) -> Moments | None:
+        return Moments.from_record(self.moments) if self.moments else None
+
 
 def winning_versions(rows: DataFrame) -> DataFrame:
     """Each id's latest distinct rows of each `week`, and the week they were `replaced_in`, if any.
@@ -67,8 +70,9 @@ def winning_versions(rows: DataFrame) -> DataFrame:
         F.max("received_at").alias("_newest"), F.count("*").alias("_rows")
     )
     next_week = F.lead("_week").over(Window.partitionBy("obs_id").orderBy("_week"))
-    contested = weeks.withColumn("replaced_in", next_week).where("_rows > 1 OR replaced_in IS NOT NULL")
-    contested = materialize(contested.drop("_rows"), "contested-ids")
+    has_rivals = (F.col("_rows") > 1) | F.isnotnull("replaced_in")
+    contested = weeks.withColumn("replaced_in", next_week).where(has_rivals).drop("_rows")
+    contested = materialize(contested, "contested-ids")
     joined = lookup_join(rows, contested, "obs_id", F.col("week") == F.col("_week"))
     winners = joined.where(F.col("received_at") == F.col("_newest")).distinct()
     return joined.where(F.isnull("_newest")).union(winners).drop("_week", "_newest")
@@ -101,9 +105,7 @@ class IncrementalTrainer:
         rows = arrivals.select("obs_id", "received_at", *FEATURES_AND_LABEL)
         rows = rows.withColumn("week", utc_week("received_at")).where(F.col("week") > cutoff)
         if finished:
-            ids = rows.select("obs_id", F.lit(True).alias("_touched")).distinct()
-            earlier = lookup_join(self._stored_rows(finished), ids, "obs_id").where("_touched")
-            rows = rows.unionByName(earlier.drop("_touched"))
+            rows = rows.unionByName(semi_join(self._stored_rows(finished), rows, "obs_id"))
 
         folder = f"versions/{uuid4().hex}"
         changing = winning_versions(rows).where(F.coalesce("replaced_in", "week") > cutoff)
@@ -113,7 +115,8 @@ class IncrementalTrainer:
         weeks = versions.select("week").where(F.col("week") > cutoff).distinct().collect()
         for (week,) in sorted(weeks):
             load = _Load(week.isoformat(), folder)
-            self._merge(load, finished, changes.get(("added", week)), changes.get(("removed", week)))
+            added, removed = changes.get(("added", week)), changes.get(("removed", week))
+            self._merge(load, finished, added, removed)
             self._refit(load)
             self._journal.append(asdict(load))
             finished.append(load)
@@ -153,7 +156,7 @@ class IncrementalTrainer:
         self, load: _Load, earlier: list[_Load], added: Moments | None, removed: Moments | None
     ) -> None:
         """Work out the moments after a load from those before it."""
-        before = Moments.from_record(earlier[-1].moments) if earlier and earlier[-1].moments else None
+        before = earlier[-1].training_set() if earlier else None
         parts = [part for part in (before, added) if part]
         if sum(part.n for part in parts) == (removed.n if removed else 0):
             return
@@ -169,18 +172,20 @@ class IncrementalTrainer:
         load.moments, load.peak = moments.to_record(), peak.tolist()
 
     def _refit(self, load: _Load) -> None:
-        moments = Moments.from_record(load.moments) if load.moments else None
+        moments = load.training_set()
         if moments and moments.has_unique_fit():
             model = GradientDescentRegression.converging().fitMoments(moments)
             load.terms, load.model = model.terms, f"models/{load.week}-{uuid4().hex}"
             model.save(f"{self._path}/{load.model}")
 
 
-def incremental_refit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def incremental_refit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the model up to date with the weekly loads of observations; list it after each load.
 
-    Given the `state_dir` of an earlier run, it continues after that run's last finished load.
+    Given the `output_dir` of an earlier run, it continues after that run's last finished load.
     """
-    trainer = IncrementalTrainer(spark, state_dir or work_folder(spark, "incremental-training"))
+    trainer = IncrementalTrainer(spark, output_dir or work_folder(spark, "incremental-training"))
     trainer.apply(read_table(spark, data_dir, "observations"))
     return trainer.history()

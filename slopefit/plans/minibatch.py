@@ -5,7 +5,6 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from slopefit.functions.hashing import DEFAULT_SEED
-from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.operators.local_descent import LocalDescent
 from slopefit.operators.moment_tables import column_moments
 from slopefit.operators.sampled_descent import fit_sampled
@@ -49,22 +48,31 @@ def sampled_gd_fit(
 
 
 def resume_training(
-    spark: SparkSession, data_dir: str, steps: int = 24, stop_after: int = 11
+    spark: SparkSession,
+    data_dir: str,
+    steps: int = 24,
+    stop_after: int = 11,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Abandon a mini-batch run on the dense samples midway, and let a new one finish it.
 
     Each step multiplies its batch's row blocks on the cluster, which is the kind of run that is
     worth resuming. The second run knows of the first only through the state folder.
     """
-    rows, folder = usable_wide_samples(spark, data_dir), work_folder(spark, "resumed-training")
-
-    def new_estimator() -> GradientDescentRegression:
-        batches = {"numBatches": 8, "idCol": "sample_id", "batchBy": "modulo"}
-        return fixed_steps(steps, stepSize=0.05, solver="scan", statePath=f"{folder}/state", **batches)
-
-    with new_estimator().start(rows) as abandoned:
+    rows = usable_wide_samples(spark, data_dir)
+    folder = output_dir or work_folder(spark, "resumed-training")
+    estimator = fixed_steps(
+        steps,
+        stepSize=0.05,
+        numBatches=8,
+        idCol="sample_id",
+        batchBy="modulo",
+        solver="scan",
+        statePath=f"{folder}/state",
+    )
+    with estimator.start(rows) as abandoned:
         list(islice(abandoned, stop_after))
-    model = new_estimator().fit(rows)
+    model = estimator.fit(rows)
     model.save(f"{folder}/model")
     progress = model.summary.resumedAfter, model.summary.totalIterations
     return report(

@@ -1,6 +1,8 @@
 """Where, when and by how much the served model errs."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
 from operator import add
 
@@ -34,7 +36,8 @@ def equal_bands(rows: DataFrame, value: Column, bands: int) -> Column:
 
     Equal values share a band. The exact cuts are found without sorting the table.
     """
-    cuts = order_statistics(rows, value, lambda n: [-(-n * i // bands) for i in range(1, bands)])
+    shares = [Fraction(band, bands) for band in range(1, bands)]
+    cuts = order_statistics(rows, value, lambda n: [math.ceil(share * n) for share in shares])
     return reduce(add, ((value > cut).cast("int") for cut in cuts if cut is not None), F.lit(1))
 
 
@@ -60,7 +63,8 @@ def evaluate_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the error down by source kind and week. Null in either column marks a subtotal."""
-    rows = with_source_kind(_weekly_residuals(spark, data_dir), read_table(spark, data_dir, "sources"))
+    sources = read_table(spark, data_dir, "sources")
+    rows = with_source_kind(_weekly_residuals(spark, data_dir), sources)
     residual = F.col("residual")
     # Subtotals are built from the finest sums, so that the cube doesn't copy each row four times.
     cells = rows.groupBy("kind", "week_start").agg(

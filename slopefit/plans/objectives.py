@@ -60,7 +60,7 @@ def elastic_net_path(
 
 
 def huber_fit(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Fit by Huber's loss, on which a gross label error pulls no harder than one at the threshold."""
+    """Fit by Huber's loss, on which a gross error pulls no harder than one at the threshold."""
     estimator = GradientDescentRegression.converging(
         loss="huber", huberThreshold=threshold, accuracy=1e-7, maxIter=2000
     )

@@ -20,8 +20,8 @@ from slopefit.sources.stored_table import StoredTable
 
 def source_moments(rows: DataFrame, min_rows: int) -> DataFrame:
     """The moments of each known source with at least `min_rows` rows, on a table or a stream."""
-    moments = column_moments(rows.where(F.isnotnull("source_id")), FEATURES_AND_LABEL, ["source_id"])
-    return moments.where(F.col("n") >= min_rows)
+    known = rows.where(F.isnotnull("source_id"))
+    return column_moments(known, FEATURES_AND_LABEL, ["source_id"]).where(F.col("n") >= min_rows)
 
 
 def score_by_source(requests: DataFrame, history: DataFrame, min_rows: int) -> DataFrame:
@@ -51,11 +51,12 @@ def per_source_fit(
     min_rows: int = 10,
     steps: int = 20,
     step_size: float = 0.5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Descend on each source's own standardized rows, and store the models by `source_id`."""
     sources = source_moments(usable_observations(spark, data_dir), min_rows)
     models = descend_groups(sources, ["source_id"], len(FEATURES), steps, step_size)
-    return StoredTable(spark, work_folder(spark, "source-models")).replace(models)
+    return StoredTable(spark, output_dir or work_folder(spark, "source-models")).replace(models)
 
 
 def per_source_scoring(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:

@@ -45,13 +45,15 @@ class PredictionTable(KeyedTable):
         self.upsert(scored, {"loads": [*applied, load_name]})
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def upsert_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the observations into a table of predictions, one weekly load at a time.
 
-    Given the `table_dir` of a run that was stopped, it merges only the loads that are missing.
+    Given the `output_dir` of a run that was stopped, it merges only the loads that are missing.
     """
     rows = read_table(spark, data_dir, "observations").select("obs_id", "received_at", *FEATURES)
-    table = PredictionTable(spark, table_dir or work_folder(spark, "predictions"))
+    table = PredictionTable(spark, output_dir or work_folder(spark, "predictions"))
     for week, folder in split_into_loads(rows, utc_week("received_at")).items():
         table.apply(week.isoformat(), spark.read.schema(rows.schema).parquet(str(folder)))
     table.compact()

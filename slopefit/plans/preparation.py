@@ -29,7 +29,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the three training tables that are fit to train on, and why others aren't."""
+    """Count the usable rows of the three training tables, and the others by their fault."""
     observations = read_table(spark, data_dir, "observations").select("*", feature_array(FEATURES))
     counts = {"observations": count_verdicts(observations, "obs_id", len(FEATURES))}
     for name, width in {"wide_samples": WIDE_WIDTH, "sparse_samples": SPARSE_WIDTH}.items():

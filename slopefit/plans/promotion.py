@@ -1,5 +1,7 @@
 """Replacing the model in service with a better one."""
 
+from contextlib import suppress
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def challenge(registry: ModelRegistry, rows: DataFrame, is_test: Column) -> Data
     One pass yields the moments of both sets. The candidate is registered with its test error
     whether or not it wins. Rows for which `is_test` is null take no part.
     """
-    sets = collect_moments(column_moments(rows, FEATURES_AND_LABEL, [is_test.alias("test")]), "test")
+    sets = collect_moments(column_moments(rows, FEATURES_AND_LABEL, [is_test.alias("part")]))
     if not {True, False} <= sets.keys():
         raise NoTrainingRows("both training rows and test rows are needed")
     training, test = sets[False], sets[True]
@@ -49,21 +51,27 @@ def challenge(registry: ModelRegistry, rows: DataFrame, is_test: Column) -> Data
     )
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on earlier observations; publish the result only if it does better on later ones."""
-    registry = ModelRegistry(spark, work_folder(spark, "registry"))
-    try:
-        current = model_in_service(read_table(spark, data_dir, "saved_models"), len(FEATURES))
-    except NoUsableModel:
-        current = None
-    if current:
-        registry.publish(registry.register(current))
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain on earlier observations; publish the result only if it does better on later ones.
+
+    A new registry starts out with the model in service, if there is one.
+    """
+    registry = ModelRegistry(spark, output_dir or work_folder(spark, "registry"))
+    if not registry.published_version():
+        with suppress(NoUsableModel):
+            current = model_in_service(read_table(spark, data_dir, "saved_models"), len(FEATURES))
+            registry.publish(registry.register(current))
     return challenge(registry, usable_observations(spark, data_dir), is_held_out())
 
 
-def warm_start_fit(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+def warm_start_fit(
+    spark: SparkSession, data_dir: str, steps: int = 10, output_dir: str | None = None
+) -> DataFrame:
     """Continue the model in service on rows received since its release; save it as a new model."""
-    current, released_at = latest_release(read_table(spark, data_dir, "saved_models"), len(FEATURES))
+    catalog = read_table(spark, data_dir, "saved_models")
+    current, released_at = latest_release(catalog, len(FEATURES))
     recent = usable_observations(spark, data_dir).where(F.col("received_at") >= released_at)
     estimator = fixed_steps(steps, standardization=False, initialTerms=current.terms)
     try:
@@ -72,7 +80,7 @@ def warm_start_fit(spark: SparkSession, data_dir: str, steps: int = 10) -> DataF
     except NoTrainingRows:
         model = GradientDescentRegressionModel.of(current.coefficients, current.intercept)
         n, losses = 0, (None, None)
-    model.save(work_folder(spark, "continued-model"))
+    model.save(output_dir or work_folder(spark, "continued-model"))
     return report(
         spark,
         [(current.getModelId(), n, *model.terms, *losses)],

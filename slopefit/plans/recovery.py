@@ -20,6 +20,8 @@ from slopefit.sources.tables import read_table, report, require_columns
 
 EMBEDDING_WIDTH = 64
 
+_COMPARISON = "hidden double, recovered double, abs_error double, n_rows bigint"
+
 
 def repeated_weights(width: int) -> list[float]:
     """The hidden weights, repeated to fill a wider model."""
@@ -52,7 +54,7 @@ def recover_model(
             (name, hidden, found, abs(found - hidden), *effort)
             for name, hidden, found in zip(names, [*hidden_weights, 0.0], model.terms)
         ],
-        "term string, hidden double, recovered double, abs_error double, n_rows bigint, n_steps int",
+        f"term string, {_COMPARISON}, n_steps int",
     )
 
 
@@ -85,7 +87,7 @@ def recover_wide_model(
             (index, hidden, found, abs(found - hidden), model.summary.numInstances)
             for (index, found), hidden in zip(indexed_terms(model), [0.0, *hidden_weights])
         ],
-        "feature_index int, hidden double, recovered double, abs_error double, n_rows bigint",
+        f"feature_index int, {_COMPARISON}",
     )
 
 

@@ -22,7 +22,7 @@ NO_MODEL = "no_model"
 
 
 def score(rows: DataFrame, model: GradientDescentRegressionModel) -> DataFrame:
-    """Add `prediction` from `features`, and `model_id`, whatever names the model was trained with."""
+    """Add `model_id` and the `prediction` for `features`, whatever the model calls them."""
     names = {model.featuresCol: "features", model.predictionCol: "prediction"}
     model_id = F.lit(model.settings()["modelId"]).cast("long")
     return model.transform(rows, names).withColumn("model_id", model_id)
@@ -35,7 +35,9 @@ def score_requests(requests: DataFrame, model: GradientDescentRegressionModel) -
     return score(requests.select("*", feature_array(feature_cols)), model).drop("features")
 
 
-def score_table(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+def score_table(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str
+) -> DataFrame:
     """Score a Parquet table of requests with a saved model, and return the rows as written.
 
     The output is a stored table partitioned by `request_day`. A rerun replaces it in one step, and
@@ -77,13 +79,20 @@ def _score_samples(spark: SparkSession, data_dir: str, table: str, width: int) -
     return score(read_table(spark, data_dir, table), model.setHandleInvalid("keep"))
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_model_in_service(spark: SparkSession, data_dir: str) -> str:
+    """Save the three-feature model in service as an ML stage, and return its folder."""
+    path = work_folder(spark, "model")
+    model_in_service(read_table(spark, data_dir, "saved_models"), len(FEATURES)).save(path)
+    return path
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the model in service, then score all requests from that folder into a table by day."""
-    folder = work_folder(spark, "scoring")
-    model = model_in_service(read_table(spark, data_dir, "saved_models"), len(FEATURES))
-    model.save(f"{folder}/model")
+    model_path = export_model_in_service(spark, data_dir)
     requests = table_path(data_dir, "score_requests")
-    return score_table(spark, f"{folder}/model", requests, f"{folder}/predictions")
+    return score_table(spark, model_path, requests, output_dir or work_folder(spark, "predictions"))
 
 
 def predict_dense(spark: SparkSession, data_dir: str) -> DataFrame:

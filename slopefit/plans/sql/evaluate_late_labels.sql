@@ -1,7 +1,9 @@
 WITH latest AS (
     SELECT request_id, label
     FROM outcomes
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY reported_at DESC, outcome_id DESC
+    ) = 1
 ),
 joined AS (
     SELECT requested_at, scorable,

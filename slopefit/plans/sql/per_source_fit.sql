@@ -17,7 +17,10 @@ path (source_id, step, u0, u1, u2, b) AS (
     UNION ALL
     SELECT source_id, step + 1, u0 - 0.5 * avg(r * z0), u1 - 0.5 * avg(r * z1),
            u2 - 0.5 * avg(r * z2), b - 0.5 * avg(r)
-    FROM (SELECT *, u0 * z0 + u1 * z1 + u2 * z2 + b - label AS r FROM path JOIN scaled USING (source_id))
+    FROM (
+        SELECT *, u0 * z0 + u1 * z1 + u2 * z2 + b - label AS r
+        FROM path JOIN scaled USING (source_id)
+    )
     WHERE step < 20
     GROUP BY source_id, step, u0, u1, u2, b
 )

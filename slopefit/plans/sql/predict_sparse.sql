@@ -10,7 +10,9 @@ entries AS (
     WHERE verdict = 'ok'
 ),
 products AS (
-    SELECT sample_id, sum(x * w) AS total FROM entries JOIN weights USING (feature_index) GROUP BY ALL
+    SELECT sample_id, sum(x * w) AS total
+    FROM entries JOIN weights USING (feature_index)
+    GROUP BY sample_id
 )
 SELECT sample_id, (SELECT model_id FROM model) AS model_id,
        CASE WHEN verdict = 'ok' THEN coalesce(total, 0) + (SELECT intercept FROM model)

@@ -3,7 +3,8 @@ SELECT sample_id, label, indices, vals,
             WHEN width <> 50000 THEN 'wrong_width'
             WHEN len(indices) <> len(vals)
               OR len(list_filter(indices, lambda i, place:
-                     i BETWEEN 0 AND 49999 AND (place = 1 OR i > indices[place - 1]))) < len(indices)
+                     i BETWEEN 0 AND 49999 AND (place = 1 OR i > indices[place - 1])
+                 )) < len(indices)
                 THEN 'bad_indices'
             WHEN len(list_filter(vals, lambda v: isfinite(v))) < len(vals) THEN 'bad_feature'
             ELSE 'ok' END AS verdict

@@ -12,4 +12,6 @@ path (step, feature_index, coefficient) AS (
     )
     GROUP BY step, feature_index, coefficient
 )
-SELECT feature_index, coefficient, n_rows FROM path JOIN counts USING (feature_index) WHERE step = 20
+SELECT feature_index, coefficient, n_rows
+FROM path JOIN counts USING (feature_index)
+WHERE step = 20

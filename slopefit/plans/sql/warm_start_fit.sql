@@ -7,7 +7,8 @@ path (step, w0, w1, w2, intercept, previous_loss) AS (
            w2 - 0.5 * coalesce(avg(r * x2), 0), intercept - 0.5 * coalesce(avg(r), 0),
            avg(r * r) / 2
     FROM (
-        SELECT *, w0 * x0 + w1 * x1 + w2 * x2 + intercept - label AS r FROM path LEFT JOIN used ON true
+        SELECT *, w0 * x0 + w1 * x1 + w2 * x2 + intercept - label AS r
+        FROM path LEFT JOIN used ON true
     )
     WHERE step < 11
     GROUP BY step, w0, w1, w2, intercept

@@ -1,5 +1,7 @@
 SELECT source_id,
-       (row_number() OVER (PARTITION BY source_id ORDER BY abs_residual DESC, obs_id))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY source_id ORDER BY abs_residual DESC, obs_id
+       ))::INT AS place,
        obs_id, abs_residual
 FROM (
     SELECT source_id, obs_id, max(abs(served_residual)) AS abs_residual

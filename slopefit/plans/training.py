@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slopefit.functions.checks import all_finite
+from slopefit.functions.checks import all_finite, is_finite
 from slopefit.functions.vectors import BAD_FEATURE, BAD_LABEL, feature_array
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.features import FeatureAssembler
@@ -23,7 +23,7 @@ MATRIX_SCHEMA = "x0 double, x1 double, x2 double, label double"
 
 
 class TrainingResult(NamedTuple):
-    """The model as loaded back from where it was saved, how it was fitted, and what was left out."""
+    """The saved model as loaded back, how it was fitted, and how many rows were set aside."""
 
     model: GradientDescentRegressionModel
     summary: TrainingSummary
@@ -96,9 +96,12 @@ def regression_chain(
     return Pipeline(stages=[FeatureAssembler(inputCols=feature_cols), estimator])
 
 
-def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_save_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set bad observations aside, train on the rest, save the model and describe the saved copy."""
-    folder, table = work_folder(spark, "training"), table_path(data_dir, "observations")
+    folder = output_dir or work_folder(spark, "training")
+    table = table_path(data_dir, "observations")
     model, summary, set_aside = train_table(spark, table, f"{folder}/model", f"{folder}/quarantine")
     return report(
         spark,
@@ -107,9 +110,12 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_from_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_text_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse the text matrix, set malformed lines aside, and train and save a model on the rest."""
-    folder, lines = work_folder(spark, "text-training"), read_table(spark, data_dir, "matrix_lines")
+    folder = output_dir or work_folder(spark, "text-training")
+    lines = read_table(spark, data_dir, "matrix_lines")
     model, summary, malformed = train_lines(lines, f"{folder}/model", f"{folder}/quarantine")
     skipped = lines.count() - summary.numInstances - malformed
     return report(
@@ -119,11 +125,14 @@ def train_from_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_transform_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the chain on earlier observations, save it, and score all later ones with the saved copy."""
-    observations, path = read_table(spark, data_dir, "observations"), work_folder(spark, "chain")
+def fit_transform_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the chain on earlier observations, save it, and score later ones with the saved copy."""
+    path = output_dir or work_folder(spark, "chain")
+    observations = read_table(spark, data_dir, "observations")
     earlier = observations.where(~is_held_out() & all_finite(FEATURES_AND_LABEL))
     regression_chain(FEATURES).fit(earlier).save(path)
     scored = PipelineModel.load(path).transform(observations.where(is_held_out()))
-    label = F.when(all_finite(["label"]), F.col("label")).alias("label")
+    label = F.when(is_finite("label"), F.col("label")).alias("label")
     return scored.select("obs_id", label, "prediction")

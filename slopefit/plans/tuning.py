@@ -54,7 +54,9 @@ def _outcome(model: GradientDescentRegressionModel | None) -> tuple:
     return "ok", *model.terms, model.summary.loss
 
 
-def run_trials(estimator: GradientDescentRegression, rows: DataFrame, trials: DataFrame) -> DataFrame:
+def run_trials(
+    estimator: GradientDescentRegression, rows: DataFrame, trials: DataFrame
+) -> DataFrame:
     """Fit a three-feature model per row of `trials`. Null settings keep the estimator's own.
 
     A trial is `invalid` if its settings are, `diverged` if it ends above its starting loss, and
@@ -80,7 +82,11 @@ def fit_param_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, log_penalties: Sequence[int] = (-2, -1, 0), folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    log_penalties: Sequence[int] = (-2, -1, 0),
+    folds: int = 5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Choose the ridge penalty for the dense samples, and save the winner refitted on all rows."""
     strongest_first = sorted(log_penalties, reverse=True)
@@ -89,7 +95,7 @@ def cross_validate(
     grid = ParamGridBuilder().addGrid(estimator.regParam, penalties).build()
     rows = usable_wide_samples(spark, data_dir)
     result = cross_validate_grid(estimator, grid, rows, "sample_id", folds)
-    result.best_model.save(work_folder(spark, "cross-validated-model"))
+    result.best_model.save(output_dir or work_folder(spark, "cross-validated-model"))
     return report(
         spark,
         [
@@ -100,7 +106,9 @@ def cross_validate(
     )
 
 
-def early_stopping_fit(spark: SparkSession, data_dir: str, step_size: float = 0.2) -> DataFrame:
+def early_stopping_fit(
+    spark: SparkSession, data_dir: str, step_size: float = 0.2, output_dir: str | None = None
+) -> DataFrame:
     """Train until a step improves the held-out fifth by 1% or less, and save the best model."""
     rows = usable_wide_samples(spark, data_dir).withColumn("validates", F.col("sample_id") % 5 == 0)
     estimator = GradientDescentRegression(
@@ -109,7 +117,7 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, step_size: float = 0.
     with estimator.start(rows) as run:
         training = [run.loss(), *(run.loss() for _ in run)]
         model = estimator.modelOf(run)
-    model.save(work_folder(spark, "early-stopped-model"))
+    model.save(output_dir or work_folder(spark, "early-stopped-model"))
     losses = zip(training, model.summary.validationHistory, strict=True)
     return report(
         spark,

@@ -38,7 +38,7 @@ def _ratio(numerator: float, denominator: float) -> float | None:
 
 def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     """The least-squares coefficients of the varying features, with the usual statistics."""
-    varying = np.flatnonzero(moments.low[:-1] < moments.high[:-1]).tolist()
+    varying = np.flatnonzero(moments.varies[:-1]).tolist()
     basis, rank = moments.whitening()
     dof = moments.n - len(varying) - 1
     if dof < 1 or rank < len(varying):

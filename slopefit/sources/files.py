@@ -1,10 +1,13 @@
 """Small files and work folders on whichever file system the cluster shares."""
 
+import copy
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopefit.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -12,21 +15,21 @@ class SharedPath:
     """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _at(self, hadoop_path: object) -> "SharedPath":
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other._path = hadoop_path
+        return other
+
     def __str__(self) -> str:
-        return self._text
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self._text}/{name}")
-
-    @property
-    def parent(self) -> "SharedPath":
-        folder = self._system.makeQualified(self._path).getParent()
-        return SharedPath(self.spark, folder.toString())
+        return self._at(self._new_path(self._path, name))
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -52,7 +55,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        draft = self.parent / f"_draft-{uuid4().hex}"
+        draft = self._at(self._path.getParent()) / f"_draft-{uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -73,7 +76,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="slopefit-"))
     return context.getCheckpointDir()

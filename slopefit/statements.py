@@ -21,7 +21,8 @@ def sql_statements() -> dict[str, str]:
 
     def expand(text: str) -> str:
         template = Template(text)
-        return template.substitute({name: expand(shared[name]) for name in template.get_identifiers()})
+        names = template.get_identifiers()
+        return template.substitute({name: expand(shared[name]) for name in names})
 
     statements = _read_folder(plans) | _read_folder(streaming)
     return {name: expand(statements[name]) for name in sorted(statements)}

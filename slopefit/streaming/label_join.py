@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopefit.functions.checks import all_finite, is_finite
 from slopefit.functions.dates import micros
-from slopefit.operators.joins import lookup_join
+from slopefit.operators.joins import lookup_join, semi_join
 from slopefit.plans.inputs import FEATURES, served_prediction
-from slopefit.sources.files import work_folder
+from slopefit.sources.files import materialize, work_folder
 from slopefit.sources.stored_table import StoredTable
 from slopefit.streaming.runtime import once_per_batch, start, stream_table
 
@@ -41,6 +41,15 @@ def _events(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     return scored.union(labelled)
 
 
+def _logged_between(log: StoredTable, before_batch: int, low: int, high: int) -> DataFrame:
+    """Earlier micro-batches' events in a stretch of time. Batches outside it aren't opened."""
+
+    def overlaps(note: dict) -> bool:
+        return note["batch_id"] < before_batch and note["first"] <= high and note["last"] >= low
+
+    return log.read(overlaps).where(F.col("micros").between(low, high))
+
+
 def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each event once, unless it came earlier."""
     same = F.expr("new.request_id = seen.request_id AND new.outcome_id <=> seen.outcome_id")
@@ -84,13 +93,11 @@ def start_label_join(
         first, last = batch.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return
-        batch_id, low, high = note["batch_id"], first - patience, last + patience
+        batch_id = note["batch_id"]
         # A redelivery has its original's time, so this stretch holds the originals as well.
-        earlier = log.read(
-            lambda logged: logged["batch_id"] < batch_id
-            and logged["first"] <= high
-            and logged["last"] >= low
-        ).where(F.col("micros").between(low, high))
+        earlier = _logged_between(log, batch_id, first - patience, last + patience)
+        if log.exists():
+            earlier = materialize(semi_join(earlier, batch, "request_id"), "related-events")
         if log.note.get("batch_id") != batch_id:
             log.append(_unseen(batch, earlier), note | {"first": first, "last": last})
         new = log.read(lambda logged: logged["batch_id"] == batch_id)
@@ -98,12 +105,14 @@ def start_label_join(
         matches.append(found, note)
 
     sink = once_per_batch(matches, join_batch)
-    return start(spark, _events(requests, outcomes).writeStream.foreachBatch(sink), job_dir, interval)
+    return start(_events(requests, outcomes), sink, job_dir, interval)
 
 
-def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join the streamed requests with the outcomes reported within three days of them."""
-    job_dir = work_folder(spark, "label-join")
+    job_dir = output_dir or work_folder(spark, "label-join")
     streams = (stream_table(spark, data_dir, name) for name in ("score_requests", "outcomes"))
     start_label_join(*streams, job_dir).awaitTermination()
     return label_matches(spark, job_dir).read()

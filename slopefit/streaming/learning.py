@@ -65,8 +65,8 @@ def start_online_descent(
 
     usable = observations.where(all_finite(FEATURES_AND_LABEL))
     by_day = column_moments(usable, FEATURES_AND_LABEL, [utc_day("received_at").alias("day")])
-    writer = by_day.writeStream.outputMode("complete").foreachBatch(once_per_batch(table, update))
-    return start(spark, writer, job_dir, interval)
+    sink = once_per_batch(table, update)
+    return start(by_day, sink, job_dir, interval, mode="complete", small_state=True)
 
 
 def source_models(spark: SparkSession, job_dir: str) -> LatestByKey:
@@ -87,18 +87,22 @@ def start_source_fits(
     sink = source_models(spark, job_dir).sink(
         lambda sources: solve_groups(sources, ["source_id"], len(FEATURES), ridge)
     )
-    return start(spark, changed.writeStream.outputMode("update").foreachBatch(sink), job_dir, interval)
+    return start(changed, sink, job_dir, interval, mode="update")
 
 
-def stream_online_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_descent(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from the streamed observations day by day; list each day's error and model."""
-    job_dir = work_folder(spark, "online-descent")
+    job_dir = output_dir or work_folder(spark, "online-descent")
     start_online_descent(stream_table(spark, data_dir, "observations"), job_dir).awaitTermination()
     return daily_updates(spark, job_dir).read()
 
 
-def stream_source_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_fits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit every source's model from the streamed observations."""
-    job_dir = work_folder(spark, "source-fits")
+    job_dir = output_dir or work_folder(spark, "source-fits")
     start_source_fits(stream_table(spark, data_dir, "observations"), job_dir).awaitTermination()
     return source_models(spark, job_dir).rows()

@@ -21,10 +21,13 @@ from slopefit.sources.files import work_folder
 from slopefit.sources.stored_table import StoredTable
 from slopefit.sources.tables import read_table
 from slopefit.streaming.replay import Replay
-from slopefit.streaming.runtime import once_per_batch, start
+from slopefit.streaming.runtime import first_deliveries, once_per_batch, start
 
-_SCHEMA = "request_id bigint, requested_at timestamp, model_version int, n_train bigint, prediction double"
-_REPLAY_POLL = "50 milliseconds"
+_SCHEMA = (
+    "request_id bigint, requested_at timestamp, model_version int, n_train bigint, "
+    "prediction double"
+)
+_REPLAY_POLL = "0 seconds"
 
 
 def start_trainer(
@@ -43,7 +46,7 @@ def start_trainer(
             registry.publish(registry.register(model, n_train=int(moments.n)))
 
     total = column_moments(observations.where(all_finite(FEATURES_AND_LABEL)), FEATURES_AND_LABEL)
-    return start(spark, total.writeStream.outputMode("complete").foreachBatch(publish), job_dir, interval)
+    return start(total, publish, job_dir, interval, mode="complete", small_state=True)
 
 
 def swapped_predictions(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -73,8 +76,8 @@ def start_scorer(
         )
         output.append(scored, note)
 
-    writer = requests.dropDuplicates(["request_id"]).writeStream
-    return start(spark, writer.foreachBatch(once_per_batch(output, score_batch)), job_dir, interval)
+    fresh = first_deliveries(requests, "request_id")
+    return start(fresh, once_per_batch(output, score_batch), job_dir, interval)
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> DataFrame:
@@ -85,11 +88,13 @@ def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> Dat
     """
     folder = work_folder(spark, "model-swap")
     registry_path, scorer_dir = f"{folder}/registry", f"{folder}/scorer"
-    labelled = read_table(spark, data_dir, "observations").select("received_at", *FEATURES_AND_LABEL)
-    asked = read_table(spark, data_dir, "score_requests").select("request_id", "requested_at", *FEATURES)
-    observations = Replay(labelled, utc_week("received_at", weeks))
-    requests = Replay(asked, utc_week("requested_at", weeks))
 
+    def replay(table: str, time_col: str, *columns: str) -> Replay:
+        rows = read_table(spark, data_dir, table).select(time_col, *columns)
+        return Replay(rows, utc_week(time_col, weeks))
+
+    observations = replay("observations", "received_at", *FEATURES_AND_LABEL)
+    requests = replay("score_requests", "requested_at", "request_id", *FEATURES)
     registry, scorer = ModelRegistry(spark, registry_path), None
     trainer = start_trainer(observations.stream, registry_path, f"{folder}/trainer", _REPLAY_POLL)
     try:

@@ -5,18 +5,22 @@ on the same folder continues where it stopped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from slopefit.session import configured, is_single_machine
 from slopefit.sources.files import SharedPath
 from slopefit.sources.stored_table import KeyedTable, StoredTable
 from slopefit.sources.tables import SCHEMAS, table_path
 
-# State such as the ids seen so far grows with the data, so it is kept on disk, not on the heap.
-_STATE_SETTINGS = {
+BatchHandler = Callable[[DataFrame, int], None]
+
+# State that grows with the data, such as the ids seen so far, is kept on disk, not on the heap.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every partition commits its own store in every micro-batch, even if it is empty.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # A backlog is cut into micro-batches of at most this much input per core.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -43,32 +50,59 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def first_deliveries(rows: DataFrame, id_col: str) -> DataFrame:
+    """Each id's row once, however much later it is delivered again.
+
+    A watermark would let late copies through or drop late rows, so every id stays in the state
+    store. Streaming deduplication combines nothing before its shuffle; thinning each block first
+    keeps a flood of copies of one row from reaching a single task.
+    """
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, firsts = np.unique(block[id_col].to_numpy(), return_index=True)
+            yield block.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([id_col])
+
+
+def _large_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Those settings for large state that the session leaves open."""
+    wanted = dict(_LARGE_STATE)
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, job_dir: str, interval: str | None
+    rows: DataFrame,
+    sink: BatchHandler | str,
+    job_dir: str,
+    interval: str | None,
+    mode: str = "append",
+    small_state: bool = False,
 ) -> StreamingQuery:
-    """Start a query that polls every `interval` or, without one, stops when it has caught up."""
+    """Start a query that polls every `interval` or, without one, stops when it has caught up.
+
+    Args:
+        sink: a function that takes each micro-batch, or a folder to append Parquet files to.
+        mode: Spark's output mode.
+        small_state: whether the state is a few rows per day, however large the stream.
+    """
+    spark = rows.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
+    writer = rows.writeStream.outputMode(mode).trigger(**trigger)
+    if callable(sink):
+        writer = writer.foreachBatch(sink)
+    else:
+        writer = writer.format("parquet").option("path", sink)
+    # A query copies the session's settings as it starts.
+    with configured(spark, _SMALL_STATE if small_state else _large_state_settings(spark)):
+        return writer.start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
-def once_per_batch(
-    table: StoredTable, write: Callable[[DataFrame, dict], object]
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function under which a replayed micro-batch doesn't reach `table` again.
+def once_per_batch(table: StoredTable, write: Callable[[DataFrame, dict], None]) -> BatchHandler:
+    """A sink under which a replayed micro-batch doesn't reach `table` again.
 
     `write` gets the batch and a note, which it must commit to the table with its rows.
     """
@@ -94,10 +128,8 @@ class LatestByKey(KeyedTable):
 
         super().__init__(spark, path, latest, schema)
 
-    def sink(
-        self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> Callable[[DataFrame, int], None]:
-        """A `foreachBatch` function that upserts each batch, after `finish` has shaped it."""
+    def sink(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> BatchHandler:
+        """A sink that upserts each micro-batch, after `finish` has shaped it."""
 
         def upsert(batch: DataFrame, note: dict) -> None:
             batch_id = F.lit(note["batch_id"]).cast("long")

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slopefit.ml.catalog import model_in_service
 from slopefit.ml.model import GradientDescentRegressionModel
-from slopefit.plans.inputs import FEATURES
-from slopefit.plans.scoring import score_requests
+from slopefit.plans.scoring import export_model_in_service, score_requests
 from slopefit.sources.files import work_folder
-from slopefit.sources.tables import read_table
-from slopefit.streaming.runtime import start, stream_table
+from slopefit.streaming.runtime import first_deliveries, start, stream_table
 
 _OUTPUT_SCHEMA = "request_id bigint, requested_at timestamp, model_id bigint, prediction double"
 
@@ -17,18 +14,13 @@ _OUTPUT_SCHEMA = "request_id bigint, requested_at timestamp, model_id bigint, pr
 def start_scoring(
     requests: DataFrame, model_path: str, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one prediction per request id to `job_dir/predictions`.
-
-    There is no watermark: a redelivery may come at any time and no request may be dropped, so every
-    id stays in the state store.
-    """
+    """Append one prediction per request id to `job_dir/predictions`."""
     model = GradientDescentRegressionModel.load(model_path)
     scored = score_requests(requests, model).select(
         "request_id", "requested_at", "model_id", "prediction"
     )
-    writer = scored.dropDuplicates(["request_id"]).writeStream.format("parquet")
-    writer = writer.option("path", f"{job_dir}/predictions")
-    return start(requests.sparkSession, writer, job_dir, interval)
+    fresh = first_deliveries(scored, "request_id")
+    return start(fresh, f"{job_dir}/predictions", job_dir, interval)
 
 
 def read_predictions(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -36,11 +28,10 @@ def read_predictions(spark: SparkSession, job_dir: str) -> DataFrame:
     return spark.read.schema(_OUTPUT_SCHEMA).parquet(f"{job_dir}/predictions")
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the requests through the model in service, writing each exactly once."""
-    job_dir = work_folder(spark, "stream-scoring")
-    model = model_in_service(read_table(spark, data_dir, "saved_models"), len(FEATURES))
-    model.save(f"{job_dir}/model")
+    job_dir = output_dir or work_folder(spark, "stream-scoring")
+    model_path = export_model_in_service(spark, data_dir)
     requests = stream_table(spark, data_dir, "score_requests")
-    start_scoring(requests, f"{job_dir}/model", job_dir).awaitTermination()
+    start_scoring(requests, model_path, job_dir).awaitTermination()
     return read_predictions(spark, job_dir)

@@ -1,5 +1,6 @@
 WITH RECURSIVE used AS (
-    SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS day, dense_rank() OVER (ORDER BY day) AS turn
+    SELECT *, (received_at AT TIME ZONE 'UTC')::DATE AS day,
+           dense_rank() OVER (ORDER BY day) AS turn
     FROM $usable_observations
 ),
 path (step, received_day, n, mse_before, w0, w1, w2, intercept) AS (

@@ -46,11 +46,13 @@ def start_window_error(
         mae(F.col("residual")).alias("mae"),
     )
     sink = window_metrics(spark, job_dir).sink()
-    return start(spark, changed.writeStream.outputMode("update").foreachBatch(sink), job_dir, interval)
+    return start(changed, sink, job_dir, interval, mode="update", small_state=True)
 
 
-def stream_window_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track the error over the streamed observations in day-long windows, six hours apart."""
-    job_dir = work_folder(spark, "window-error")
+    job_dir = output_dir or work_folder(spark, "window-error")
     start_window_error(stream_table(spark, data_dir, "observations"), job_dir).awaitTermination()
     return window_metrics(spark, job_dir).rows()

@@ -37,7 +37,8 @@ def wide_matrix(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for row in read_rows(data_dir, "wide_samples")
         if len(row["features"] or []) == 32 and finite([*row["features"], row["label"]])
     ]
-    return tuple(np.array([row[name] for row in rows]) for name in ("features", "label", "sample_id"))
+    names = ("features", "label", "sample_id")
+    return tuple(np.array([row[name] for row in rows]) for name in names)
 
 
 def with_ones(features: np.ndarray) -> np.ndarray:

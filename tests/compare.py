@@ -28,14 +28,16 @@ def _order(row: Sequence) -> tuple:
     return exact, inexact
 
 
-def assert_same_rows(found: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
+def assert_same_rows(
+    found: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-8
+) -> None:
     def agree(ours: object, theirs: object) -> bool:
         if isinstance(ours, float) and isinstance(theirs, float):
             return math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance)
         return ours == theirs
 
     found_rows, expected_rows = sorted(rows_of(found), key=_order), sorted(expected, key=_order)
-    assert len(found_rows) == len(expected_rows), f"{len(found_rows)} rows, not {len(expected_rows)}"
+    assert len(found_rows) == len(expected_rows), (len(found_rows), len(expected_rows))
     for ours, theirs in zip(found_rows, expected_rows):
         assert len(ours) == len(theirs) and all(map(agree, ours, theirs)), f"{ours} != {theirs}"
 

@@ -2,14 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from slopefit.session import build_session
+from slopefit.session import build_session, configured
 from tests.tables import awkward_tables, write_tables
 
 
@@ -54,21 +53,10 @@ def make_data(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
     return lambda **tables: write_tables(tmp_path / f"data{next(numbers)}", tables)
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     """Makes even small partitions span several Arrow batches."""
-    with _configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
 
 
@@ -76,5 +64,5 @@ def tiny_blocks(spark: SparkSession) -> Iterator[None]:
 def no_automatic_joins(spark: SparkSession) -> Iterator[None]:
     """Stops Spark from broadcasting or merging small tables, as if they were large."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with _configured(spark, settings):
+    with configured(spark, settings):
         yield

@@ -55,7 +55,9 @@ def observation(obs_id: int, x: tuple, label: float | None, **fields) -> dict:
     return defaults | dict(zip(("x0", "x1", "x2"), x)) | {"obs_id": obs_id, "label": label} | fields
 
 
-def observations(features: np.ndarray, labels: np.ndarray, first_id: int = 0, **fields) -> list[dict]:
+def observations(
+    features: np.ndarray, labels: np.ndarray, first_id: int = 0, **fields
+) -> list[dict]:
     pairs = enumerate(zip(features.tolist(), labels.tolist()), first_id)
     return [observation(obs_id, x, label, **fields) for obs_id, (x, label) in pairs]
 
@@ -65,7 +67,9 @@ def request(request_id: int, x: tuple = (0.5, 0.5, 0.5), **fields) -> dict:
     return {"request_id": request_id, "source_id": 1, "requested_at": MONDAY} | features | fields
 
 
-def outcome(outcome_id: int, request_id: int | None, reported_at: datetime, label: float | None) -> dict:
+def outcome(
+    outcome_id: int, request_id: int | None, reported_at: datetime, label: float | None
+) -> dict:
     return dict(outcome_id=outcome_id, request_id=request_id, reported_at=reported_at, label=label)
 
 
@@ -100,6 +104,10 @@ def labelled_arrays(
     return report(spark, rows, "id bigint, features array<double>, label double")
 
 
+def _resent(row: dict, days_later: int) -> dict:
+    return row | {"received_at": row["received_at"] + timedelta(days=days_later)}
+
+
 def _awkward_observations(random: np.random.Generator) -> list[dict]:
     rows = observations(*noisy_matrix(900), first_id=-300)
     for row in rows:
@@ -120,12 +128,12 @@ def _awkward_observations(random: np.random.Generator) -> list[dict]:
     rows[300] |= {"observed_at": at(days=42), "x0": 0.0, "x1": 0.0, "x2": 0.0}
     rows[301] |= {"observed_at": at(days=61), "received_at": at(days=63)}
     corrections = [
-        row | {"label": row["label"] + 0.1, "received_at": row["received_at"] + timedelta(days=delay)}
+        _resent(row, delay) | {"label": row["label"] + 0.1}
         for row, delay in zip(rows[400:490], [0, 1, 9] * 30)
     ]
     faults = [{column: value} for column in ("x0", "x1", "x2", "label") for value in NOT_FINITE]
     withdrawals = [
-        row | fault | {"received_at": row["received_at"] + timedelta(days=delay)}
+        _resent(row, delay) | fault
         for row, fault, delay in zip(rows[500:], faults * 2, [0] * 16 + [8] * 16)
     ]
     return rows + corrections + withdrawals + [rows[600] | {"observed_at": at(days=20)}] * 500
@@ -171,9 +179,10 @@ def _awkward_lines(random: np.random.Generator) -> list[dict]:
         for number, values in enumerate(np.column_stack(noisy_matrix(60, seed=1)))
     ]
     # Deliberately corrupted lines.
-    texts += [None, "", " \t\r", "x0,x1,x2,label", " x0 , x1,x2,label\r", "X0,x1,x2,label", "# note"]
+    texts += [None, "", " \t\r", "x0,x1,x2,label", " x0 , x1,x2,label\r", "X0,x1,x2,label"]
     texts += ["1,2,3", "1,2,3,4,5", "1,2,3,4,", ",,,", "1,2,3,4\n", "1,2,3,4;" * 2000, texts[0]]
-    texts += [f"{bad},2,3,4" for bad in ("NA", "NaN", "1e999", "1.5d", "−1", ".5", "5.", "1 2", "٣")]
+    bad_fields = ("NA", "NaN", "1e999", "1.5d", "−1", ".5", "5.", "1 2", "٣", "# 1")
+    texts += [f"{field},2,3,4" for field in bad_fields]
     random.shuffle(texts)
     return [
         {"line_id": number, "file_name": f"part{number % 2}.csv", "line_no": number // 2 + 1}

@@ -69,7 +69,8 @@ def test_scanning_rows_and_reducing_them_take_the_same_steps(spark, width, param
 def test_arrays_vectors_and_sparse_structs_give_the_same_model(spark, width, tiny_blocks):
     features, labels = random_problem(20, width)
     features[0], features[:, 1] = 0.0, 0.0
-    scaled, expected = brute_force.with_ones(brute_force.standardized(features)), np.zeros(width + 1)
+    scaled = brute_force.with_ones(brute_force.standardized(features))
+    expected = np.zeros(width + 1)
     for _ in range(2):
         expected -= 0.01 * (scaled @ expected - labels) @ scaled / len(labels)
     for rows in every_form(spark, features, labels):
@@ -92,8 +93,9 @@ def test_converging_copes_with_bad_scales_offsets_and_near_collinearity(spark):
     model = converging().fit(labelled_arrays(spark, features, labels))
     weights = brute_force.least_squares(brute_force.standardized(features), labels)[:-1]
     weights /= brute_force.spreads(features)
+    intercept = labels.mean() - features.mean(axis=0) @ weights
     assert model.summary.converged
-    assert model.terms == approx([*weights, labels.mean() - features.mean(axis=0) @ weights], abs=1e-5)
+    assert model.terms == approx([*weights, intercept], abs=1e-5)
 
 
 def test_collinear_features_get_one_of_the_best_fits(spark):
@@ -117,7 +119,8 @@ def test_a_constant_feature_gets_weight_zero(spark):
 
 
 def test_a_single_row_is_fitted_by_the_intercept(spark):
-    model = GradientDescentRegression().fit(labelled_arrays(spark, np.ones((1, 3)), np.array([4.0])))
+    row = labelled_arrays(spark, np.ones((1, 3)), np.array([4.0]))
+    model = GradientDescentRegression().fit(row)
     assert model.terms == approx([0.0, 0.0, 0.0, 4.0], abs=1e-5)
 
 
@@ -173,7 +176,8 @@ def test_moving_an_outlier_further_out_leaves_a_huber_fit_unchanged(spark, width
 
 
 def test_a_warm_start_continues_a_run(spark):
-    rows, estimator = labelled_arrays(spark, *noisy_matrix(40)), GradientDescentRegression(maxIter=3)
+    rows = labelled_arrays(spark, *noisy_matrix(40))
+    estimator = GradientDescentRegression(maxIter=3)
     first = estimator.fit(rows)
     second = estimator.fit(rows, {estimator.initialTerms: first.terms})
     assert second.summary.initialLoss == approx(first.summary.loss)
@@ -208,11 +212,12 @@ def test_invalid_rows_are_refused(spark, solver, width):
 
 def test_invalid_vectors_and_sparse_rows_are_refused(spark):
     vectors = spark.createDataFrame([(Vectors.dense(1.0), 1.0), (None, 1.0)], ["features", "label"])
-    unsorted = [(sparse([2, 1], [1.0, 1.0]), 1.0)]
+    schema = f"features {SPARSE_TYPE}, label double"
+    unsorted = report(spark, [(sparse([2, 1], [1.0, 1.0]), 1.0)], schema)
     with pytest.raises(InvalidInput, match="no_features"):
         GradientDescentRegression().fit(vectors)
     with pytest.raises(InvalidInput, match="bad_indices"):
-        GradientDescentRegression().fit(report(spark, unsorted, f"features {SPARSE_TYPE}, label double"))
+        GradientDescentRegression().fit(unsorted)
 
 
 @pytest.mark.parametrize("weight", [-1.0, *NOT_FINITE])

@@ -64,8 +64,8 @@ def test_every_id_has_one_batch_and_batches_are_even(spark, data_dir):
 
 def test_step_size_limit(spark, data_dir):
     features, _, _ = wide_matrix(data_dir)
-    expected = []
-    for name, scaled in {"raw": features, "standardized": brute_force.standardized(features)}.items():
+    scalings, expected = {"raw": features, "standardized": brute_force.standardized(features)}, []
+    for name, scaled in scalings.items():
         curvature = np.linalg.norm(with_ones(scaled), 2) ** 2 / len(features)
         expected.append((name, curvature, 2 / curvature, len(features)))
     assert_same_rows(plans.step_size_limit(spark, data_dir), expected)
@@ -101,7 +101,8 @@ def test_weighted_fit(spark, data_dir):
     (features, labels), weights = (part[kept] for part in matrix(rows)), weights[kept]
     terms = np.linalg.lstsq(with_ones(features) * weights[:, None] ** 0.5, labels * weights**0.5)[0]
     error = np.average(residuals(features, labels, terms) ** 2, weights=weights) ** 0.5
-    assert_same_rows(plans.weighted_fit(spark, data_dir), [(*terms, kept.sum(), weights.sum(), error)])
+    expected = (*terms, kept.sum(), weights.sum(), error)
+    assert_same_rows(plans.weighted_fit(spark, data_dir), [expected])
 
 
 def test_huber_fit(spark, data_dir):
@@ -122,7 +123,7 @@ def test_elastic_net_path(spark, data_dir):
             scaled = terms[:-1] * brute_force.spreads(features)
             penalty = l1 * np.abs(scaled).sum() + l2 * scaled @ scaled / 2
             objective = rmse(features, labels, terms) ** 2 / 2 + penalty
-            expected += [(kind, exponent, index, terms[index], objective) for index in range(-1, 32)]
+            expected += [(kind, exponent, at, terms[at], objective) for at in range(-1, 32)]
     assert_same_rows(plans.elastic_net_path(spark, data_dir), expected, 1e-6)
 
 
@@ -130,7 +131,7 @@ def is_valid_sparse(vector: dict | None) -> bool:
     if not vector or None in vector.values() or not finite([*vector["indices"], *vector["vals"]]):
         return False
     indices = vector["indices"]
-    in_order = indices == sorted(set(indices) & set(range(50_000)))
+    in_order = indices == sorted({index for index in indices if 0 <= index < 50_000})
     return vector["width"] == 50_000 and in_order and len(indices) == len(vector["vals"])
 
 
@@ -220,12 +221,13 @@ def test_bootstrap_errors_match_the_sandwich_formula_and_repeat(spark, data_dir,
     terms = least_squares(features, labels)
     influence = np.linalg.pinv(with_ones(features)) * residuals(features, labels, terms)
     found = plans.bootstrap_intervals(spark, data_dir).collect()
-    assert [(row.term, row.n) for row in found] == [(t, len(labels)) for t in (*FEATURES, "intercept")]
+    assert [row.term for row in found] == [*FEATURES, "intercept"]
     assert [row.estimate for row in found] == approx(terms)
     assert [row.std_error for row in found] == approx(np.linalg.norm(influence, axis=1), rel=0.2)
     for row in found:
-        half = 1.96 * row.std_error
-        assert (row.lower_bound, row.upper_bound) == approx((row.estimate - half, row.estimate + half))
+        assert row.n == len(labels)
+        assert row.lower_bound == approx(row.estimate - 1.96 * row.std_error)
+        assert row.upper_bound == approx(row.estimate + 1.96 * row.std_error)
     reordered = make_data(observations=read_rows(data_dir, "observations")[::-1])
     assert_same_rows(plans.bootstrap_intervals(spark, reordered), found)
 

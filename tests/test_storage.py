@@ -18,7 +18,7 @@ def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -34,7 +34,8 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_appends_add_up_and_a_replacement_hides_them(spark, tmp_path):
-    table, reader = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path), "id bigint")
+    table = StoredTable(spark, str(tmp_path))
+    reader = StoredTable(spark, str(tmp_path), "id bigint")
     assert reader.read().count() == 0
     table.append(spark.range(2), {"load": 1})
     table.append(spark.range(5, 6), {"load": 2})

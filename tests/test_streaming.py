@@ -16,7 +16,7 @@ from slopefit.ml.catalog import model_in_service
 from slopefit.sources.tables import read_table
 from slopefit.streaming import label_join, learning, model_swap, scoring, window_error
 from slopefit.streaming.runtime import stream_table
-from tests.brute_force import FEATURES, finite, least_squares, matrix, usable_observations, with_ones
+from tests.brute_force import FEATURES, finite, least_squares, matrix, usable_observations
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.faults import stopping_after_commit, stopping_before_commit
 from tests.tables import add_file, at, noisy_matrix, observations, outcome, read_rows, request
@@ -40,7 +40,8 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
             streams = (stream_table(spark, str(inbox), name) for name in tables)
             start(*streams, str(job_dir)).awaitTermination()
 
-        for delivery, fault in enumerate([None, stopping_before_commit, stopping_after_commit, None]):
+        faults = [None, stopping_before_commit, stopping_after_commit, None]
+        for delivery, fault in enumerate(faults):
             for name in tables:
                 add_file(inbox, name, rows[name][delivery::4])
             if fault:
@@ -68,8 +69,9 @@ def ridge_fits(data_dir: str) -> list[tuple]:
     for source, rows in by_source.items():
         if source is not None and len(rows) >= 10:
             features, labels = matrix(rows)
-            design = with_ones(features)
-            terms = np.linalg.solve(design.T @ design + np.diag([0.1, 0.1, 0.1, 0]), labels @ design)
+            design = np.column_stack([features, np.ones(len(rows))])
+            penalised = design.T @ design + np.diag([0.1, 0.1, 0.1, 0.0])
+            terms = np.linalg.solve(penalised, labels @ design)
             fits.append((source, len(rows), *terms))
     return fits
 
@@ -80,14 +82,16 @@ def test_each_request_is_scored_exactly_once(spark, rough_ride, awkward_dir, tmp
         lambda requests, folder: scoring.start_scoring(requests, f"{tmp_path}/model", folder),
         "score_requests",
     )
-    assert_matches_statement(scoring.read_predictions(spark, job_dir), "stream_scoring", awkward_dir)
+    found = scoring.read_predictions(spark, job_dir)
+    assert_matches_statement(found, "stream_scoring", awkward_dir)
 
 
 def test_each_day_gives_exactly_one_update(spark, rough_ride, awkward_dir):
     job_dir = rough_ride(learning.start_online_descent, "observations")
     updates = learning.daily_updates(spark, job_dir).read()
     assert_matches_statement(updates, "stream_online_descent", awkward_dir)
-    assert ModelRegistry(spark, f"{job_dir}/registry").load().terms == list(max(updates.collect())[3:])
+    published = ModelRegistry(spark, f"{job_dir}/registry").load()
+    assert published.terms == list(max(updates.collect())[3:])
 
 
 def test_source_fits_equal_those_of_the_table_at_rest(spark, data_dir):
@@ -122,8 +126,9 @@ def test_labels_match_at_the_very_edge_of_the_log_that_is_read(spark, tmp_path):
     for requests, outcomes in deliveries:
         add_file(tmp_path, "score_requests", requests)
         add_file(tmp_path, "outcomes", outcomes)
-        streams = (stream_table(spark, str(tmp_path), name) for name in ("score_requests", "outcomes"))
-        label_join.start_label_join(*streams, f"{tmp_path}/job").awaitTermination()
+        asked = stream_table(spark, str(tmp_path), "score_requests")
+        reported = stream_table(spark, str(tmp_path), "outcomes")
+        label_join.start_label_join(asked, reported, f"{tmp_path}/job").awaitTermination()
     found = label_join.label_matches(spark, f"{tmp_path}/job").read()
     assert_same_rows(found.select("outcome_id", "request_id"), [(10, 1), (20, 2)])
 
@@ -138,8 +143,10 @@ def test_replayed_requests_get_the_model_of_the_rows_before_them(spark, data_dir
     for row in found:
         asked = requests[row.request_id]
         values = [*map(asked.get, FEATURES), 1.0]
-        assert row.prediction == (pytest.approx(models[row.n_train] @ values) if finite(values) else None)
-        assert row.model_version == 1 or history[row.n_train - 1]["received_at"] < asked["requested_at"]
+        expected = pytest.approx(models[row.n_train] @ values) if finite(values) else None
+        assert row.prediction == expected
+        trained_until = history[row.n_train - 1]["received_at"]
+        assert row.model_version == 1 or trained_until < asked["requested_at"]
     assert not spark.streams.active
 
 
@@ -150,7 +157,9 @@ def test_a_running_scorer_follows_publications_and_rollbacks(spark, tmp_path):
     registry.publish(1)
     add_file(tmp_path, "score_requests", [])
     requests = stream_table(spark, str(tmp_path), "score_requests")
-    scorer = model_swap.start_scorer(requests, f"{tmp_path}/registry", f"{tmp_path}/job", "0 seconds")
+    scorer = model_swap.start_scorer(
+        requests, f"{tmp_path}/registry", f"{tmp_path}/job", interval="0 seconds"
+    )
     try:
         for key, version in enumerate([1, 2, 1]):
             registry.publish(version)
@@ -166,7 +175,8 @@ def test_a_running_scorer_follows_publications_and_rollbacks(spark, tmp_path):
 def test_a_replayed_micro_batch_publishes_nothing_new(spark, tmp_path):
     def catch_up() -> int:
         stream = stream_table(spark, str(tmp_path), "observations")
-        model_swap.start_trainer(stream, f"{tmp_path}/registry", f"{tmp_path}/job").awaitTermination()
+        trainer = model_swap.start_trainer(stream, f"{tmp_path}/registry", f"{tmp_path}/job")
+        trainer.awaitTermination()
         return ModelRegistry(spark, f"{tmp_path}/registry").published_version()
 
     add_file(tmp_path, "observations", observations(*noisy_matrix(20)))

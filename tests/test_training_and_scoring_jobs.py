@@ -18,7 +18,7 @@ from slopefit.plans import inputs
 from slopefit.plans.promotion import challenge
 from slopefit.plans.scoring import score_table
 from slopefit.plans.training import train_lines, train_table
-from slopefit.sources.tables import read_table, report, table_path
+from slopefit.sources.tables import report, table_path
 from tests.brute_force import (
     COLUMNS,
     FEATURES,
@@ -113,7 +113,7 @@ def test_fit_transform_holdout(spark, data_dir):
     assert_same_rows(plans.fit_transform_holdout(spark, data_dir), expected)
 
 
-def test_scoring_writes_by_day_replaces_on_rerun_and_refuses_other_widths(spark, make_data, tmp_path):
+def test_scoring_writes_by_day_replaces_on_rerun_and_checks_the_width(spark, make_data, tmp_path):
     def score(name: str, weights: list[float], requests: list[dict]):
         GradientDescentRegressionModel.of(weights, modelId=7).save(f"{tmp_path}/{name}")
         table = table_path(make_data(score_requests=requests), "score_requests")

@@ -68,7 +68,8 @@ def test_corrections_can_withdraw_an_outlier_a_feature_or_everything(spark, make
 
 
 def test_the_prediction_table_ignores_how_loads_are_cut_and_ordered(spark, awkward_dir, tmp_path):
-    rows, table = read_table(spark, awkward_dir, "observations"), PredictionTable(spark, str(tmp_path))
+    rows = read_table(spark, awkward_dir, "observations")
+    table = PredictionTable(spark, str(tmp_path))
     for name, share in [("c", 2), ("a", 0), ("a", 0), ("b", 1), ("b again", 1)]:
         table.apply(name, rows.where(F.pmod(F.hash("*"), 3) == share))
     assert table.note["loads"] == ["c", "a", "b", "b again"]
