@@ -1,4 +1,4 @@
-"""Cross-validation in a single pass.
+"""Cross-validation and learning curves in a single pass.
 
 Spark's `CrossValidator` works with the estimator too, but it reads the table for each fold and
 scores each model separately. For squared error, the moments of each fold are enough to train and
@@ -20,6 +20,10 @@ from slopefit.operators.training_data import can_reduce, moments_by_batch
 
 _COLUMN_PARAMS = ("featuresCol", "labelCol", "weightCol")
 
+# A learning curve cuts the rows into 40 random slices. It trains on up to 32 and tests on the rest.
+_CURVE_SLICES = 40
+_TRAINING_SLICES = (1, 2, 4, 8, 16, 32)
+
 
 class CrossValidation(NamedTuple):
     """`rmse[candidate, fold]`, the winning candidate's index, and its model on all rows."""
@@ -29,6 +33,27 @@ class CrossValidation(NamedTuple):
     best_model: GradientDescentRegressionModel
 
 
+class CurvePoint(NamedTuple):
+    """The errors of a model that was trained on about `share` of the training rows."""
+
+    share: float
+    n_train: int
+    n_test: int
+    train_rmse: float
+    test_rmse: float
+
+
+def _moments_by_fold(
+    estimator: GradientDescentRegression, rows: DataFrame, key: str, folds: int, hash_key: bool
+) -> dict[int, Moments]:
+    columns = map(estimator.settings().get, _COLUMN_PARAMS)
+    roles = Roles(*columns, key=key, hash_key=hash_key, seed=estimator.getSeed())
+    examples, by_fold = Examples.of(rows, roles), Batching(folds, folds)
+    if not can_reduce(examples, by_fold):
+        raise ValueError("these rows are sparse or too wide to be reduced to moments")
+    return moments_by_batch(examples, [by_fold])[0]
+
+
 def cross_validate_grid(
     estimator: GradientDescentRegression,
     grid: Sequence[dict],
@@ -45,12 +70,7 @@ def cross_validate_grid(
         raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
     if any(param.name in _COLUMN_PARAMS for overrides in grid for param in overrides):
         raise ValueError("candidates share one pass, so the grid can't vary their columns")
-    columns = map(estimator.settings().get, _COLUMN_PARAMS)
-    examples = Examples.of(rows, Roles(*columns, key=fold_key, hash_key=False))
-    by_fold = Batching(folds, folds)
-    if not can_reduce(examples, by_fold):
-        raise ValueError("these rows are sparse or too wide for moments; use CrossValidator")
-    (parts,) = moments_by_batch(examples, [by_fold])
+    parts = _moments_by_fold(estimator, rows, fold_key, folds, hash_key=False)
     if empty := sorted(set(range(folds)) - parts.keys()):
         raise NoTrainingRows(f"folds {empty} are empty")
 
@@ -63,3 +83,20 @@ def cross_validate_grid(
     best = int(np.argmin(rmse.mean(axis=1)))
     whole = Moments.merge([parts[fold] for fold in range(folds)])
     return CrossValidation(rmse, best, candidates[best].fitMoments(whole))
+
+
+def trace_learning_curve(
+    estimator: GradientDescentRegression, rows: DataFrame, id_col: str
+) -> list[CurvePoint]:
+    """Hold out a random fifth of the ids, and fit on a share of the others that keeps doubling."""
+    parts = _moments_by_fold(estimator, rows, id_col, _CURVE_SLICES, hash_key=True)
+    most = max(_TRAINING_SLICES)
+    if not min(parts, default=most) < most <= max(parts):
+        raise NoTrainingRows("both training rows and test rows are needed")
+    test, curve = Moments.merge([parts[part] for part in sorted(parts) if part >= most]), []
+    for size in (size for size in _TRAINING_SLICES if size > min(parts)):
+        training = Moments.merge([parts[part] for part in sorted(parts) if part < size])
+        terms = np.array(estimator.fitMoments(training).terms)
+        errors = training.rmse(terms), test.rmse(terms)
+        curve.append(CurvePoint(size / most, int(training.n), int(test.n), *errors))
+    return curve

@@ -3,6 +3,7 @@
 from slopefit.plans.backtests import compare_saved_models, walk_forward_backtest
 from slopefit.plans.diagnostics import (
     block_gradient,
+    feature_collinearity,
     feature_scales,
     loss_gradient,
     moment_matrix,
@@ -26,6 +27,7 @@ from slopefit.plans.minibatch import (
 from slopefit.plans.monitoring import (
     error_by_segment,
     evaluate_late_labels,
+    feature_drift,
     residual_quantiles,
     residuals_by_decile,
     worst_residuals,
@@ -58,9 +60,10 @@ from slopefit.plans.training import (
     train_and_save_model,
     train_from_text_lines,
 )
-from slopefit.plans.tuning import cross_validate, early_stopping_fit, fit_param_maps
+from slopefit.plans.tuning import cross_validate, early_stopping_fit, fit_param_maps, learning_curve
 from slopefit.plans.uncertainty import (
     bootstrap_intervals,
+    influential_rows,
     least_squares_summary,
     prediction_intervals,
 )
@@ -76,6 +79,8 @@ __all__ = [
     "error_by_segment",
     "evaluate_late_labels",
     "evaluate_recovery",
+    "feature_collinearity",
+    "feature_drift",
     "feature_scales",
     "fit_param_maps",
     "fit_transform_holdout",
@@ -86,6 +91,8 @@ __all__ = [
     "hidden_model_labels",
     "huber_fit",
     "incremental_refit",
+    "influential_rows",
+    "learning_curve",
     "least_squares_summary",
     "line_search_fit",
     "local_descent_averaging",

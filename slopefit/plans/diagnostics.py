@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slopefit.functions.metrics import rmse
 from slopefit.operators.gradients import gradient_by_blocks, gradient_by_columns
 from slopefit.operators.moment_tables import moments_of_arrays
-from slopefit.operators.moments import Moments
+from slopefit.operators.moments import COLLINEAR_BELOW, Moments
 from slopefit.plans.inputs import (
     FEATURES,
     INTERCEPT_INDEX,
@@ -56,6 +56,23 @@ def _column_pairs(moments: Moments) -> Iterator[tuple]:
         yield a, b, moments.n, covariance[a, b], correlation[a, b] if defined else None
 
 
+def variance_inflation(moments: Moments) -> np.ndarray:
+    """1 / (1 - r²) of each feature regressed on the others; infinite where they determine it."""
+    values, vectors = np.linalg.eigh(moments.correlation[:-1, :-1])
+    flat = values <= COLLINEAR_BELOW
+    determined = np.sum(vectors[:, flat] ** 2, axis=1) > COLLINEAR_BELOW
+    return np.where(determined, np.inf, vectors[:, ~flat] ** 2 @ (1 / values[~flat]))
+
+
+def _closest_partners(moments: Moments) -> Iterator[tuple]:
+    inflation, correlation = variance_inflation(moments), moments.correlation.clip(-1.0, 1.0)
+    varying = np.flatnonzero(moments.varies[:-1]).tolist()
+    for index in varying:
+        others = [(other, correlation[index, other]) for other in varying if other != index]
+        closest = max(others, key=lambda pair: abs(pair[1]), default=(None, None))
+        yield index, inflation[index], *closest
+
+
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what standardization needs of each dense feature, and find the constant ones."""
     return describe_features(usable_wide_samples(spark, data_dir))
@@ -94,3 +111,17 @@ def moment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(
         spark, pairs, "index_a int, index_b int, n bigint, covariance double, correlation double"
     )
+
+
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the dense features that others nearly repeat, which slow descent and blur weights.
+
+    Each varying feature gets the factor by which the others inflate its weight's variance, and the
+    feature that it correlates with most.
+    """
+    moments = moments_of_arrays(usable_wide_samples(spark, data_dir))
+    return report(
+        spark,
+        _closest_partners(moments) if moments else [],
+        "feature_index int, variance_inflation double, closest_index int, correlation double",
+    )

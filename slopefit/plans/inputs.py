@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopefit.errors import NoTrainingRows, NoUniqueSolution
 from slopefit.functions.checks import all_finite
 from slopefit.functions.vectors import (
     Features,
@@ -14,6 +15,8 @@ from slopefit.functions.vectors import (
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.operators.joins import lookup_join
+from slopefit.operators.moment_tables import moments_of_columns
+from slopefit.operators.moments import Moments
 from slopefit.sources.tables import read_table
 
 FEATURES = ("x0", "x1", "x2")
@@ -41,6 +44,16 @@ def usable_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("*", feature_array(FEATURES))
 
 
+def uniquely_fitted_moments(observations: DataFrame) -> Moments:
+    """The moments of usable observations, which must have exactly one least-squares fit."""
+    moments = moments_of_columns(observations, FEATURES_AND_LABEL)
+    if moments is None:
+        raise NoTrainingRows("there are no usable observations")
+    if not moments.has_unique_fit():
+        raise NoUniqueSolution("some features are constant or collinear")
+    return moments
+
+
 def valid_vectors(rows: DataFrame, width: int, label_col: str | None = "label") -> DataFrame:
     """The rows that the estimator accepts at this width, which is noted on `features`."""
     valid = rows.where(Features.of(rows).is_valid(width, label_col))

@@ -9,11 +9,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slopefit.functions.checks import is_finite
+from slopefit.errors import NoTrainingRows
+from slopefit.functions.checks import all_finite, is_finite
 from slopefit.functions.dates import utc_day, utc_week
 from slopefit.functions.metrics import mae, rmse
+from slopefit.operators.moment_tables import moments_of_columns
 from slopefit.operators.ranks import order_statistics
 from slopefit.plans.inputs import (
+    FEATURES,
+    FEATURES_AND_LABEL,
     distinct_requests,
     served_prediction,
     served_residual,
@@ -119,3 +123,28 @@ def residual_quantiles(
     pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
     listed = found.select("week_start", "n", pairs.alias("pct", "abs_residual"))
     return listed.select("week_start", "pct", "n", "abs_residual")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each week's requests with the training rows, which warns before any label arrives.
+
+    `shift` is the distance between their means in training standard deviations, and
+    `share_outside` the share of values beyond the training range, where the model extrapolates.
+    """
+    trained = moments_of_columns(usable_observations(spark, data_dir), FEATURES_AND_LABEL)
+    if trained is None:
+        raise NoTrainingRows("there are no usable observations")
+    baselines = zip(FEATURES, trained.mean, trained.profile().stddev, trained.low, trained.high)
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("n"),
+            F.avg(name).alias("mean"),
+            F.try_divide(F.avg(name) - mean, F.lit(stddev)).alias("shift"),
+            F.avg((~F.col(name).between(low, high)).cast("int")).alias("share_outside"),
+        )
+        for name, mean, stddev, low, high in baselines
+    ]
+    requests = distinct_requests(spark, data_dir, "requested_at").where(all_finite(FEATURES))
+    weeks = requests.groupBy(utc_week("requested_at").alias("week_start"))
+    return weeks.agg(F.array(*comparisons).alias("found")).select("week_start", F.inline("found"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopefit.errors import NoTrainingRows, NoUniqueSolution
 from slopefit.functions.vectors import linear_prediction
 from slopefit.operators.group_fits import descend_groups, solve_groups, term_names
 from slopefit.operators.joins import lookup_join
-from slopefit.operators.moment_tables import column_moments, moments_of_columns
+from slopefit.operators.moment_tables import column_moments
 from slopefit.plans.inputs import (
     FEATURES,
     FEATURES_AND_LABEL,
     distinct_requests,
+    uniquely_fitted_moments,
     usable_observations,
 )
 from slopefit.sources.files import materialize, work_folder
@@ -26,11 +26,7 @@ def source_moments(rows: DataFrame, min_rows: int) -> DataFrame:
 
 def score_by_source(requests: DataFrame, history: DataFrame, min_rows: int) -> DataFrame:
     """Score requests by least squares on their source's history, or else on all history."""
-    whole = moments_of_columns(history, FEATURES_AND_LABEL)
-    if whole is None:
-        raise NoTrainingRows("there are no usable observations")
-    if not whole.has_unique_fit():
-        raise NoUniqueSolution("the overall model has constant or collinear features")
+    whole = uniquely_fitted_moments(history)
     own_models = solve_groups(source_moments(history, min_rows), ["source_id"], len(FEATURES))
     joined = lookup_join(requests, materialize(own_models, "source-models"), "source_id")
     *weights, intercept = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slopefit.errors import NoTrainingRows
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
-from slopefit.ml.tuning import cross_validate_grid
+from slopefit.ml.tuning import cross_validate_grid, trace_learning_curve
 from slopefit.plans.inputs import (
     TERM_COLUMNS,
     fixed_steps,
@@ -127,3 +127,11 @@ def early_stopping_fit(
         ],
         "step int, train_mse double, validation_mse double, is_best boolean",
     )
+
+
+def learning_curve(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
+    """Show whether more dense samples would still lower a ridge model's held-out error."""
+    estimator = GradientDescentRegression.converging(regParam=penalty)
+    curve = trace_learning_curve(estimator, usable_wide_samples(spark, data_dir), "sample_id")
+    schema = "share double, n_train bigint, n_test bigint, train_rmse double, test_rmse double"
+    return report(spark, curve, schema)

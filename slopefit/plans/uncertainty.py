@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slopefit.errors import NoTrainingRows, NoUniqueSolution
 from slopefit.functions.hashing import DEFAULT_SEED
-from slopefit.operators.moment_tables import moments_of_arrays, moments_of_columns
+from slopefit.functions.vectors import weighted_sum
+from slopefit.operators.moment_tables import moments_of_arrays
 from slopefit.operators.moments import Moments
 from slopefit.operators.ranks import order_statistics
 from slopefit.operators.resampling import bootstrap_moments
@@ -20,6 +21,7 @@ from slopefit.plans.inputs import (
     distinct_requests,
     served_prediction,
     served_residual,
+    uniquely_fitted_moments,
     usable_observations,
     usable_wide_samples,
 )
@@ -36,6 +38,12 @@ def _ratio(numerator: float, denominator: float) -> float | None:
     return numerator / denominator if denominator else None
 
 
+def _unexplained(moments: Moments, terms: np.ndarray) -> float:
+    """The sum of squared residuals; exactly 0 for a perfect fit."""
+    squares = moments.n * moments.mse(terms)
+    return squares if squares > _PERFECT_FIT * moments.scatter[-1, -1] else 0.0
+
+
 def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     """The least-squares coefficients of the varying features, with the usual statistics."""
     varying = np.flatnonzero(moments.varies[:-1]).tolist()
@@ -44,9 +52,7 @@ def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     if dof < 1 or rank < len(varying):
         raise NoUniqueSolution("there are too few rows, or some features are collinear")
     terms = moments.least_squares()
-    total, unexplained = moments.scatter[-1, -1], moments.n * moments.mse(terms)
-    if unexplained <= _PERFECT_FIT * total:
-        unexplained = 0.0
+    total, unexplained = moments.scatter[-1, -1], _unexplained(moments, terms)
     # The diagonal of (XᵀX)⁻¹, with the intercept's entry last, like the terms.
     at_origin = 1 / moments.n + np.sum((moments.mean[:-1] @ basis) ** 2)
     errors = np.sqrt(unexplained / dof * np.append(np.sum(basis**2, axis=1), at_origin))
@@ -71,6 +77,28 @@ def conformal_margin(rows: DataFrame, residual: Column, coverage: Fraction) -> f
     return order_statistics(rows, F.abs(residual), lambda n: [math.ceil(coverage * (n + 1))])[0]
 
 
+def with_influence(rows: DataFrame, moments: Moments) -> DataFrame:
+    """Add each observation's `leverage`, `residual` and `cooks_distance` under least squares.
+
+    Cook's distance tells how far all predictions would move if the row were left out, without
+    refitting. It is null where that is undefined, as for a perfect fit.
+    """
+    terms, (basis, _) = moments.least_squares(), moments.whitening()
+    *weights, intercept = terms.tolist()
+    centred = [F.col(name) - mean for name, mean in zip(FEATURES, moments.mean.tolist())]
+    whitened = [weighted_sum(centred, direction) for direction in basis.T.tolist()]
+    measured = rows.withColumns(
+        {
+            "leverage": weighted_sum(whitened, whitened) + 1 / int(moments.n),
+            "residual": F.col("label") - (weighted_sum(FEATURES, weights) + intercept),
+        }
+    )
+    variance = _ratio(_unexplained(moments, terms), moments.n - len(terms)) or 0.0
+    left_out = F.try_divide("residual", 1 - F.col("leverage"))
+    distance = F.try_divide(left_out * left_out * F.col("leverage"), F.lit(len(terms) * variance))
+    return measured.withColumn("cooks_distance", distance)
+
+
 def least_squares_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact optimum for the dense samples, with standard errors and fit statistics."""
     moments = moments_of_arrays(usable_wide_samples(spark, data_dir))
@@ -84,11 +112,7 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Give 95% intervals for the observations' coefficients, by refitting on resamples."""
     rows = usable_observations(spark, data_dir)
-    whole = moments_of_columns(rows, FEATURES_AND_LABEL)
-    if whole is None:
-        raise NoTrainingRows("there are no usable observations")
-    if not whole.has_unique_fit():
-        raise NoUniqueSolution("some features are constant or collinear")
+    whole = uniquely_fitted_moments(rows)
     samples = bootstrap_moments(rows, FEATURES_AND_LABEL, whole.mean, resamples, seed)
     estimates, errors = whole.least_squares(), samples.least_squares().std(axis=0, ddof=1)
     return report(
@@ -102,6 +126,14 @@ def bootstrap_intervals(
     )
 
 
+def influential_rows(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """List the observations that move the fitted model most, which are worth checking first."""
+    rows = usable_observations(spark, data_dir)
+    measured = with_influence(rows, uniquely_fitted_moments(rows))
+    listed = measured.select("obs_id", "source_id", "leverage", "residual", "cooks_distance")
+    return listed.orderBy(F.desc("cooks_distance"), "obs_id").limit(top)
+
+
 def prediction_intervals(
     spark: SparkSession, data_dir: str, coverage: Fraction = Fraction(9, 10)
 ) -> DataFrame:

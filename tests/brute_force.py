@@ -71,8 +71,21 @@ def standardized(features: np.ndarray) -> np.ndarray:
     return (features - features.mean(axis=0)) / np.where(spread > 0, spread, np.inf)
 
 
+def _in_table_units(features: np.ndarray, labels: np.ndarray, scaled: np.ndarray) -> np.ndarray:
+    spread = spreads(features)
+    weights = scaled / np.where(spread > 0, spread, np.inf)
+    return np.append(weights, labels.mean() - features.mean(axis=0) @ weights)
+
+
+def ridge(features: np.ndarray, labels: np.ndarray, l2: float) -> np.ndarray:
+    """The exact solution with the penalty on standardized weights."""
+    scaled, (n, width) = standardized(features), features.shape
+    weights = np.linalg.solve(scaled.T @ scaled + n * l2 * np.eye(width), labels @ scaled)
+    return _in_table_units(features, labels, weights)
+
+
 def elastic_net(features: np.ndarray, labels: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """Coordinate descent with the penalty on standardized weights; terms in the table's units."""
+    """Coordinate descent with the penalty on standardized weights."""
     scaled, spread = standardized(features), spreads(features)
     weights, left = np.zeros(len(spread)), labels - labels.mean()
     for index in np.tile(np.flatnonzero(spread), 400):
@@ -81,8 +94,7 @@ def elastic_net(features: np.ndarray, labels: np.ndarray, l1: float, l2: float)
         pull = np.mean(column * left)
         weights[index] = np.sign(pull) * max(abs(pull) - l1, 0) / (np.mean(column**2) + l2)
         left -= column * weights[index]
-    weights /= np.where(spread > 0, spread, np.inf)
-    return np.append(weights, labels.mean() - features.mean(axis=0) @ weights)
+    return _in_table_units(features, labels, weights)
 
 
 def huber(features: np.ndarray, labels: np.ndarray, threshold: float) -> np.ndarray:

@@ -10,8 +10,9 @@ from pytest import approx
 
 from slopefit import plans
 from slopefit.errors import NoTrainingRows, NoUniqueSolution
+from slopefit.functions.hashing import random_batch
 from slopefit.plans.recovery import recover_model
-from slopefit.sources.tables import report
+from slopefit.sources.tables import read_table, report
 from tests import brute_force
 from tests.brute_force import (
     FEATURES,
@@ -201,7 +202,7 @@ def test_cross_validate(spark, data_dir):
     scores = defaultdict(list)
     for exponent in (-2, -1, 0):
         for held in (ids % 5 == fold for fold in range(5)):
-            terms = brute_force.elastic_net(features[~held], labels[~held], 0.0, 10.0**exponent)
+            terms = brute_force.ridge(features[~held], labels[~held], 10.0**exponent)
             scores[exponent].append(rmse(features[held], labels[held], terms))
     best = min(scores, key=lambda exponent: np.mean(scores[exponent]))
     expected = [(key, np.mean(found), max(found), key == best) for key, found in scores.items()]
@@ -284,3 +285,49 @@ def test_residual_quantiles_hold_nearly_their_rank(spark, data_dir):
         positions = 1 + np.flatnonzero(np.sort(by_week[week]) == value)
         assert n == len(by_week[week])
         assert np.abs(positions - n * percent / 100).min() <= 0.001 * n + 1
+
+
+def test_variance_inflation_equals_regressing_each_feature_on_the_others(spark, data_dir):
+    scaled, expected = brute_force.standardized(wide_matrix(data_dir)[0]), []
+    for index in np.flatnonzero(scaled.any(axis=0)):
+        own, others = scaled[:, index], scaled * (np.arange(32) != index)
+        unexplained = rmse(others, own, least_squares(others, own)) ** 2 / own.var()
+        correlations = own @ others / (len(own) - 1)
+        closest = np.abs(correlations).argmax()
+        expected.append((index, 1 / unexplained, closest, correlations[closest]))
+    assert_same_rows(plans.feature_collinearity(spark, data_dir), expected)
+
+
+def test_only_repeated_features_have_infinite_inflation(spark, make_data):
+    features = np.random.default_rng(0).random((60, 31))[:, [*range(31), 4]]
+    data_dir = make_data(wide_samples=wide_samples(features, features[:, 0]))
+    found = plans.feature_collinearity(spark, data_dir).where("variance_inflation > 1000")
+    assert_same_rows(found, [(4, math.inf, 31, 1.0), (31, math.inf, 4, 1.0)])
+
+
+def test_influential_rows_are_those_whose_removal_moves_the_fit_most(spark, make_data):
+    features, labels = noisy_matrix(60)
+    features[3, 0], labels[8] = 4.0, 9.0
+    terms, expected = least_squares(features, labels), []
+    errors, hat = residuals(features, labels, terms), np.linalg.pinv(with_ones(features))
+    for row, leverage in enumerate(np.diag(with_ones(features) @ hat)):
+        without = least_squares(np.delete(features, row, axis=0), np.delete(labels, row))
+        moved = np.sum((with_ones(features) @ (terms - without)) ** 2)
+        expected.append((row, 1, leverage, -errors[row], moved / (4 * errors @ errors / 56)))
+    rows = observations(features, labels) + observations(features[:1] * np.nan, labels[:1])
+    found = plans.influential_rows(spark, make_data(observations=rows))
+    assert_same_rows(found, sorted(expected, key=lambda row: -row[-1])[:20])
+
+
+def test_learning_curve(spark, data_dir):
+    features, labels, ids = wide_matrix(data_dir)
+    samples = read_table(spark, data_dir, "wide_samples")
+    slice_of = dict(rows_of(samples.select("sample_id", random_batch("sample_id", 40))))
+    slices, expected = np.array([slice_of[key] for key in ids]), []
+    test = features[slices >= 32], labels[slices >= 32]
+    for size in (1, 2, 4, 8, 16, 32):
+        training = features[slices < size], labels[slices < size]
+        terms = brute_force.ridge(*training, 0.01)
+        errors = rmse(*training, terms), rmse(*test, terms)
+        expected.append((size / 32, len(training[1]), len(test[1]), *errors))
+    assert_same_rows(plans.learning_curve(spark, data_dir), expected)

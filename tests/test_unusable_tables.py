@@ -20,6 +20,7 @@ RETURN_NOTHING = {
     "compare_saved_models",
     "error_by_segment",
     "evaluate_late_labels",
+    "feature_collinearity",
     "feature_scales",
     "hidden_model_labels",
     "incremental_refit",
