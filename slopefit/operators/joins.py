@@ -9,7 +9,7 @@ _ROW_OVERHEAD_BYTES = 16
 
 # Every key beyond the most frequent thousand holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
-_MAX_SALTS = 512
+_ROWS_PER_SALT = 1000
 
 
 def _stored_bytes(field: StructField) -> Column:
@@ -29,19 +29,27 @@ def table_bytes(rows: DataFrame) -> int:
     return n * _ROW_OVERHEAD_BYTES + sum(sizes) if n else 0
 
 
+def _salts_per_key(facts: DataFrame, key: str) -> DataFrame:
+    """For the most frequent keys, the number of `_salts` over which to spread their rows."""
+    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    frequent = counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts))
+    return frequent.select(key, salts.cast("int").alias("_salts"))
+
+
 def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Spread the most frequent keys and null over many salts, and copy their lookup rows."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(4 * partitions, _MAX_SALTS)
-    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
-    marks = F.broadcast(frequent.select(key, F.lit(True).alias("_hot")))
+    """Give each fact one of its key's salts, and copy each lookup row to all of them."""
+    hot_keys = F.broadcast(_salts_per_key(facts, key))
+    salts = F.coalesce("_salts", F.lit(1))
     # Unlike a hash of the row, the partition number also separates exact copies, and unlike a
     # random number it is the same when a lost task runs again.
-    spread = F.when(F.col("_hot") | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
+    partition = F.spark_partition_id()
+    one_salt = F.when(F.isnull(key), partition).otherwise(partition % salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.join(marks, key, "left").withColumn("_salt", spread).drop("_hot"),
-        lookup.join(marks, key, "left").withColumn("_lookup_salt", copies).drop("_hot"),
+        facts.join(hot_keys, key, "left").withColumn("_salt", one_salt).drop("_salts"),
+        lookup.join(hot_keys, key, "left").withColumn("_lookup_salt", every_salt).drop("_salts"),
     )
 
 

@@ -17,10 +17,14 @@ from slopefit.sources.tables import report
 
 
 def gd_fit(
-    spark: SparkSession, data_dir: str, steps: int = 20, step_size: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    steps: int = 20,
+    step_size: float = 0.5,
+    solver: str = "auto",
 ) -> DataFrame:
     """Descend on unscaled observations; list the model and its loss at the start and each step."""
-    estimator = fixed_steps(steps, stepSize=step_size, standardization=False)
+    estimator = fixed_steps(steps, stepSize=step_size, standardization=False, solver=solver)
     with estimator.start(usable_observations(spark, data_dir)) as run:
         path = [(0, *run.terms, run.loss(), run.n)]
         path += [(step.number, *run.terms, run.loss(), run.n) for step in run]
@@ -51,10 +55,15 @@ def gd_fit_through_origin(spark: SparkSession, data_dir: str, steps: int = 30) -
 
 
 def wide_gd_fit(
-    spark: SparkSession, data_dir: str, steps: int = 30, step_size: float = 0.2
+    spark: SparkSession,
+    data_dir: str,
+    steps: int = 30,
+    step_size: float = 0.2,
+    solver: str = "auto",
 ) -> DataFrame:
     """Descend on dense samples, standardized because their scales span five orders of magnitude."""
-    model = fixed_steps(steps, stepSize=step_size).fit(usable_wide_samples(spark, data_dir))
+    estimator = fixed_steps(steps, stepSize=step_size, solver=solver)
+    model = estimator.fit(usable_wide_samples(spark, data_dir))
     return report(
         spark,
         [(*term, model.summary.loss, model.summary.numInstances) for term in indexed_terms(model)],

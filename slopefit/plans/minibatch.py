@@ -22,11 +22,16 @@ from slopefit.sources.tables import report
 
 
 def minibatch_gd_fit(
-    spark: SparkSession, data_dir: str, steps: int = 30, num_batches: int = 10
+    spark: SparkSession, data_dir: str, steps: int = 30, num_batches: int = 10, solver: str = "auto"
 ) -> DataFrame:
     """Cycle through fixed batches of unscaled observations, one per update; list every update."""
     estimator = fixed_steps(
-        steps, numBatches=num_batches, idCol="obs_id", batchBy="modulo", standardization=False
+        steps,
+        numBatches=num_batches,
+        idCol="obs_id",
+        batchBy="modulo",
+        standardization=False,
+        solver=solver,
     )
     with estimator.start(usable_observations(spark, data_dir)) as run:
         path = [(step.number, step.batch, step.n, step.loss_before, *run.terms) for step in run]

@@ -29,6 +29,9 @@ from slopefit.sources.tables import read_table
 # A quantile's rank is off by at most about the row count divided by this.
 _QUANTILE_ACCURACY = 5000
 
+# One task merges all sketches of a week, so their number must not grow with the table.
+_MAX_SKETCHES = 10_000
+
 
 def _weekly_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = usable_observations(spark, data_dir).where(F.isnotnull("observed_at"))
@@ -118,7 +121,7 @@ def residual_quantiles(
     """Track the median and tail of each week's absolute errors, from mergeable sketches."""
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(F.abs("residual"), shares, _QUANTILE_ACCURACY)
-    weeks = _weekly_residuals(spark, data_dir).groupBy("week_start")
+    weeks = _weekly_residuals(spark, data_dir).coalesce(_MAX_SKETCHES).groupBy("week_start")
     found = weeks.agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
     pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
     listed = found.select("week_start", "n", pairs.alias("pct", "abs_residual"))

@@ -10,3 +10,8 @@ from tests.compare import assert_matches_statement
 @pytest.mark.parametrize("name", sql_statements())
 def test_job_matches_its_statement(spark, data_dir, name):
     assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", ["gd_fit", "minibatch_gd_fit", "wide_gd_fit"])
+def test_a_pass_per_step_matches_the_statement_too(spark, awkward_dir, name):
+    assert_matches_statement(JOBS[name](spark, awkward_dir, solver="scan"), name, awkward_dir)
