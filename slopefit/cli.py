@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,7 @@ def _add_settings(command: argparse.ArgumentParser, meaning: str) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slopefit", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log every step of descent")
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=None)
@@ -120,5 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(JOBS.items()):
             print(f"{name:28}{job.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("slopefit").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     options.action(spark, options).show(_ROWS_SHOWN, truncate=False)

@@ -5,7 +5,6 @@ import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
 
 import numpy as np
 from pyspark.ml import Predictor
@@ -26,13 +25,11 @@ from slopefit.operators.training_data import (
     ReducedData,
     TrainingData,
     can_reduce,
-    moments_by_batch,
+    moments_by_part,
+    reduce_batchings,
     scanning,
 )
 
-# Each way of batching in a shared pass holds its own moments, so this bounds their memory.
-_BATCHINGS_PER_PASS = 8
-
 # Nearly collinear features magnify the rounding in moments. Beyond this share, a fit that asks for
 # accuracy takes its residuals from the rows instead.
 _MAX_MOMENT_NOISE = 1e-8
@@ -73,7 +70,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         self.validate()
         examples, batching = Examples.of(dataset, self._roles()), self._batching()
         if self._reduces(examples):
-            run = self._descent(ReducedData(*moments_by_batch(examples, [batching])))
+            run = self._descent(ReducedData(moments_by_part(examples, batching)))
             if self._precise_enough(run):
                 yield run
                 return
@@ -223,10 +220,9 @@ def _fit_on_shared_moments(
         if candidate._reduces(examples):
             by_batching[candidate._batching()][index] = candidate
     models = {}
-    for batchings in batched(by_batching, _BATCHINGS_PER_PASS):
-        for batching, parts in zip(batchings, moments_by_batch(examples, batchings)):
-            data = ReducedData(parts)
-            for index, candidate in by_batching[batching].items():
-                if candidate._precise_enough(run := candidate._descent(data)):
-                    models[index] = candidate.modelOf(run)
+    for batching, data in reduce_batchings(examples, by_batching):
+        for index, candidate in by_batching[batching].items():
+            run = candidate._descent(data)
+            if candidate._precise_enough(run):
+                models[index] = candidate.modelOf(run)
     return models

@@ -22,7 +22,7 @@ def param(name: str, doc: str, convert: Callable[[Any], Any]) -> Param:
     return Param(Params._dummy(), name, doc, convert)
 
 
-def with_accessors(cls: type[Params]) -> type[Params]:
+def with_accessors[Stage: Params](cls: type[Stage]) -> type[Stage]:
     """Give a stage the usual `getX` and `setX` for each parameter that lacks them."""
 
     def accessors(name: str) -> dict[str, Callable]:

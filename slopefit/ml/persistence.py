@@ -1,6 +1,7 @@
 """Saving stages in Spark ML's standard layout, so that its readers and pipelines load them."""
 
 import json
+import logging
 import time
 
 from pyspark.ml.param import Params
@@ -8,6 +9,8 @@ from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
 
 from slopefit.sources.files import SharedPath
 
+_log = logging.getLogger(__name__)
+
 
 class ParamsWriter(MLWriter):
     """Writes a stage's one metadata file directly: it appears whole, and takes no Spark job."""
@@ -29,6 +32,7 @@ class ParamsWriter(MLWriter):
         }
         file = SharedPath(self.sparkSession, f"{path}/metadata/part-00000")
         file.create_text(json.dumps(metadata))
+        _log.info("saved %s to %s", stage.uid, path)
 
 
 class SavedAsParams(DefaultParamsReadable, MLWritable):

@@ -1,5 +1,6 @@
 """Numbered versions of a model, one of which is published."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from slopefit.errors import NoUsableModel
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.sources.journal import Journal
 
+_log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """A folder of saved models that one job writes while others read.
@@ -31,6 +34,7 @@ class ModelRegistry:
         """Make this the version that scoring uses."""
         self._record(version)
         self._releases.append({"version": version})
+        _log.info("published version %d in %s", version, self._path)
 
     def published_version(self) -> int | None:
         """The version in service, if one has been published."""

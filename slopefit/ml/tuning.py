@@ -16,7 +16,7 @@ from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.operators.examples import Batching, Examples, Roles
 from slopefit.operators.moments import Moments
-from slopefit.operators.training_data import can_reduce, moments_by_batch
+from slopefit.operators.training_data import can_reduce, moments_by_part
 
 _COLUMN_PARAMS = ("featuresCol", "labelCol", "weightCol")
 
@@ -51,7 +51,7 @@ def _moments_by_fold(
     examples, by_fold = Examples.of(rows, roles), Batching(folds, folds)
     if not can_reduce(examples, by_fold):
         raise ValueError("these rows are sparse or too wide to be reduced to moments")
-    return moments_by_batch(examples, [by_fold])[0]
+    return moments_by_part(examples, by_fold)
 
 
 def cross_validate_grid(

@@ -1,5 +1,6 @@
 """The descent loop: which batch each step uses, when to stop, and how to pick up again."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from slopefit.operators.examples import HELD_OUT
 from slopefit.operators.objective import Objective, Point
 from slopefit.operators.step_rules import StepRule
 
+_log = logging.getLogger(__name__)
+
 CONVERGED = "converged"
 NO_IMPROVEMENT = "no_improvement"
 MAX_STEPS = "max_steps"
@@ -113,7 +116,9 @@ class Descent:
         if start.any():
             first = objective.at(start)
             self.initial_loss, self._untrained = first.loss, max(self._untrained, first.value)
-        if not resume:
+        if resume:
+            _log.info("resuming after step %d", resume.steps)
+        else:
             self.progress.stop_reason = self._stop_reason()
 
     @property
@@ -141,6 +146,13 @@ class Descent:
         result = self._evaluate(self.progress.best_theta)
         # Mini-batch noise can leave a sound run somewhat above an untrained model.
         self._check_growth(result, 2.0 if self._schedule.batches > 1 else 1 + 1e-9)
+        _log.info(
+            "%s after %d steps on %d rows, at an objective of %.6g",
+            self.progress.stop_reason,
+            self.progress.steps,
+            self.n,
+            result.value,
+        )
         return result
 
     @np.errstate(over="ignore", invalid="ignore")
@@ -166,6 +178,7 @@ class Descent:
         progress.steps += 1
         progress.stop_reason = self._stop_reason()
         self._after_step(progress)
+        _log.debug("%s", step)
         return step
 
     def _check_growth(self, point: Point, factor: float) -> None:

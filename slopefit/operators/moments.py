@@ -155,6 +155,11 @@ class Moments:
         slope[..., -1] = bias
         return Gradient(self.n, loss, slope)
 
+    def curvature(self, direction: np.ndarray) -> float:
+        """The mean squared change of the predictions per unit moved along a vector of terms."""
+        mix = with_last(direction[:-1], 0.0)
+        return mix @ self.covariance @ mix + (self.mean @ mix + direction[-1]) ** 2
+
     def mse(self, terms: np.ndarray) -> float | np.ndarray:
         return 2 * self.gradient(terms).loss
 

@@ -6,9 +6,10 @@ error and moderately wide rows, and then saves all further reading.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,120 +27,127 @@ from slopefit.operators.examples import (
     refusing_invalid_rows,
 )
 from slopefit.operators.gradients import LEADING_SUMS, Gradient, block_measure, column_sums
-from slopefit.operators.moment_tables import block_moments, collect_moments, column_moments
+from slopefit.operators.moment_tables import (
+    block_moments,
+    collect_moments,
+    column_moments,
+    moments_of_columns,
+)
 from slopefit.operators.moments import Moments
 from slopefit.operators.scaling import Profile
 
 # Up to this width built-in aggregates beat matrix blocks and still fit one generated function.
 MAX_COLUMN_WIDTH = 4
 
-# The most numbers that the moments of all mini-batches of one run may hold: 16 MB.
+# The most numbers that the moments from one pass may hold: 16 MB.
 MAX_MOMENT_SIZE = 1 << 21
 
 # A variance computed from plain sums is rounding noise below this share of the mean square.
 _NOISE_SHARE = 1e-13
 
 
-class ReducedData:
-    """Squared-error gradients from the moments of each mini-batch.
+class TrainingData(ABC):
+    """A table of training rows, as descent sees it.
+
+    A `part` is a mini-batch's number, `HELD_OUT`, or None for all training rows.
 
     Attributes:
-        moments: those of all training rows.
-        profile: their column statistics.
+        profile: the column statistics of the training rows.
+        moments: their moments; None if the rows are sparse or very wide.
         listed: for each feature, the number of training rows that store a value for it.
         quadratic: whether the loss is squared error.
     """
 
-    quadratic = True
+    profile: Profile
+    moments: Moments | None
+    listed: np.ndarray
+    quadratic: bool
 
-    def __init__(self, parts: dict[int, Moments]):
-        training = [moments for part, moments in sorted(parts.items()) if part != HELD_OUT]
-        if not training:
+    @abstractmethod
+    def gradient(self, terms: np.ndarray, part: int | None = None) -> Gradient | None:
+        """The loss and its gradient over a part; None if the part is empty."""
+
+    @abstractmethod
+    def curvature(self, direction: np.ndarray, part: int | None = None) -> float:
+        """The mean squared change of a part's predictions per unit moved along `direction`."""
+
+    def _describe_by(self, moments: Moments | None) -> None:
+        if moments is None:
             raise NoTrainingRows("there are no rows to train on")
-        self._parts = parts
-        self.moments = Moments.merge(training)
-        self.profile = self.moments.profile()
-        self.listed = np.full(self.moments.width, self.moments.n)
+        self.moments = moments
+        self.profile = moments.profile()
+        self.listed = np.full(moments.width, moments.n)
+
+
+class ReducedData(TrainingData):
+    """Squared-error gradients from the moments of each non-empty part."""
 
-    def _moments(self, part: int | None) -> Moments | None:
-        return self.moments if part is None else self._parts.get(part)
+    quadratic = True
+
+    def __init__(self, parts: dict[int, Moments]):
+        training = [parts[part] for part in sorted(parts) if part != HELD_OUT]
+        self._describe_by(Moments.merge(training) if training else None)
+        self._parts = parts | {None: self.moments}
 
     def gradient(self, terms: np.ndarray, part: int | None = None) -> Gradient | None:
-        """The gradient over one part, or all training rows; None if the part is empty."""
-        moments = self._moments(part)
-        return None if moments is None else moments.gradient(terms)
+        return self._parts[part].gradient(terms) if part in self._parts else None
 
     def curvature(self, direction: np.ndarray, part: int | None = None) -> float:
-        """The mean squared change of the predictions per unit moved along `direction`."""
-        return direction @ self._moments(part).hessian @ direction
+        return self._parts[part].curvature(direction)
 
 
-class ScannedData:
-    """Gradients from a pass over cached rows, with the attributes of `ReducedData`.
-
-    `moments` is None for sparse and very wide rows.
-    """
+class ScannedData(TrainingData):
+    """Gradients from a pass over `cached`, the examples as `scanning` has laid them out."""
 
-    def __init__(self, rows: DataFrame, width: int, sparse: bool, threshold: float):
-        self._rows, self._width, self._threshold = rows, width, threshold
+    def __init__(self, examples: Examples, cached: DataFrame, threshold: float):
         self.quadratic = threshold == math.inf
-        self._partitions = rows.rdd.getNumPartitions()
-        training = self._select(None)
-        if sparse or width > MAX_DENSE_WIDTH:
+        self._width, self._threshold = examples.width, threshold
+        self._in_columns = _fits_columns(examples)
+        self._cached = cached
+        self._training = cached.where(F.col("part") != HELD_OUT)
+        self._partitions = cached.rdd.getNumPartitions()
+        if examples.sparse or examples.width > MAX_DENSE_WIDTH:
             self.moments = None
-            self.profile, self.listed = _profile_columns(training, width, self._partitions)
+            self.profile, self.listed = self._profile_columns()
         else:
-            whole = ReducedData(_moments_by_part(training, width, parts=1))
-            self.moments, self.profile, self.listed = whole.moments, whole.profile, whole.listed
-
-    def _select(self, part: int | None) -> DataFrame:
-        return self._rows.where(f"part != {HELD_OUT}" if part is None else f"part = {part}")
-
-    def _scan(self, terms: np.ndarray, part: int | None, label_col: str | None) -> Gradient | None:
-        rows = self._select(part)
-        if "packed" in self._rows.columns:
-            measure = block_measure(terms, label_col, self._threshold)
-            sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
-        else:
-            names = feature_names(self._width)
-            sums = column_sums(rows, names, terms, label_col, self._threshold).first().sums
-        return Gradient.from_sums(np.array(sums, dtype=np.float64))
+            self._describe_by(_whole_moments(examples, self._training))
 
     def gradient(self, terms: np.ndarray, part: int | None = None) -> Gradient | None:
-        """The gradient over one part, or all training rows; None if the part is empty."""
         return self._scan(terms, part, "label")
 
     def curvature(self, direction: np.ndarray, part: int | None = None) -> float:
-        """The mean squared change of the predictions per unit moved along `direction`."""
         return 2 * self._scan(direction, part, label_col=None).loss
 
-
-TrainingData = ReducedData | ScannedData
-
-
-def can_reduce(examples: Examples, batching: Batching) -> bool:
-    """Whether the moments of all mini-batches are small enough to hold in one process."""
-    size = batching.parts * (examples.width + 1) ** 2
-    return not examples.sparse and examples.width <= MAX_DENSE_WIDTH and size <= MAX_MOMENT_SIZE
-
-
-def moments_by_batch(examples: Examples, batchings: Sequence[Batching]) -> list[dict[int, Moments]]:
-    """For each way of batching, the moments of its non-empty parts. All share one pass."""
-    offsets = list(accumulate((batching.parts for batching in batchings[:-1]), initial=0))
-    parts = [batching.part() + offset for batching, offset in zip(batchings, offsets)]
-    rows = _fastest_layout(examples, F.explode(F.array(*parts)) if len(parts) > 1 else parts[0])
-    undivided = list(batchings) == [Batching()] and not examples.holds_out
-    with refusing_invalid_rows():
-        count = 1 if undivided else sum(batching.parts for batching in batchings)
-        found = _moments_by_part(rows, examples.width, count)
-    return [
-        {
-            part - offset: moments
-            for part, moments in found.items()
-            if HELD_OUT <= part - offset <= batching.reach
-        }
-        for batching, offset in zip(batchings, offsets)
-    ]
+    def _scan(self, terms: np.ndarray, part: int | None, label_col: str | None) -> Gradient | None:
+        rows = self._training if part is None else self._cached.where(f"part = {part}")
+        if self._in_columns:
+            names = feature_names(self._width)
+            (found,) = column_sums(rows, names, terms, label_col, self._threshold).collect()
+            return Gradient.from_sums(np.array(found.sums, dtype=np.float64))
+        measure = block_measure(terms, label_col, self._threshold)
+        sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
+        return Gradient.from_sums(sums)
+
+    def _profile_columns(self) -> tuple[Profile, np.ndarray]:
+        """Column statistics without the products between columns, and each column's entry count."""
+        width = self._width
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            block = block_of(batch, width)
+            weight, label = row_weights(batch), batch["label"].to_numpy()
+            counts = [block.column_sums(np.ones(len(batch)), power=0), [len(batch)]]
+            sums = [block.column_sums(weight), [weight @ label]]
+            squares = [block.column_sums(weight, power=2), [weight @ label**2]]
+            return np.concatenate([[weight.sum()], *counts, *sums, *squares])
+
+        totals = block_sums(self._training, measure, 1 + 3 * (width + 1), self._partitions)
+        weight, (counts, sums, squares) = totals[0], totals[1:].reshape(3, -1)
+        if not weight:
+            raise NoTrainingRows("there are no rows to train on")
+        mean, mean_square = sums / weight, squares / weight
+        variance = mean_square - mean**2
+        variance[variance < _NOISE_SHARE * mean_square] = 0.0
+        return Profile(int(counts[-1]), weight, mean, variance), counts[:-1].astype(np.int64)
 
 
 @contextmanager
@@ -150,55 +158,94 @@ def scanning(
 
     The cache keeps its lineage, so partitions lost with an executor are recomputed.
     """
-    rows = _fastest_layout(examples, batching.part())
+    rows = _lay_out(examples, batching.part())
     if batching.count > 1:
         # Spark skips cached blocks by their extremes, so each step decodes only its own batch.
         rows = rows.sortWithinPartitions("part")
-    if "values" in rows.columns:
+    if not _fits_columns(examples):
         rows = pack_blocks(rows)
     try:
         with refusing_invalid_rows():
-            data = ScannedData(rows.persist(), examples.width, examples.sparse, threshold)
+            data = ScannedData(examples, rows.persist(), threshold)
         yield data
     finally:
         rows.unpersist()
 
 
-def _fastest_layout(examples: Examples, part: Column) -> DataFrame:
-    """Narrow unweighted rows as scalar columns, which never leave the JVM; others as arrays."""
+def can_reduce(examples: Examples, *batchings: Batching) -> bool:
+    """Whether one pass can yield the moments for these batchings within the size limit."""
+    size = math.prod(batching.parts for batching in batchings) * (examples.width + 1) ** 2
+    return not examples.sparse and examples.width <= MAX_DENSE_WIDTH and size <= MAX_MOMENT_SIZE
+
+
+def moments_by_part(examples: Examples, batching: Batching) -> dict[int, Moments]:
+    """The moments of each non-empty part, from one pass."""
+    return _reduce_together(examples, [batching])[batching]
+
+
+def reduce_batchings(
+    examples: Examples, batchings: Iterable[Batching]
+) -> Iterator[tuple[Batching, ReducedData]]:
+    """The reduced data for each way of batching. As many as the size limit allows share a pass."""
+    passes: list[list[Batching]] = []
+    for batching in sorted(batchings, key=lambda batching: batching.parts):
+        if passes and can_reduce(examples, *passes[-1], batching):
+            passes[-1].append(batching)
+        else:
+            passes.append([batching])
+    for sharing in passes:
+        for batching, parts in _reduce_together(examples, sharing).items():
+            yield batching, ReducedData(parts)
+
+
+@refusing_invalid_rows()
+def _reduce_together(
+    examples: Examples, batchings: Sequence[Batching]
+) -> dict[Batching, dict[int, Moments]]:
+    """Measure each cell of rows that share their part in every batching, then merge the cells.
+
+    A cell's number has one digit per batching, so no row needs to be copied.
+    """
+    if batchings == [Batching()] and not examples.holds_out:
+        whole = _whole_moments(examples, _lay_out(examples, F.lit(0)))
+        return {Batching(): {0: whole} if whole else {}}
+    cell = F.lit(0)
+    for batching in batchings:
+        cell = cell * batching.parts + (batching.part() - HELD_OUT)
+    shape = [batching.parts for batching in batchings]
+    rows = _lay_out(examples, cell)
+    if _fits_columns(examples):
+        table = column_moments(rows, [*feature_names(examples.width), "label"], ["part"])
+    else:
+        table = block_moments(rows, math.prod(shape))
+
+    cells = {batching: defaultdict(list) for batching in batchings}
+    for number, moments in sorted(collect_moments(table).items()):
+        for batching, digit in zip(batchings, np.unravel_index(number, shape)):
+            cells[batching][int(digit) + HELD_OUT].append(moments)
+    return {
+        batching: {part: Moments.merge(found) for part, found in by_part.items()}
+        for batching, by_part in cells.items()
+    }
+
+
+def _fits_columns(examples: Examples) -> bool:
+    """Whether the features can be scalar columns, which never leave the JVM."""
+    return not examples.sparse and not examples.weighted and examples.width <= MAX_COLUMN_WIDTH
+
+
+def _lay_out(examples: Examples, part: Column) -> DataFrame:
+    """The examples with their `part`, and with scalar feature columns if they fit those."""
     rows = examples.by_part(part)
-    if examples.sparse or examples.weighted or examples.width > MAX_COLUMN_WIDTH:
+    if not _fits_columns(examples):
         return rows
     names = feature_names(examples.width)
     scalars = {name: F.get("values", index).cast("double") for index, name in enumerate(names)}
     return rows.withColumns(scalars).drop("values")
 
 
-def _moments_by_part(rows: DataFrame, width: int, parts: int) -> dict[int, Moments]:
-    """The moments of each part or, if `parts` is 1, of all rows as part 0."""
-    columns, only_part = [*feature_names(width), "label"], {"part": F.lit(0)} if parts == 1 else {}
-    if columns[0] not in rows.columns:
-        return collect_moments(block_moments(rows.withColumns(only_part), parts))
-    # An aggregation without a key needs no hash table and runs twice as fast.
-    table = column_moments(rows, columns, [] if only_part else ["part"])
-    return collect_moments(table.withColumns(only_part))
-
-
-def _profile_columns(rows: DataFrame, width: int, partitions: int) -> tuple[Profile, np.ndarray]:
-    """Column statistics without the products between columns, and each column's entry count."""
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        block, weight, label = block_of(batch, width), row_weights(batch), batch["label"].to_numpy()
-        counts = [block.column_sums(np.ones(len(batch)), power=0), [len(batch)]]
-        sums = [block.column_sums(weight), [weight @ label]]
-        squares = [block.column_sums(weight, power=2), [weight @ label**2]]
-        return np.concatenate([[weight.sum()], *counts, *sums, *squares])
-
-    totals = block_sums(rows, measure, 1 + 3 * (width + 1), partitions)
-    weight, (counts, sums, squares) = totals[0], totals[1:].reshape(3, -1)
-    if not weight:
-        raise NoTrainingRows("there are no rows to train on")
-    mean, mean_square = sums / weight, squares / weight
-    variance = mean_square - mean**2
-    variance[variance < _NOISE_SHARE * mean_square] = 0.0
-    return Profile(int(counts[-1]), weight, mean, variance), counts[:-1].astype(np.int64)
+def _whole_moments(examples: Examples, rows: DataFrame) -> Moments | None:
+    """The moments of laid-out rows regardless of their parts, which needs no hash table."""
+    if _fits_columns(examples):
+        return moments_of_columns(rows, [*feature_names(examples.width), "label"])
+    return collect_moments(block_moments(rows.withColumn("part", F.lit(0)))).get(0)

@@ -5,6 +5,7 @@ A load adds the moments of its own rows and subtracts those of the versions that
 untouched rows are never measured again.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ from slopefit.sources.files import materialize, work_folder
 from slopefit.sources.journal import Journal
 from slopefit.sources.tables import read_table, report
 
+_log = logging.getLogger(__name__)
+
 _VERSION_SCHEMA = (
     "obs_id bigint, received_at timestamp, x0 double, x1 double, x2 double, label double, "
     "week date, replaced_in date"
@@ -120,6 +123,7 @@ class IncrementalTrainer:
             self._refit(load)
             self._journal.append(asdict(load))
             finished.append(load)
+            _log.info("finished the load of %s", week)
 
     def history(self) -> DataFrame:
         """The training set's size and its fit after each load; nulls if the fit isn't unique."""

@@ -1,5 +1,6 @@
 """Parquet tables whose writes become visible whole or not at all."""
 
+import logging
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from slopefit.sources.journal import Journal
 from slopefit.sources.tables import report
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """Each write goes to a fresh folder under `path/data`, and a journal lists the live ones.
@@ -53,6 +56,11 @@ class StoredTable:
         chosen = [write for write in writes if wanted(write["note"])]
         return self._scan(chosen) if chosen else self._scan(writes[:1]).limit(0)
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that are no longer part of the table, for whoever clears old data."""
+        replaced = list(self._journal.newest_first())[len(self._live_writes()) :]
+        return [f"{self._data}/{write['folder']}" for write in replaced]
+
     def _write(
         self, rows: DataFrame, note: dict | None, partition_by: Sequence[str], replaces: bool
     ) -> DataFrame:
@@ -64,6 +72,7 @@ class StoredTable:
         }
         rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write['folder']}")
         self._journal.append(write)
+        _log.info("committed %s/%s", self._data, write["folder"])
         return self._scan([write])
 
     def _live_writes(self) -> list[dict]:

@@ -5,6 +5,7 @@ counts each exactly once, so the models depend neither on arrival order nor on h
 into micro-batches.
 """
 
+import logging
 from collections.abc import Iterator
 from datetime import date
 
@@ -26,6 +27,8 @@ from slopefit.sources.stored_table import StoredTable
 from slopefit.sources.tables import report
 from slopefit.streaming.runtime import LatestByKey, once_per_batch, start, stream_table
 
+_log = logging.getLogger(__name__)
+
 _UPDATE_SCHEMA = f"received_day date, n bigint, mse_before double, {TERM_COLUMNS}"
 _SOURCE_MODEL_SCHEMA = f"source_id bigint, n bigint, {TERM_COLUMNS}"
 
@@ -43,6 +46,14 @@ def _test_then_train(days: dict[date, Moments], step_size: float) -> Iterator[tu
         yield day, found.n, 2 * found.loss, *terms
 
 
+def _publish_if_finite(registry: ModelRegistry, day: date, terms: list[float]) -> None:
+    if not np.isfinite(terms).all():
+        _log.warning("the model of %s has diverged and isn't published; lower the step size", day)
+        return
+    model = GradientDescentRegressionModel.of(terms[:-1], terms[-1])
+    registry.publish(registry.register(model, received_day=day.isoformat()))
+
+
 def start_online_descent(
     observations: DataFrame, job_dir: str, step_size: float = 0.5, interval: str | None = None
 ) -> StreamingQuery:
@@ -58,9 +69,8 @@ def start_online_descent(
     def update(days: DataFrame, note: dict) -> None:
         updates = list(_test_then_train(collect_moments(days, "day"), step_size))
         if updates:
-            day, _, _, *coefficients, intercept = updates[-1]
-            model = GradientDescentRegressionModel.of(coefficients, intercept)
-            registry.publish(registry.register(model, received_day=day.isoformat()))
+            day, _, _, *terms = updates[-1]
+            _publish_if_finite(registry, day, terms)
         table.replace(report(spark, updates, _UPDATE_SCHEMA), note)
 
     usable = observations.where(all_finite(FEATURES_AND_LABEL))

@@ -45,6 +45,7 @@ def test_appends_add_up_and_a_replacement_hides_them(spark, tmp_path):
     assert_same_rows(reader.read(), [(9,)])
     assert_same_rows(before, [(0,), (1,), (5,)])
     assert reader.note == {"load": 3}
+    assert_same_rows(spark.read.parquet(*table.replaced_folders()), [(0,), (1,), (5,)])
 
 
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, tmp_path):
