@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slopefit.errors import SlopefitError
 from slopefit.jobs import JOBS
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.plans.inputs import FEATURES
@@ -125,4 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slopefit").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    options.action(spark, options).show(_ROWS_SHOWN, truncate=False)
+    try:
+        options.action(spark, options).show(_ROWS_SHOWN, truncate=False)
+    except (SlopefitError, FileExistsError) as error:
+        raise SystemExit(f"slopefit: {error}") from error

@@ -1,7 +1,15 @@
 """The ways in which training and scoring refuse to go on."""
 
 
-class InvalidInput(ValueError):
+class SlopefitError(Exception):
+    """The base of all errors that stem from the data or the settings, and not from a defect."""
+
+
+class InvalidParams(SlopefitError, ValueError):
+    """A parameter is out of range, or doesn't go with another one or with the data."""
+
+
+class InvalidInput(SlopefitError, ValueError):
     """A table lacks a column, has one of the wrong type, or holds a row that can't be used."""
 
 
@@ -9,17 +17,17 @@ class NoTrainingRows(InvalidInput):
     """There is nothing to train or test on."""
 
 
-class NoUniqueSolution(ValueError):
+class NoUniqueSolution(SlopefitError):
     """Constant or collinear features leave several least-squares fits."""
 
 
-class NoUsableModel(LookupError):
+class NoUsableModel(SlopefitError):
     """No saved or published model fits the request."""
 
 
-class Diverged(ArithmeticError):
+class Diverged(SlopefitError):
     """The loss grows instead of falling."""
 
 
-class StateMismatch(ValueError):
+class StateMismatch(SlopefitError):
     """Saved training state belongs to other parameters or other data."""

@@ -7,6 +7,8 @@ survive repartitioning and the recomputation of lost partitions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slopefit.errors import InvalidParams
+
 DEFAULT_SEED = 42
 
 
@@ -18,7 +20,7 @@ def random_key(*columns: Column | str, seed: int = DEFAULT_SEED) -> Column:
 def random_batch(key: Column | str, num_batches: int, seed: int = DEFAULT_SEED) -> Column:
     """One of `0 .. num_batches - 1`, evenly filled even when the keys follow a pattern."""
     if num_batches < 1:
-        raise ValueError(f"num_batches must be at least 1, got {num_batches}")
+        raise InvalidParams(f"num_batches must be at least 1, got {num_batches}")
     return F.pmod(random_key(key, seed=seed), num_batches).cast("int")
 
 

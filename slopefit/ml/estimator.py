@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml import Predictor
 from pyspark.sql import DataFrame, SparkSession
 
-from slopefit.errors import InvalidInput
+from slopefit.errors import InvalidInput, InvalidParams
 from slopefit.ml.model import GradientDescentRegressionModel, TrainingSummary
 from slopefit.ml.params import RegressionParams, with_accessors
 from slopefit.ml.persistence import SavedAsParams
@@ -82,7 +82,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         """Open a full-batch run on rows that have already been reduced to their moments."""
         self.validate()
         if self.getLoss() != "squaredError" or self.getNumBatches() > 1:
-            raise ValueError("training on moments needs squaredError and numBatches=1")
+            raise InvalidParams("training on moments needs squaredError and numBatches=1")
         return self._descent(ReducedData({0: moments}))
 
     def fitMoments(self, moments: Moments) -> GradientDescentRegressionModel:
@@ -149,7 +149,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
     def _reduces(self, examples: Examples) -> bool:
         possible = self.getLoss() == "squaredError" and can_reduce(examples, self._batching())
         if self.getSolver() == "moments" and not possible:
-            raise ValueError("solver=moments needs squaredError and dense rows of moderate width")
+            raise InvalidParams("solver=moments needs squaredError and dense rows that fit it")
         return possible and self.getSolver() != "scan"
 
     def _precise_enough(self, run_on_moments: Descent) -> bool:
@@ -188,6 +188,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         }[self.getOptimizer()]
 
     def _schedule(self, objective: Objective) -> Schedule:
+        plain = self.getOptimizer() == "constant" and not self.getMomentum()
         return Schedule(
             max_steps=self.getMaxIter(),
             batches=self.getNumBatches(),
@@ -196,6 +197,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             gap_tol=self.getGapTol(),
             validation_tol=self.getValidationTol() if self._roles().held_out else None,
             fail_on_divergence=self.getFailOnDivergence(),
+            monotone=plain and self.getNumBatches() == 1,
         )
 
     def _first_position(self, objective: Objective) -> np.ndarray:

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.ml.param import Param, Params, TypeConverters, shared
 
+from slopefit.errors import InvalidParams
 from slopefit.functions.hashing import DEFAULT_SEED
 
 CHOICES = {
@@ -170,11 +171,11 @@ class RegressionParams(
         return {p.name: self.getOrDefault(p) if self.isDefined(p) else None for p in self.params}
 
     def validate(self) -> None:
-        """Raise one `ValueError` that lists every invalid value or combination."""
+        """Raise one error that lists every invalid value or combination."""
         settings = self.settings()
         rules = _range_rules(settings) | _combination_rules(settings)
         if broken := [rule for rule, holds in rules.items() if not holds]:
-            raise ValueError("; ".join(broken))
+            raise InvalidParams("; ".join(broken))
 
 
 def _range_rules(settings: dict[str, Any]) -> dict[str, bool]:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slopefit.errors import NoTrainingRows
+from slopefit.errors import InvalidParams, NoTrainingRows
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.operators.examples import Batching, Examples, Roles
@@ -50,7 +50,7 @@ def _moments_by_fold(
     roles = Roles(*columns, key=key, hash_key=hash_key, seed=estimator.getSeed())
     examples, by_fold = Examples.of(rows, roles), Batching(folds, folds)
     if not can_reduce(examples, by_fold):
-        raise ValueError("these rows are sparse or too wide to be reduced to moments")
+        raise InvalidParams("these rows are sparse or too wide to be reduced to moments")
     return moments_by_part(examples, by_fold)
 
 
@@ -67,9 +67,9 @@ def cross_validate_grid(
     earliest candidate wins. Held-out rows influence neither a fit nor its scaling.
     """
     if folds < 2:
-        raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
+        raise InvalidParams(f"cross-validation needs at least 2 folds, got {folds}")
     if any(param.name in _COLUMN_PARAMS for overrides in grid for param in overrides):
-        raise ValueError("candidates share one pass, so the grid can't vary their columns")
+        raise InvalidParams("candidates share one pass, so the grid can't vary their columns")
     parts = _moments_by_fold(estimator, rows, fold_key, folds, hash_key=False)
     if empty := sorted(set(range(folds)) - parts.keys()):
         raise NoTrainingRows(f"folds {empty} are empty")
@@ -91,12 +91,18 @@ def trace_learning_curve(
     """Hold out a random fifth of the ids, and fit on a share of the others that keeps doubling."""
     parts = _moments_by_fold(estimator, rows, id_col, _CURVE_SLICES, hash_key=True)
     most = max(_TRAINING_SLICES)
-    if not min(parts, default=most) < most <= max(parts):
+
+    def slices(start: int, stop: int) -> Moments | None:
+        filled = [parts[number] for number in range(start, stop) if number in parts]
+        return Moments.merge(filled) if filled else None
+
+    test = slices(most, _CURVE_SLICES)
+    if not test or not slices(0, most):
         raise NoTrainingRows("both training rows and test rows are needed")
-    test, curve = Moments.merge([parts[part] for part in sorted(parts) if part >= most]), []
-    for size in (size for size in _TRAINING_SLICES if size > min(parts)):
-        training = Moments.merge([parts[part] for part in sorted(parts) if part < size])
-        terms = np.array(estimator.fitMoments(training).terms)
-        errors = training.rmse(terms), test.rmse(terms)
-        curve.append(CurvePoint(size / most, int(training.n), int(test.n), *errors))
+    curve = []
+    for size in _TRAINING_SLICES:
+        if training := slices(0, size):
+            terms = np.array(estimator.fitMoments(training).terms)
+            errors = training.rmse(terms), test.rmse(terms)
+            curve.append(CurvePoint(size / most, int(training.n), int(test.n), *errors))
     return curve

@@ -18,12 +18,19 @@ CONVERGED = "converged"
 NO_IMPROVEMENT = "no_improvement"
 MAX_STEPS = "max_steps"
 
-# A run is abandoned once its objective is this many times that of an untrained model.
+# A run has diverged if its objective ever exceeds an untrained model's by the first factor, or
+# ends above it by the second. Momentum and mini-batch noise stay below these.
 _BLOW_UP = 1e6
+_BAD_END = 2.0
+
+# Rises of the objective below this share of an untrained model's are rounding.
+_NOTICEABLE_RISE = 1e-9
 
 # After this many moves no larger than the rounding noise in `theta`, doubles can do no better.
 _MAX_STALLS = 10
 
+_POSITIONS = ("theta", "epoch_start", "best_theta")
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -36,6 +43,7 @@ class Schedule:
         gap_tol: stop when the objective is provably within this share of its minimum.
         validation_tol: stop when a step lowers the held-out loss by no more than this share;
             None if no rows are held out.
+        monotone: whether a stable run never raises its objective, so that any rise is divergence.
     """
 
     max_steps: int
@@ -45,6 +53,7 @@ class Schedule:
     gap_tol: float = 0.0
     validation_tol: float | None = None
     fail_on_divergence: bool = True
+    monotone: bool = False
 
 
 @dataclass
@@ -75,9 +84,6 @@ class Progress:
         return cls(**(record | arrays | {"memory": memory}))
 
 
-_POSITIONS = ("theta", "epoch_start", "best_theta")
-
-
 class Step(NamedTuple):
     """One update, counted from 1. The last three fields are None if its batch was empty."""
 
@@ -107,15 +113,18 @@ class Descent:
         resume: Progress | None = None,
         after_step: Callable[[Progress], None] = lambda progress: None,
     ):
-        self.objective, self._rule, self._schedule = objective, rule, schedule
+        self.objective = objective
+        self._rule = rule
+        self._schedule = schedule
         self._after_step = after_step
         self.progress = resume or Progress(start, start, start)
         self.resumed_after = self.progress.steps
         self.n = int(objective.data.profile.n)
-        self.initial_loss = self._untrained = float(objective.data.profile.mean_square[-1] / 2)
+        self.initial_loss = self._untrained = objective.loss_at_zero()
         if start.any():
             first = objective.at(start)
-            self.initial_loss, self._untrained = first.loss, max(self._untrained, first.value)
+            self.initial_loss = first.loss
+            self._untrained = max(self._untrained, first.value)
         if resume:
             _log.info("resuming after step %d", resume.steps)
         else:
@@ -144,8 +153,7 @@ class Descent:
         for _ in self:
             pass
         result = self._evaluate(self.progress.best_theta)
-        # Mini-batch noise can leave a sound run somewhat above an untrained model.
-        self._check_growth(result, 2.0 if self._schedule.batches > 1 else 1 + 1e-9)
+        self._require_below(result, self._highest_sound_end())
         _log.info(
             "%s after %d steps on %d rows, at an objective of %.6g",
             self.progress.stop_reason,
@@ -170,7 +178,7 @@ class Descent:
         here = self._evaluate(progress.theta, batch if batches > 1 else None)
         step = Step(progress.steps + 1, batch, 0)
         if here is not None:
-            self._check_growth(here, _BLOW_UP)
+            self._require_below(here, _BLOW_UP * self._untrained)
             progress.theta, size = self._rule.move(self.objective, here, progress.memory)
             progress.objective_history.append(here.value)
             steepness = float(np.linalg.norm(here.gradient))
@@ -181,11 +189,17 @@ class Descent:
         _log.debug("%s", step)
         return step
 
-    def _check_growth(self, point: Point, factor: float) -> None:
-        if self._schedule.fail_on_divergence and not point.value <= factor * self._untrained:
+    def _highest_sound_end(self) -> float:
+        if not self._schedule.monotone:
+            return _BAD_END * self._untrained
+        before = self.progress.objective_history[: self.progress.best_step]
+        return min(before, default=self._untrained) + _NOTICEABLE_RISE * self._untrained
+
+    def _require_below(self, point: Point, limit: float) -> None:
+        if self._schedule.fail_on_divergence and not point.value <= limit:
             raise Diverged(
-                f"the objective rose from {self._untrained:.6g} to {point.value:.6g} in "
-                f"{self.progress.steps} steps; lower stepSize"
+                f"the objective has risen to {point.value:.6g} after {self.progress.steps} steps; "
+                "lower stepSize"
             )
 
     def _stop_reason(self) -> str | None:

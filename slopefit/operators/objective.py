@@ -97,6 +97,13 @@ class Objective:
         self._recent = [point, *self._recent[:2]]
         return point
 
+    def loss_at_zero(self) -> float:
+        """The loss of the all-zero model. For squared error that takes no pass."""
+        profile = self.data.profile
+        if self.data.quadratic:
+            return float(profile.mean_square[-1] / 2)
+        return self.at(np.zeros_like(profile.mean)).loss
+
     def rise(self, here: Point, there: Point) -> float:
         """How much higher the objective is `there`.
 

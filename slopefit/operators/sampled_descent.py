@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from slopefit.errors import NoTrainingRows
+from slopefit.errors import InvalidParams, NoTrainingRows
 from slopefit.functions.hashing import DEFAULT_SEED
 from slopefit.operators.moment_tables import moments_of_columns
 from slopefit.operators.moments import Moments
@@ -66,7 +66,7 @@ def fit_sampled(
     every row.
     """
     if not 0 < fraction <= 1:
-        raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")
+        raise InvalidParams(f"fraction must be above 0 and at most 1, got {fraction}")
     whole = moments_of_columns(rows, columns)
     if whole is None:
         raise NoTrainingRows("there are no rows to train on")

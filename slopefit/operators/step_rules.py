@@ -83,7 +83,8 @@ class SpectralStep:
         step = float(memory.get("step", self.first_step))
         while True:
             trial = objective.shrink(here.theta - step * uphill, step)
-            there, moved = objective.at(trial, here.part), trial - here.theta
+            there = objective.at(trial, here.part)
+            moved = trial - here.theta
             rise = objective.rise(here, there)
             promised = -moved @ here.gradient if objective.decorrelated else moved @ moved / step
             if rise <= headroom - _MIN_GAIN * promised or step < _MIN_STEP:
@@ -92,5 +93,6 @@ class SpectralStep:
         memory["heights"] = heights - rise
         change = there.gradient - here.gradient
         along, squared = moved @ change, change @ objective.direction(change)
+        # Where the loss isn't curved, as on the straight parts of Huber's, stride out.
         memory["step"] = along / squared if min(along, squared) > 0 else 4 * step
         return trial, step

@@ -7,7 +7,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from slopefit.errors import NoTrainingRows
+from slopefit.errors import InvalidParams, NoTrainingRows
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.ml.tuning import cross_validate_grid, trace_learning_curve
@@ -41,7 +41,7 @@ def _valid_overrides(estimator: GradientDescentRegression, trial: Row) -> dict |
     }
     try:
         estimator.copy(overrides).validate()
-    except ValueError:
+    except InvalidParams:
         return None
     return overrides
 

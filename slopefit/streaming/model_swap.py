@@ -21,7 +21,7 @@ from slopefit.sources.files import work_folder
 from slopefit.sources.stored_table import StoredTable
 from slopefit.sources.tables import read_table
 from slopefit.streaming.replay import Replay
-from slopefit.streaming.runtime import first_deliveries, once_per_batch, start
+from slopefit.streaming.runtime import catch_up, first_deliveries, once_per_batch, start
 
 _SCHEMA = (
     "request_id bigint, requested_at timestamp, model_version int, n_train bigint, "
@@ -40,8 +40,9 @@ def start_trainer(
     def publish(running_total: DataFrame, batch_id: int) -> None:
         moments = collect_moments(running_total.withColumn("part", F.lit(0))).get(0)
         version = registry.published_version()
+        published_rows = registry.details(version).get("n_train") if version else None
         # The row count only grows, so it also tells a replayed micro-batch from a new one.
-        if moments and moments.n > (registry.details(version)["n_train"] if version else 0):
+        if moments and moments.n != published_rows:
             model = GradientDescentRegression.converging().fitMoments(moments)
             registry.publish(registry.register(model, n_train=int(moments.n)))
 
@@ -100,12 +101,12 @@ def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> Dat
     try:
         for period in sorted({*observations.periods, *requests.periods}):
             if requests.deliver(period) and scorer:
-                scorer.processAllAvailable()
+                catch_up(scorer)
             if observations.deliver(period):
-                trainer.processAllAvailable()
+                catch_up(trainer)
             if not scorer and registry.published_version():
                 scorer = start_scorer(requests.stream, registry_path, scorer_dir, _REPLAY_POLL)
-                scorer.processAllAvailable()
+                catch_up(scorer)
     finally:
         for query in filter(None, [trainer, scorer]):
             query.stop()

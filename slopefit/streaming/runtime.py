@@ -101,6 +101,13 @@ def start(
         return writer.start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all input that has arrived by now."""
+    # The first wait can be ended by a poll that began just before the latest input arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def once_per_batch(table: StoredTable, write: Callable[[DataFrame, dict], None]) -> BatchHandler:
     """A sink under which a replayed micro-batch doesn't reach `table` again.
 

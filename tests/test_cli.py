@@ -34,3 +34,8 @@ def test_train_then_score(spark, sample_dir, tmp_path):
 def test_run_writes_the_whole_result(spark, sample_dir, tmp_path):
     main(["run", "moment_matrix", sample_dir, "--output", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 561
+
+
+def test_a_refusal_ends_with_one_line(spark, sample_dir):
+    with pytest.raises(SystemExit, match="slopefit: column 'x0' is missing"):
+        main(["recover", f"{sample_dir}/sources.parquet"])

@@ -194,6 +194,22 @@ def test_slow_and_sudden_divergence_both_fail(spark, params):
     GradientDescentRegression(failOnDivergence=False, **params).fit(rows)
 
 
+def test_divergence_is_noticed_while_the_model_still_beats_predicting_zero(spark):
+    features, labels = noisy_matrix(40)
+    rows = labelled_arrays(spark, features[:, [0, 0, 0]], labels + 100)
+    with pytest.raises(Diverged):
+        GradientDescentRegression(stepSize=0.9, maxIter=5).fit(rows)
+
+
+def test_a_huber_run_is_judged_by_its_own_loss(spark):
+    features, labels = noisy_matrix(40)
+    rows = labelled_arrays(spark, features, labels)
+    estimator = GradientDescentRegression(loss="huber", huberThreshold=0.1, maxIter=1, momentum=0.5)
+    assert estimator.fit(rows).summary.initialLoss == approx(0.1 * (labels.mean() - 0.05))
+    with pytest.raises(Diverged):
+        estimator.setStepSize(150.0).fit(rows)
+
+
 @both_solvers
 @pytest.mark.parametrize("width", [2, 6])
 def test_invalid_rows_are_refused(spark, solver, width):

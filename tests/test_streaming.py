@@ -15,7 +15,7 @@ from slopefit import GradientDescentRegressionModel, ModelRegistry, streaming
 from slopefit.ml.catalog import model_in_service
 from slopefit.sources.tables import read_table
 from slopefit.streaming import label_join, learning, model_swap, scoring, window_error
-from slopefit.streaming.runtime import stream_table
+from slopefit.streaming.runtime import catch_up, stream_table
 from tests.brute_force import FEATURES, finite, least_squares, matrix, usable_observations
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.faults import stopping_after_commit, stopping_before_commit
@@ -36,7 +36,7 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
         for table in rows.values():
             random.Random(0).shuffle(table)
 
-        def catch_up() -> None:
+        def run_once() -> None:
             streams = (stream_table(spark, str(inbox), name) for name in tables)
             start(*streams, str(job_dir)).awaitTermination()
 
@@ -46,10 +46,10 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
                 add_file(inbox, name, rows[name][delivery::4])
             if fault:
                 with fault(), suppress(StreamingQueryException):
-                    catch_up()
-            catch_up()
+                    run_once()
+            run_once()
         forget_last_micro_batch(job_dir)
-        catch_up()
+        run_once()
         return str(job_dir)
 
     return ride
@@ -164,7 +164,7 @@ def test_a_running_scorer_follows_publications_and_rollbacks(spark, tmp_path):
         for key, version in enumerate([1, 2, 1]):
             registry.publish(version)
             add_file(tmp_path, "score_requests", [request(0), request(key)])
-            scorer.processAllAvailable()
+            catch_up(scorer)
     finally:
         scorer.stop()
     found = model_swap.swapped_predictions(spark, f"{tmp_path}/job").read()
@@ -173,14 +173,14 @@ def test_a_running_scorer_follows_publications_and_rollbacks(spark, tmp_path):
 
 
 def test_a_replayed_micro_batch_publishes_nothing_new(spark, tmp_path):
-    def catch_up() -> int:
+    def run_once() -> int:
         stream = stream_table(spark, str(tmp_path), "observations")
         trainer = model_swap.start_trainer(stream, f"{tmp_path}/registry", f"{tmp_path}/job")
         trainer.awaitTermination()
         return ModelRegistry(spark, f"{tmp_path}/registry").published_version()
 
     add_file(tmp_path, "observations", observations(*noisy_matrix(20)))
-    assert catch_up() == 1
+    assert run_once() == 1
     forget_last_micro_batch(tmp_path / "job")
-    assert catch_up() == 1
+    assert run_once() == 1
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
