@@ -95,7 +95,8 @@ class Features:
         """Recognise the form of a column by its type."""
         if name not in rows.columns:
             raise InvalidInput(f"column {name!r} is missing")
-        column, kind = F.col(name), rows.schema[name].dataType
+        column = F.col(name)
+        kind = rows.schema[name].dataType
         if isinstance(kind, VectorUDT):
             parts = F.unwrap_udt(column)
             width = F.coalesce(parts["size"], F.array_size(parts["values"]))
@@ -105,7 +106,8 @@ class Features:
             values = column if kind.elementType == FloatType() else column.cast("array<double>")
             return cls(F.array_size(values), values, None, values)
         if isinstance(kind, StructType) and {"width", "indices", "vals"} <= set(kind.names):
-            values, indices = column["vals"].cast("array<double>"), column["indices"]
+            values = column["vals"].cast("array<double>")
+            indices = column["indices"]
             width = F.when(values.isNotNull() & indices.isNotNull(), column["width"])
             return cls(width, values, indices, None)
         raise InvalidInput(

@@ -68,7 +68,8 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
     def start(self, dataset: DataFrame) -> Iterator[Descent]:
         """Open a run to step through by hand; `modelOf` finishes it."""
         self.validate()
-        examples, batching = Examples.of(dataset, self._roles()), self._batching()
+        examples = Examples.of(dataset, self._roles())
+        batching = self._batching()
         if self._reduces(examples):
             run = self._descent(ReducedData(moments_by_part(examples, batching)))
             if self._precise_enough(run):
@@ -110,7 +111,9 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
 
     def modelOf(self, run: Descent) -> GradientDescentRegressionModel:
         """Make a run's remaining steps and return its model."""
-        result, progress, data = run.finish(), run.progress, run.objective.data
+        result = run.finish()
+        progress = run.progress
+        data = run.objective.data
         if progress.stop_reason == MAX_STEPS and (self.getAccuracy() or self.getGapTol()):
             warnings.warn("maxIter was reached before the requested accuracy", stacklevel=2)
         summary = TrainingSummary(
@@ -149,7 +152,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
     def _reduces(self, examples: Examples) -> bool:
         possible = self.getLoss() == "squaredError" and can_reduce(examples, self._batching())
         if self.getSolver() == "moments" and not possible:
-            raise InvalidParams("solver=moments needs squaredError and dense rows that fit it")
+            raise InvalidParams("solver=moments needs squaredError and dense, not too wide rows")
         return possible and self.getSolver() != "scan"
 
     def _precise_enough(self, run_on_moments: Descent) -> bool:
@@ -157,7 +160,8 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         return not (may_scan and run_on_moments.objective.noise > _MAX_MOMENT_NOISE)
 
     def _descent(self, data: TrainingData) -> Descent:
-        objective, settings = self._objective(data), self.settings()
+        objective = self._objective(data)
+        settings = self.settings()
         plan = objective, self._rule(), self._schedule(objective), self._first_position(objective)
         if not settings["statePath"]:
             return Descent(*plan)
@@ -165,10 +169,12 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         return Descent(*plan, resume=state.restore(), after_step=state.save)
 
     def _objective(self, data: TrainingData) -> Objective:
-        profile, intercept = data.profile, self.getFitIntercept()
+        profile = data.profile
+        intercept = self.getFitIntercept()
         spread = profile.spread(intercept)
         unit = spread if self.getStandardization() else np.ones_like(spread)
-        strength, l1_share = self.getRegParam(), self.getElasticNetParam()
+        strength = self.getRegParam()
+        l1_share = self.getElasticNetParam()
         penalty = Penalty(strength * l1_share * unit, strength * (1 - l1_share) * unit**2)
         if self.getOptimizer() == "spectral" or self.getDecorrelate():
             # Only the minimum matters here, so descend in the units that reach it soonest.
@@ -201,7 +207,8 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         )
 
     def _first_position(self, objective: Objective) -> np.ndarray:
-        zero, moments = np.zeros_like(objective.data.profile.mean), objective.data.moments
+        zero = np.zeros_like(objective.data.profile.mean)
+        moments = objective.data.moments
         if (terms := self.settings()["initialTerms"]) is not None:
             if len(terms) != len(zero):
                 raise InvalidInput(f"initialTerms has {len(terms)} values, not {len(zero)}")

@@ -40,7 +40,8 @@ class CategoryOffsetRegression(Estimator, _OffsetParams, SavedAsParams):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "CategoryOffsetModel":
-        category, columns = self.getCategoryCol(), [*self.getInputCols(), self.getLabelCol()]
+        category = self.getCategoryCol()
+        columns = [*self.getInputCols(), self.getLabelCol()]
         require_columns(dataset, columns)
         # Aggregates would skip a null. As NaN it spoils the moments, which are then refused.
         values = {name: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in columns}

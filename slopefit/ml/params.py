@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Callable
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.ml.param import Param, Params, TypeConverters, shared
 
 from slopefit.errors import InvalidParams
 from slopefit.functions.hashing import DEFAULT_SEED
 
+_Stage = TypeVar("_Stage", bound=Params)
+
 CHOICES = {
     "optimizer": ("constant", "adagrad", "lineSearch", "spectral"),
     "loss": ("squaredError", "huber"),
@@ -23,7 +25,7 @@ def param(name: str, doc: str, convert: Callable[[Any], Any]) -> Param:
     return Param(Params._dummy(), name, doc, convert)
 
 
-def with_accessors[Stage: Params](cls: type[Stage]) -> type[Stage]:
+def with_accessors(cls: type[_Stage]) -> type[_Stage]:
     """Give a stage the usual `getX` and `setX` for each parameter that lacks them."""
 
     def accessors(name: str) -> dict[str, Callable]:
@@ -194,8 +196,10 @@ def _range_rules(settings: dict[str, Any]) -> dict[str, bool]:
 
 
 def _combination_rules(settings: dict[str, Any]) -> dict[str, bool]:
-    optimizer, penalty = settings["optimizer"], settings["regParam"]
-    constant, spectral = optimizer == "constant", optimizer == "spectral"
+    optimizer = settings["optimizer"]
+    penalty = settings["regParam"]
+    constant = optimizer == "constant"
+    spectral = optimizer == "spectral"
     quadratic = settings["loss"] == "squaredError" and not penalty * settings["elasticNetParam"]
     return {
         "momentum needs the constant optimizer": constant or not settings["momentum"],

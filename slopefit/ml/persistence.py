@@ -20,7 +20,8 @@ class ParamsWriter(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        stage, kind = self.stage, type(self.stage)
+        stage = self.stage
+        kind = type(self.stage)
         values = stage.extractParamMap().items()
         metadata = {
             "class": f"{kind.__module__}.{kind.__name__}",

@@ -20,7 +20,8 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._spark = spark
+        self._path = path
         self._versions = Journal(spark, f"{path}/versions")
         self._releases = Journal(spark, f"{path}/releases")
 

@@ -41,6 +41,7 @@ class TrainingState:
             )
 
     def _is_same_data(self, saved: dict) -> bool:
-        ours, theirs = self._data["mean_square"], saved["mean_square"]
+        ours = self._data["mean_square"]
+        theirs = saved["mean_square"]
         same_shape = saved["n"] == self._data["n"] and len(ours) == len(theirs)
         return same_shape and np.allclose(ours, theirs, rtol=1e-9, atol=0.0)

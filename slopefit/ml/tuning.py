@@ -48,7 +48,8 @@ def _moments_by_fold(
 ) -> dict[int, Moments]:
     columns = map(estimator.settings().get, _COLUMN_PARAMS)
     roles = Roles(*columns, key=key, hash_key=hash_key, seed=estimator.getSeed())
-    examples, by_fold = Examples.of(rows, roles), Batching(folds, folds)
+    examples = Examples.of(rows, roles)
+    by_fold = Batching(folds, folds)
     if not can_reduce(examples, by_fold):
         raise InvalidParams("these rows are sparse or too wide to be reduced to moments")
     return moments_by_part(examples, by_fold)

@@ -87,7 +87,8 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, block in split_by_part(batch):
-                sink, block = pa.BufferOutputStream(), block.drop_columns("part")
+                sink = pa.BufferOutputStream()
+                block = block.drop_columns("part")
                 with pa.ipc.new_stream(sink, block.schema) as writer:
                     writer.write_batch(block)
                 yield pa.record_batch({"part": [part], "packed": [sink.getvalue().to_pybytes()]})

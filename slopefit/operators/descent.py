@@ -173,7 +173,8 @@ class Descent:
 
     @np.errstate(over="ignore", invalid="ignore")
     def _step(self) -> Step:
-        progress, batches = self.progress, self._schedule.batches
+        progress = self.progress
+        batches = self._schedule.batches
         batch = progress.steps % batches
         here = self._evaluate(progress.theta, batch if batches > 1 else None)
         step = Step(progress.steps + 1, batch, 0)
@@ -212,20 +213,25 @@ class Descent:
 
     def _track_best(self) -> bool:
         """Note the best position so far, and tell whether the held-out loss still improves."""
-        progress, history = self.progress, self.progress.validation_history
+        progress = self.progress
+        history = self.progress.validation_history
         if self._schedule.validation_tol is not None:
             held_out = self._evaluate(progress.theta, HELD_OUT)
             if held_out is None:
                 raise NoTrainingRows("no rows are marked for validation")
             history.append(held_out.loss)
         if not history or history[-1] < history[progress.best_step]:
-            progress.best_step, progress.best_theta = progress.steps, progress.theta
+            progress.best_step = progress.steps
+            progress.best_theta = progress.theta
         return len(history) < 2 or history[-1] < (1 - self._schedule.validation_tol) * history[-2]
 
     def _close_epoch(self) -> bool:
         """Start the next epoch, and tell whether the last one met a rule of convergence."""
-        schedule, progress, theta = self._schedule, self.progress, self.progress.theta
-        moved, size = np.linalg.norm(theta - progress.epoch_start), np.linalg.norm(theta)
+        schedule = self._schedule
+        progress = self.progress
+        theta = self.progress.theta
+        moved = np.linalg.norm(theta - progress.epoch_start)
+        size = np.linalg.norm(theta)
         progress.epoch_start = theta
         progress.stalls += int(moved <= self.objective.noise * size)
         if moved < max(schedule.tol * max(size, 1.0), schedule.min_move):

@@ -32,7 +32,8 @@ def evaluate_models(
 
     The models become constants of one aggregation, so the rows are neither copied nor shuffled.
     """
-    label, results = F.col(label_col), []
+    label = F.col(label_col)
+    results = []
     for page in batched(models, _MODELS_PER_PASS):
         residuals = {
             f"_residual{index}": label - (weighted_sum(feature_cols, weights) + intercept)

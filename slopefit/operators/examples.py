@@ -142,7 +142,8 @@ def _batch_key(roles: Roles, content: list[Column]) -> Column:
 
 def _checked_label(features: Features, width: int, roles: Roles) -> Column:
     label = F.col(roles.label).cast("double")
-    valid, reason = features.is_valid(width, label), features.verdict(width, label)
+    valid = features.is_valid(width, label)
+    reason = features.verdict(width, label)
     if roles.weight:
         valid &= is_finite(roles.weight) & (F.col(roles.weight) > 0)
         reason = F.coalesce(F.nullif(reason, F.lit(OK)), F.lit("bad_weight"))

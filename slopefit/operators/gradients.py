@@ -67,7 +67,8 @@ def block_measure(
     """The same sums for one block of dense or sparse rows: r = X w + b - y, then Xᵀ r."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        block, weight = block_of(batch, len(terms) - 1), row_weights(batch)
+        block = block_of(batch, len(terms) - 1)
+        weight = row_weights(batch)
         label = batch[label_col].to_numpy() if label_col else 0.0
         residual = block.times(terms[:-1]) + terms[-1] - label
         clipped = np.clip(residual, -threshold, threshold)

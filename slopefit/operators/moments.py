@@ -64,7 +64,8 @@ class Moments:
     @classmethod
     def from_products(cls, products: np.ndarray, centre: np.ndarray | float = 0.0) -> "Moments":
         """From sums of z zᵀ with z = (row - centre, 1). The centre should be near the mean."""
-        n, sums = products[..., -1, -1], products[..., -1, :-1]
+        n = products[..., -1, -1]
+        sums = products[..., -1, :-1]
         share = inverse(n)[..., None]
         scatter = products[..., :-1, :-1] - outer(sums) * share[..., None]
         unbounded = np.full(sums.shape, np.inf)

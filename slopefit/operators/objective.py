@@ -45,11 +45,13 @@ class Objective:
     def __init__(
         self, data: TrainingData, scaling: Scaling, penalty: Penalty, decorrelate: bool = False
     ):
-        self.data, self.scaling = data, scaling
+        self.data = data
+        self.scaling = scaling
         self._l1 = with_last(penalty.l1 * scaling.factor, 0.0)
         self._l2 = with_last(penalty.l2 * scaling.factor**2, 0.0)
         self._recent: list[Point] = []
-        self._condition, self._unmixing = 1.0, None
+        self._condition = 1.0
+        self._unmixing = None
         if data.moments:
             hessian = self._hessian()
             curvatures = np.linalg.eigvalsh(hessian)
@@ -60,7 +62,8 @@ class Objective:
 
     def _hessian(self) -> np.ndarray:
         """The curvature of squared error plus the L2 penalty, in scaled units."""
-        moments, scaling = self.data.moments, self.scaling
+        moments = self.data.moments
+        scaling = self.scaling
         hessian = outer(with_last(moments.mean[:-1] - scaling.centre, 1.0))
         hessian[:-1, :-1] += moments.covariance[:-1, :-1]
         return hessian * outer(with_last(scaling.factor, scaling.fit_intercept)) + np.diag(self._l2)

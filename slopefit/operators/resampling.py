@@ -106,7 +106,8 @@ def bootstrap_moments(
     single = _poisson_counts(1).astype(np.uint8)
 
     def count(draws: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        counts, copies = single.take(draws).astype(np.float64), rows["_copies"].to_numpy()
+        counts = single.take(draws).astype(np.float64)
+        copies = rows["_copies"].to_numpy()
         for number in np.unique(copies[copies > 1]).tolist():
             counts[copies == number] = _poisson_counts(number).take(draws[copies == number])
         return counts

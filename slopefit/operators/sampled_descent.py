@@ -70,11 +70,14 @@ def fit_sampled(
     whole = moments_of_columns(rows, columns)
     if whole is None:
         raise NoTrainingRows("there are no rows to train on")
-    basis, terms, steps = _unit_basis(whole), np.zeros(len(columns)), 0
+    basis = _unit_basis(whole)
+    terms = np.zeros(len(columns))
+    steps = 0
     rounding = 1e-24 * whole.profile().mean_square[-1]
     for series, length in enumerate(_SERIES_LENGTHS):
         samples = bernoulli_moments(rows, columns, whole.mean, length, fraction, seed, series)
-        terms, steps = _descend(terms, samples, basis, fraction * whole.weight), steps + length
+        terms = _descend(terms, samples, basis, fraction * whole.weight)
+        steps += length
         # In this basis the squared gradient equals the error's excess over its minimum.
         excess = np.sum((basis.T @ whole.gradient(terms).slope) ** 2)
         if excess <= max(tolerance * (whole.mse(terms) - excess), rounding):

@@ -17,7 +17,8 @@ def inverse(values: np.ndarray) -> np.ndarray:
 def with_last(leading: np.ndarray, last: np.ndarray | float) -> np.ndarray:
     """Append one entry to each vector, such as the intercept to the weights."""
     joined = np.empty((*leading.shape[:-1], leading.shape[-1] + 1))
-    joined[..., :-1], joined[..., -1] = leading, last
+    joined[..., :-1] = leading
+    joined[..., -1] = last
     return joined
 
 
@@ -76,7 +77,8 @@ class Scaling:
 
     def from_terms(self, terms: np.ndarray) -> np.ndarray:
         """The scaled model that makes the same predictions as `terms`."""
-        weights, intercept = terms[..., :-1], terms[..., -1] * self.fit_intercept
+        weights = terms[..., :-1]
+        intercept = terms[..., -1] * self.fit_intercept
         at_centre = intercept + np.vecdot(weights, self.centre)
         return with_last(weights * inverse(self.factor), at_centre)
 

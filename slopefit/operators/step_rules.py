@@ -92,7 +92,8 @@ class SpectralStep:
             step /= 2
         memory["heights"] = heights - rise
         change = there.gradient - here.gradient
-        along, squared = moved @ change, change @ objective.direction(change)
+        along = moved @ change
+        squared = change @ objective.direction(change)
         # Where the loss isn't curved, as on the straight parts of Huber's, stride out.
         memory["step"] = along / squared if min(along, squared) > 0 else 4 * step
         return trial, step

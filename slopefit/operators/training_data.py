@@ -101,7 +101,8 @@ class ScannedData(TrainingData):
 
     def __init__(self, examples: Examples, cached: DataFrame, threshold: float):
         self.quadratic = threshold == math.inf
-        self._width, self._threshold = examples.width, threshold
+        self._width = examples.width
+        self._threshold = threshold
         self._in_columns = _fits_columns(examples)
         self._cached = cached
         self._training = cached.where(F.col("part") != HELD_OUT)
@@ -134,17 +135,20 @@ class ScannedData(TrainingData):
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
             block = block_of(batch, width)
-            weight, label = row_weights(batch), batch["label"].to_numpy()
+            weight = row_weights(batch)
+            label = batch["label"].to_numpy()
             counts = [block.column_sums(np.ones(len(batch)), power=0), [len(batch)]]
             sums = [block.column_sums(weight), [weight @ label]]
             squares = [block.column_sums(weight, power=2), [weight @ label**2]]
             return np.concatenate([[weight.sum()], *counts, *sums, *squares])
 
         totals = block_sums(self._training, measure, 1 + 3 * (width + 1), self._partitions)
-        weight, (counts, sums, squares) = totals[0], totals[1:].reshape(3, -1)
+        weight = totals[0]
+        counts, sums, squares = totals[1:].reshape(3, -1)
         if not weight:
             raise NoTrainingRows("there are no rows to train on")
-        mean, mean_square = sums / weight, squares / weight
+        mean = sums / weight
+        mean_square = squares / weight
         variance = mean_square - mean**2
         variance[variance < _NOISE_SHARE * mean_square] = 0.0
         return Profile(int(counts[-1]), weight, mean, variance), counts[:-1].astype(np.int64)

@@ -65,7 +65,8 @@ def variance_inflation(moments: Moments) -> np.ndarray:
 
 
 def _closest_partners(moments: Moments) -> Iterator[tuple]:
-    inflation, correlation = variance_inflation(moments), moments.correlation.clip(-1.0, 1.0)
+    inflation = variance_inflation(moments)
+    correlation = moments.correlation.clip(-1.0, 1.0)
     varying = np.flatnonzero(moments.varies[:-1]).tolist()
     for index in varying:
         others = [(other, correlation[index, other]) for other in varying if other != index]

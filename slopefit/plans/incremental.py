@@ -14,7 +14,7 @@ from functools import reduce
 from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slopefit.functions.checks import all_finite
@@ -46,6 +46,7 @@ class _Load:
     """The journal's record of a finished load.
 
     Attributes:
+        newest: when the load's last row was received, in microseconds since the epoch.
         versions: the folder that holds the load's rows.
         moments: those of the training set after the load; None if it is empty.
         peak: each column's largest sum of squares since the moments were last measured.
@@ -53,6 +54,7 @@ class _Load:
     """
 
     week: str
+    newest: int
     versions: str
     moments: dict | None = None
     peak: list[float] | float = 0.0
@@ -63,6 +65,16 @@ class _Load:
         return Moments.from_record(self.moments) if self.moments else None
 
 
+def _day(text: str) -> Column:
+    return F.lit(text).cast("date")
+
+
+def _has_grown(load: _Load, rows: DataFrame) -> bool:
+    """Whether some rows belong to the load's week but came after its last row."""
+    later = F.col("received_at") > F.timestamp_micros(F.lit(load.newest))
+    return not rows.where(later & (F.col("week") == _day(load.week))).isEmpty()
+
+
 def winning_versions(rows: DataFrame) -> DataFrame:
     """Each id's latest distinct rows of each `week`, and the week they were `replaced_in`, if any.
 
@@ -94,36 +106,31 @@ class IncrementalTrainer:
     """Training state in a shared folder. Each load is committed together with its model."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._spark = spark
+        self._path = path
         self._journal = Journal(spark, f"{path}/loads")
 
     def apply(self, arrivals: DataFrame) -> None:
-        """Merge the whole weeks in `arrivals` that follow the last finished load, oldest first.
+        """Merge the weeks in `arrivals` that follow the last finished load, oldest first.
 
-        Finished weeks are ignored, so repeating a call changes nothing. However many loads are
-        pending, they share their passes over the rows.
+        Finished weeks are ignored, so repeating a call changes nothing. Only if the last one was
+        merged before it had ended, and later rows have come for it, is it merged again. However
+        many loads are pending, they share their passes over the rows.
         """
-        finished = self._finished_loads()
-        cutoff = F.lit(finished[-1].week if finished else date.min.isoformat()).cast("date")
         rows = arrivals.select("obs_id", "received_at", *FEATURES_AND_LABEL)
-        rows = rows.withColumn("week", utc_week("received_at")).where(F.col("week") > cutoff)
+        rows = rows.withColumn("week", utc_week("received_at"))
+        finished = self._finished_loads()
+        if finished and _has_grown(finished[-1], rows):
+            rows = rows.unionByName(self._stored_rows([finished.pop()]))
+        cutoff = _day(finished[-1].week if finished else date.min.isoformat())
+        rows = rows.where(F.col("week") > cutoff)
         if finished:
             rows = rows.unionByName(semi_join(self._stored_rows(finished), rows, "obs_id"))
 
         folder = f"versions/{uuid4().hex}"
         changing = winning_versions(rows).where(F.coalesce("replaced_in", "week") > cutoff)
         changing.write.parquet(f"{self._path}/{folder}")
-        versions = self._read_versions(folder)
-        changes = _weekly_changes(versions)
-        weeks = versions.select("week").where(F.col("week") > cutoff).distinct().collect()
-        for (week,) in sorted(weeks):
-            load = _Load(week.isoformat(), folder)
-            added, removed = changes.get(("added", week)), changes.get(("removed", week))
-            self._merge(load, finished, added, removed)
-            self._refit(load)
-            self._journal.append(asdict(load))
-            finished.append(load)
-            _log.info("finished the load of %s", week)
+        self._commit_weeks(folder, cutoff, finished)
 
     def history(self) -> DataFrame:
         """The training set's size and its fit after each load; nulls if the fit isn't unique."""
@@ -143,7 +150,9 @@ class IncrementalTrainer:
         return GradientDescentRegressionModel.load(f"{self._path}/{folder}") if folder else None
 
     def _finished_loads(self) -> list[_Load]:
-        return [_Load(**record) for record in self._journal.newest_first()][::-1]
+        """The latest record of each week, oldest week first."""
+        oldest_first = reversed(list(self._journal.newest_first()))
+        return list({record["week"]: _Load(**record) for record in oldest_first}.values())
 
     def _read_versions(self, folder: str) -> DataFrame:
         return self._spark.read.schema(_VERSION_SCHEMA).parquet(f"{self._path}/{folder}")
@@ -152,10 +161,25 @@ class IncrementalTrainer:
         """The rows of these loads. Their folders may also hold weeks that never finished."""
         weeks = defaultdict(list)
         for load in loads:
-            weeks[load.versions].append(F.lit(load.week).cast("date"))
+            weeks[load.versions].append(_day(load.week))
         parts = (self._read_versions(name).where(F.col("week").isin(weeks[name])) for name in weeks)
         return reduce(DataFrame.union, parts).drop("replaced_in")
 
+    def _commit_weeks(self, folder: str, cutoff: Column, finished: list[_Load]) -> None:
+        """Finish one load for each week after `cutoff` among the versions in a folder."""
+        versions = self._read_versions(folder)
+        changes = _weekly_changes(versions)
+        weeks = versions.where(F.col("week") > cutoff).groupBy("week")
+        for week, newest in sorted(weeks.agg(F.max(F.unix_micros("received_at"))).collect()):
+            load = _Load(week.isoformat(), newest, folder)
+            added = changes.get(("added", week))
+            removed = changes.get(("removed", week))
+            self._merge(load, finished, added, removed)
+            self._refit(load)
+            self._journal.append(asdict(load))
+            finished.append(load)
+            _log.info("finished the load of %s", week)
+
     def _merge(
         self, load: _Load, earlier: list[_Load], added: Moments | None, removed: Moments | None
     ) -> None:
@@ -173,13 +197,15 @@ class IncrementalTrainer:
             current = versions.where(F.isnull("replaced_in") & all_finite(FEATURES_AND_LABEL))
             moments = moments_of_columns(current, FEATURES_AND_LABEL)
             peak = diagonal(moments.scatter)
-        load.moments, load.peak = moments.to_record(), peak.tolist()
+        load.moments = moments.to_record()
+        load.peak = peak.tolist()
 
     def _refit(self, load: _Load) -> None:
         moments = load.training_set()
         if moments and moments.has_unique_fit():
             model = GradientDescentRegression.converging().fitMoments(moments)
-            load.terms, load.model = model.terms, f"models/{load.week}-{uuid4().hex}"
+            load.terms = model.terms
+            load.model = f"models/{load.week}-{uuid4().hex}"
             model.save(f"{self._path}/{load.model}")
 
 

@@ -31,8 +31,8 @@ class PredictionTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _winning_rows, _SCHEMA)
 
-    def apply(self, load_name: str, load: DataFrame) -> None:
-        """Score one load and merge it in, unless a load of that name has been merged before."""
+    def apply(self, load_name: str, load: DataFrame, complete: bool = True) -> None:
+        """Score one load and merge it in, unless a complete load of that name came before."""
         applied = self.note.get("loads", [])
         if load_name in applied:
             return
@@ -42,7 +42,7 @@ class PredictionTable(KeyedTable):
             "received_at",
             F.col("received_at").alias("first_received_at"),
         )
-        self.upsert(scored, {"loads": [*applied, load_name]})
+        self.upsert(scored, {"loads": [*applied, load_name] if complete else applied})
 
 
 def upsert_predictions(
@@ -50,11 +50,14 @@ def upsert_predictions(
 ) -> DataFrame:
     """Merge the observations into a table of predictions, one weekly load at a time.
 
-    Given the `output_dir` of a run that was stopped, it merges only the loads that are missing.
+    Given the `output_dir` of an earlier run, it merges only the loads that are missing, and the
+    latest week again, which may have grown since.
     """
     rows = read_table(spark, data_dir, "observations").select("obs_id", "received_at", *FEATURES)
     table = PredictionTable(spark, output_dir or work_folder(spark, "predictions"))
-    for week, folder in split_into_loads(rows, utc_week("received_at")).items():
-        table.apply(week.isoformat(), spark.read.schema(rows.schema).parquet(str(folder)))
+    loads = split_into_loads(rows, utc_week("received_at"))
+    for week, folder in loads.items():
+        load = spark.read.schema(rows.schema).parquet(str(folder))
+        table.apply(week.isoformat(), load, complete=week < max(loads))
     table.compact()
     return table.current()

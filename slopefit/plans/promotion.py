@@ -33,7 +33,8 @@ def challenge(registry: ModelRegistry, rows: DataFrame, is_test: Column) -> Data
     sets = collect_moments(column_moments(rows, FEATURES_AND_LABEL, [is_test.alias("part")]))
     if not {True, False} <= sets.keys():
         raise NoTrainingRows("both training rows and test rows are needed")
-    training, test = sets[False], sets[True]
+    training = sets[False]
+    test = sets[True]
     models = {}
     if registry.published_version():
         models["current"] = registry.load()
@@ -76,10 +77,12 @@ def warm_start_fit(
     estimator = fixed_steps(steps, standardization=False, initialTerms=current.terms)
     try:
         model = estimator.fit(recent)
-        n, losses = model.summary.numInstances, (model.summary.initialLoss, model.summary.loss)
+        n = model.summary.numInstances
+        losses = (model.summary.initialLoss, model.summary.loss)
     except NoTrainingRows:
         model = GradientDescentRegressionModel.of(current.coefficients, current.intercept)
-        n, losses = 0, (None, None)
+        n = 0
+        losses = (None, None)
     model.save(output_dir or work_folder(spark, "continued-model"))
     return report(
         spark,

@@ -16,7 +16,8 @@ from slopefit.sources.tables import report
 
 def listed_coefficients(spark: SparkSession, model: GradientDescentRegressionModel) -> DataFrame:
     """The intercept, and the coefficient and row count of each feature that training has seen."""
-    terms, counts = model.terms, model.summary.featureCounts
+    terms = model.terms
+    counts = model.summary.featureCounts
     rows = [(INTERCEPT_INDEX, terms[-1], model.summary.numInstances)]
     rows += [(index, terms[index], counts[index]) for index in np.flatnonzero(counts).tolist()]
     return report(spark, rows, "feature_index int, coefficient double, n_rows bigint")

@@ -62,9 +62,11 @@ def train_table(
     least-squares fit. If it finds no rows or diverges, nothing is saved.
     """
     estimator = estimator or GradientDescentRegression.converging()
-    table, needed = spark.read.parquet(input_path), [*feature_cols, estimator.getLabelCol()]
+    table = spark.read.parquet(input_path)
+    needed = [*feature_cols, estimator.getLabelCol()]
     require_columns(table, needed)
-    usable, packed = all_finite(needed), estimator.getFeaturesCol()
+    usable = all_finite(needed)
+    packed = estimator.getFeaturesCol()
     reason = F.when(all_finite(feature_cols), BAD_LABEL).otherwise(BAD_FEATURE)
     good = table.where(usable).drop(packed).select("*", feature_array(feature_cols, packed))
     bad = table.where(~usable).withColumn("reason", reason)

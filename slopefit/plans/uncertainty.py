@@ -52,7 +52,8 @@ def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     if dof < 1 or rank < len(varying):
         raise NoUniqueSolution("there are too few rows, or some features are collinear")
     terms = moments.least_squares()
-    total, unexplained = moments.scatter[-1, -1], _unexplained(moments, terms)
+    total = moments.scatter[-1, -1]
+    unexplained = _unexplained(moments, terms)
     # The diagonal of (XᵀX)⁻¹, with the intercept's entry last, like the terms.
     at_origin = 1 / moments.n + np.sum((moments.mean[:-1] @ basis) ** 2)
     errors = np.sqrt(unexplained / dof * np.append(np.sum(basis**2, axis=1), at_origin))
@@ -69,12 +70,13 @@ def summarize_fit(spark: SparkSession, moments: Moments) -> DataFrame:
     )
 
 
-def conformal_margin(rows: DataFrame, residual: Column, coverage: Fraction) -> float | None:
+def conformal_margin(rows: DataFrame, residual: Column, coverage: float) -> float | None:
     """The absolute error that a new row stays within with probability `coverage`.
 
     It is the ceil(coverage * (n + 1))-th smallest of the n errors; None if there are too few.
     """
-    return order_statistics(rows, F.abs(residual), lambda n: [math.ceil(coverage * (n + 1))])[0]
+    share = Fraction(str(coverage))
+    return order_statistics(rows, F.abs(residual), lambda n: [math.ceil(share * (n + 1))])[0]
 
 
 def with_influence(rows: DataFrame, moments: Moments) -> DataFrame:
@@ -83,7 +85,8 @@ def with_influence(rows: DataFrame, moments: Moments) -> DataFrame:
     Cook's distance tells how far all predictions would move if the row were left out, without
     refitting. It is null where that is undefined, as for a perfect fit.
     """
-    terms, (basis, _) = moments.least_squares(), moments.whitening()
+    terms = moments.least_squares()
+    basis, _ = moments.whitening()
     *weights, intercept = terms.tolist()
     centred = [F.col(name) - mean for name, mean in zip(FEATURES, moments.mean.tolist())]
     whitened = [weighted_sum(centred, direction) for direction in basis.T.tolist()]
@@ -114,7 +117,8 @@ def bootstrap_intervals(
     rows = usable_observations(spark, data_dir)
     whole = uniquely_fitted_moments(rows)
     samples = bootstrap_moments(rows, FEATURES_AND_LABEL, whole.mean, resamples, seed)
-    estimates, errors = whole.least_squares(), samples.least_squares().std(axis=0, ddof=1)
+    estimates = whole.least_squares()
+    errors = samples.least_squares().std(axis=0, ddof=1)
     return report(
         spark,
         [
@@ -134,9 +138,7 @@ def influential_rows(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
     return listed.orderBy(F.desc("cooks_distance"), "obs_id").limit(top)
 
 
-def prediction_intervals(
-    spark: SparkSession, data_dir: str, coverage: Fraction = Fraction(9, 10)
-) -> DataFrame:
+def prediction_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
     """Put a band around each request's prediction, as wide as the errors on observations demand."""
     margin = conformal_margin(usable_observations(spark, data_dir), served_residual(), coverage)
     half_width = F.lit(margin).cast("double")

@@ -23,7 +23,8 @@ class Journal:
         self._folder = SharedPath(spark, path)
         matches = map(_RECORD_NAME.fullmatch, self._folder.names())
         numbers = [int(match[1]) for match in matches if match]
-        self._first, self._last = min(numbers, default=1), max(numbers, default=0)
+        self._first = min(numbers, default=1)
+        self._last = max(numbers, default=0)
         self._seen: dict[int, dict] = {}
 
     def _file(self, number: int) -> SharedPath:

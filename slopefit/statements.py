@@ -16,7 +16,8 @@ def _read_folder(folder: Traversable) -> dict[str, str]:
 
 def sql_statements() -> dict[str, str]:
     """Each job's statement by name. It expects the tables as views under their own names."""
-    plans, streaming = files("slopefit.plans") / "sql", files("slopefit.streaming") / "sql"
+    plans = files("slopefit.plans") / "sql"
+    streaming = files("slopefit.streaming") / "sql"
     shared = {name: f"(\n{text})" for name, text in _read_folder(plans / "shared").items()}
 
     def expand(text: str) -> str:

@@ -85,7 +85,8 @@ def start_label_join(
 
     A pair is written by the micro-batch that brings its second half, and so exactly once.
     """
-    spark, patience = requests.sparkSession, micros(within)
+    spark = requests.sparkSession
+    patience = micros(within)
     log = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA)
     matches = label_matches(spark, job_dir)
 

@@ -64,7 +64,8 @@ def start_online_descent(
     published in the registry at `job_dir/registry`.
     """
     spark = observations.sparkSession
-    table, registry = daily_updates(spark, job_dir), ModelRegistry(spark, f"{job_dir}/registry")
+    table = daily_updates(spark, job_dir)
+    registry = ModelRegistry(spark, f"{job_dir}/registry")
 
     def update(days: DataFrame, note: dict) -> None:
         updates = list(_test_then_train(collect_moments(days, "day"), step_size))

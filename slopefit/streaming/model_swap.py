@@ -63,7 +63,8 @@ def start_scorer(
     Some version must have been published before the first request arrives.
     """
     spark = requests.sparkSession
-    registry, output = ModelRegistry(spark, registry_path), swapped_predictions(spark, job_dir)
+    registry = ModelRegistry(spark, registry_path)
+    output = swapped_predictions(spark, job_dir)
     load = lru_cache(maxsize=1)(registry.load)
 
     def score_batch(batch: DataFrame, note: dict) -> None:
@@ -88,7 +89,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> Dat
     before any model wait for the first one.
     """
     folder = work_folder(spark, "model-swap")
-    registry_path, scorer_dir = f"{folder}/registry", f"{folder}/scorer"
+    registry_path = f"{folder}/registry"
+    scorer_dir = f"{folder}/scorer"
 
     def replay(table: str, time_col: str, *columns: str) -> Replay:
         rows = read_table(spark, data_dir, table).select(time_col, *columns)
@@ -96,7 +98,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> Dat
 
     observations = replay("observations", "received_at", *FEATURES_AND_LABEL)
     requests = replay("score_requests", "requested_at", "request_id", *FEATURES)
-    registry, scorer = ModelRegistry(spark, registry_path), None
+    registry = ModelRegistry(spark, registry_path)
+    scorer = None
     trainer = start_trainer(observations.stream, registry_path, f"{folder}/trainer", _REPLAY_POLL)
     try:
         for period in sorted({*observations.periods, *requests.periods}):

@@ -79,15 +79,18 @@ def _in_table_units(features: np.ndarray, labels: np.ndarray, scaled: np.ndarray
 
 def ridge(features: np.ndarray, labels: np.ndarray, l2: float) -> np.ndarray:
     """The exact solution with the penalty on standardized weights."""
-    scaled, (n, width) = standardized(features), features.shape
+    scaled = standardized(features)
+    n, width = features.shape
     weights = np.linalg.solve(scaled.T @ scaled + n * l2 * np.eye(width), labels @ scaled)
     return _in_table_units(features, labels, weights)
 
 
 def elastic_net(features: np.ndarray, labels: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """Coordinate descent with the penalty on standardized weights."""
-    scaled, spread = standardized(features), spreads(features)
-    weights, left = np.zeros(len(spread)), labels - labels.mean()
+    scaled = standardized(features)
+    spread = spreads(features)
+    weights = np.zeros(len(spread))
+    left = labels - labels.mean()
     for index in np.tile(np.flatnonzero(spread), 400):
         column = scaled[:, index]
         left += column * weights[index]
@@ -99,7 +102,8 @@ def elastic_net(features: np.ndarray, labels: np.ndarray, l1: float, l2: float)
 
 def huber(features: np.ndarray, labels: np.ndarray, threshold: float) -> np.ndarray:
     """Iteratively reweighted least squares."""
-    design, terms = with_ones(features), np.zeros(features.shape[1] + 1)
+    design = with_ones(features)
+    terms = np.zeros(features.shape[1] + 1)
     for _ in range(200):
         weighted = design.T * threshold / np.maximum(np.abs(design @ terms - labels), threshold)
         terms = np.linalg.solve(weighted @ design, weighted @ labels)

@@ -36,7 +36,8 @@ def assert_same_rows(
             return math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=tolerance)
         return ours == theirs
 
-    found_rows, expected_rows = sorted(rows_of(found), key=_order), sorted(expected, key=_order)
+    found_rows = sorted(rows_of(found), key=_order)
+    expected_rows = sorted(expected, key=_order)
     assert len(found_rows) == len(expected_rows), (len(found_rows), len(expected_rows))
     for ours, theirs in zip(found_rows, expected_rows):
         assert len(ours) == len(theirs) and all(map(agree, ours, theirs)), f"{ours} != {theirs}"

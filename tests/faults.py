@@ -14,7 +14,8 @@ class Stopped(Exception):
 
 @contextmanager
 def _stopping(number: int, committed: bool) -> Iterator[None]:
-    append, numbers = Journal.append, count(1)
+    append = Journal.append
+    numbers = count(1)
 
     def append_or_stop(journal: Journal, record: dict) -> int:
         if next(numbers) != number:

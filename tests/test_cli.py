@@ -22,7 +22,8 @@ def test_demo_recovers_the_given_weights(spark, capsys):
 
 
 def test_train_then_score(spark, sample_dir, tmp_path):
-    model, output = f"{tmp_path}/model", f"{tmp_path}/predictions"
+    model = f"{tmp_path}/model"
+    output = f"{tmp_path}/predictions"
     settings = ["--set", "optimizer=constant", "numBatches=4", "fitIntercept=false", "stepSize=0.1"]
     main(["train", f"{sample_dir}/observations.parquet", model, f"{tmp_path}/bad", *settings])
     main(["score", model, f"{sample_dir}/score_requests.parquet", output])

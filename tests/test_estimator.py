@@ -27,7 +27,8 @@ def random_problem(rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def every_form(spark, features: np.ndarray, labels: np.ndarray) -> list:
-    width, labels = features.shape[1], labels.tolist()
+    width = features.shape[1]
+    labels = labels.tolist()
     entries = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in features]
     mixed = [
         Vectors.sparse(width, *entries[number]) if number % 2 else Vectors.dense(row)
@@ -68,7 +69,8 @@ def test_scanning_rows_and_reducing_them_take_the_same_steps(spark, width, param
 @pytest.mark.parametrize("width", [3, 8, MAX_DENSE_WIDTH + 1])
 def test_arrays_vectors_and_sparse_structs_give_the_same_model(spark, width, tiny_blocks):
     features, labels = random_problem(20, width)
-    features[0], features[:, 1] = 0.0, 0.0
+    features[0] = 0.0
+    features[:, 1] = 0.0
     scaled = brute_force.with_ones(brute_force.standardized(features))
     expected = np.zeros(width + 1)
     for _ in range(2):

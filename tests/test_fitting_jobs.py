@@ -65,7 +65,8 @@ def test_every_id_has_one_batch_and_batches_are_even(spark, data_dir):
 
 def test_step_size_limit(spark, data_dir):
     features, _, _ = wide_matrix(data_dir)
-    scalings, expected = {"raw": features, "standardized": brute_force.standardized(features)}, []
+    scalings = {"raw": features, "standardized": brute_force.standardized(features)}
+    expected = []
     for name, scaled in scalings.items():
         curvature = np.linalg.norm(with_ones(scaled), 2) ** 2 / len(features)
         expected.append((name, curvature, 2 / curvature, len(features)))
@@ -99,7 +100,8 @@ def test_weighted_fit(spark, data_dir):
     rows = usable_observations(data_dir)
     weights = np.array([1.0 if row["weight"] is None else row["weight"] for row in rows])
     kept = np.isfinite(weights) & (weights > 0)
-    (features, labels), weights = (part[kept] for part in matrix(rows)), weights[kept]
+    features, labels = (part[kept] for part in matrix(rows))
+    weights = weights[kept]
     terms = np.linalg.lstsq(with_ones(features) * weights[:, None] ** 0.5, labels * weights**0.5)[0]
     error = np.average(residuals(features, labels, terms) ** 2, weights=weights) ** 0.5
     expected = (*terms, kept.sum(), weights.sum(), error)
@@ -119,7 +121,8 @@ def test_elastic_net_path(spark, data_dir):
     expected = []
     for kind, share in {"ridge": 0.0, "elastic_net": 0.5, "lasso": 1.0}.items():
         for exponent in (-2, -1, 0):
-            l1, l2 = share * 10.0**exponent, (1 - share) * 10.0**exponent
+            l1 = share * 10.0**exponent
+            l2 = (1 - share) * 10.0**exponent
             terms = brute_force.elastic_net(features, labels, l1, l2)
             scaled = terms[:-1] * brute_force.spreads(features)
             penalty = l1 * np.abs(scaled).sum() + l2 * scaled @ scaled / 2
@@ -140,7 +143,8 @@ def test_sparse_ridge_fit_is_near_the_exact_minimum(spark, data_dir):
     rows = read_rows(data_dir, "sparse_samples")
     rows = [row for row in rows if is_valid_sparse(row["features"]) and finite([row["label"]])]
     listed = sorted({index for row in rows for index in row["features"]["indices"]})
-    features, labels = np.zeros((len(rows), len(listed))), np.array([row["label"] for row in rows])
+    features = np.zeros((len(rows), len(listed)))
+    labels = np.array([row["label"] for row in rows])
     for dense, row in zip(features, rows):
         dense[np.searchsorted(listed, row["features"]["indices"])] = row["features"]["vals"]
 
@@ -162,7 +166,8 @@ def test_fit_with_source_kind(spark, data_dir):
     rows = usable_observations(data_dir)
     listed = {source["source_id"]: source["kind"] for source in read_rows(data_dir, "sources")}
     kinds = [(listed.get(row["source_id"]) or "").strip(" ").lower() or "unknown" for row in rows]
-    counts, (features, labels) = Counter(kinds), matrix(rows)
+    counts = Counter(kinds)
+    features, labels = matrix(rows)
     indicators = [[kind == name for name in counts] for kind in kinds]
     terms = np.linalg.lstsq(np.column_stack([features, indicators]), labels)[0]
     names = [*FEATURES, *(f"kind={name}" for name in counts)]
@@ -174,7 +179,8 @@ def test_least_squares_summary(spark, data_dir):
     features, labels, _ = wide_matrix(data_dir)
     varying = np.flatnonzero(brute_force.spreads(features))
     design = with_ones(features[:, varying])
-    inverse, dof = np.linalg.pinv(design), len(labels) - len(varying) - 1
+    inverse = np.linalg.pinv(design)
+    dof = len(labels) - len(varying) - 1
     terms = inverse @ labels
     unexplained = np.sum((design @ terms - labels) ** 2)
     errors = np.sqrt(unexplained / dof * np.sum(inverse**2, axis=1))
@@ -242,7 +248,8 @@ def test_jobs_that_need_a_unique_fit_refuse_collinear_features(spark, make_data,
 
 
 def test_per_source_scoring(spark, data_dir):
-    rows, by_source = usable_observations(data_dir), defaultdict(list)
+    rows = usable_observations(data_dir)
+    by_source = defaultdict(list)
     for row in rows:
         by_source[row["source_id"]].append(row)
     models = {
@@ -250,16 +257,19 @@ def test_per_source_scoring(spark, data_dir):
         for source, own in by_source.items()
         if source is not None and len(own) >= 30 and is_unique(matrix(own)[0])
     }
-    overall, expected = ("overall", len(rows), least_squares(*matrix(rows))), {}
+    overall = ("overall", len(rows), least_squares(*matrix(rows)))
+    expected = {}
     for asked in read_rows(data_dir, "score_requests"):
         scope, n, terms = models.get(asked["source_id"], overall)
-        values, key = [*map(asked.get, FEATURES), 1.0], asked["request_id"]
+        values = [*map(asked.get, FEATURES), 1.0]
+        key = asked["request_id"]
         expected[key] = key, scope, n, terms @ values if finite(values) else None
     assert_same_rows(plans.per_source_scoring(spark, data_dir), expected.values())
 
 
 def test_walk_forward_backtest(spark, data_dir):
-    by_day, expected = defaultdict(list), []
+    by_day = defaultdict(list)
+    expected = []
     for row in usable_observations(data_dir):
         if row["observed_at"]:
             by_day[row["observed_at"].date()].append(row)
@@ -288,9 +298,11 @@ def test_residual_quantiles_hold_nearly_their_rank(spark, data_dir):
 
 
 def test_variance_inflation_equals_regressing_each_feature_on_the_others(spark, data_dir):
-    scaled, expected = brute_force.standardized(wide_matrix(data_dir)[0]), []
+    scaled = brute_force.standardized(wide_matrix(data_dir)[0])
+    expected = []
     for index in np.flatnonzero(scaled.any(axis=0)):
-        own, others = scaled[:, index], scaled * (np.arange(32) != index)
+        own = scaled[:, index]
+        others = scaled * (np.arange(32) != index)
         unexplained = rmse(others, own, least_squares(others, own)) ** 2 / own.var()
         correlations = own @ others / (len(own) - 1)
         closest = np.abs(correlations).argmax()
@@ -307,9 +319,12 @@ def test_only_repeated_features_have_infinite_inflation(spark, make_data):
 
 def test_influential_rows_are_those_whose_removal_moves_the_fit_most(spark, make_data):
     features, labels = noisy_matrix(60)
-    features[3, 0], labels[8] = 4.0, 9.0
-    terms, expected = least_squares(features, labels), []
-    errors, hat = residuals(features, labels, terms), np.linalg.pinv(with_ones(features))
+    features[3, 0] = 4.0
+    labels[8] = 9.0
+    terms = least_squares(features, labels)
+    expected = []
+    errors = residuals(features, labels, terms)
+    hat = np.linalg.pinv(with_ones(features))
     for row, leverage in enumerate(np.diag(with_ones(features) @ hat)):
         without = least_squares(np.delete(features, row, axis=0), np.delete(labels, row))
         moved = np.sum((with_ones(features) @ (terms - without)) ** 2)
@@ -323,7 +338,8 @@ def test_learning_curve(spark, data_dir):
     features, labels, ids = wide_matrix(data_dir)
     samples = read_table(spark, data_dir, "wide_samples")
     slice_of = dict(rows_of(samples.select("sample_id", random_batch("sample_id", 40))))
-    slices, expected = np.array([slice_of[key] for key in ids]), []
+    slices = np.array([slice_of[key] for key in ids])
+    expected = []
     test = features[slices >= 32], labels[slices >= 32]
     for size in (1, 2, 4, 8, 16, 32):
         training = features[slices < size], labels[slices < size]

@@ -49,14 +49,16 @@ def test_a_sparse_vector_gets_its_first_fault_as_verdict(spark):
         (sparse([1], [1.0], 5), math.inf, "bad_label"),
     ]
     rows = report(spark, cases, f"features {SPARSE_TYPE}, label double, expected string")
-    features, expected = Features.of(rows), [case[-1] for case in cases]
+    features = Features.of(rows)
+    expected = [case[-1] for case in cases]
     assert values_of(rows, features.verdict(5, "label")) == expected
     assert values_of(rows, features.is_valid(5, "label")) == [name == "ok" for name in expected]
 
 
 @pytest.mark.parametrize("width", [3, MAX_UNROLLED_WIDTH + 1])
 def test_all_forms_of_a_vector_have_the_same_dot_product(spark, width):
-    weights, dense = np.linspace(-1, 2, width).tolist(), [2.0, *[0.0] * (width - 2), -3.0]
+    weights = np.linspace(-1, 2, width).tolist()
+    dense = [2.0, *[0.0] * (width - 2), -3.0]
     entries = [0, width - 1], [2.0, -3.0]
     forms = [
         report(spark, [(dense,)], "features array<float>"),

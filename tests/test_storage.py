@@ -14,7 +14,8 @@ from tests.faults import Stopped, stopping_before_commit
 
 
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
-    first, second = work_folder(spark, "job"), work_folder(spark, "job")
+    first = work_folder(spark, "job")
+    second = work_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
@@ -69,7 +70,8 @@ def test_a_keyed_table_merges_on_reading_and_compacts_itself(spark, tmp_path):
 
 
 def test_the_registry_publishes_and_rolls_back(spark, tmp_path):
-    registry, reader = ModelRegistry(spark, str(tmp_path)), ModelRegistry(spark, str(tmp_path))
+    registry = ModelRegistry(spark, str(tmp_path))
+    reader = ModelRegistry(spark, str(tmp_path))
     first = registry.register(GradientDescentRegressionModel.of([1.0]), rmse=0.5)
     with pytest.raises(NoUsableModel):
         reader.load()

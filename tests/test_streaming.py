@@ -31,7 +31,8 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
     """
 
     def ride(start: Callable[..., StreamingQuery], *tables: str) -> str:
-        inbox, job_dir = tmp_path / "inbox", tmp_path / "job"
+        inbox = tmp_path / "inbox"
+        job_dir = tmp_path / "job"
         rows = {name: read_rows(awkward_dir, name) for name in tables}
         for table in rows.values():
             random.Random(0).shuffle(table)
@@ -63,7 +64,8 @@ def forget_last_micro_batch(job_dir: Path) -> None:
 
 
 def ridge_fits(data_dir: str) -> list[tuple]:
-    by_source, fits = defaultdict(list), []
+    by_source = defaultdict(list)
+    fits = []
     for row in usable_observations(data_dir):
         by_source[row["source_id"]].append(row)
     for source, rows in by_source.items():

@@ -43,7 +43,8 @@ def split_by_time(data_dir: str) -> tuple[list[dict], list[dict]]:
 
 def test_train_and_save_model(spark, data_dir):
     features, labels = matrix(usable_observations(data_dir))
-    terms, total = least_squares(features, labels), len(read_rows(data_dir, "observations"))
+    terms = least_squares(features, labels)
+    total = len(read_rows(data_dir, "observations"))
     expected = (*terms, rmse(features, labels, terms), len(labels), total - len(labels))
     assert_same_rows(plans.train_and_save_model(spark, data_dir), [expected])
 
@@ -82,7 +83,9 @@ def test_a_failed_run_saves_no_model_and_can_be_repeated(train, tmp_path):
 
 def test_train_from_text_lines(spark, data_dir):
     number = re.compile(r"[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?")
-    lines, used, skipped = read_rows(data_dir, "matrix_lines"), [], 0
+    lines = read_rows(data_dir, "matrix_lines")
+    used = []
+    skipped = 0
     for line in lines:
         fields = [field.strip(" \t\r") for field in (line["raw_text"] or "").split(",")]
         if fields in ([""], list(COLUMNS)):
@@ -104,10 +107,12 @@ def test_malformed_lines_are_quarantined_with_their_position(spark, tmp_path):
 
 
 def test_fit_transform_holdout(spark, data_dir):
-    terms, expected = least_squares(*matrix(split_by_time(data_dir)[0])), []
+    terms = least_squares(*matrix(split_by_time(data_dir)[0]))
+    expected = []
     for row in read_rows(data_dir, "observations"):
         if row["observed_at"] and row["observed_at"] >= CUTOFF:
-            values, label = [*map(row.get, FEATURES), 1.0], row["label"]
+            values = [*map(row.get, FEATURES), 1.0]
+            label = row["label"]
             prediction = terms @ values if finite(values) else None
             expected.append((row["obs_id"], label if finite([label]) else None, prediction))
     assert_same_rows(plans.fit_transform_holdout(spark, data_dir), expected)

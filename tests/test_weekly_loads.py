@@ -37,7 +37,8 @@ def test_each_load_gives_the_model_of_a_fresh_fit(spark, data_dir):
 
 
 def test_loads_may_come_separately_repeat_and_be_interrupted(spark, awkward_dir, tmp_path):
-    rows, state = read_table(spark, awkward_dir, "observations"), str(tmp_path)
+    rows = read_table(spark, awkward_dir, "observations")
+    state = str(tmp_path)
     expected = fresh_fits(read_rows(awkward_dir, "observations"))
     for week in (0, 1, 1, 2):
         received = F.col("received_at")
@@ -53,6 +54,20 @@ def test_loads_may_come_separately_repeat_and_be_interrupted(spark, awkward_dir,
         assert IncrementalTrainer(spark, state).model_after(week).terms == approx(terms)
 
 
+def test_rows_that_arrive_after_a_midweek_run_are_not_lost(spark, make_data, tmp_path):
+    early = observations(*noisy_matrix(20))
+    early += observations(*noisy_matrix(20, seed=1), first_id=15, received_at=at(days=8))
+    late = observations(*noisy_matrix(20, seed=2), first_id=10, received_at=at(days=12))
+    late += observations(*noisy_matrix(5, seed=3), first_id=28, received_at=at(days=15))
+    for arrivals in (early, late):
+        data_dir = make_data(observations=arrivals)
+        models = plans.incremental_refit(spark, data_dir, f"{tmp_path}/state")
+        predictions = plans.upsert_predictions(spark, data_dir, f"{tmp_path}/table")
+    assert_same_rows(models, fresh_fits(early + late))
+    everything = make_data(observations=early + late)
+    assert_matches_statement(predictions, "upsert_predictions", everything)
+
+
 def test_corrections_can_withdraw_an_outlier_a_feature_or_everything(spark, make_data):
     features, labels = noisy_matrix(12)
     rows = observations(features, labels)
@@ -82,7 +97,8 @@ def test_a_stopped_merge_leaves_a_complete_table_and_a_restart_finishes(spark, m
         for week in range(3)
         for key in (0, week + 1)
     ]
-    data_dir, table_dir = make_data(observations=rows), f"{tmp_path}/table"
+    data_dir = make_data(observations=rows)
+    table_dir = f"{tmp_path}/table"
     with pytest.raises(Stopped), stopping_before_commit(3):
         plans.upsert_predictions(spark, data_dir, table_dir)
     so_far = PredictionTable(spark, table_dir).current().select("obs_id", "prediction")
