@@ -95,8 +95,8 @@ class Examples:
         return "indices" in self.rows.columns
 
     @property
-    def weighted(self) -> bool:
-        return "weight" in self.rows.columns
+    def weight_col(self) -> str | None:
+        return "weight" if "weight" in self.rows.columns else None
 
     def by_part(self, part: Column) -> DataFrame:
         """The rows with a `part` column in place of `key` and `held_out`."""

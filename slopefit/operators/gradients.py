@@ -42,8 +42,9 @@ def column_sums(
     terms: Sequence[float],
     label_col: str | None = "label",
     threshold: float = math.inf,
+    weight_col: str | None = None,
 ) -> DataFrame:
-    """One row with the array `sums`, by plain aggregation over unweighted scalar columns.
+    """One row with the array `sums`, by plain aggregation over scalar columns.
 
     The loss is r²/2 up to `threshold` and grows linearly beyond it (Huber's loss). Without a
     `label_col`, all labels are 0.
@@ -53,9 +54,10 @@ def column_sums(
     if threshold < math.inf:
         clipped = F.greatest(F.least(residual, F.lit(threshold)), F.lit(-threshold))
     n = F.count("*").cast("double")
-    loss = F.sum(clipped * (residual - clipped * 0.5))
-    slopes = [F.sum(clipped * F.col(name)) for name in feature_cols]
-    sums = F.array(n, n, loss, *slopes, F.sum(clipped))
+    pull = clipped * F.col(weight_col) if weight_col else clipped
+    loss = F.sum(pull * (residual - clipped * 0.5))
+    slopes = [F.sum(pull * F.col(name)) for name in feature_cols]
+    sums = F.array(n, F.sum(weight_col) if weight_col else n, loss, *slopes, F.sum(pull))
     label = F.col(label_col) if label_col else 0.0
     errors = weighted_sum(feature_cols, weights) + intercept - label
     return rows.withColumn("_residual", errors).agg(sums.alias("sums"))

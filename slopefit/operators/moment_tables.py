@@ -30,24 +30,58 @@ _SCHEMA = (
 # single task or process reads one matrix from every partition.
 _MERGE_TASKS = 64
 
+_PILOT_ROWS = 101
+
+
+def _plain_aggregates(columns: Sequence[str]) -> tuple[Column, list[Column], list[Column]]:
+    """The total weight, the means and the scatter's upper triangle of unweighted rows."""
+    n = F.count("*").cast("double")
+    scatter = [
+        n * (F.var_pop(first) if first == second else F.covar_pop(first, second))
+        for first, second in combinations_with_replacement(columns, 2)
+    ]
+    return n, list(map(F.avg, columns)), scatter
+
+
+def _weighted_aggregates(
+    rows: DataFrame, columns: Sequence[str], weight: Column
+) -> tuple[Column, list[Column], list[Column]]:
+    """The same for weighted rows, for which Spark has no covariance.
+
+    Plain sums are precise as long as they are taken around typical values. Any would do, so they
+    are read off the first rows.
+    """
+    typical = np.median(rows.select(*columns).head(_PILOT_ROWS) or [[0.0] * len(columns)], axis=0)
+    shifted = [F.col(name) - centre for name, centre in zip(columns, typical.tolist())]
+    total = F.sum(weight)
+    sums = [F.sum(weight * value) for value in shifted]
+    means = [F.try_divide(found, total) + centre for found, centre in zip(sums, typical.tolist())]
+    scatter = [
+        F.sum(weight * shifted[a] * shifted[b]) - F.try_divide(sums[a], total) * sums[b]
+        for a, b in combinations_with_replacement(range(len(columns)), 2)
+    ]
+    return total, means, scatter
+
 
 def column_moments(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[Column | str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[Column | str] = (),
+    weight_col: str | None = None,
 ) -> DataFrame:
     """A moment table for a few finite scalar columns, the label last; one row per group.
 
-    It uses built-in aggregates only, so it also works on streams.
+    It uses built-in aggregates only, and without weights it also works on streams.
     """
-    n = F.count("*")
-    covariances = (
-        F.var_pop(first) if first == second else F.covar_pop(first, second)
-        for first, second in combinations_with_replacement(columns, 2)
-    )
+    if weight_col:
+        weight, means, scatter = _weighted_aggregates(rows, columns, F.col(weight_col))
+    else:
+        weight, means, scatter = _plain_aggregates(columns)
     table = rows.groupBy(*keys).agg(
-        n.alias("n"),
-        n.cast("double").alias("weight"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*(covariance * n for covariance in covariances)).alias("scatter"),
+        F.count("*").alias("n"),
+        weight.alias("weight"),
+        F.array(*means).alias("mean"),
+        F.array(*scatter).alias("scatter"),
         F.array(*map(F.min, columns)).alias("low"),
         F.array(*map(F.max, columns)).alias("high"),
     )
@@ -131,9 +165,12 @@ def total_moments(table: DataFrame) -> Moments | None:
     return collect_moments(_merge_in_lanes(_reduce_partitions(keyed, _measure_moments), 1)).get(0)
 
 
-def moments_of_columns(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
+def moments_of_columns(
+    rows: DataFrame, columns: Sequence[str], weight_col: str | None = None
+) -> Moments | None:
     """The moments of a few finite scalar columns over a whole table; None if it is empty."""
-    return collect_moments(column_moments(rows, columns).withColumn("part", F.lit(0))).get(0)
+    table = column_moments(rows, columns, weight_col=weight_col)
+    return collect_moments(table.withColumn("part", F.lit(0))).get(0)
 
 
 def moments_of_arrays(

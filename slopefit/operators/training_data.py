@@ -103,6 +103,7 @@ class ScannedData(TrainingData):
         self.quadratic = threshold == math.inf
         self._width = examples.width
         self._threshold = threshold
+        self._weight_col = examples.weight_col
         self._in_columns = _fits_columns(examples)
         self._cached = cached
         self._training = cached.where(F.col("part") != HELD_OUT)
@@ -123,8 +124,8 @@ class ScannedData(TrainingData):
         rows = self._training if part is None else self._cached.where(f"part = {part}")
         if self._in_columns:
             names = feature_names(self._width)
-            (found,) = column_sums(rows, names, terms, label_col, self._threshold).collect()
-            return Gradient.from_sums(np.array(found.sums, dtype=np.float64))
+            found = column_sums(rows, names, terms, label_col, self._threshold, self._weight_col)
+            return Gradient.from_sums(np.array(found.first().sums, dtype=np.float64))
         measure = block_measure(terms, label_col, self._threshold)
         sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
         return Gradient.from_sums(sums)
@@ -219,7 +220,7 @@ def _reduce_together(
     shape = [batching.parts for batching in batchings]
     rows = _lay_out(examples, cell)
     if _fits_columns(examples):
-        table = column_moments(rows, [*feature_names(examples.width), "label"], ["part"])
+        table = column_moments(rows, _scalar_columns(examples), ["part"], examples.weight_col)
     else:
         table = block_moments(rows, math.prod(shape))
 
@@ -235,7 +236,11 @@ def _reduce_together(
 
 def _fits_columns(examples: Examples) -> bool:
     """Whether the features can be scalar columns, which never leave the JVM."""
-    return not examples.sparse and not examples.weighted and examples.width <= MAX_COLUMN_WIDTH
+    return not examples.sparse and examples.width <= MAX_COLUMN_WIDTH
+
+
+def _scalar_columns(examples: Examples) -> list[str]:
+    return [*feature_names(examples.width), "label"]
 
 
 def _lay_out(examples: Examples, part: Column) -> DataFrame:
@@ -251,5 +256,5 @@ def _lay_out(examples: Examples, part: Column) -> DataFrame:
 def _whole_moments(examples: Examples, rows: DataFrame) -> Moments | None:
     """The moments of laid-out rows regardless of their parts, which needs no hash table."""
     if _fits_columns(examples):
-        return moments_of_columns(rows, [*feature_names(examples.width), "label"])
+        return moments_of_columns(rows, _scalar_columns(examples), examples.weight_col)
     return collect_moments(block_moments(rows.withColumn("part", F.lit(0)))).get(0)

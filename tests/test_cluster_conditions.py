@@ -28,9 +28,9 @@ def failing_once(batches):
     yield from batches
     assert TaskContext.get().attemptNumber() > 0
 
-matrix = random_matrix(build_session("local[2,2]"), 40, partitions=2)
+matrix = random_matrix(build_session("local[2,2]"), 40, width=5, partitions=2)
 rows = matrix.mapInArrow(failing_once, matrix.schema)
-rows = rows.select("id", feature_array(["x0", "x1", "x2"]))
+rows = rows.select("id", feature_array(matrix.drop("id").columns))
 model = GradientDescentRegressionModel.load("model")
 estimator = GradientDescentRegression.converging(labelCol="prediction", weightCol="id")
 print(json.dumps([model.terms, estimator.fit(model.transform(rows)).terms]))
@@ -38,7 +38,7 @@ print(json.dumps([model.terms, estimator.fit(model.transform(rows)).terms]))
 
 
 def test_another_process_loads_a_model_and_refits_it_although_tasks_fail(spark, tmp_path):
-    model = GradientDescentRegressionModel.of([0.1, 1 / 3, -2e-300], np.pi)
+    model = GradientDescentRegressionModel.of([0.1, 1 / 3, -2e-300, 4.0, -5.0], np.pi)
     model.save(f"{tmp_path}/model")
     command = [sys.executable, "-c", REFIT_WITH_FAILING_TASKS, Path(slopefit.__file__).parents[1]]
     done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=240)
