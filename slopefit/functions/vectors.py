@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,9 @@ BAD_LABEL = "bad_label"
 # higher-order functions. Longer ones would outgrow the method size that the JVM compiles.
 MAX_UNROLLED_WIDTH = 32
 
+# Up to this width the weights are a constant in the plan. More would make planning slow.
+MAX_LITERAL_WIDTH = 1 << 16
+
 
 def width_metadata(width: int) -> dict:
     """Column metadata by which Spark ML stages learn a vector's width without reading a row."""
@@ -148,6 +153,8 @@ class Features:
 
     def dot(self, weights: Sequence[float]) -> Column:
         """The dot product with fixed weights. Meaningful only on valid rows."""
+        if len(weights) > MAX_LITERAL_WIDTH:
+            return self._dot_by_blocks(np.array(weights))
         if self.indices is None:
             return self._dense_dot(weights)
         if self.dense is None:
@@ -163,3 +170,14 @@ class Features:
     def _sparse_dot(self, weights: Sequence[float]) -> Column:
         table = _array_literal(weights)
         return _total(F.zip_with(self.values, self.indices, lambda x, i: x * F.get(table, i)))
+
+    def _dot_by_blocks(self, weights: np.ndarray) -> Column:
+        @F.arrow_udf("double")
+        def dot(values: pa.Array, indices: pa.Array) -> pa.Array:
+            products = values.flatten().to_numpy() * weights[indices.flatten().to_numpy()]
+            totals = np.bincount(values.value_parent_indices(), products, len(values))
+            return pa.array(totals, pa.float64())
+
+        # Spark runs Python functions on every row, even those whose result isn't used.
+        valid = self.is_valid(len(weights))
+        return dot(F.when(valid, self.values), F.when(valid, self.positions(len(weights))))

@@ -55,7 +55,7 @@ class TrainingSummary:
 class GradientDescentRegressionModel(PredictionModel, RegressionParams, SavedAsParams):
     """Predicts coefficients · features + intercept, on tables and on streams.
 
-    Scoring is one projection with the coefficients as constants: no shuffle and no Python. Missing
+    Scoring is a projection, without a shuffle and, up to 65,536 features, without Python. Missing
     or non-finite features give a null prediction. A vector of another width is an error, unless
     `handleInvalid` is `keep`.
     """

@@ -106,20 +106,20 @@ def unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def partition_sums(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Add up `measure` over each partition's blocks; one row `slot, total` per vector element."""
+    """Add up `measure` over each partition's blocks; one row `slot, total` per non-zero sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore", invalid="ignore"):
             totals = sum(measure(block) for batch in batches for block in unpack(batch))
         if isinstance(totals, np.ndarray):
-            slots = np.arange(totals.size, dtype=np.int32)
-            yield pa.record_batch({"slot": slots, "total": totals.astype(np.float64).ravel()})
+            slots = np.flatnonzero(totals).astype(np.int32)
+            yield pa.record_batch({"slot": slots, "total": totals.take(slots).astype(np.float64)})
 
     return rows.mapInArrow(add_up, _SUMS_SCHEMA)
 
 
 def merge_sums(sums: DataFrame) -> DataFrame:
-    """Add up the partitions' sums. Every slot has one row per partition, so none is hot."""
+    """Add up the partitions' sums. A slot has at most one row per partition, so none is hot."""
     return sums.groupBy("slot").agg(F.sum("total").alias("total"))
 
 

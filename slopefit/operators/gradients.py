@@ -82,10 +82,10 @@ def block_measure(
 
 
 def _means(sums: Column, width: int) -> list[Column]:
-    weight = F.get(sums, 1)
+    weight = F.nullif(F.get(sums, 1), F.lit(0.0))
     slopes = F.slice(sums, LEADING_SUMS + 1, width)
     return [
-        F.coalesce(F.get(sums, 0).cast("long"), F.lit(0)).alias("n"),
+        F.get(sums, 0).cast("long").alias("n"),
         (F.get(sums, 2) / weight).alias("loss"),
         F.when(weight > 0, F.transform(slopes, lambda total: total / weight)).alias("grad"),
         (F.get(sums, LEADING_SUMS + width) / weight).alias("grad_intercept"),
@@ -114,5 +114,8 @@ def gradient_by_blocks(
     """The row of `gradient_by_columns` for valid numeric arrays, by matrix products."""
     blocks = rows.select(F.col(features_col).alias("values"), F.col(label_col).alias("label"))
     totals = merge_sums(partition_sums(blocks, block_measure(np.array([*weights, intercept]))))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "total")))["total"]
-    return totals.agg(in_order.alias("sums")).select(_means(F.col("sums"), len(weights)))
+    # By now there is one row per term, whatever the size of the table.
+    by_slot = totals.agg(F.map_from_entries(F.collect_list(F.struct("slot", "total"))).alias("sum"))
+    slots = F.sequence(F.lit(0), F.lit(LEADING_SUMS + len(weights)))
+    sums = F.transform(slots, lambda slot: F.coalesce(F.col("sum")[slot], F.lit(0.0)))
+    return by_slot.select(sums.alias("sums")).select(_means(F.col("sums"), len(weights)))

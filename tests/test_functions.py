@@ -13,7 +13,7 @@ from slopefit.errors import InvalidInput
 from slopefit.functions.checks import elements_finite, is_finite
 from slopefit.functions.dates import micros_between, utc_day, utc_week
 from slopefit.functions.hashing import random_batch
-from slopefit.functions.vectors import MAX_UNROLLED_WIDTH, Features
+from slopefit.functions.vectors import MAX_LITERAL_WIDTH, MAX_UNROLLED_WIDTH, Features
 from slopefit.sources.tables import report
 from tests.tables import NOT_FINITE, SPARSE_TYPE, at, sparse
 
@@ -55,7 +55,7 @@ def test_a_sparse_vector_gets_its_first_fault_as_verdict(spark):
     assert values_of(rows, features.is_valid(5, "label")) == [name == "ok" for name in expected]
 
 
-@pytest.mark.parametrize("width", [3, MAX_UNROLLED_WIDTH + 1])
+@pytest.mark.parametrize("width", [3, MAX_UNROLLED_WIDTH + 1, MAX_LITERAL_WIDTH + 1])
 def test_all_forms_of_a_vector_have_the_same_dot_product(spark, width):
     weights = np.linspace(-1, 2, width).tolist()
     dense = [2.0, *[0.0] * (width - 2), -3.0]
