@@ -21,12 +21,13 @@ def latest_release(
     """The usable model that was released last, and when. Among ties the larger id wins."""
     released = usable_models(catalog, width).where(F.isnotnull("released_at"))
     newest_first = released.orderBy(F.desc("released_at"), F.desc("model_id"))
-    found = newest_first.select("coefficients", "intercept", "model_id", "released_at").limit(1)
-    for row in found.toArrow().to_pylist():
-        coefficients, intercept, model_id, released_at = row.values()
-        model = GradientDescentRegressionModel.of(coefficients, intercept, modelId=model_id)
-        return model, released_at
-    raise NoUsableModel(f"no released model has {width} finite coefficients and an intercept")
+    latest = newest_first.select("coefficients", "intercept", "model_id", "released_at").limit(1)
+    # Arrow gives the instant with its time zone; `collect` would give local wall-clock time.
+    found = latest.toArrow().to_pylist()
+    if not found:
+        raise NoUsableModel(f"no released model has {width} finite coefficients and an intercept")
+    coefficients, intercept, model_id, released_at = found[0].values()
+    return GradientDescentRegressionModel.of(coefficients, intercept, modelId=model_id), released_at
 
 
 def model_in_service(catalog: DataFrame, width: int) -> GradientDescentRegressionModel:

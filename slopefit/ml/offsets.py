@@ -40,24 +40,28 @@ class CategoryOffsetRegression(Estimator, _OffsetParams, SavedAsParams):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "CategoryOffsetModel":
-        category = self.getCategoryCol()
         columns = [*self.getInputCols(), self.getLabelCol()]
         require_columns(dataset, columns)
         # Aggregates would skip a null. As NaN it spoils the moments, which are then refused.
         values = {name: F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in columns}
-        groups = column_moments(dataset.withColumns(values), columns, [category])
+        complete = dataset.withColumns(values)
+        return self.fitMoments(column_moments(complete, columns, [self.getCategoryCol()]))
+
+    def fitMoments(self, groups: DataFrame) -> "CategoryOffsetModel":
+        """Fit on a moment table with one row per category."""
         groups = materialize(groups, "category-moments")
+        size = len(self.getInputCols()) + 1
 
-        zeros = F.array_repeat(F.lit(0.0), len(columns))
+        zeros = F.array_repeat(F.lit(0.0), size)
         spans = F.zip_with("high", "low", lambda high, low: high - low)
         within = total_moments(groups.withColumns({"mean": zeros, "low": zeros, "high": spans}))
         if within is None:
             raise NoTrainingRows("there are no rows to train on")
         slopes = GradientDescentRegression.converging().fitMoments(within).terms[:-1]
 
-        *feature_means, label_mean = (F.get("mean", index) for index in range(len(columns)))
+        *feature_means, label_mean = (F.get("mean", index) for index in range(size))
         offset = (label_mean - weighted_sum(feature_means, slopes)).alias("offset")
-        model = CategoryOffsetModel(groups.select(category, offset, "n"))
+        model = CategoryOffsetModel(groups.select(self.getCategoryCol(), offset, "n"))
         return self._copyValues(model.setSlopes(slopes))
 
 

@@ -69,11 +69,13 @@ def row_weights(batch: pa.RecordBatch) -> np.ndarray:
     return batch["weight"].to_numpy() if "weight" in batch.column_names else np.ones(len(batch))
 
 
-def split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of a batch for each value of its integer column `part`."""
-    parts, counts = np.unique(batch["part"].to_numpy(), return_counts=True)
-    ordered = batch.sort_by("part") if len(parts) > 1 else batch
-    for part, (start, stop) in zip(parts.tolist(), pairwise([0, *counts.cumsum()])):
+def split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[int | str, pa.RecordBatch]]:
+    """The rows of a batch for each value of its column `part`, which has no nulls."""
+    encoded = batch["part"].dictionary_encode()
+    parts = encoded.dictionary.to_pylist()
+    codes = encoded.indices.to_numpy()
+    ordered = batch.take(np.argsort(codes, kind="stable")) if len(parts) > 1 else batch
+    for part, (start, stop) in zip(parts, pairwise([0, *np.bincount(codes).cumsum()])):
         yield part, ordered[start:stop]
 
 

@@ -22,7 +22,7 @@ from slopefit.operators.moments import Moments
 
 MOMENT_COLUMNS = ("n", "weight", "mean", "scatter", "low", "high")
 _SCHEMA = (
-    "part bigint, n bigint, weight double, mean array<double>, scatter array<double>, "
+    "n bigint, weight double, mean array<double>, scatter array<double>, "
     "low array<double>, high array<double>"
 )
 
@@ -90,9 +90,10 @@ def column_moments(
 
 def _reduce_partitions(rows: DataFrame, measure: Callable[[pa.RecordBatch], Moments]) -> DataFrame:
     """One row of moments per partition and `part`, holding one block of rows at a time."""
+    part_type = "string" if dict(rows.dtypes)["part"] == "string" else "bigint"
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, Moments] = {}
+        totals: dict[int | str, Moments] = {}
         for batch in batches:
             for part, block in split_by_part(batch):
                 found = measure(block)
@@ -101,7 +102,7 @@ def _reduce_partitions(rows: DataFrame, measure: Callable[[pa.RecordBatch], Mome
             records = [{"part": part, **found.to_record()} for part, found in totals.items()]
             yield pa.RecordBatch.from_pylist(records)
 
-    return rows.mapInArrow(reduce_partition, _SCHEMA)
+    return rows.mapInArrow(reduce_partition, f"part {part_type}, {_SCHEMA}")
 
 
 def _measure_rows(batch: pa.RecordBatch) -> Moments:
@@ -133,7 +134,7 @@ def block_moments(rows: DataFrame, parts: int = 1) -> DataFrame:
 
 
 def merge_moments(table: DataFrame, part: Column) -> DataFrame:
-    """Merge the rows of a moment table into one per value of the integer `part`."""
+    """Merge the rows of a moment table into one per value of `part`, an integer or a string."""
     keyed = table.select(part.alias("part"), *MOMENT_COLUMNS)
     partial = _reduce_partitions(keyed, _measure_moments)
     return _reduce_partitions(partial.repartition("part"), _measure_moments)

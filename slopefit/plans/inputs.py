@@ -14,7 +14,6 @@ from slopefit.functions.vectors import (
 )
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
-from slopefit.operators.joins import lookup_join
 from slopefit.operators.moment_tables import moments_of_columns
 from slopefit.operators.moments import Moments
 from slopefit.sources.tables import read_table
@@ -76,10 +75,14 @@ def distinct_requests(spark: SparkSession, data_dir: str, *columns: str) -> Data
     return requests.select("request_id", *FEATURES, *columns).dropDuplicates(["request_id"])
 
 
-def with_source_kind(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the trimmed, lower-cased `kind` of each row's source, or `unknown` if there is none."""
-    kinds = sources.select("source_id", F.lower(F.trim("kind")).alias("kind")).where("kind != ''")
-    return lookup_join(rows, kinds, "source_id").fillna({"kind": UNKNOWN_KIND})
+def with_source_kind(by_source: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the trimmed, lower-cased `kind` of each row's source, or `unknown` if there is none.
+
+    Aggregate by `source_id` first, so that the join has no hot key.
+    """
+    trimmed = F.trim("kind")
+    kinds = sources.where(trimmed != "").select("source_id", F.lower(trimmed).alias("kind"))
+    return by_source.join(kinds, "source_id", "left").fillna({"kind": UNKNOWN_KIND})
 
 
 def served_prediction() -> Column:

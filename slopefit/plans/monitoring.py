@@ -70,16 +70,15 @@ def evaluate_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the error down by source kind and week. Null in either column marks a subtotal."""
-    sources = read_table(spark, data_dir, "sources")
-    rows = with_source_kind(_weekly_residuals(spark, data_dir), sources)
+    rows = _weekly_residuals(spark, data_dir)
     residual = F.col("residual")
-    # Subtotals are built from the finest sums, so that the cube doesn't copy each row four times.
-    cells = rows.groupBy("kind", "week_start").agg(
+    by_source = rows.groupBy("source_id", "week_start").agg(
         F.count("*").alias("rows"),
         F.sum(residual).alias("signed"),
         F.sum(residual * residual).alias("squared"),
         F.sum(F.abs(residual)).alias("absolute"),
     )
+    cells = with_source_kind(by_source, read_table(spark, data_dir, "sources"))
     n = F.sum("rows")
     return cells.cube("kind", "week_start").agg(
         n.alias("n"),

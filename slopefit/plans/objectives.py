@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from slopefit.functions.checks import is_finite
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.offsets import CategoryOffsetRegression
+from slopefit.operators.moment_tables import column_moments, merge_moments
 from slopefit.plans.inputs import (
     FEATURES,
+    FEATURES_AND_LABEL,
     TERM_COLUMNS,
     indexed_terms,
     usable_observations,
@@ -71,9 +73,13 @@ def huber_fit(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> Dat
 
 def fit_with_source_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit shared slopes together with one offset for each kind of source."""
-    sources = read_table(spark, data_dir, "sources")
-    rows = with_source_kind(usable_observations(spark, data_dir), sources)
-    model = CategoryOffsetRegression(inputCols=FEATURES, categoryCol="kind").fit(rows)
+    rows = usable_observations(spark, data_dir)
+    by_source = with_source_kind(
+        column_moments(rows, FEATURES_AND_LABEL, ["source_id"]),
+        read_table(spark, data_dir, "sources"),
+    )
+    by_kind = merge_moments(by_source, F.col("kind")).withColumnRenamed("part", "kind")
+    model = CategoryOffsetRegression(inputCols=FEATURES, categoryCol="kind").fitMoments(by_kind)
     n = model.offsets.agg(F.sum("n")).first()[0]
     slopes = report(
         spark,

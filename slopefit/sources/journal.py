@@ -1,6 +1,7 @@
 """A folder of numbered JSON records, by which jobs mark finished work."""
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from slopefit.sources.files import SharedPath
 
+_log = logging.getLogger(__name__)
+
 _RECORD_NAME = re.compile(r"(\d+)\.json")
 
 
@@ -50,6 +53,7 @@ class Journal:
             try:
                 self._seen[number] = json.loads(file.read_text())
             except json.JSONDecodeError:
+                _log.warning("ignoring the incomplete record %s", file)
                 return None
         return self._seen[number]
 

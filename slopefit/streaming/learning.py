@@ -11,8 +11,10 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slopefit.errors import NoUsableModel
 from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_day
 from slopefit.ml.model import GradientDescentRegressionModel
@@ -38,6 +40,14 @@ def daily_updates(spark: SparkSession, job_dir: str) -> StoredTable:
     return StoredTable(spark, f"{job_dir}/updates", _UPDATE_SCHEMA)
 
 
+def model_after(spark: SparkSession, job_dir: str, day: date) -> GradientDescentRegressionModel:
+    """The online learner's model as it was saved after one day's update."""
+    update = daily_updates(spark, job_dir).read().where(F.col("received_day") == day).first()
+    if update is None:
+        raise NoUsableModel(f"there was no update on {day}")
+    return GradientDescentRegressionModel.of([update.w0, update.w1, update.w2], update.intercept)
+
+
 def _test_then_train(days: dict[date, Moments], step_size: float) -> Iterator[tuple]:
     terms = np.zeros(len(FEATURES) + 1)
     for day in sorted(days):

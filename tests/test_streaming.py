@@ -94,6 +94,8 @@ def test_each_day_gives_exactly_one_update(spark, rough_ride, awkward_dir):
     assert_matches_statement(updates, "stream_online_descent", awkward_dir)
     published = ModelRegistry(spark, f"{job_dir}/registry").load()
     assert published.terms == list(max(updates.collect())[3:])
+    first = min(updates.collect())
+    assert learning.model_after(spark, job_dir, first.received_day).terms == list(first[3:])
 
 
 def test_source_fits_equal_those_of_the_table_at_rest(spark, data_dir):
