@@ -88,6 +88,7 @@ class GradientDescentRegressionModel(PredictionModel, RegressionParams, SavedAsP
 
     @property
     def coefficients(self) -> DenseVector:
+        """One weight per feature, in the table's units."""
         return DenseVector(self.terms[:-1])
 
     @property

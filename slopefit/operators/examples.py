@@ -74,6 +74,7 @@ class Examples:
 
     @classmethod
     def of(cls, table: DataFrame, roles: Roles = Roles()) -> "Examples":
+        """Check a table's column types and bring its rows into this layout."""
         _check_types(table, roles)
         features = Features.of(table, roles.features)
         width = _find_width(table, roles.features, features)

@@ -144,10 +144,12 @@ class Moments:
         return curvature
 
     def profile(self) -> Profile:
+        """The statistics of each column on its own."""
         return Profile(self.n, self.weight, self.mean, diagonal(self.covariance))
 
     def gradient(self, terms: np.ndarray) -> Gradient:
         """mean(r²)/2 and its gradient, as a pass over the rows would give them."""
+        # A residual is mix · row + intercept, and mean(r x) = cov(r, x) + mean(r) mean(x).
         mix = with_last(terms[..., :-1], -1.0)
         bias = np.vecdot(self.mean, mix) + terms[..., -1]
         with_residual = np.matvec(self.covariance, mix)
@@ -162,9 +164,11 @@ class Moments:
         return mix @ self.covariance @ mix + (self.mean @ mix + direction[-1]) ** 2
 
     def mse(self, terms: np.ndarray) -> float | np.ndarray:
+        """A model's mean squared error on these rows."""
         return 2 * self.gradient(terms).loss
 
     def rmse(self, terms: np.ndarray) -> float | np.ndarray:
+        """A model's root mean squared error on these rows."""
         return np.sqrt(self.mse(terms))
 
     def whitening(self, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:

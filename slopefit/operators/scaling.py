@@ -56,6 +56,7 @@ class Scaling:
 
     @classmethod
     def unscaled(cls, width: int, fit_intercept: bool = True) -> "Scaling":
+        """Leave the features as they are."""
         return cls(np.zeros(width), np.ones(width), fit_intercept)
 
     @classmethod

@@ -20,6 +20,8 @@ _MIN_STEP = 1e-30
 
 
 class StepRule(Protocol):
+    """What descent needs of a rule."""
+
     def move(self, objective: Objective, here: Point, memory: dict) -> Move: ...
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopefit.errors import NoTrainingRows
+from slopefit.errors import InvalidInput, NoTrainingRows
 from slopefit.functions.vectors import feature_names
 from slopefit.operators.blocks import block_of, block_sums, pack_blocks, row_weights
 from slopefit.operators.examples import (
@@ -144,6 +144,8 @@ class ScannedData(TrainingData):
             return np.concatenate([[weight.sum()], *counts, *sums, *squares])
 
         totals = block_sums(self._training, measure, 1 + 3 * (width + 1), self._partitions)
+        if not np.isfinite(totals).all():
+            raise InvalidInput("some values are too large to be squared")
         weight = totals[0]
         counts, sums, squares = totals[1:].reshape(3, -1)
         if not weight:

@@ -238,6 +238,13 @@ def test_invalid_vectors_and_sparse_rows_are_refused(spark):
         GradientDescentRegression().fit(unsorted)
 
 
+def test_values_whose_squares_overflow_are_refused(spark):
+    features, labels = noisy_matrix(4)
+    for rows in every_form(spark, features * 1e200, labels):
+        with pytest.raises(InvalidInput, match="too large"):
+            GradientDescentRegression().fit(rows)
+
+
 @pytest.mark.parametrize("weight", [-1.0, *NOT_FINITE])
 def test_invalid_weights_are_refused(spark, weight):
     rows = labelled_arrays(spark, *noisy_matrix(5)).withColumn("w", F.lit(weight).cast("double"))
