@@ -88,6 +88,16 @@ def test_each_request_is_scored_exactly_once(spark, rough_ride, awkward_dir, tmp
     assert_matches_statement(found, "stream_scoring", awkward_dir)
 
 
+def test_a_flood_of_copies_never_reaches_the_state_store(spark, tmp_path):
+    GradientDescentRegressionModel.of([1.0] * 3).save(f"{tmp_path}/model")
+    add_file(tmp_path, "score_requests", [request(1)] * 30_000 + [request(2)])
+    requests = stream_table(spark, str(tmp_path), "score_requests")
+    query = scoring.start_scoring(requests, f"{tmp_path}/model", f"{tmp_path}/job")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert scoring.read_predictions(spark, f"{tmp_path}/job").count() == 2
+
+
 def test_each_day_gives_exactly_one_update(spark, rough_ride, awkward_dir):
     job_dir = rough_ride(learning.start_online_descent, "observations")
     updates = learning.daily_updates(spark, job_dir).read()

@@ -25,8 +25,10 @@ from tests.brute_force import (
     finite,
     least_squares,
     matrix,
+    ridge,
     rmse,
     usable_observations,
+    wide_matrix,
 )
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, stopping_before_commit
@@ -174,3 +176,27 @@ def test_only_a_whole_and_better_candidate_is_published(spark, make_data, tmp_pa
     tied = rows_of(challenge(registry, history, inputs.is_held_out()))
     assert [(row[0], row[-1]) for row in tied] == [("current", True), ("candidate", False)]
     assert registry.published_version() == 2
+
+
+def test_jobs_save_the_models_that_they_report(spark, awkward_dir, tmp_path):
+    features, labels, ids = wide_matrix(awkward_dir)
+
+    def saved(name: str) -> list[float]:
+        return GradientDescentRegressionModel.load(f"{tmp_path}/{name}").terms
+
+    tuned = plans.cross_validate(spark, awkward_dir, output_dir=f"{tmp_path}/tuned")
+    penalty = 10.0 ** tuned.where("is_best").first().log_penalty
+    assert saved("tuned") == approx(ridge(features, labels, penalty), abs=1e-8)
+
+    stopped = plans.early_stopping_fit(spark, awkward_dir, 0.6, f"{tmp_path}/stopped")
+    best = stopped.where("is_best").first()
+    held_out = features[ids % 5 == 0], labels[ids % 5 == 0]
+    assert best.step < stopped.count() - 1
+    assert rmse(*held_out, saved("stopped")) ** 2 == approx(best.validation_mse)
+
+    curves = plans.momentum_fit(spark, awkward_dir, output_dir=str(tmp_path))
+    for last in curves.where("step = 30").collect():
+        assert rmse(features, labels, saved(last.method)) ** 2 / 2 == approx(last.loss)
+
+    continued = plans.warm_start_fit(spark, awkward_dir, output_dir=f"{tmp_path}/continued")
+    assert saved("continued") == list(continued.first()[2:6])
