@@ -21,6 +21,7 @@ _FRAME_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+_OTHER_ARTICLES = frozenset("aside comment comments related replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 _CONTAINERS = frozenset("article center div form html main section td".split())
 _NOT_PROSE = _CONTAINERS | {"h1"}
@@ -73,7 +74,14 @@ def _filled(term: Term) -> _Part | None:
     return _with_children(term, [_filled(child) for child in term.body])
 
 
-def _without_frame(part: _Part, page_chars: float, in_article: bool = False) -> _Part | None:
+def _may_enclose_article(part: _Part, marks: set[str]) -> bool:
+    """Layouts wrap whole pages in a form, or in a class such as "has-sidebar"."""
+    if marks == {"form"}:
+        return part.has("h1", "p")
+    return part.has("h1", "main") or marks.isdisjoint(_OTHER_ARTICLES) and part.has("article")
+
+
+def _without_frame(part: _Part, enclosing_chars: float, in_article: bool = False) -> _Part | None:
     """Leave out what the markup calls menus, adverts and so on, unless it encloses the article."""
     if part.tag == TEXT:
         return part
@@ -83,10 +91,11 @@ def _without_frame(part: _Part, page_chars: float, in_article: bool = False) ->
         marks = words & _FRAME_WORDS | {part.tag} & _FRAME_TAGS
         if in_article and marks == {"header"} and part.has(*HEADINGS):
             marks = set()
-        encloses = marks and (part.has("main") or part.has("h1") and 2 * part.chars > page_chars)
-        if marks and not encloses or "hidden" in part.term.label.split():
+        if marks and not (part.chars > enclosing_chars and _may_enclose_article(part, marks)):
             return None
-    kept = [_without_frame(child, page_chars, in_article) for child in part.children]
+        if "hidden" in part.term.label.split():
+            return None
+    kept = [_without_frame(child, enclosing_chars, in_article) for child in part.children]
     return _with_children(part.term, kept)
 
 
@@ -125,6 +134,20 @@ def _find_body(paths: list[tuple[_Part, ...]], headline: tuple[_Part, ...]) -> t
     return max(paths, key=lengths.get)
 
 
+def _article_parts(body: tuple[_Part, ...], headline: tuple[_Part, ...]) -> list[_Part]:
+    """Widen the container with the most prose to the whole article."""
+    *above, container = (part for part in body if part.tag != GROUP)
+    if articles := [part for part in body if part.tag == "article"]:
+        return articles[:1]
+    if not above or container in headline:
+        return [container]
+    if container.term.repeated or container.tag == "section":
+        return [above[-1]]
+    if container.term.label == container.tag:
+        return [container]
+    return [part for part in body[-2].children if part.term.label == container.term.label]
+
+
 def _is_record_list(part: _Part) -> bool:
     """Whether this is, or mostly holds, repeated boxes of several fields, as comments are."""
     if part.tag in ("article", "div") and part.term.repeated and len(part.term.body) > 1:
@@ -148,25 +171,20 @@ def _blocks(part: _Part, protected: set[_Part]) -> Iterator[int]:
 def article_blocks(aligned: Term) -> list[int]:
     """The numbers of the article's blocks, given a wrapper with a numbered page aligned to it.
 
-    The article is the `article` element around the body. Without one, it is the body and its
-    siblings of the same class. The first `h1` that isn't part of the frame is its headline.
+    The article is the `article` element around the container with the most prose. Without one, it
+    is that container and any siblings that continue it. The first `h1` that isn't part of the frame
+    is its headline.
     """
     page = _filled(aligned)
-    if not (page := page and _without_frame(page, page.chars)):
+    page = page and _without_frame(page, enclosing_chars=0)
+    # Of what is left then, a part that really encloses the article holds most.
+    page = page and _without_frame(page, enclosing_chars=page.chars / 2)
+    if not page:
         return []
     paths = list(_varying(page).paths())
     headlines = [path for path in paths if path[-1].tag == "h1"]
     in_article = [path for path in headlines if any(part.tag == "article" for part in path)]
     headline = next(iter(in_article + headlines), ())
     body = _find_body(paths, headline)
-
-    if articles := [part for part in body if part.tag == "article"]:
-        parts = articles[:1]
-    elif len(body) > 1 and (body[-1].term.repeated or body[-1].tag == "section"):
-        parts = [next(part for part in reversed(body[:-1]) if part.tag != GROUP)]
-    elif len(body) > 1 and body[-1].term.label != body[-1].tag:
-        parts = [part for part in body[-2].children if part.term.label == body[-1].term.label]
-    else:
-        parts = [body[-1]]
-    protected = {*body, *headline}
-    return sorted({block for part in (*parts, *headline[-1:]) for block in _blocks(part, protected)})
+    parts, protected = [*_article_parts(body, headline), *headline[-1:]], {*body, *headline}
+    return sorted({block for part in parts for block in _blocks(part, protected)})

@@ -15,7 +15,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile(r"[a-z][a-z_-]*")
+_NAME = re.compile(r"\w[\w-]*")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -50,11 +51,11 @@ def tag_of(label: str) -> str:
 
 
 def _names(attributes: str) -> list[str]:
-    """The class, id and role without numbers, which differ by page, and `hidden` if it is."""
+    """The class, id and role without serial numbers, and `hidden` if it is."""
     names = []
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
-            names += _NAME.findall(value)
+            names += _NAME.findall(_SERIAL_NUMBER.sub("", value))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.append("hidden")
     return sorted(set(names))

@@ -9,6 +9,7 @@ the extra part is like its neighbour, and an optional one if not.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched
 from operator import add
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ GROUP = "#group"
 
 _LONGEST_SQUARE = 4
 
+# What a pair of elements is worth to an alignment if they share nothing but their label.
+_SAME_LABEL = 0.1
+
 # Sibling lists whose table of scores would be larger than this are aligned greedily.
 _LARGEST_TABLE = 10_000
 
@@ -48,25 +52,26 @@ def _labels(terms: Sequence[Term]) -> list[str]:
 
 
 def _likeness(one: Term, other: Term) -> float:
-    """0 for different labels; otherwise from 1 to 2, by the kinds of children that they share."""
+    """0 for different labels; otherwise up to 1, by their kinds of children and how they begin."""
     if one.label != other.label:
         return 0
     ours, theirs = set(_labels(one.body)), set(_labels(other.body))
-    return 2 if ours == theirs else 1 + len(ours & theirs) / len(ours | theirs)
+    if ours == theirs:
+        return 1
+    begin_alike = _labels(one.body[:1]) == _labels(other.body[:1])
+    return max((len(ours & theirs) / len(ours | theirs) + begin_alike) / 2, _SAME_LABEL)
 
 
 def _alike(ours: Sequence[Term], theirs: Sequence[Term]) -> bool:
-    return len(ours) == len(theirs) and all(_likeness(*pair) >= 1.5 for pair in zip(ours, theirs))
+    return len(ours) == len(theirs) and all(_likeness(*pair) > 0.5 for pair in zip(ours, theirs))
 
 
 def _group(terms: Sequence[Term]) -> Term:
-    """Consecutive terms as one, which is optional if all of them are."""
+    """Consecutive terms as one."""
     if len(terms) == 1:
         return terms[0]
-    optional = all(term.optional for term in terms)
-    body = tuple(term._replace(optional=False) for term in terms) if optional else tuple(terms)
     label = " ".join([GROUP, *_labels(terms)])
-    return Term(label, body, pages=terms[0].pages, instances=terms[0].instances, optional=optional)
+    return Term(label, tuple(terms), pages=terms[0].pages, instances=terms[0].instances)
 
 
 def _regroup(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Term]:
@@ -117,41 +122,57 @@ def repetition(copies: Sequence[Term]) -> Term:
     return reduce(partial(generalize, count_pages=max), parts)._replace(repeated=True)
 
 
-def _fold_squares(terms: list[Term]) -> list[Term]:
-    """Turn each run of like parts into a repeated group, if some page lacks a part of it."""
-    for period in range(1, _LONGEST_SQUARE + 1):
-        folded, at = [], 0
-        while at < len(terms):
-            end = at + period
-            while _alike(terms[at : at + period], terms[end : end + period]):
-                end += period
-            if end == at + period:
-                folded.append(terms[at])
-                at += 1
-                continue
-            copies = [_group(terms[start : start + period]) for start in range(at, end, period)]
-            missing = [copy.optional for copy in copies]
-            if any(missing):
-                folded.append(repetition(copies)._replace(optional=all(missing)))
-            else:
-                folded += terms[at:end]
-            at = end
-        terms = folded
-    return terms
+class _Column(NamedTuple):
+    """A place in an alignment: its term, and which expression has it if only one does."""
+
+    term: Term
+    only_in: str | None = None
+
+    def settled(self) -> Term:
+        return self.term._replace(optional=True) if self.only_in else self.term
+
+
+def _as_one(columns: Sequence[_Column]) -> _Column:
+    if len({column.only_in for column in columns}) == 1:
+        return _Column(_group([column.term for column in columns]), columns[0].only_in)
+    return _Column(_group([column.settled() for column in columns]))
+
+
+def _fold_squares(columns: list[_Column], period: int) -> Iterator[_Column]:
+    """Turn each run of like parts into a repeated group, if an expression lacks some of them."""
+    terms, at = [column.term for column in columns], 0
+    while at < len(terms):
+        end = at + period
+        while _alike(terms[at : at + period], terms[end : end + period]):
+            end += period
+        if end == at + period:
+            end = at + 1
+            yield columns[at]
+        elif not any(column.only_in for column in columns[at:end]):
+            yield from columns[at:end]
+        else:
+            copies = [_as_one(part).settled() for part in batched(columns[at:end], period)]
+            optional = all(copy.optional for copy in copies)
+            yield _Column(repetition(copies)._replace(optional=optional))
+        at = end
 
 
 def _align(left: Sequence[Term], right: Sequence[Term], count_pages: _Count) -> tuple[Term, ...]:
-    if _labels(left) == _labels(right):
+    labels = _labels(left)
+    if labels == _labels(right) and (len(set(labels)) == len(labels) or _alike(left, right)):
         return tuple([generalize(one, other, count_pages) for one, other in zip(left, right)])
     left, right = _regroup(left, right), _regroup(right, left)
     matcher = _best_matches if len(left) * len(right) <= _LARGEST_TABLE else _greedy_matches
-    terms, next_i, next_j = [], 0, 0
+    columns, next_i, next_j = [], 0, 0
     for i, j in [*matcher(left, right), (len(left), len(right))]:
-        terms += [term._replace(optional=True) for term in (*left[next_i:i], *right[next_j:j])]
+        columns += [_Column(term, "left") for term in left[next_i:i]]
+        columns += [_Column(term, "right") for term in right[next_j:j]]
         if i < len(left):
-            terms.append(generalize(left[i], right[j], count_pages))
+            columns.append(_Column(generalize(left[i], right[j], count_pages)))
         next_i, next_j = i + 1, j + 1
-    return tuple(_fold_squares(terms))
+    for period in range(1, _LONGEST_SQUARE + 1):
+        columns = list(_fold_squares(columns, period))
+    return tuple(column.settled() for column in columns)
 
 
 def generalize(one: Term, other: Term, count_pages: _Count = add) -> Term:
