@@ -79,21 +79,22 @@ def _with_margin(cells: DataFrame, axis: int, margin: DataFrame) -> DataFrame:
 
 def _aim(cells: DataFrame, targets: list[Target]) -> DataFrame:
     """The cells that no target rules out, each with the `goals` of its values as shares."""
-    margins = {}
+    listed = {}
     for axis, target in enumerate(targets):
         if isinstance(target, Mapping):
             rows = [([value], float(weight)) for value, weight in target.items() if weight > 0]
-            margins[axis] = report(cells.sparkSession, rows, "value array<string>, total double")
-            cells = _with_margin(cells, axis, margins[axis]).drop("total")
+            listed[axis] = report(cells.sparkSession, rows, "value array<string>, total double")
+            cells = _with_margin(cells, axis, listed[axis]).drop("total")
     aimed = cells.withColumn("goals", F.array().cast("array<double>"))
     for axis, target in enumerate(targets):
-        if axis not in margins:
-            natural = _margin(cells, axis, "tokens")
-            margins[axis] = natural.withColumn("total", F.pow("total", float(target)))
-        whole = margins[axis].agg(F.sum("total")).first()[0] or 1.0
-        aimed = _with_margin(aimed, axis, margins[axis])
-        aimed = aimed.withColumn("goals", F.array_append("goals", F.col("total") / whole))
-        aimed = aimed.drop("total")
+        present = _margin(cells, axis, "tokens")
+        if axis in listed:
+            weights = listed[axis].join(present, "value", "left_semi")
+        else:
+            weights = present.withColumn("total", F.pow("total", float(target)))
+        goal = F.col("total") / (weights.agg(F.sum("total")).first()[0] or 1.0)
+        aimed = _with_margin(aimed, axis, weights)
+        aimed = aimed.withColumn("goals", F.array_append("goals", goal)).drop("total")
     return materialize(aimed.withColumn("share", F.col("tokens").cast("double")), "cells")
 
 
