@@ -31,3 +31,11 @@ class Diverged(SlopefitError):
 
 class StateMismatch(SlopefitError):
     """Saved training state belongs to other parameters or other data."""
+
+
+class NotConverged(SlopefitError):
+    """Descent ended before it reached the accuracy that was asked for."""
+
+
+class LoadAlreadyClosed(StateMismatch):
+    """New rows belong to a load whose results later loads have made final."""

@@ -1,16 +1,20 @@
 """Joining a large table to a lookup table when a few keys may hold much of the large one."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
+from slopefit.sources.files import materialize
+
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 16
-
-# Every key beyond the most frequent thousand holds less than a thousandth of the rows.
-_SALTED_KEYS = 1000
 _ROWS_PER_SALT = 1000
 
+# A key filter never has more rows than this, of 16 bytes each.
+_FILTER_WORDS = 1 << 19
+
 
 def _stored_bytes(field: StructField) -> Column:
     kind = field.dataType
@@ -30,11 +34,19 @@ def table_bytes(rows: DataFrame) -> int:
 
 
 def _salts_per_key(facts: DataFrame, key: str) -> DataFrame:
-    """For the most frequent keys, the number of `_salts` over which to spread their rows."""
+    """For every frequent key, the number of `_salts` over which to spread its rows.
+
+    The list is measured. Should it be too large to broadcast, it has about a million keys, and a
+    key must then have more rows to count as frequent among so many.
+    """
     most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
-    frequent = counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts))
+    rows, limit = F.col("_rows"), _ROWS_PER_SALT
+    counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
+    frequent = materialize(counts.where(rows > limit), "frequent-keys")
+    while table_bytes(frequent) > MAX_BROADCAST_BYTES:
+        limit *= 2
+        frequent = frequent.where(rows > limit)
+    salts = F.least(F.ceil(rows / limit), F.lit(most_salts))
     return frequent.select(key, salts.cast("int").alias("_salts"))
 
 
@@ -77,7 +89,15 @@ def lookup_join(
     return facts.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left").select(columns)
 
 
-def semi_join(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `facts` whose key occurs in `wanted`. Either side may have hot keys."""
-    keys = wanted.select(key, F.lit(True).alias("_wanted")).distinct()
-    return lookup_join(facts, keys, key).where("_wanted").drop("_wanted")
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and those of some other keys, without a shuffle.
+
+    The keys are hashed into a bitmap of fixed size. As it fills up, more other keys pass.
+    """
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(hashed, 6), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    name = f"filter_{uuid4().hex}"
+    bitmap = wanted.groupBy(word.alias(f"{name}_word")).agg(F.bit_or(bit).alias(name))
+    is_set = (word == F.col(f"{name}_word")) & (F.col(name).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -38,7 +38,7 @@ def with_release_in_force(
     on_same_day = F.lead("_from").over(Window.partitionBy("_release_day").orderBy("_from"))
     days_served = F.sequence("_release_day", F.coalesce(utc_day("_until"), last_day))
     periods = (
-        winners.join(F.broadcast(successors), "_release_day")
+        winners.join(successors, "_release_day")
         .withColumn("_until", F.coalesce(on_same_day, "_on_later_day"))
         .select(F.explode(days_served).alias("_day"), "_from", "_until", output_col)
     )

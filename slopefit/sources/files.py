@@ -2,6 +2,7 @@
 
 import copy
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
@@ -71,15 +69,16 @@ class SharedPath:
             raise OSError(f"could not move {self} to {target}")
 
 
+@cache
+def _temporary_root() -> str:
+    return tempfile.mkdtemp(prefix="slopefit-")
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_single_machine(spark):
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slopefit-"))
-    return context.getCheckpointDir()
+    return root or _temporary_root()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,6 +12,7 @@ from slopefit.sources.files import SharedPath
 _log = logging.getLogger(__name__)
 
 _RECORD_NAME = re.compile(r"(\d+)\.json")
+_REMEMBERED_RECORDS = 256
 
 
 class Journal:
@@ -50,6 +51,8 @@ class Journal:
             file = self._file(number)
             if not file.exists():
                 return None
+            if len(self._seen) >= _REMEMBERED_RECORDS:
+                self._seen.clear()
             try:
                 self._seen[number] = json.loads(file.read_text())
             except json.JSONDecodeError:
@@ -57,11 +60,15 @@ class Journal:
                 return None
         return self._seen[number]
 
-    def newest_first(self) -> Iterator[dict]:
-        """The whole records, read as they are needed."""
+    def numbered(self) -> Iterator[tuple[int, dict]]:
+        """The whole records with their numbers, newest first and read as they are needed."""
         self._catch_up()
-        records = map(self.get, range(self._last, self._first - 1, -1))
-        return (record for record in records if record is not None)
+        numbers = range(self._last, self._first - 1, -1)
+        return ((number, record) for number in numbers if (record := self.get(number)) is not None)
+
+    def newest_first(self) -> Iterator[dict]:
+        """The same without the numbers."""
+        return (record for _, record in self.numbered())
 
     def latest(self) -> dict | None:
         """The newest whole record, if there is one."""

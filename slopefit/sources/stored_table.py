@@ -7,24 +7,32 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slopefit.sources.files import SharedPath
 from slopefit.sources.journal import Journal
 from slopefit.sources.tables import report
 
 _log = logging.getLogger(__name__)
 
+# So many writes of one size class are merged into one of the next.
+_MERGED_AT_ONCE = 16
+
+_NOTICE = "Read this table with slopefit.StoredTable, or read its live_folders() as Parquet.\n"
+
 
 class StoredTable:
-    """Each write goes to a fresh folder under `path/data`, and a journal lists the live ones.
+    """Each write goes to a fresh folder under `path/_data`, and a journal lists the live ones.
 
     A write may carry a note, such as the load it came from. Note and rows are committed together,
     so a restarted job can tell what it has done. Replaced folders stay for readers that are still
-    using them. With a `schema`, the table reads as empty before its first write.
+    using them. Reading `path` as plain Parquet therefore fails, instead of mixing old and new rows.
+    With a `schema`, the table reads as empty before its first write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self._schema = schema
-        self._data = f"{path}/data"
+        self._data = f"{path}/_data"
+        self._notice = SharedPath(spark, f"{path}/read-with-StoredTable.txt")
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
@@ -36,15 +44,27 @@ class StoredTable:
         """The note of the latest write."""
         return (self._journal.latest() or {}).get("note", {})
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        return self._write(rows, note, partition_by=(), replaces=False)
+        newest, _ = next(self._journal.numbered(), (0, None))
+        return self._write(rows, note, partition_by, follows=newest)
 
     def replace(
         self, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, note, partition_by, replaces=True)
+        return self._write(rows, note, partition_by, follows=None)
+
+    def consolidate(self) -> None:
+        """Merge runs of appends, so that n of them leave about log n folders and rewrites of a row."""
+        while len(run := self._live_writes()[:_MERGED_AT_ONCE]) == _MERGED_AT_ONCE:
+            newest, oldest = run[0], run[-1]
+            if oldest["follows"] is None or any(write["merges"] > newest["merges"] for write in run):
+                return
+            layout = newest["note"], newest["partition_by"]
+            self._write(self._scan(run), *layout, oldest["follows"], newest["merges"] + 1)
 
     def read(self, wanted: Callable[[dict], bool] = lambda note: True) -> DataFrame:
         """The table as of now. `wanted` can skip whole writes by their notes."""
@@ -56,38 +76,54 @@ class StoredTable:
         chosen = [write for write in writes if wanted(write["note"])]
         return self._scan(chosen) if chosen else self._scan(writes[:1]).limit(0)
 
+    def live_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for readers without this library."""
+        return list(map(self._folder, self._live_writes()))
+
     def replaced_folders(self) -> list[str]:
         """The folders that are no longer part of the table, for whoever clears old data."""
-        replaced = list(self._journal.newest_first())[len(self._live_writes()) :]
-        return [f"{self._data}/{write['folder']}" for write in replaced]
+        written = list(map(self._folder, self._journal.newest_first()))
+        live = set(self.live_folders())
+        return [folder for folder in written if folder not in live]
+
+    def _folder(self, write: dict) -> str:
+        return f"{self._data}/{write['folder']}"
 
     def _write(
-        self, rows: DataFrame, note: dict | None, partition_by: Sequence[str], replaces: bool
+        self,
+        rows: DataFrame,
+        note: dict | None,
+        partition_by: Sequence[str],
+        follows: int | None,
+        merges: int = 0,
     ) -> DataFrame:
+        """Commit rows on top of the table as it was after record `follows`, or of nothing."""
         write = {
             "folder": f"write_id=w{uuid4().hex}",
             "schema": rows.schema.jsonValue(),
-            "replaces": replaces,
+            "partition_by": list(partition_by),
+            "follows": follows,
+            "merges": merges,
             "note": note or {},
         }
-        rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write['folder']}")
+        rows.write.partitionBy(*partition_by).parquet(self._folder(write))
+        if not follows and not self._notice.exists():
+            self._notice.create_text(_NOTICE)
         self._journal.append(write)
-        _log.info("committed %s/%s", self._data, write["folder"])
+        _log.info("committed %s", self._folder(write))
         return self._scan([write])
 
     def _live_writes(self) -> list[dict]:
-        writes = []
-        for write in self._journal.newest_first():
+        writes, write = [], self._journal.latest()
+        while write:
             writes.append(write)
-            if write["replaces"]:
-                break
+            write = write["follows"] and self._journal.get(write["follows"])
         return writes
 
     def _scan(self, writes: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(writes[0]["schema"])
-        folders = [f"{self._data}/{write['folder']}" for write in writes]
         reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*map(self._folder, writes)).select(*schema.names)
 
 
 class KeyedTable(StoredTable):
@@ -125,4 +161,4 @@ class KeyedTable(StoredTable):
             self.replace(self.current(), self.note)
 
     def _has_changes(self) -> bool:
-        return any(not write["replaces"] for write in self._live_writes())
+        return any(write["follows"] is not None for write in self._live_writes())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slopefit import GradientDescentRegressionModel, ModelRegistry, StoredTable
 from slopefit.errors import NoUsableModel
+from slopefit.sources import stored_table
 from slopefit.sources.files import SharedPath, work_folder
 from slopefit.sources.stored_table import KeyedTable
 from tests.compare import assert_same_rows, plan_of
@@ -49,6 +50,27 @@ def test_appends_add_up_and_a_replacement_hides_them(spark, tmp_path):
     assert_same_rows(spark.read.parquet(*table.replaced_folders()), [(0,), (1,), (5,)])
 
 
+@pytest.mark.parametrize("schema", [None, "id bigint"])
+def test_a_plain_read_never_returns_replaced_rows(spark, tmp_path, schema):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(3))
+    table.replace(spark.range(1))
+    with pytest.raises(Exception, match="read-with-StoredTable"):
+        (spark.read.schema(schema) if schema else spark.read).parquet(str(tmp_path)).collect()
+    assert_same_rows(spark.read.parquet(*table.live_folders()), [(0,)])
+
+
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MERGED_AT_ONCE", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(10):
+        row = spark.range(number, number + 1).selectExpr("id", "id % 2 AS odd")
+        table.append(row, {"load": number}, partition_by=["odd"])
+        table.consolidate()
+    assert len(table.live_folders()) == 2 and table.note == {"load": 9}
+    assert_same_rows(table.read(), [(number, number % 2) for number in range(10)])
+
+
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     with pytest.raises(Stopped), stopping_before_commit():
