@@ -6,34 +6,34 @@ untouched rows are never measured again.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
 from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slopefit.errors import LoadAlreadyClosed
 from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_week
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.model import GradientDescentRegressionModel
-from slopefit.operators.joins import lookup_join, semi_join
+from slopefit.operators.joins import lookup_join, probably_among
 from slopefit.operators.moment_tables import collect_moments, column_moments, moments_of_columns
 from slopefit.operators.moments import Moments, diagonal
 from slopefit.plans.inputs import FEATURES_AND_LABEL, TERM_COLUMNS
 from slopefit.sources.files import materialize, work_folder
 from slopefit.sources.journal import Journal
+from slopefit.sources.loads import deliveries
 from slopefit.sources.tables import read_table, report
 
 _log = logging.getLogger(__name__)
 
 _VERSION_SCHEMA = (
     "obs_id bigint, received_at timestamp, x0 double, x1 double, x2 double, label double, "
-    "week date, replaced_in date"
+    "week date, replaced_in date, run string"
 )
 
 # Subtraction loses the digits that the removed rows held. Once a column's sum of squares has fallen
@@ -46,16 +46,16 @@ class _Load:
     """The journal's record of a finished load.
 
     Attributes:
-        newest: when the load's last row was received, in microseconds since the epoch.
-        versions: the folder that holds the load's rows.
+        fingerprints: those of the deliveries of this week that the load already covers.
+        run: the run whose folder holds the load's rows.
         moments: those of the training set after the load; None if it is empty.
         peak: each column's largest sum of squares since the moments were last measured.
         terms, model: the fit and the folder it was saved to; None if it isn't unique.
     """
 
     week: str
-    newest: int
-    versions: str
+    fingerprints: list[str]
+    run: str
     moments: dict | None = None
     peak: list[float] | float = 0.0
     terms: list[float] | None = None
@@ -69,10 +69,11 @@ def _day(text: str) -> Column:
     return F.lit(text).cast("date")
 
 
-def _has_grown(load: _Load, rows: DataFrame) -> bool:
-    """Whether some rows belong to the load's week but came after its last row."""
-    later = F.col("received_at") > F.timestamp_micros(F.lit(load.newest))
-    return not rows.where(later & (F.col("week") == _day(load.week))).isEmpty()
+def _changes_any_winner(rows: DataFrame, stored: DataFrame) -> bool:
+    """Whether some of the rows would join or replace the stored versions of its own week."""
+    earlier = probably_among(stored, rows, "obs_id")
+    winners = winning_versions(rows.unionByName(earlier)).select(stored.columns)
+    return not winners.subtract(earlier).isEmpty()
 
 
 def winning_versions(rows: DataFrame) -> DataFrame:
@@ -111,26 +112,36 @@ class IncrementalTrainer:
         self._journal = Journal(spark, f"{path}/loads")
 
     def apply(self, arrivals: DataFrame) -> None:
-        """Merge the weeks in `arrivals` that follow the last finished load, oldest first.
+        """Merge the weeks in `arrivals`, oldest first. Pending loads share their passes.
 
-        Finished weeks are ignored, so repeating a call changes nothing. Only if the last one was
-        merged before it had ended, and later rows have come for it, is it merged again. However
-        many loads are pending, they share their passes over the rows.
+        Rows that have been merged before change nothing. The latest merged week stays open: more of
+        its rows may come in any order, and it is then merged again. Earlier weeks are closed, as
+        later results rest on them. Rows that would change one raise `LoadAlreadyClosed`.
         """
         rows = arrivals.select("obs_id", "received_at", *FEATURES_AND_LABEL)
         rows = rows.withColumn("week", utc_week("received_at"))
         finished = self._finished_loads()
-        if finished and _has_grown(finished[-1], rows):
+        known = {load.week: load.fingerprints for load in finished}
+        pending = {
+            day.isoformat(): [*known.get(day.isoformat(), []), fingerprint]
+            for day, (_, fingerprint) in deliveries(rows, F.col("week")).items()
+            if fingerprint not in known.get(day.isoformat(), [])
+        }
+        open_week = finished[-1].week if finished else ""
+        if closed := {week: pending.pop(week) for week in list(pending) if week < open_week}:
+            self._accept_redelivery(rows, closed, finished)
+        if not pending:
+            return
+
+        rows = rows.where(F.col("week").isin(*map(_day, pending)))
+        if open_week in pending:
             rows = rows.unionByName(self._stored_rows([finished.pop()]))
-        cutoff = _day(finished[-1].week if finished else date.min.isoformat())
-        rows = rows.where(F.col("week") > cutoff)
         if finished:
-            rows = rows.unionByName(semi_join(self._stored_rows(finished), rows, "obs_id"))
-
-        folder = f"versions/{uuid4().hex}"
-        changing = winning_versions(rows).where(F.coalesce("replaced_in", "week") > cutoff)
-        changing.write.parquet(f"{self._path}/{folder}")
-        self._commit_weeks(folder, cutoff, finished)
+            rows = rows.unionByName(probably_among(self._stored_rows(finished), rows, "obs_id"))
+        run = f"r{uuid4().hex}"
+        touched = F.coalesce("replaced_in", "week") >= _day(min(pending))
+        winning_versions(rows).where(touched).write.parquet(f"{self._path}/versions/run={run}")
+        self._commit([_Load(week, pending[week], run) for week in pending], finished)
 
     def history(self) -> DataFrame:
         """The training set's size and its fit after each load; nulls if the fit isn't unique."""
@@ -154,27 +165,37 @@ class IncrementalTrainer:
         oldest_first = reversed(list(self._journal.newest_first()))
         return list({record["week"]: _Load(**record) for record in oldest_first}.values())
 
-    def _read_versions(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(_VERSION_SCHEMA).parquet(f"{self._path}/{folder}")
+    def _read_versions(self, runs: Iterable[str]) -> DataFrame:
+        folder = f"{self._path}/versions"
+        reader = self._spark.read.schema(_VERSION_SCHEMA).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/run={run}" for run in set(runs)))
+
+    def _stored_rows(self, loads: list[_Load]) -> DataFrame:
+        """The rows of these loads, in one scan. Their runs may also hold weeks that never finished."""
+        names = [f"{load.run} {load.week}" for load in loads]
+        versions = self._read_versions(load.run for load in loads)
+        return versions.where(F.concat_ws(" ", "run", "week").isin(names)).drop("replaced_in", "run")
+
+    def _accept_redelivery(
+        self, rows: DataFrame, closed: dict[str, list[str]], finished: list[_Load]
+    ) -> None:
+        """Check that closed weeks only come again cut differently, and note that they did."""
+        in_closed = F.col("week").isin(*map(_day, closed))
+        if _changes_any_winner(rows.where(in_closed), self._stored_rows(finished).where(in_closed)):
+            raise LoadAlreadyClosed(
+                f"there are new rows among the closed weeks {', '.join(closed)}; "
+                "leave them out, or train anew in another folder"
+            )
+        for load in finished:
+            if load.week in closed:
+                self._journal.append(asdict(load) | {"fingerprints": closed[load.week]})
 
-    def _stored_rows(self, loads: Iterable[_Load]) -> DataFrame:
-        """The rows of these loads. Their folders may also hold weeks that never finished."""
-        weeks = defaultdict(list)
+    def _commit(self, loads: list[_Load], finished: list[_Load]) -> None:
+        """Finish the loads of one run, each with its own commit."""
+        changes = _weekly_changes(self._read_versions([loads[0].run]))
         for load in loads:
-            weeks[load.versions].append(_day(load.week))
-        parts = (self._read_versions(name).where(F.col("week").isin(weeks[name])) for name in weeks)
-        return reduce(DataFrame.union, parts).drop("replaced_in")
-
-    def _commit_weeks(self, folder: str, cutoff: Column, finished: list[_Load]) -> None:
-        """Finish one load for each week after `cutoff` among the versions in a folder."""
-        versions = self._read_versions(folder)
-        changes = _weekly_changes(versions)
-        weeks = versions.where(F.col("week") > cutoff).groupBy("week")
-        for week, newest in sorted(weeks.agg(F.max(F.unix_micros("received_at"))).collect()):
-            load = _Load(week.isoformat(), newest, folder)
-            added = changes.get(("added", week))
-            removed = changes.get(("removed", week))
-            self._merge(load, finished, added, removed)
+            week = date.fromisoformat(load.week)
+            self._merge(load, finished, changes.get(("added", week)), changes.get(("removed", week)))
             self._refit(load)
             self._journal.append(asdict(load))
             finished.append(load)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from slopefit.functions.dates import utc_week
 from slopefit.plans.inputs import FEATURES, served_prediction
 from slopefit.sources.files import work_folder
-from slopefit.sources.loads import split_into_loads
+from slopefit.sources.loads import deliveries, split_into_loads
 from slopefit.sources.stored_table import KeyedTable
 from slopefit.sources.tables import read_table
 
 _SCHEMA = "obs_id bigint, prediction double, received_at timestamp, first_received_at timestamp"
 
+# The table is rewritten once the rows appended since the last time exceed this share of all.
+_COMPACT_ABOVE = 1 / 3
+
 
 def _winning_rows(versions: DataFrame) -> DataFrame:
     """Per id the latest row, among ties the largest prediction, and when the id first arrived.
@@ -25,24 +28,39 @@ def _winning_rows(versions: DataFrame) -> DataFrame:
     return winners.select("obs_id", "winner.prediction", "winner.received_at", "first_received_at")
 
 
+def _scored(load: DataFrame) -> DataFrame:
+    first = F.col("received_at").alias("first_received_at")
+    return load.select("obs_id", served_prediction().alias("prediction"), "received_at", first)
+
+
 class PredictionTable(KeyedTable):
     """The served model's prediction for the latest version of each observation."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _winning_rows, _SCHEMA)
 
-    def apply(self, load_name: str, load: DataFrame, complete: bool = True) -> None:
-        """Score one load and merge it in, unless a complete load of that name came before."""
-        applied = self.note.get("loads", [])
-        if load_name in applied:
-            return
-        scored = load.select(
-            "obs_id",
-            served_prediction().alias("prediction"),
-            "received_at",
-            F.col("received_at").alias("first_received_at"),
-        )
-        self.upsert(scored, {"loads": [*applied, load_name] if complete else applied})
+    def apply(self, arrivals: DataFrame) -> None:
+        """Score the arriving rows and merge them in, with one commit for each week among them.
+
+        A week is skipped only if exactly these rows of it were merged before. A load is appended,
+        so its cost doesn't depend on the size of the table.
+        """
+        rows = arrivals.select("obs_id", "received_at", *FEATURES)
+        week = utc_week("received_at")
+        note = {"loads": [], "rows": 0, "appended": 0} | self.note
+        found = deliveries(rows, week).items()
+        pending = {day: load for day, load in found if load.fingerprint not in note["loads"]}
+        for day, folder in split_into_loads(rows.where(week.isin(list(pending))), week).items():
+            size, fingerprint = pending[day]
+            note = {
+                "loads": [*note["loads"], fingerprint],
+                "rows": note["rows"] + size,
+                "appended": note["appended"] + size,
+            }
+            self.append(_scored(self.spark.read.schema(rows.schema).parquet(str(folder))), note)
+        if note["appended"] > _COMPACT_ABOVE * note["rows"]:
+            self.replace(self.current(), note | {"appended": 0})
+        self.consolidate()
 
 
 def upsert_predictions(
@@ -50,14 +68,8 @@ def upsert_predictions(
 ) -> DataFrame:
     """Merge the observations into a table of predictions, one weekly load at a time.
 
-    Given the `output_dir` of an earlier run, it merges only the loads that are missing, and the
-    latest week again, which may have grown since.
+    Given the `output_dir` of an earlier run, it merges the weeks that are new or have other rows.
     """
-    rows = read_table(spark, data_dir, "observations").select("obs_id", "received_at", *FEATURES)
     table = PredictionTable(spark, output_dir or work_folder(spark, "predictions"))
-    loads = split_into_loads(rows, utc_week("received_at"))
-    for week, folder in loads.items():
-        load = spark.read.schema(rows.schema).parquet(str(folder))
-        table.apply(week.isoformat(), load, complete=week < max(loads))
-    table.compact()
+    table.apply(read_table(spark, data_dir, "observations"))
     return table.current()

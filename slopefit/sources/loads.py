@@ -1,14 +1,31 @@
 """Cutting a table's history into the loads in which it arrived."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from slopefit.sources.files import SharedPath, work_folder
 
 _LOAD = "load_date"
 
 
+class Delivery(NamedTuple):
+    """The rows of a load that one run was given: their number, and a name for their content."""
+
+    rows: int
+    fingerprint: str
+
+
+def deliveries(rows: DataFrame, load_date: Column) -> dict[date, Delivery]:
+    """Describe each load's rows, oldest load first. Their order doesn't matter; all values do."""
+    # A hash passes over nulls, so their places are hashed too.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    loads = rows.groupBy(load_date).agg(F.count("*"), F.sum(content.cast("decimal(20)")))
+    return {day: Delivery(n, f"{n}:{total}") for day, n, total in sorted(loads.collect())}
+
+
 def split_into_loads(rows: DataFrame, load_date: Column) -> dict[date, SharedPath]:
     """Write each load's rows to a Parquet folder of its own; return the folders, oldest first.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from slopefit import plans
+from slopefit.errors import LoadAlreadyClosed
 from slopefit.plans.incremental import IncrementalTrainer
 from slopefit.plans.prediction_table import PredictionTable
 from slopefit.sources.tables import read_table
@@ -14,6 +15,7 @@ from tests.brute_force import COLUMNS, is_unique, least_squares, matrix, monday_
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.faults import Stopped, stopping_before_commit
 from tests.tables import at, noisy_matrix, observation, observations, read_rows
+from tests.traffic import measuring_traffic
 
 
 def fresh_fits(rows: list[dict]) -> list[tuple]:
@@ -85,9 +87,11 @@ def test_corrections_can_withdraw_an_outlier_a_feature_or_everything(spark, make
 def test_the_prediction_table_ignores_how_loads_are_cut_and_ordered(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "observations")
     table = PredictionTable(spark, str(tmp_path))
-    for name, share in [("c", 2), ("a", 0), ("a", 0), ("b", 1), ("b again", 1)]:
-        table.apply(name, rows.where(F.pmod(F.hash("*"), 3) == share))
-    assert table.note["loads"] == ["c", "a", "b", "b again"]
+    for share in (2, 0, 1):
+        table.apply(rows.where(F.pmod(F.hash("*"), 3) == share))
+    folders = table.live_folders()
+    table.apply(rows.where(F.pmod(F.hash("*"), 3) == 0).repartition(5))
+    assert table.live_folders() == folders
     assert_matches_statement(table.current(), "upsert_predictions", awkward_dir)
 
 
@@ -105,3 +109,39 @@ def test_a_stopped_merge_leaves_a_complete_table_and_a_restart_finishes(spark, m
     assert_same_rows(so_far, [(0, 3.5), (1, 2.0), (2, 3.5)])
     finished = plans.upsert_predictions(spark, data_dir, table_dir)
     assert_matches_statement(finished, "upsert_predictions", data_dir)
+
+
+def test_interleaved_halves_lose_no_prediction(spark, sample_dir, make_data, tmp_path):
+    rows = read_rows(sample_dir, "observations")
+    for half in (rows[0::2], rows[1::2]):
+        found = plans.upsert_predictions(spark, make_data(observations=half), f"{tmp_path}/table")
+    assert_matches_statement(found, "upsert_predictions", sample_dir)
+
+
+def test_the_open_week_takes_rows_in_any_order_and_closed_weeks_none(
+    spark, sample_dir, make_data, tmp_path
+):
+    def refit(rows: list[dict]):
+        return plans.incremental_refit(spark, make_data(observations=rows), f"{tmp_path}/state")
+
+    rows = sorted(read_rows(sample_dir, "observations"), key=lambda row: row["received_at"])
+    first_week = [row for row in rows if row["received_at"] < at(weeks=1)][::-1]
+    refit(first_week[0::2])
+    assert_same_rows(refit(first_week[1::2]), fresh_fits(first_week))
+    assert_same_rows(refit(rows), fresh_fits(rows))
+    assert_same_rows(refit(rows[::3]), fresh_fits(rows))
+    for late in (observation(-1, (0.5,) * 3, 1.0), rows[0] | {"received_at": at(weeks=-9)}):
+        with pytest.raises(LoadAlreadyClosed):
+            refit([*rows, late])
+    assert_same_rows(refit([]), fresh_fits(rows))
+
+
+@pytest.mark.parametrize("state", [PredictionTable, IncrementalTrainer])
+def test_a_small_week_neither_rewrites_nor_shuffles_the_history(spark, make_data, tmp_path, state):
+    history = make_data(observations=observations(*noisy_matrix(20_000)))
+    week = observations(*noisy_matrix(20, seed=1), first_id=19_990, received_at=at(weeks=1))
+    state(spark, f"{tmp_path}/state").apply(read_table(spark, history, "observations"))
+    arrivals = read_table(spark, make_data(observations=week), "observations")
+    with measuring_traffic(spark) as rows:
+        state(spark, f"{tmp_path}/state").apply(arrivals)
+    assert 20 <= rows["written"] < 100 and rows["shuffled"] < 500
