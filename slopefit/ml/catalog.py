@@ -15,19 +15,31 @@ def usable_models(catalog: DataFrame, width: int) -> DataFrame:
     return catalog.where(Features.of(catalog, "coefficients").is_valid(width, label="intercept"))
 
 
-def latest_release(
-    catalog: DataFrame, width: int
-) -> tuple[GradientDescentRegressionModel, datetime]:
-    """The usable model that was released last, and when. Among ties the larger id wins."""
+def latest_releases(
+    catalog: DataFrame, width: int, count: int
+) -> list[tuple[GradientDescentRegressionModel, datetime]]:
+    """The usable models released last, newest first, and when. Among ties the larger id is newer."""
     released = usable_models(catalog, width).where(F.isnotnull("released_at"))
     newest_first = released.orderBy(F.desc("released_at"), F.desc("model_id"))
-    latest = newest_first.select("coefficients", "intercept", "model_id", "released_at").limit(1)
+    latest = newest_first.select("coefficients", "intercept", "model_id", "released_at")
     # Arrow gives the instant with its time zone; `collect` would give local wall-clock time.
-    found = latest.toArrow().to_pylist()
-    if not found:
-        raise NoUsableModel(f"no released model has {width} finite coefficients and an intercept")
-    coefficients, intercept, model_id, released_at = found[0].values()
-    return GradientDescentRegressionModel.of(coefficients, intercept, modelId=model_id), released_at
+    found = [row.values() for row in latest.limit(count).toArrow().to_pylist()]
+    if len(found) < count:
+        raise NoUsableModel(
+            f"{len(found)} released models have {width} finite coefficients and an intercept, "
+            f"but {count} must"
+        )
+    return [
+        (GradientDescentRegressionModel.of(coefficients, intercept, modelId=model_id), released_at)
+        for coefficients, intercept, model_id, released_at in found
+    ]
+
+
+def latest_release(
+    catalog: DataFrame, width: int
+) -> tuple[GradientDescentRegressionModel, datetime]:
+    """The usable model that was released last, and when."""
+    return latest_releases(catalog, width, 1)[0]
 
 
 def model_in_service(catalog: DataFrame, width: int) -> GradientDescentRegressionModel:

@@ -5,19 +5,21 @@ import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Predictor
 from pyspark.sql import DataFrame, SparkSession
 
-from slopefit.errors import InvalidInput, InvalidParams
-from slopefit.ml.model import GradientDescentRegressionModel, TrainingSummary
+from slopefit.errors import InvalidInput, InvalidParams, NotConverged
+from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.ml.params import RegressionParams, with_accessors
 from slopefit.ml.persistence import SavedAsParams
+from slopefit.ml.summaries import TrainingSummary
 from slopefit.ml.training_state import TrainingState
 from slopefit.operators import step_rules
-from slopefit.operators.descent import CONVERGED, MAX_STEPS, Descent, Schedule
-from slopefit.operators.examples import Batching, Examples, Roles
+from slopefit.operators.descent import CONVERGED, MAX_STEPS, STALLED, Descent, Schedule
+from slopefit.operators.examples import MAX_DENSE_WIDTH, Batching, Examples, Roles
 from slopefit.operators.moments import Moments
 from slopefit.operators.objective import Objective, Penalty
 from slopefit.operators.scaling import Scaling
@@ -34,6 +36,10 @@ from slopefit.operators.training_data import (
 # accuracy takes its residuals from the rows instead.
 _MAX_MOMENT_NOISE = 1e-8
 
+# A run that rounding has stalled still gives a model if its terms are this near the minimiser: as a
+# share of the largest term, or absolutely if that is below 1.
+_TOLERABLE_STALL = 1e-6
+
 
 @with_accessors
 class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
@@ -59,10 +65,10 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
 
     @classmethod
     def converging(cls, **params) -> "GradientDescentRegression":
-        """An estimator that needs no tuning and descends all the way to the minimum."""
-        steps = {"optimizer": "spectral", "stepSize": 1.0, "decorrelate": True}
+        """An estimator that needs no tuning and descends all the way to the minimum, or fails."""
+        steps = {"optimizer": "spectral", "stepSize": 1.0}
         stopping = {"accuracy": 1e-9, "tol": 0.0, "maxIter": 20_000}
-        return cls(**(steps | stopping | params))
+        return cls(**(steps | stopping | params))._setDefault(decorrelate=True)
 
     @contextmanager
     def start(self, dataset: DataFrame) -> Iterator[Descent]:
@@ -92,7 +98,7 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
 
     def _fit(self, dataset: DataFrame) -> GradientDescentRegressionModel:
         with self.start(dataset) as run:
-            return self.modelOf(run)
+            return self.modelOf(run, dataset)
 
     def fitMultiple(
         self, dataset: DataFrame, paramMaps: Sequence[dict]
@@ -105,17 +111,30 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             by_roles[candidate._roles()][index] = candidate
         models = {}
         for roles, candidates in by_roles.items():
-            models |= _fit_on_shared_moments(Examples.of(dataset, roles), candidates)
+            models |= _fit_on_shared_moments(dataset, roles, candidates)
             models |= {i: other.fit(dataset) for i, other in candidates.items() if i not in models}
         return iter(models.items())
 
-    def modelOf(self, run: Descent) -> GradientDescentRegressionModel:
-        """Make a run's remaining steps and return its model."""
+    def modelOf(
+        self, run: Descent, dataset: DataFrame | None = None
+    ) -> GradientDescentRegressionModel:
+        """Make a run's remaining steps and return its model.
+
+        Given the run's `dataset`, the model's summary can also measure the errors on it.
+        """
         result = run.finish()
+        self._require_target_reached(run)
         progress = run.progress
         data = run.objective.data
-        if progress.stop_reason == MAX_STEPS and (self.getAccuracy() or self.getGapTol()):
-            warnings.warn("maxIter was reached before the requested accuracy", stacklevel=2)
+        *coefficients, intercept = run.best_terms.tolist()
+
+        def model(summary: TrainingSummary | None = None) -> GradientDescentRegressionModel:
+            fitted = GradientDescentRegressionModel.of(coefficients, intercept, summary)
+            return self._copyValues(fitted)
+
+        if dataset is not None and (held_out := self._roles().held_out):
+            dataset = dataset.where(~dataset[held_out].eqNullSafe(True))
+        is_least_squares = data.quadratic and not self.getRegParam()
         summary = TrainingSummary(
             numInstances=run.n,
             weightSum=float(data.profile.weight),
@@ -130,9 +149,24 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             objective=result.value,
             objectiveHistory=progress.objective_history,
             validationHistory=progress.validation_history,
+            terms=run.best_terms,
+            fitIntercept=self.getFitIntercept(),
+            moments=data.moments if is_least_squares else None,
+            evaluate=None if dataset is None else partial(model().evaluate, dataset),
         )
-        *coefficients, intercept = run.best_terms.tolist()
-        return self._copyValues(GradientDescentRegressionModel.of(coefficients, intercept, summary))
+        return model(summary)
+
+    def _require_target_reached(self, run: Descent) -> None:
+        progress = run.progress
+        has_target = self.getAccuracy() or self.getGapTol()
+        if not has_target or progress.stop_reason not in (MAX_STEPS, STALLED):
+            return
+        if progress.stop_reason == MAX_STEPS:
+            raise NotConverged(f"maxIter={progress.steps} was reached before the requested accuracy")
+        tolerable = _TOLERABLE_STALL * max(np.abs(run.best_terms).max(), 1.0)
+        if progress.error is None or not progress.error <= tolerable:
+            raise NotConverged("rounding stalled the descent far from the requested accuracy")
+        warnings.warn(f"rounding stalled the descent at an error of {progress.error:.2g}", stacklevel=3)
 
     def _roles(self) -> Roles:
         settings = self.settings()
@@ -159,10 +193,24 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         may_scan = self.getSolver() == "auto" and self.getAccuracy() > 0
         return not (may_scan and run_on_moments.objective.noise > _MAX_MOMENT_NOISE)
 
+    def _refuse_what_needs_moments(self) -> None:
+        """Without the products between columns, only a ridge penalty bounds the curvature."""
+        rows = f"on sparse rows or more than {MAX_DENSE_WIDTH} features"
+        is_ridge = self.getRegParam() and not self.getElasticNetParam()
+        if self.getAccuracy() and not (is_ridge and self.getLoss() == "squaredError"):
+            raise InvalidParams(
+                f"accuracy can't be assured {rows}, except for squaredError with a pure L2 "
+                "penalty; set regParam, or set accuracy=0 and stop by tol"
+            )
+        if self.isSet(self.decorrelate) and self.getDecorrelate():
+            raise InvalidParams(f"decorrelate isn't possible {rows}")
+
     def _descent(self, data: TrainingData) -> Descent:
+        if not data.moments:
+            self._refuse_what_needs_moments()
         objective = self._objective(data)
         settings = self.settings()
-        plan = objective, self._rule(), self._schedule(objective), self._first_position(objective)
+        plan = objective, self._rule(), self._schedule(), self._first_position(objective)
         if not settings["statePath"]:
             return Descent(*plan)
         state = TrainingState(SparkSession.active(), settings, data.profile)
@@ -193,13 +241,13 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
             "spectral": step_rules.SpectralStep(self.getStepSize()),
         }[self.getOptimizer()]
 
-    def _schedule(self, objective: Objective) -> Schedule:
+    def _schedule(self) -> Schedule:
         plain = self.getOptimizer() == "constant" and not self.getMomentum()
         return Schedule(
             max_steps=self.getMaxIter(),
             batches=self.getNumBatches(),
             tol=self.getTol(),
-            min_move=self.getAccuracy() / objective.error_per_move,
+            accuracy=self.getAccuracy(),
             gap_tol=self.getGapTol(),
             validation_tol=self.getValidationTol() if self._roles().held_out else None,
             fail_on_divergence=self.getFailOnDivergence(),
@@ -208,22 +256,18 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
 
     def _first_position(self, objective: Objective) -> np.ndarray:
         zero = np.zeros_like(objective.data.profile.mean)
-        moments = objective.data.moments
-        if (terms := self.settings()["initialTerms"]) is not None:
-            if len(terms) != len(zero):
-                raise InvalidInput(f"initialTerms has {len(terms)} values, not {len(zero)}")
-            return objective.scaling.from_terms(np.array(terms))
-        if self.getLoss() == "huber" and self.getOptimizer() == "spectral" and moments:
-            # Least squares costs no further pass and lies close by, unless outliers are extreme.
-            near = objective.scaling.from_terms(moments.least_squares())
-            return min(zero, near, key=lambda theta: objective.at(theta).value)
-        return zero
+        if (terms := self.settings()["initialTerms"]) is None:
+            return zero
+        if len(terms) != len(zero):
+            raise InvalidInput(f"initialTerms has {len(terms)} values, not {len(zero)}")
+        return objective.scaling.from_terms(np.array(terms))
 
 
 def _fit_on_shared_moments(
-    examples: Examples, candidates: dict[int, GradientDescentRegression]
+    dataset: DataFrame, roles: Roles, candidates: dict[int, GradientDescentRegression]
 ) -> dict[int, GradientDescentRegressionModel]:
     """Fit those candidates that can train on moments."""
+    examples = Examples.of(dataset, roles)
     by_batching = defaultdict(dict)
     for index, candidate in candidates.items():
         if candidate._reduces(examples):
@@ -233,5 +277,5 @@ def _fit_on_shared_moments(
         for index, candidate in by_batching[batching].items():
             run = candidate._descent(data)
             if candidate._precise_enough(run):
-                models[index] = candidate.modelOf(run)
+                models[index] = candidate.modelOf(run, dataset)
     return models

@@ -10,7 +10,7 @@ from slopefit.functions.checks import all_finite
 from slopefit.functions.vectors import width_metadata
 from slopefit.ml.params import with_accessors
 from slopefit.ml.persistence import SavedAsParams
-from slopefit.sources.tables import require_columns
+from slopefit.sources.tables import require_columns, require_new_column
 
 
 @with_accessors
@@ -28,6 +28,7 @@ class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, SavedAsParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.getInputCols())
+        require_new_column(dataset, self.getOutputCol())
         values = [F.col(name).cast("double") for name in self.getInputCols()]
         vector = F.when(all_finite(values), array_to_vector(F.array(*values)))
         name = self.getOutputCol()

@@ -1,10 +1,7 @@
 """The fitted linear model."""
 
-import math
 from collections.abc import Iterable
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import PredictionModel
 from pyspark.ml.linalg import DenseVector, Vector
 from pyspark.ml.param import TypeConverters
@@ -15,40 +12,8 @@ from slopefit.errors import InvalidInput
 from slopefit.functions.vectors import Features, declared_width
 from slopefit.ml.params import RegressionParams, param, with_accessors
 from slopefit.ml.persistence import SavedAsParams
-
-
-@dataclass(frozen=True)
-class TrainingSummary:
-    """How a fit went. Losses are means over rows; for squared error, mean(r²)/2.
-
-    Attributes:
-        featureCounts: for each feature, the number of training rows that store a value for it.
-        stopReason: `converged`, `no_improvement` or `max_steps`.
-        resumedAfter: the number of steps that were taken over from saved state.
-        bestIteration: the step whose model was kept; the last, unless rows were held out.
-        objective: the kept model's `loss` plus its penalty.
-        objectiveHistory: the objective on each non-empty step's batch, before that step.
-        validationHistory: the held-out loss at the start and after each step.
-    """
-
-    numInstances: int
-    weightSum: float
-    featureCounts: np.ndarray
-    totalIterations: int
-    stopReason: str
-    converged: bool
-    resumedAfter: int
-    bestIteration: int
-    initialLoss: float
-    loss: float
-    objective: float
-    objectiveHistory: list[float]
-    validationHistory: list[float]
-
-    @property
-    def rootMeanSquaredError(self) -> float:
-        """The training error of a fit on squared error."""
-        return math.sqrt(2 * self.loss)
+from slopefit.ml.summaries import RegressionSummary, TrainingSummary
+from slopefit.sources.tables import require_columns, require_new_column
 
 
 @with_accessors
@@ -57,13 +22,18 @@ class GradientDescentRegressionModel(PredictionModel, RegressionParams, SavedAsP
 
     Scoring is a projection, without a shuffle and, up to 65,536 features, without Python. Missing
     or non-finite features give a null prediction. A vector of another width is an error, unless
-    `handleInvalid` is `keep`.
+    `handleInvalid` is `keep`. So is a table that already has the prediction column.
     """
 
     fittedTerms = param(
         "fittedTerms", "the coefficients and then the intercept.", TypeConverters.toList
     )
     modelId = param("modelId", "the id under which predictions are filed.", TypeConverters.toInt)
+    selectedFeatures = param(
+        "selectedFeatures",
+        "the indices of the only features that were fitted, in the order of their selection.",
+        TypeConverters.toListInt,
+    )
 
     def __init__(self, summary: TrainingSummary | None = None):
         super().__init__()
@@ -110,6 +80,12 @@ class GradientDescentRegressionModel(PredictionModel, RegressionParams, SavedAsP
             raise RuntimeError("this model was loaded or built, so it has no training summary")
         return self._summary
 
+    def evaluate(self, dataset: DataFrame) -> RegressionSummary:
+        """The model's errors on any labelled table, from one pass."""
+        require_columns(dataset, [self.getLabelCol()])
+        scored = self.transform(dataset.drop(self.getPredictionCol()))
+        return RegressionSummary.of(scored, self.settings(), self.numFeatures)
+
     def predict(self, value: Vector | Iterable[float]) -> float:
         """The prediction for a single vector."""
         vector = value if isinstance(value, Vector) else DenseVector(list(value))
@@ -125,6 +101,7 @@ class GradientDescentRegressionModel(PredictionModel, RegressionParams, SavedAsP
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.validate()
+        require_new_column(dataset, self.getPredictionCol())
         *weights, intercept = self.terms
         features = Features.of(dataset, self.getFeaturesCol())
         prediction = F.when(features.is_valid(len(weights)), features.dot(weights) + intercept)

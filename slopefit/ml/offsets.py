@@ -17,7 +17,7 @@ from slopefit.ml.persistence import ParamsWriter, SavedAsParams
 from slopefit.operators.joins import lookup_join
 from slopefit.operators.moment_tables import column_moments, total_moments
 from slopefit.sources.files import materialize
-from slopefit.sources.tables import require_columns
+from slopefit.sources.tables import require_columns, require_new_column
 
 
 class _OffsetParams(HasInputCols, HasLabelCol, HasPredictionCol):
@@ -79,6 +79,7 @@ class CategoryOffsetModel(Model, _OffsetParams, MLReadable, MLWritable):
         self.offsets = offsets
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_new_column(dataset, self.getPredictionCol())
         category = self.getCategoryCol()
         offsets = self.offsets.select(category, F.col("offset").alias("_offset"))
         prediction = linear_prediction(self.getInputCols(), self.getSlopes(), F.col("_offset"))

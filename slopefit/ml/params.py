@@ -105,7 +105,8 @@ class RegressionParams(
     accuracy = param(
         "accuracy",
         "for the spectral optimizer: stop when every coefficient and the intercept are within "
-        "about this distance of the minimiser, in the table's units. 0 switches it off.",
+        "about this distance of the minimiser, in the table's units, and fail if that isn't "
+        "reached. Sparse and very wide rows need a pure L2 penalty for it. 0 switches it off.",
         TypeConverters.toFloat,
     )
     gapTol = param(

@@ -11,6 +11,8 @@ from slopefit.sources.files import SharedPath
 
 _log = logging.getLogger(__name__)
 
+_METADATA = "metadata/part-00000"
+
 
 class ParamsWriter(MLWriter):
     """Writes a stage's one metadata file directly: it appears whole, and takes no Spark job."""
@@ -31,13 +33,17 @@ class ParamsWriter(MLWriter):
             "paramMap": {p.name: value for p, value in values if stage.isSet(p)},
             "defaultParamMap": {p.name: value for p, value in values if not stage.isSet(p)},
         }
-        file = SharedPath(self.sparkSession, f"{path}/metadata/part-00000")
-        file.create_text(json.dumps(metadata))
+        SharedPath(self.sparkSession, f"{path}/{_METADATA}").create_text(json.dumps(metadata))
         _log.info("saved %s to %s", stage.uid, path)
 
+    def saveOnce(self, path: str) -> None:
+        """Save unless a whole stage is there already. A save that was cut short is completed."""
+        if not SharedPath(self.sparkSession, f"{path}/{_METADATA}").exists():
+            self.saveImpl(path)
+
 
 class SavedAsParams(DefaultParamsReadable, MLWritable):
     """`save` and `load` for a stage whose whole state lies in its parameters."""
 
-    def write(self) -> MLWriter:
+    def write(self) -> ParamsWriter:
         return ParamsWriter(self)

@@ -79,6 +79,13 @@ def split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[int | str, pa.RecordB
         yield part, ordered[start:stop]
 
 
+def _packed(part: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as writer:
+        writer.write_batch(block)
+    return pa.record_batch({"part": [part], "packed": [sink.getvalue().to_pybytes()]})
+
+
 def pack_blocks(rows: DataFrame) -> DataFrame:
     """One row `part, packed` per block, holding the block in Arrow's own format.
 
@@ -89,15 +96,21 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, block in split_by_part(batch):
-                sink = pa.BufferOutputStream()
-                block = block.drop_columns("part")
-                with pa.ipc.new_stream(sink, block.schema) as writer:
-                    writer.write_batch(block)
-                yield pa.record_batch({"part": [part], "packed": [sink.getvalue().to_pybytes()]})
+                yield _packed(part, block.drop_columns("part"))
 
     return rows.mapInArrow(pack, "part bigint, packed binary")
 
 
+def map_packed(rows: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Packed blocks, each changed by a function."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(_packed, batch["part"].to_pylist(), map(change, unpack(batch)))
+
+    return rows.mapInArrow(repack, rows.schema)
+
+
 def unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The non-empty blocks in a batch of packed or of plain rows."""
     if "packed" in batch.column_names:

@@ -17,6 +17,7 @@ _log = logging.getLogger(__name__)
 CONVERGED = "converged"
 NO_IMPROVEMENT = "no_improvement"
 MAX_STEPS = "max_steps"
+STALLED = "stalled"
 
 # A run has diverged if its objective ever exceeds an untrained model's by the first factor, or
 # ends above it by the second. Momentum and mini-batch noise stay below these.
@@ -26,6 +27,9 @@ _BAD_END = 2.0
 # Rises of the objective below this share of an untrained model's are rounding.
 _NOTICEABLE_RISE = 1e-9
 
+# Where the minimum is 0, no share of it can be proved. This share of an untrained model's then does.
+_NO_GAP = 1e-24
+
 # After this many moves no larger than the rounding noise in `theta`, doubles can do no better.
 _MAX_STALLS = 10
 
@@ -39,7 +43,7 @@ class Schedule:
     Attributes:
         batches: step t, counted from 0, uses mini-batch t modulo this.
         tol: stop when an epoch moves `theta` less than this times max(1, its norm).
-        min_move: stop when an epoch moves `theta` less than this.
+        accuracy: stop when every term is within this distance of the minimiser.
         gap_tol: stop when the objective is provably within this share of its minimum.
         validation_tol: stop when a step lowers the held-out loss by no more than this share;
             None if no rows are held out.
@@ -49,7 +53,7 @@ class Schedule:
     max_steps: int
     batches: int = 1
     tol: float = 0.0
-    min_move: float = 0.0
+    accuracy: float = 0.0
     gap_tol: float = 0.0
     validation_tol: float | None = None
     fail_on_divergence: bool = True
@@ -58,7 +62,7 @@ class Schedule:
 
 @dataclass
 class Progress:
-    """All that a run needs to continue where it stands."""
+    """All that a run needs to continue. `error` is tracked only if an accuracy is asked for."""
 
     theta: np.ndarray
     epoch_start: np.ndarray
@@ -66,6 +70,7 @@ class Progress:
     steps: int = 0
     stalls: int = 0
     best_step: int = 0
+    error: float | None = None
     stop_reason: str | None = None
     memory: dict = field(default_factory=dict)
     objective_history: list[float] = field(default_factory=list)
@@ -210,6 +215,9 @@ class Descent:
         at_epoch_end = self.progress.steps and self.progress.steps % self._schedule.batches == 0
         if at_epoch_end and self._close_epoch():
             return CONVERGED
+        has_target = self._schedule.accuracy or self._schedule.gap_tol
+        if has_target and self.progress.stalls > _MAX_STALLS:
+            return STALLED
         return MAX_STEPS if self.progress.steps >= self._schedule.max_steps else None
 
     def _track_best(self) -> bool:
@@ -235,12 +243,20 @@ class Descent:
         size = np.linalg.norm(theta)
         progress.epoch_start = theta
         progress.stalls += int(moved <= self.objective.noise * size)
-        if moved < max(schedule.tol * max(size, 1.0), schedule.min_move):
-            return True
-        if (schedule.min_move or schedule.gap_tol) and progress.stalls > _MAX_STALLS:
+        if schedule.accuracy:
+            progress.error = self._remaining_error(moved)
+            if progress.error <= schedule.accuracy:
+                return True
+        if moved < schedule.tol * max(size, 1.0):
             return True
         if not schedule.gap_tol:
             return False
         here = self._evaluate(theta)
         gap = self.objective.gap(here)
-        return gap <= schedule.gap_tol * (here.value - gap)
+        return gap <= max(schedule.gap_tol * (here.value - gap), _NO_GAP * self._untrained)
+
+    def _remaining_error(self, moved: float) -> float:
+        """From the curvature if the moments tell it, and otherwise from the ridge penalty."""
+        if self.objective.data.moments:
+            return float(moved * self.objective.error_per_move)
+        return float(self.objective.error_bound(self._evaluate(self.progress.theta)))

@@ -3,8 +3,8 @@
 A model is a vector of `terms`: one weight per feature, then the intercept. Partitions contribute
 sums, which are divided only once, so uneven partitions don't distort the means.
 
-Both ways of computing them give the same layout: row count, total weight, loss, and one gradient
-entry per term.
+Both ways of computing them give the same layout: row count, total weight, loss, loss above that
+of the all-zero model, and one gradient entry per term.
 """
 
 import math
@@ -19,21 +19,36 @@ from pyspark.sql import functions as F
 from slopefit.functions.vectors import weighted_sum
 from slopefit.operators.blocks import block_of, merge_sums, partition_sums, row_weights
 
-LEADING_SUMS = 3
+LEADING_SUMS = 4
 
 
 class Gradient(NamedTuple):
-    """The mean loss over `n` rows, and its derivative by each term."""
+    """The mean loss over `n` rows, and its derivative by each term.
+
+    For Huber's loss, `above_zero` is `loss` minus that of the all-zero model. It is summed row by
+    row, so it keeps its precision when a gross label swamps `loss` itself.
+    """
 
     n: int
     loss: float
     slope: np.ndarray
+    above_zero: float = 0.0
 
     @classmethod
     def from_sums(cls, sums: np.ndarray) -> "Gradient | None":
         """None if no row contributed."""
-        n, weight, loss = sums[:LEADING_SUMS]
-        return cls(int(n), loss / weight, sums[LEADING_SUMS:] / weight) if n else None
+        n, weight, loss, above_zero = sums[:LEADING_SUMS]
+        if not n:
+            return None
+        return cls(int(n), loss / weight, sums[LEADING_SUMS:] / weight, above_zero / weight)
+
+
+def _above_zero[T: (Column, np.ndarray)](prediction: T, label: T, clipped: T, at_zero: T) -> T:
+    """A row's Huber loss minus its loss at a prediction of 0, from the two clipped residuals.
+
+    Where both are clipped alike, the label drops out exactly.
+    """
+    return clipped * prediction - (clipped - at_zero) * (label + (clipped + at_zero) * 0.5)
 
 
 def column_sums(
@@ -50,17 +65,25 @@ def column_sums(
     `label_col`, all labels are 0.
     """
     *weights, intercept = map(float, terms)
+    prediction, label = F.col("_prediction"), F.col(label_col) if label_col else F.lit(0.0)
     residual = clipped = F.col("_residual")
+
+    def total(value: Column) -> Column:
+        return F.sum(value * F.col(weight_col) if weight_col else value)
+
+    above_zero = F.lit(0.0)
     if threshold < math.inf:
-        clipped = F.greatest(F.least(residual, F.lit(threshold)), F.lit(-threshold))
+        clipped, at_zero = (
+            F.greatest(F.least(value, F.lit(threshold)), F.lit(-threshold))
+            for value in (residual, -label)
+        )
+        above_zero = total(_above_zero(prediction, label, clipped, at_zero))
     n = F.count("*").cast("double")
-    pull = clipped * F.col(weight_col) if weight_col else clipped
-    loss = F.sum(pull * (residual - clipped * 0.5))
-    slopes = [F.sum(pull * F.col(name)) for name in feature_cols]
-    sums = F.array(n, F.sum(weight_col) if weight_col else n, loss, *slopes, F.sum(pull))
-    label = F.col(label_col) if label_col else 0.0
-    errors = weighted_sum(feature_cols, weights) + intercept - label
-    return rows.withColumn("_residual", errors).agg(sums.alias("sums"))
+    leading = n, F.sum(weight_col) if weight_col else n, total(clipped * (residual - clipped * 0.5))
+    slopes = [total(clipped * F.col(name)) for name in feature_cols]
+    sums = F.array(*leading, above_zero, *slopes, total(clipped))
+    predicted = rows.withColumn("_prediction", weighted_sum(feature_cols, weights) + intercept)
+    return predicted.withColumn("_residual", prediction - label).agg(sums.alias("sums"))
 
 
 def block_measure(
@@ -72,10 +95,14 @@ def block_measure(
         block = block_of(batch, len(terms) - 1)
         weight = row_weights(batch)
         label = batch[label_col].to_numpy() if label_col else 0.0
-        residual = block.times(terms[:-1]) + terms[-1] - label
+        prediction = block.times(terms[:-1]) + terms[-1]
+        residual = prediction - label
         clipped = np.clip(residual, -threshold, threshold)
         pull = weight * clipped
-        leading = [len(batch), weight.sum(), pull @ (residual - clipped * 0.5)]
+        leading = [len(batch), weight.sum(), pull @ (residual - clipped * 0.5), 0.0]
+        if threshold < math.inf:
+            at_zero = np.clip(-label, -threshold, threshold)
+            leading[-1] = weight @ _above_zero(prediction, label, clipped, at_zero)
         return np.concatenate([leading, block.column_sums(pull), [pull.sum()]])
 
     return measure

@@ -30,8 +30,6 @@ _SCHEMA = (
 # single task or process reads one matrix from every partition.
 _MERGE_TASKS = 64
 
-_PILOT_ROWS = 101
-
 
 def _plain_aggregates(columns: Sequence[str]) -> tuple[Column, list[Column], list[Column]]:
     """The total weight, the means and the scatter's upper triangle of unweighted rows."""
@@ -48,14 +46,14 @@ def _weighted_aggregates(
 ) -> tuple[Column, list[Column], list[Column]]:
     """The same for weighted rows, for which Spark has no covariance.
 
-    Plain sums are precise as long as they are taken around typical values. Any would do, so they
-    are read off the first rows.
+    Plain sums are precise only around the weighted means, so a first pass finds those.
     """
-    typical = np.median(rows.select(*columns).head(_PILOT_ROWS) or [[0.0] * len(columns)], axis=0)
-    shifted = [F.col(name) - centre for name, centre in zip(columns, typical.tolist())]
     total = F.sum(weight)
+    first_pass = rows.agg(*(F.sum(weight * F.col(name)) / total for name in columns)).first()
+    centres = [mean or 0.0 for mean in first_pass]
+    shifted = [F.col(name) - centre for name, centre in zip(columns, centres)]
     sums = [F.sum(weight * value) for value in shifted]
-    means = [F.try_divide(found, total) + centre for found, centre in zip(sums, typical.tolist())]
+    means = [F.try_divide(found, total) + centre for found, centre in zip(sums, centres)]
     scatter = [
         F.sum(weight * shifted[a] * shifted[b]) - F.try_divide(sums[a], total) * sums[b]
         for a, b in combinations_with_replacement(range(len(columns)), 2)
@@ -68,10 +66,12 @@ def column_moments(
     columns: Sequence[str],
     keys: Sequence[Column | str] = (),
     weight_col: str | None = None,
+    extras: Sequence[Column] = (),
 ) -> DataFrame:
     """A moment table for a few finite scalar columns, the label last; one row per group.
 
-    It uses built-in aggregates only, and without weights it also works on streams.
+    It uses built-in aggregates only, and without weights it also works on streams. `extras` are
+    further aggregates.
     """
     if weight_col:
         weight, means, scatter = _weighted_aggregates(rows, columns, F.col(weight_col))
@@ -84,6 +84,7 @@ def column_moments(
         F.array(*scatter).alias("scatter"),
         F.array(*map(F.min, columns)).alias("low"),
         F.array(*map(F.max, columns)).alias("high"),
+        *extras,
     )
     return table if keys else table.where("n > 0")
 

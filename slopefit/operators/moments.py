@@ -5,7 +5,7 @@ later gradient, loss and least-squares fit on it. `moment_tables` computes them
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +116,12 @@ class Moments:
         scatter = self.scatter - removed.scatter - between
         return Moments(self.n - removed.n, weight, mean, scatter, self.low, self.high)
 
+    def of_features(self, indices: Sequence[int]) -> "Moments":
+        """The moments of these features and the label."""
+        kept = [*indices, self.width]
+        bounds = self.low[kept], self.high[kept]
+        return Moments(self.n, self.weight, self.mean[kept], self.scatter[kept][:, kept], *bounds)
+
     @property
     def width(self) -> int:
         """The number of features."""
@@ -193,3 +199,13 @@ class Moments:
     def has_unique_fit(self) -> bool | np.ndarray:
         """Whether no feature is constant or a linear mix of the others."""
         return self.whitening()[1] == self.width
+
+    def variance_factors(self, intercept: bool = True) -> np.ndarray | None:
+        """The diagonal of (XᵀX)⁻¹, with any intercept's entry last; None if XᵀX is singular."""
+        if not intercept:
+            raw = self.scatter + self.weight * outer(self.mean)
+            basis, rank = replace(self, scatter=raw, low=self.low - np.inf).whitening()
+            return np.sum(basis**2, axis=1) if rank == self.width else None
+        basis, rank = self.whitening()
+        at_origin = 1 / self.weight + np.sum((self.mean[:-1] @ basis) ** 2)
+        return np.append(np.sum(basis**2, axis=1), at_origin) if rank == self.width else None

@@ -24,7 +24,10 @@ class Penalty:
 
 
 class Point(NamedTuple):
-    """The objective at `theta` over one part of the table. `gradient` leaves out the L1 term."""
+    """The objective at `theta` over one part of the table. `gradient` leaves out the L1 term.
+
+    `level` is `value` less a constant, which keeps gross labels from drowning its changes.
+    """
 
     theta: np.ndarray
     part: int | None
@@ -32,6 +35,7 @@ class Point(NamedTuple):
     loss: float
     value: float
     gradient: np.ndarray
+    level: float
 
 
 class Objective:
@@ -94,9 +98,11 @@ class Objective:
         found = self.data.gradient(self.scaling.to_terms(theta), part)
         if found is None:
             return None
-        value = found.loss + self._l1 @ np.abs(theta) + self._l2 @ theta**2 / 2
+        penalty = self._l1 @ np.abs(theta) + self._l2 @ theta**2 / 2
+        value = float(found.loss + penalty)
+        level = value if self.data.quadratic else float(found.above_zero + penalty)
         gradient = self.scaling.scale_slope(found.slope) + self._l2 * theta
-        point = Point(theta, part, int(found.n), float(found.loss), float(value), gradient)
+        point = Point(theta, part, int(found.n), float(found.loss), value, gradient, level)
         self._recent = [point, *self._recent[:2]]
         return point
 
@@ -114,7 +120,7 @@ class Objective:
         difference of two nearly equal values.
         """
         if not self.data.quadratic:
-            return there.value - here.value
+            return there.level - here.level
         smooth = (there.theta - here.theta) @ (here.gradient + there.gradient) / 2
         return smooth + self._l1 @ (np.abs(there.theta) - np.abs(here.theta))
 
@@ -133,3 +139,8 @@ class Objective:
         1 along the intercept, which limits how much further it can fall.
         """
         return point.gradient**2 @ with_last(inverse(self._l2[:-1]), 1.0) / 2
+
+    def error_bound(self, point: Point) -> float:
+        """By the same argument, how far any term can be from a ridge objective's minimiser."""
+        flattest = self._l2[self._l2 > 0].min(initial=1.0)
+        return self.scaling.magnification() * np.sqrt(2 * self.gap(point) / flattest)

@@ -80,7 +80,7 @@ class SpectralStep:
     def move(self, objective: Objective, here: Point, memory: dict) -> Move:
         # The objective's recent values, as heights above the current one.
         heights = np.append(memory.get("heights", []), 0.0)[-self.window :]
-        headroom = heights.max() + _ROUNDING * here.value
+        headroom = heights.max() + _ROUNDING * abs(here.level)
         uphill = objective.direction(here.gradient)
         step = float(memory.get("step", self.first_step))
         while True:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidInput, NoTrainingRows
 from slopefit.functions.vectors import feature_names
-from slopefit.operators.blocks import block_of, block_sums, pack_blocks, row_weights
+from slopefit.operators.blocks import block_of, block_sums, map_packed, pack_blocks, row_weights
 from slopefit.operators.examples import (
     HELD_OUT,
     MAX_DENSE_WIDTH,
@@ -108,11 +108,13 @@ class ScannedData(TrainingData):
         self._cached = cached
         self._training = cached.where(F.col("part") != HELD_OUT)
         self._partitions = cached.rdd.getNumPartitions()
+        # A robust loss takes any finite label. Its statistics then only tell tables apart.
+        described = self._training if self.quadratic else _with_tame_labels(self._training)
         if examples.sparse or examples.width > MAX_DENSE_WIDTH:
             self.moments = None
-            self.profile, self.listed = self._profile_columns()
+            self.profile, self.listed = self._profile_columns(described)
         else:
-            self._describe_by(_whole_moments(examples, self._training))
+            self._describe_by(_whole_moments(examples, described))
 
     def gradient(self, terms: np.ndarray, part: int | None = None) -> Gradient | None:
         return self._scan(terms, part, "label")
@@ -130,7 +132,7 @@ class ScannedData(TrainingData):
         sums = block_sums(rows, measure, LEADING_SUMS + len(terms), self._partitions)
         return Gradient.from_sums(sums)
 
-    def _profile_columns(self) -> tuple[Profile, np.ndarray]:
+    def _profile_columns(self, rows: DataFrame) -> tuple[Profile, np.ndarray]:
         """Column statistics without the products between columns, and each column's entry count."""
         width = self._width
 
@@ -143,7 +145,7 @@ class ScannedData(TrainingData):
             squares = [block.column_sums(weight, power=2), [weight @ label**2]]
             return np.concatenate([[weight.sum()], *counts, *sums, *squares])
 
-        totals = block_sums(self._training, measure, 1 + 3 * (width + 1), self._partitions)
+        totals = block_sums(rows, measure, 1 + 3 * (width + 1), self._partitions)
         if not np.isfinite(totals).all():
             raise InvalidInput("some values are too large to be squared")
         weight = totals[0]
@@ -260,3 +262,15 @@ def _whole_moments(examples: Examples, rows: DataFrame) -> Moments | None:
     if _fits_columns(examples):
         return moments_of_columns(rows, _scalar_columns(examples), examples.weight_col)
     return collect_moments(block_moments(rows.withColumn("part", F.lit(0)))).get(0)
+
+
+def _with_tame_labels(rows: DataFrame) -> DataFrame:
+    """Laid-out rows, plain or packed, with the asinh of each label, whose square can't overflow."""
+    if "packed" not in rows.columns:
+        return rows.withColumn("label", F.asinh("label"))
+
+    def tame(block: pa.RecordBatch) -> pa.RecordBatch:
+        labels = pa.array(np.arcsinh(block["label"].to_numpy()))
+        return block.set_column(block.schema.get_field_index("label"), "label", labels)
+
+    return map_packed(rows, tame)

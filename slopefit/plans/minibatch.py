@@ -18,6 +18,7 @@ from slopefit.plans.inputs import (
     usable_wide_samples,
 )
 from slopefit.sources.files import work_folder
+from slopefit.sources.journal import Journal
 from slopefit.sources.tables import report
 
 
@@ -62,7 +63,8 @@ def resume_training(
     """Abandon a mini-batch run on the dense samples midway, and let a new one finish it.
 
     Each step multiplies its batch's row blocks on the cluster, which is the kind of run that is
-    worth resuming. The second run knows of the first only through the state folder.
+    worth resuming. The second run knows of the first only through the state folder. Called again
+    on the same `output_dir`, the job repeats no step and reports the same model.
     """
     rows = usable_wide_samples(spark, data_dir)
     folder = output_dir or work_folder(spark, "resumed-training")
@@ -76,10 +78,14 @@ def resume_training(
         statePath=f"{folder}/state",
     )
     with estimator.start(rows) as abandoned:
-        list(islice(abandoned, stop_after))
+        list(islice(abandoned, max(stop_after - abandoned.resumed_after, 0)))
+    # The state of a finished run doesn't tell where it was picked up, so that is noted apart.
+    restarts = Journal(spark, f"{folder}/restarts")
+    if not abandoned.progress.stop_reason or not restarts.latest():
+        restarts.append({"after": abandoned.progress.steps})
     model = estimator.fit(rows)
-    model.save(f"{folder}/model")
-    progress = model.summary.resumedAfter, model.summary.totalIterations
+    model.write().saveOnce(f"{folder}/model")
+    progress = restarts.latest()["after"], model.summary.totalIterations
     return report(
         spark,
         [(*term, *progress) for term in indexed_terms(model)],

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slopefit.errors import NotConverged
 from slopefit.functions.checks import all_finite
 from slopefit.functions.vectors import Features, feature_array, feature_names
 from slopefit.ml.estimator import GradientDescentRegression
@@ -81,6 +82,8 @@ def recover_wide_model(
         maxIter=20_000,
     )
     model = estimator.fit(vectors.withColumn("label", Features.of(vectors).dot(hidden_weights)))
+    if not model.summary.converged:
+        raise NotConverged(f"the weights still move after {model.summary.totalIterations} steps")
     return report(
         table.sparkSession,
         [

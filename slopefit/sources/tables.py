@@ -61,6 +61,12 @@ def require_columns(
         raise InvalidInput("; ".join(problems))
 
 
+def require_new_column(rows: DataFrame, name: str) -> None:
+    """Refuse an output column that would replace one of the table's. Spark ignores case there."""
+    if name.lower() in map(str.lower, rows.columns):
+        raise InvalidInput(f"output column {name!r} already exists")
+
+
 def report(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model-sized result as a DataFrame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

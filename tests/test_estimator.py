@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from slopefit import GradientDescentRegression
-from slopefit.errors import Diverged, InvalidInput, NoTrainingRows
+from slopefit.errors import Diverged, InvalidInput, InvalidParams, NotConverged, NoTrainingRows
 from slopefit.operators import blocks
 from slopefit.operators.examples import MAX_DENSE_WIDTH
 from slopefit.sources.tables import report
@@ -92,7 +92,7 @@ def test_converging_copes_with_bad_scales_offsets_and_near_collinearity(spark):
     features, labels = noisy_matrix(300)
     features[:, 2] = features[:, 0] + 1e-3 * features[:, 2]
     features = features * [1e4, 1e-3, 1.0] + [1e6, 0.0, 5.0]
-    model = converging().fit(labelled_arrays(spark, features, labels))
+    model = converging(accuracy=1e-5).fit(labelled_arrays(spark, features, labels))
     weights = brute_force.least_squares(brute_force.standardized(features), labels)[:-1]
     weights /= brute_force.spreads(features)
     intercept = labels.mean() - features.mean(axis=0) @ weights
@@ -108,11 +108,43 @@ def test_collinear_features_get_one_of_the_best_fits(spark):
     assert brute_force.rmse(features, labels, model.terms) == approx(best)
 
 
-def test_running_out_of_steps_before_the_requested_accuracy_warns(spark):
-    with pytest.warns(UserWarning, match="maxIter"):
+def test_running_out_of_steps_before_the_requested_accuracy_fails(spark):
+    with pytest.raises(NotConverged, match="maxIter"):
         converging(maxIter=1).fit(labelled_arrays(spark, *noisy_matrix(20)))
 
 
+def test_an_accuracy_beyond_rounding_ends_in_a_stall(spark):
+    features, labels = noisy_matrix(300)
+    features[:, 2] = features[:, 0] + 1e-2 * features[:, 2]
+    with pytest.warns(UserWarning, match="stalled"):
+        model = converging(accuracy=1e-300).fit(labelled_arrays(spark, features, labels))
+    assert model.summary.stopReason == "stalled" and not model.summary.converged
+    assert model.terms == approx(brute_force.least_squares(features, labels))
+
+
+def test_an_accuracy_is_met_or_refused_at_every_width(spark):
+    features, _ = random_problem(1500, MAX_DENSE_WIDTH + 1)
+    features[:, 1] = features[:, 0] + 1e-4 * features[:, 1]
+    weights = np.resize([1.5, 0.3, -0.7], MAX_DENSE_WIDTH)
+    labels, estimator = features[:, :-1] @ weights, converging(accuracy=1e-5)
+    model = estimator.fit(labelled_arrays(spark, features[:, :-1], labels))
+    assert model.summary.converged and model.terms == approx([*weights, 0.0], abs=1e-5)
+    too_wide = labelled_arrays(spark, features, labels)
+    for rows in (too_wide, every_form(spark, features[:50, :4], labels[:50])[2]):
+        with pytest.raises(InvalidParams, match="accuracy"):
+            estimator.fit(rows)
+    with pytest.raises(InvalidParams, match="decorrelate"):
+        GradientDescentRegression(optimizer="spectral", decorrelate=True).fit(too_wide)
+
+
+def test_a_ridge_penalty_proves_the_accuracy_on_sparse_rows(spark):
+    features, labels = random_problem(60, 5)
+    features[:, 1] = features[:, 0] + 1e-4 * features[:, 1]
+    model = converging(accuracy=1e-5, regParam=0.1).fit(every_form(spark, features, labels)[2])
+    assert model.summary.converged
+    assert model.terms == approx(brute_force.ridge(features, labels, 0.1), abs=1e-5)
+
+
 def test_a_constant_feature_gets_weight_zero(spark):
     features, labels = noisy_matrix(30)
     features[:, 1] = 0.1
@@ -171,10 +203,14 @@ def test_moving_an_outlier_further_out_leaves_a_huber_fit_unchanged(spark, width
     features, labels = random_problem(80, width)
     labels[0] = 20.0
     expected = brute_force.huber(features, labels, 0.3)
-    labels[0] = 1e9
     estimator = converging(loss="huber", huberThreshold=0.3, accuracy=1e-7)
-    model = estimator.fit(labelled_arrays(spark, features, labels).coalesce(1))
-    assert model.terms == approx(expected, abs=1e-6)
+    steps = set()
+    for gross in (1e3, 1e18, 1e160):
+        labels[0] = gross
+        model = estimator.fit(labelled_arrays(spark, features, labels).coalesce(1))
+        assert model.terms == approx(expected, abs=1e-6)
+        steps.add(model.summary.totalIterations)
+    assert len(steps) == 1
 
 
 def test_a_warm_start_continues_a_run(spark):

@@ -5,8 +5,10 @@ from itertools import islice
 import pytest
 from pytest import approx
 
-from slopefit import GradientDescentRegression
+from slopefit import GradientDescentRegression, plans
 from slopefit.errors import StateMismatch
+from tests.compare import assert_matches_statement
+from tests.faults import Stopped, stopping_after_commit
 from tests.tables import labelled_arrays, noisy_matrix
 
 
@@ -64,3 +66,12 @@ def test_state_of_other_parameters_or_rows_is_refused(rows, tmp_path):
         estimator.fit(rows, {estimator.stepSize: 0.4})
     with pytest.raises(StateMismatch, match="rows"):
         estimator.fit(rows.withColumn("label", rows.label + 1))
+
+
+@pytest.mark.parametrize("saved_steps", [5, 11])
+def test_the_resuming_job_can_itself_be_restarted(spark, awkward_dir, tmp_path, saved_steps):
+    with pytest.raises(Stopped), stopping_after_commit(saved_steps):
+        plans.resume_training(spark, awkward_dir, output_dir=str(tmp_path))
+    for _ in range(2):
+        found = plans.resume_training(spark, awkward_dir, output_dir=str(tmp_path))
+        assert_matches_statement(found, "resume_training", awkward_dir)

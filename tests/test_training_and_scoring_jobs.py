@@ -13,7 +13,7 @@ from slopefit import (
     StoredTable,
     plans,
 )
-from slopefit.errors import Diverged, InvalidInput, NoTrainingRows
+from slopefit.errors import Diverged, InvalidInput, NotConverged, NoTrainingRows
 from slopefit.plans import inputs
 from slopefit.plans.promotion import challenge
 from slopefit.plans.scoring import score_table
@@ -79,6 +79,8 @@ def test_a_failed_run_saves_no_model_and_can_be_repeated(train, tmp_path):
         train([observation(1, (None, 0.0, 0.0), 1.0)])
     with pytest.raises(Diverged):
         train(rows, estimator=GradientDescentRegression(stepSize=5.0))
+    with pytest.raises(NotConverged):
+        train(rows, estimator=GradientDescentRegression.converging(maxIter=2))
     assert not (tmp_path / "model").exists()
     assert train(rows).n_quarantined == 0
 
