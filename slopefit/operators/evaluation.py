@@ -1,17 +1,29 @@
 """Measuring models on labelled rows."""
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from slopefit.functions.metrics import regression_metrics
 from slopefit.functions.vectors import weighted_sum
+from slopefit.operators.blocks import block_sums, to_matrix
+from slopefit.operators.joins import MAX_BROADCAST_BYTES, table_bytes
+from slopefit.sources.files import work_folder
+from slopefit.sources.tables import report
 
 # More aggregates than this many models need would no longer be compiled into one function.
 _MODELS_PER_PASS = 16
 
+# A task holds about this many residuals at a time.
+_RESIDUALS_PER_SLICE = 1 << 18
+
+_MEASURED = "terms array<double>, n bigint, mse double, rmse double, mae double, r2 double"
+
 
 def evaluate(
     scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction"
@@ -30,7 +42,7 @@ def evaluate_models(
 ) -> list[Row]:
     """The metrics of `evaluate` for each model, given as weights and then an intercept.
 
-    The models become constants of one aggregation, so the rows are neither copied nor shuffled.
+    A handful of models become constants of one aggregation. For many, see `evaluate_catalog`.
     """
     label = F.col(label_col)
     results = []
@@ -42,3 +54,51 @@ def evaluate_models(
         metrics = (F.struct(*regression_metrics(F.col(name), label)) for name in residuals)
         results.extend(rows.withColumns(residuals).agg(*metrics).first())
     return results
+
+
+def _measure_page(rows: DataFrame, models: np.ndarray) -> list[tuple]:
+    """One pass for a matrix with a model in each row. The label is the last column of `rows`."""
+    step = max(_RESIDUALS_PER_SLICE // len(models), 1)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+        sums = np.zeros((2, len(models)))
+        for part in np.split(matrix, range(step, len(matrix), step)):
+            errors = np.abs(part[:, -1:] - (part[:, :-1] @ models[:, :-1].T + models[:, -1]))
+            sums += [np.square(errors).sum(axis=0), errors.sum(axis=0)]
+        return np.append(len(matrix), sums)
+
+    label, labels = F.col(rows.columns[-1]), Observation()
+    spread = F.when(F.min(label) < F.max(label), F.var_pop(label)).alias("variance")
+    sums = block_sums(rows.observe(labels, spread), measure, 1 + 2 * len(models))
+    if not (n := int(sums[0])):
+        return []
+    variance = labels.get["variance"]
+    return [
+        (terms, n, mse, math.sqrt(mse), mae, 1 - mse / variance if variance else None)
+        for terms, mse, mae in zip(models.tolist(), *(sums[1:].reshape(2, -1) / n).tolist())
+    ]
+
+
+def evaluate_catalog(
+    rows: DataFrame,
+    columns: Sequence[str],
+    catalog: DataFrame,
+    page_bytes: int = MAX_BROADCAST_BYTES // 4,
+) -> DataFrame:
+    """Add the metrics of `evaluate` to each row of a table with `terms`: weights and an intercept.
+
+    `columns` are the finite features and then the label. The distinct models are measured, and sent
+    to the tasks in pages of `page_bytes`, which is over 100,000 narrow models. Each page takes one
+    pass of matrix products. Without rows there is no result.
+    """
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "model-errors")
+    distinct = catalog.select("terms").distinct()
+    pages = max(math.ceil(table_bytes(distinct) / page_bytes), 1)
+    for page in range(pages):
+        models = distinct.where(F.pmod(F.xxhash64("terms"), pages) == page).toArrow()["terms"]
+        measured = []
+        if len(models):
+            measured = _measure_page(rows.select(*columns), to_matrix(models.combine_chunks()))
+        report(spark, measured, _MEASURED).coalesce(1).write.mode("append").parquet(folder)
+    return catalog.join(spark.read.schema(_MEASURED).parquet(folder), "terms")

@@ -1,8 +1,9 @@
-"""Exact order statistics without sorting or shuffling the table.
+"""Order statistics, quantiles and ranks, none of which brings a table into one task.
 
-Each pass builds a histogram and narrows the search to the bucket that holds a wanted rank. The
-first has logarithmic buckets, and each later one cuts a bucket into thousands, so a trillion
-values take about four passes. Tasks exchange only bucket counts, which makes ties harmless.
+For exact order statistics, each pass builds a histogram and narrows the search to the bucket that
+holds a wanted rank. The first has logarithmic buckets, and each later one cuts a bucket into
+thousands, so a trillion values take about four passes. Tasks exchange only bucket counts, which
+makes ties harmless.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -12,9 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slopefit.sources.files import materialize
+from slopefit.sources.tables import report
+
 _BUCKETS_PER_DOUBLING = 32
 _BUCKETS_PER_PASS = 1 << 14
 
+# Ranks are off by the row count over the sketch's accuracy, plus the row count over the grid's size.
+_SKETCH_ACCURACY = 5000
+_GRID_POINTS = 2500
+_SKETCHES_PER_MERGE = 1024
+
 
 class _Bracket(NamedTuple):
     """`n` values lie from `low` to `high`, and `below` values are smaller."""
@@ -86,3 +95,48 @@ def order_statistics(
         values.unpersist()
     by_rank = {rank: bracket.low for bracket in found for rank in ranks if bracket.holds(rank)}
     return [by_rank.get(rank) for rank in ranks]
+
+
+def approximate_quantiles(
+    rows: DataFrame, key: str, value: Column, percents: Sequence[int]
+) -> DataFrame:
+    """`key, pct, n, value`: for each group one of its values, within 0.1% of the wanted rank.
+
+    Sketches are merged in two levels. A task merges those of a bounded number of partitions and
+    keeps an even grid of their values. The grids of a group are then merged by their weights.
+    """
+    lane = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    shares = ", ".join(f"{(point + 1) / _GRID_POINTS}" for point in range(_GRID_POINTS))
+    even_grid = F.split(F.lit(shares), ", ").cast("array<double>")
+    lanes = rows.withColumn("_lane", lane).groupBy(key, "_lane")
+    grids = lanes.agg(
+        F.count(value).alias("rows"),
+        F.percentile_approx(value, even_grid, _SKETCH_ACCURACY).alias("grid"),
+    )
+    group = Window.partitionBy(key)
+    points = grids.select(key, "rows", F.explode("grid").alias("value")).withColumns(
+        {"total": F.sum("rows").over(group), "reached": F.sum("rows").over(group.orderBy("value"))}
+    )
+
+    def quantile(percent: int) -> Column:
+        far_enough = F.col("reached") / F.col("total") >= percent / 100
+        found = F.min(F.when(far_enough, F.col("value")))
+        return F.struct(F.lit(percent).alias("pct"), found.alias("value"))
+
+    found = points.groupBy(key, "total").agg(F.array(*map(quantile, percents)).alias("quantiles"))
+    listed = found.select("*", F.inline("quantiles"))
+    return listed.selectExpr(key, "pct", f"total DIV {_GRID_POINTS} AS n", "value")
+
+
+def with_rank(rows: DataFrame, column: str, output_col: str) -> DataFrame:
+    """Add 1 plus the number of rows with a smaller value in `column`, which has no nulls.
+
+    Each range of values is counted by its own task. Only one sum per range is fetched.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).repartitionByRange(column)
+    counts = materialize(counts.withColumn("_range", F.spark_partition_id()), "value-counts")
+    sizes = dict(sorted(counts.groupBy("_range").sum("_rows").collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=1))
+    placed = counts.join(report(rows.sparkSession, starts, "_range int, _start bigint"), "_range")
+    below = F.sum("_rows").over(Window.partitionBy("_range").orderBy(column)) - F.col("_rows")
+    return rows.join(placed.select(column, (F.col("_start") + below).alias(output_col)), column)

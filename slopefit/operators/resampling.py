@@ -1,22 +1,27 @@
-"""The moments of many random samples of a narrow table, all from one pass.
+"""The moments of a narrow table and of many random samples of it, all from one pass.
 
-No sample is ever built. A task draws how often each of its rows occurs in each sample, and
-multiplies that matrix of counts by the rows' products. Draws come from a hash of the row's values
-and the seed, so they don't depend on the partitioning or on which tasks run again.
+No sample is ever built and no row is shuffled. A task draws how often each of its rows occurs in each
+sample, and multiplies that matrix of counts by the rows' products. Draws come from a hash that the
+caller gives for each row, so they don't depend on which tasks run, or run again.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slopefit.functions.hashing import random_key
-from slopefit.operators.blocks import block_sums
+from slopefit.errors import InvalidInput, NoTrainingRows
+from slopefit.operators.blocks import to_matrix
 from slopefit.operators.moments import Moments
 
+# The partitions' sums are merged in so many tasks before they are fetched.
+_MERGE_TASKS = 64
+
 # A draw is a 16-bit number, so one 64-bit hash yields four.
 _LEVELS = 1 << 16
 _DRAWS_PER_HASH = 4
@@ -34,82 +39,92 @@ def _draws(keys: np.ndarray, samples: int) -> np.ndarray:
     return (bits ^ (bits >> 31)).view(np.uint16)[:, :samples]
 
 
-def _poisson_counts(mean: int) -> np.ndarray:
-    """The Poisson count that each 16-bit draw stands for."""
-    reach = 8 * math.isqrt(mean) + 8
-    counts = np.arange(max(mean - reach, 0), mean + reach, dtype=np.float64)
-    log_chance = np.concatenate([[0.0], np.cumsum(np.log(mean / counts[1:]))])
-    reached = np.cumsum(np.exp(log_chance - log_chance.max()))
-    levels = np.rint(reached / reached[-1] * _LEVELS).astype(np.int64)
-    return np.repeat(counts, np.diff(levels, prepend=0))
-
-
-def _sample_moments(
-    keyed: DataFrame,
-    columns: Sequence[str],
-    centre: np.ndarray,
-    samples: int,
-    count: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-) -> Moments:
-    """A stack of `samples` moments, where `count` turns a slice's draws into occurrences."""
-    first, second = np.triu_indices(len(columns) + 1)
-    slice_rows = max(_COUNTS_PER_SLICE // samples, 1)
-
-    def measure_slice(rows: pa.RecordBatch) -> np.ndarray:
-        centred = [rows[name].to_numpy() - mean for name, mean in zip(columns, centre)]
-        values = np.array([*centred, np.ones(len(rows))])
-        counts = count(_draws(rows["_key"].to_numpy(), samples), rows)
-        return (values[first] * values[second]) @ counts
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        starts = range(0, len(batch), slice_rows)
-        return sum(measure_slice(batch.slice(start, slice_rows)) for start in starts)
-
-    sums = block_sums(keyed, measure, len(first) * samples).reshape(len(first), samples).T
-    products = np.empty((samples, len(columns) + 1, len(columns) + 1))
-    products[:, first, second] = products[:, second, first] = sums
-    return Moments.from_products(products, centre)
-
-
-def bernoulli_moments(
-    rows: DataFrame,
-    columns: Sequence[str],
-    centre: np.ndarray,
-    samples: int,
-    fraction: float,
-    seed: int,
-    series: int = 0,
-) -> Moments:
-    """Samples in which every row has the chance `fraction`. Exact copies are drawn together.
-
-    `centre` holds the columns' means. Each `series` gives a fresh set of samples.
-    """
-    key = random_key(F.lit(series), *columns, seed=seed).alias("_key")
-    limit = max(round(fraction * _LEVELS), 1)
+def poisson_counts() -> np.ndarray:
+    """The count that each draw stands for in a resample with replacement of the table's size."""
+    reached = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    levels = np.rint(reached * _LEVELS).astype(np.int64)
+    return np.repeat(np.arange(12, dtype=np.uint8), np.diff(levels, prepend=0))
 
-    def count(draws: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        return (draws < limit).astype(np.float64)
 
-    return _sample_moments(rows.select(key, *columns), columns, centre, samples, count)
+def bernoulli_counts(fraction: float) -> np.ndarray:
+    """The count that each draw stands for in a sample where every row has this chance."""
+    return (np.arange(_LEVELS) < max(round(fraction * _LEVELS), 1)).astype(np.uint8)
 
 
-def bootstrap_moments(
-    rows: DataFrame, columns: Sequence[str], centre: np.ndarray, samples: int, seed: int
-) -> Moments:
-    """Resamples with replacement whose expected size is the table's (the Poisson bootstrap).
+class _Sums(NamedTuple):
+    """Sums of z zᵀ with z = (row - centre, 1): over all rows, and then over each sample.
+
+    `centre` is the mean of the rows that were summed, which keeps the sums precise.
+    """
 
-    Copies of a row must be drawn independently although they hash alike. They are counted first,
-    and m copies get one Poisson(m) draw, which is distributed as the sum of m separate ones.
+    centre: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    products: np.ndarray
+
+    def around(self, centre: np.ndarray) -> np.ndarray:
+        shift = np.eye(len(centre) + 1)
+        shift[:-1, -1] = self.centre - centre
+        return shift @ self.products @ shift.T
+
+    def merge(self, other: "_Sums") -> "_Sums":
+        sizes = [self.products[0, -1, -1], other.products[0, -1, -1]]
+        centre = np.average([self.centre, other.centre], axis=0, weights=sizes)
+        bounds = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return _Sums(centre, *bounds, self.around(centre) + other.around(centre))
+
+
+def _measure(batch: pa.RecordBatch, counts: np.ndarray, samples: int) -> _Sums:
+    keys, *columns = (column.to_numpy() for column in batch.columns)
+    rows = np.array(columns)
+    centre = rows.mean(axis=1)
+    values = np.vstack([rows - centre[:, None], np.ones(len(keys))])
+    first, second = np.triu_indices(len(values))
+    pairs = values[first] * values[second]
+    step = max(_COUNTS_PER_SLICE // samples, 1)
+    drawn = sum(
+        pairs[:, at : at + step] @ counts.take(_draws(keys[at : at + step], samples))
+        for at in range(0, len(keys), step)
+    )
+    products = np.empty((samples + 1, len(values), len(values)))
+    products[:, first, second] = products[:, second, first] = np.vstack([pairs.sum(axis=1), drawn.T])
+    return _Sums(centre, rows.min(axis=1), rows.max(axis=1), products)
+
+
+def _merge_rows(batch: pa.RecordBatch) -> _Sums:
+    centres, lows, highs, products = map(to_matrix, batch.columns)
+    side = centres.shape[1] + 1
+    stacks = products.reshape(len(batch), -1, side, side)
+    return reduce(_Sums.merge, map(_Sums, centres, lows, highs, stacks))
+
+
+def _per_partition(rows: DataFrame, measure: Callable[[pa.RecordBatch], _Sums]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = map(measure, filter(len, batches))
+        if first := next(parts, None):
+            total = reduce(_Sums.merge, parts, first)
+            yield pa.record_batch([pa.array([field.ravel()]) for field in total], _Sums._fields)
+
+    return rows.mapInArrow(add_up, ", ".join(f"{name} array<double>" for name in _Sums._fields))
+
+
+def sampled_moments(
+    rows: DataFrame, columns: Sequence[str], key: Column, counts: np.ndarray, samples: int
+) -> tuple[Moments, Moments]:
+    """The moments of finite columns over the whole table, and a stack of those over each sample.
+
+    `key` is a 64-bit hash; rows that share it are drawn together. `counts` is `poisson_counts` or
+    `bernoulli_counts`.
     """
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    keyed = distinct.withColumn("_key", random_key(*columns, seed=seed))
-    single = _poisson_counts(1).astype(np.uint8)
-
-    def count(draws: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        counts = single.take(draws).astype(np.float64)
-        copies = rows["_copies"].to_numpy()
-        for number in np.unique(copies[copies > 1]).tolist():
-            counts[copies == number] = _poisson_counts(number).take(draws[copies == number])
-        return counts
-
-    return _sample_moments(keyed, columns, centre, samples, count)
+    keyed = rows.select(key.alias("_key"), *columns)
+    partial = _per_partition(keyed, lambda batch: _measure(batch, counts, samples))
+    lanes = partial.withColumn("lane", F.spark_partition_id() % _MERGE_TASKS).repartition("lane")
+    found = _per_partition(lanes.drop("lane"), _merge_rows).toArrow().combine_chunks()
+    if not found.num_rows:
+        raise NoTrainingRows("there are no rows to sample")
+    centre, low, high, products = _merge_rows(found.to_batches()[0])
+    if not np.isfinite(products).all():
+        raise InvalidInput("some values are too large to be squared")
+    stack = Moments.from_products(products, centre)
+    whole = Moments(stack.n[0], stack.weight[0], stack.mean[0], stack.scatter[0], low, high)
+    return whole, stack[1:]

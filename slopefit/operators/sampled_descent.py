@@ -1,17 +1,16 @@
 """Stochastic gradient descent in which every update uses a fresh random sample of the table."""
 
-import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slopefit.errors import InvalidParams, NoTrainingRows
-from slopefit.functions.hashing import DEFAULT_SEED
-from slopefit.operators.moment_tables import moments_of_columns
+from slopefit.errors import InvalidParams, NotConverged
+from slopefit.functions.hashing import DEFAULT_SEED, random_key
 from slopefit.operators.moments import Moments
-from slopefit.operators.resampling import bernoulli_moments
+from slopefit.operators.resampling import bernoulli_counts, sampled_moments
 
 # Updates per pass. A large table needs only the first; small samples are noisy and need more.
 _SERIES_LENGTHS = (16, 64, 256, 1024, 4096, 4096, 4096, 4096)
@@ -63,25 +62,22 @@ def fit_sampled(
         fraction: each row's chance to be in an update's sample.
 
     The samples of a whole series of updates are drawn in one pass, since drawing any of them reads
-    every row.
+    every row. The same pass measures the whole table, for scaling and for the test of when to stop.
+    Exact copies of a row are drawn together.
     """
     if not 0 < fraction <= 1:
         raise InvalidParams(f"fraction must be above 0 and at most 1, got {fraction}")
-    whole = moments_of_columns(rows, columns)
-    if whole is None:
-        raise NoTrainingRows("there are no rows to train on")
-    basis = _unit_basis(whole)
     terms = np.zeros(len(columns))
     steps = 0
-    rounding = 1e-24 * whole.profile().mean_square[-1]
     for series, length in enumerate(_SERIES_LENGTHS):
-        samples = bernoulli_moments(rows, columns, whole.mean, length, fraction, seed, series)
+        key = random_key(F.lit(series), *columns, seed=seed)
+        whole, samples = sampled_moments(rows, columns, key, bernoulli_counts(fraction), length)
+        basis = _unit_basis(whole)
         terms = _descend(terms, samples, basis, fraction * whole.weight)
         steps += length
         # In this basis the squared gradient equals the error's excess over its minimum.
         excess = np.sum((basis.T @ whole.gradient(terms).slope) ** 2)
+        rounding = 1e-24 * whole.profile().mean_square[-1]
         if excess <= max(tolerance * (whole.mse(terms) - excess), rounding):
-            break
-    else:
-        warnings.warn(f"sampled descent is still {excess:.3g} above its minimum", stacklevel=2)
-    return SampledFit(terms, steps, int(whole.n), float(whole.mse(terms)))
+            return SampledFit(terms, steps, int(whole.n), float(whole.mse(terms)))
+    raise NotConverged(f"the error is still {excess:.3g} above its minimum after {steps} updates")

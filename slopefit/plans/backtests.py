@@ -1,7 +1,5 @@
 """Comparing models, and ways of training them, on labelled history."""
 
-from bisect import bisect_left
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +7,14 @@ from slopefit.functions.dates import utc_day
 from slopefit.functions.metrics import mae, rmse
 from slopefit.functions.vectors import weighted_sum
 from slopefit.ml.catalog import usable_models
-from slopefit.operators.evaluation import evaluate_models
+from slopefit.operators.evaluation import evaluate_catalog
 from slopefit.operators.group_fits import solve_groups, term_names
+from slopefit.operators.joins import lookup_join
 from slopefit.operators.moment_tables import column_moments, merge_moments
+from slopefit.operators.ranks import with_rank
 from slopefit.plans.inputs import FEATURES, FEATURES_AND_LABEL, usable_observations
-from slopefit.sources.tables import read_table, report
+from slopefit.sources.files import materialize
+from slopefit.sources.tables import read_table
 
 
 def _daily_models(dated: DataFrame, window_days: int, min_rows: int) -> DataFrame:
@@ -35,13 +36,13 @@ def _daily_models(dated: DataFrame, window_days: int, min_rows: int) -> DataFram
 def walk_forward(rows: DataFrame, window_days: int = 14, min_rows: int = 30) -> DataFrame:
     """Test each day's rows on a model of the days before, using only rows received by then."""
     dated = rows.withColumn("day", F.unix_date(utc_day("observed_at"))).where(F.isnotnull("day"))
-    # There is at most one model per calendar day, whatever the size of the table.
-    models = F.broadcast(_daily_models(dated, window_days, min_rows))
+    models = materialize(_daily_models(dated, window_days, min_rows), "daily-models")
     *weights, intercept = map(F.col, term_names(len(FEATURES)))
     residual = F.col("label") - (weighted_sum(FEATURES, weights) + intercept)
     errors = rmse(residual).alias("rmse"), mae(residual).alias("mae")
     return (
-        dated.join(models, "day")
+        lookup_join(dated, models, "day")
+        .where(F.isnotnull("n_train"))
         .groupBy(F.date_from_unix_date("day").alias("test_day"), "n_train")
         .agg(F.count("*").alias("n_test"), *errors)
     )
@@ -49,18 +50,11 @@ def walk_forward(rows: DataFrame, window_days: int = 14, min_rows: int = 30) ->
 
 def rank_models(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Measure every usable model of the catalog on `rows`. Equal models share a rank."""
-    listed = usable_models(catalog, len(FEATURES)).select("model_id", "coefficients", "intercept")
-    terms = {row.model_id: (*row.coefficients, row.intercept) for row in listed.toLocalIterator()}
-    distinct = list(dict.fromkeys(terms.values()))
-    measured = zip(distinct, evaluate_models(rows, FEATURES, distinct))
-    metrics = {model: found for model, found in measured if found.n}
-    results = {model_id: metrics[model] for model_id, model in terms.items() if model in metrics}
-    errors = sorted(found.mse for found in results.values())
-    return report(
-        rows.sparkSession,
-        [(key, *found, bisect_left(errors, found.mse) + 1) for key, found in results.items()],
-        "model_id bigint, n bigint, mse double, rmse double, mae double, r2 double, model_rank int",
-    )
+    terms = F.array_append("coefficients", F.col("intercept")).alias("terms")
+    models = usable_models(catalog, len(FEATURES)).select("model_id", terms)
+    ranked = with_rank(evaluate_catalog(rows, FEATURES_AND_LABEL, models), "mse", "model_rank")
+    rank = F.col("model_rank").cast("int")
+    return ranked.select("model_id", "n", "mse", "rmse", "mae", "r2", rank)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

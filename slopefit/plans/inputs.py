@@ -45,9 +45,13 @@ def usable_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniquely_fitted_moments(observations: DataFrame) -> Moments:
     """The moments of usable observations, which must have exactly one least-squares fit."""
-    moments = moments_of_columns(observations, FEATURES_AND_LABEL)
+    return require_unique_fit(moments_of_columns(observations, FEATURES_AND_LABEL))
+
+
+def require_unique_fit(moments: Moments | None) -> Moments:
+    """These moments, provided that their rows have exactly one least-squares fit."""
     if moments is None:
-        raise NoTrainingRows("there are no usable observations")
+        raise NoTrainingRows("there are no usable rows")
     if not moments.has_unique_fit():
         raise NoUniqueSolution("some features are constant or collinear")
     return moments

@@ -14,7 +14,7 @@ from slopefit.functions.checks import all_finite, is_finite
 from slopefit.functions.dates import utc_day, utc_week
 from slopefit.functions.metrics import mae, rmse
 from slopefit.operators.moment_tables import moments_of_columns
-from slopefit.operators.ranks import order_statistics
+from slopefit.operators.ranks import approximate_quantiles, order_statistics
 from slopefit.plans.inputs import (
     FEATURES,
     FEATURES_AND_LABEL,
@@ -26,12 +26,6 @@ from slopefit.plans.inputs import (
 )
 from slopefit.sources.tables import read_table
 
-# A quantile's rank is off by at most about the row count divided by this.
-_QUANTILE_ACCURACY = 5000
-
-# One task merges all sketches of a week, so their number must not grow with the table.
-_MAX_SKETCHES = 10_000
-
 
 def _weekly_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = usable_observations(spark, data_dir).where(F.isnotnull("observed_at"))
@@ -118,13 +112,9 @@ def residual_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Track the median and tail of each week's absolute errors, from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.abs("residual"), shares, _QUANTILE_ACCURACY)
-    weeks = _weekly_residuals(spark, data_dir).coalesce(_MAX_SKETCHES).groupBy("week_start")
-    found = weeks.agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
-    listed = found.select("week_start", "n", pairs.alias("pct", "abs_residual"))
-    return listed.select("week_start", "pct", "n", "abs_residual")
+    weeks = _weekly_residuals(spark, data_dir)
+    found = approximate_quantiles(weeks, "week_start", F.abs("residual"), percents)
+    return found.withColumnRenamed("value", "abs_residual")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from slopefit.functions.vectors import linear_prediction
 from slopefit.operators.group_fits import descend_groups, solve_groups, term_names
 from slopefit.operators.joins import lookup_join
-from slopefit.operators.moment_tables import column_moments
+from slopefit.operators.moment_tables import column_moments, total_moments
 from slopefit.plans.inputs import (
     FEATURES,
     FEATURES_AND_LABEL,
     distinct_requests,
-    uniquely_fitted_moments,
+    require_unique_fit,
     usable_observations,
 )
 from slopefit.sources.files import materialize, work_folder
@@ -26,8 +26,10 @@ def source_moments(rows: DataFrame, min_rows: int) -> DataFrame:
 
 def score_by_source(requests: DataFrame, history: DataFrame, min_rows: int) -> DataFrame:
     """Score requests by least squares on their source's history, or else on all history."""
-    whole = uniquely_fitted_moments(history)
-    own_models = solve_groups(source_moments(history, min_rows), ["source_id"], len(FEATURES))
+    sources = materialize(column_moments(history, FEATURES_AND_LABEL, ["source_id"]), "moments")
+    whole = require_unique_fit(total_moments(sources))
+    well_known = sources.where(F.isnotnull("source_id") & (F.col("n") >= min_rows))
+    own_models = solve_groups(well_known, ["source_id"], len(FEATURES))
     joined = lookup_join(requests, materialize(own_models, "source-models"), "source_id")
     *weights, intercept = (
         F.coalesce(name, F.lit(fallback))

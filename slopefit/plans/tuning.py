@@ -1,19 +1,20 @@
 """Choosing training settings: trials from a table, cross-validation and early stopping."""
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slopefit.errors import InvalidParams, NoTrainingRows
+from slopefit.errors import NoTrainingRows
+from slopefit.functions.checks import is_finite
 from slopefit.ml.estimator import GradientDescentRegression
-from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.ml.tuning import cross_validate_grid, trace_learning_curve
+from slopefit.operators.group_fits import term_names
+from slopefit.operators.trials import descend_trials
 from slopefit.plans.inputs import (
-    TERM_COLUMNS,
-    fixed_steps,
+    FEATURES,
+    FEATURES_AND_LABEL,
     usable_observations,
     usable_wide_samples,
 )
@@ -28,57 +29,39 @@ TRIAL_PARAMS = {
     "fit_intercept": "fitIntercept",
 }
 
-_TRIALS_PER_FIT = 1000
-_NO_RESULT = (None,) * 5
-
-
-def _valid_overrides(estimator: GradientDescentRegression, trial: Row) -> dict | None:
-    """A trial's settings as a parameter map; None if the estimator rejects them."""
-    overrides = {
-        estimator.getParam(name): trial[column]
-        for column, name in TRIAL_PARAMS.items()
-        if trial[column] is not None
-    }
-    try:
-        estimator.copy(overrides).validate()
-    except InvalidParams:
-        return None
-    return overrides
-
-
-def _outcome(model: GradientDescentRegressionModel | None) -> tuple:
-    if model is None:
-        return "invalid", *_NO_RESULT
-    if not model.summary.loss <= model.summary.initialLoss:
-        return "diverged", *_NO_RESULT
-    return "ok", *model.terms, model.summary.loss
-
 
 def run_trials(
-    estimator: GradientDescentRegression, rows: DataFrame, trials: DataFrame
+    defaults: GradientDescentRegression, rows: DataFrame, trials: DataFrame
 ) -> DataFrame:
-    """Fit a three-feature model per row of `trials`. Null settings keep the estimator's own.
+    """Descend on unscaled observations once per row of `trials`, with batches by `obs_id`.
 
-    A trial is `invalid` if its settings are, `diverged` if it ends above its starting loss, and
-    otherwise `ok`. The trials of a page share their passes over the rows.
+    A trial's settings override those of `defaults`, whose `TRIAL_PARAMS` fill in the null ones. It
+    is `invalid` if the estimator would refuse them, `diverged` if it ends above its starting loss,
+    and otherwise `ok`. Trials run in tasks, so there may be any number of them.
     """
     if rows.isEmpty():
         raise NoTrainingRows("there are no rows to train on")
-    outcomes = []
-    for page in batched(trials.toLocalIterator(), _TRIALS_PER_FIT):
-        checked = {trial.trial_id: _valid_overrides(estimator, trial) for trial in page}
-        valid = {key: overrides for key, overrides in checked.items() if overrides is not None}
-        models = dict(zip(valid, estimator.fit(rows, list(valid.values()))))
-        outcomes += [(trial_id, *_outcome(models.get(trial_id))) for trial_id in checked]
-    schema = f"trial_id bigint, status string, {TERM_COLUMNS}, loss double"
-    return report(rows.sparkSession, outcomes, schema)
+    settings = defaults.settings()
+    complete = trials.withColumns(
+        {column: F.coalesce(column, F.lit(settings[name])) for column, name in TRIAL_PARAMS.items()}
+    )
+    valid = is_finite("step_size") & F.expr("step_size > 0 AND max_iter >= 0 AND num_batches >= 1")
+    fits = descend_trials(rows, FEATURES_AND_LABEL, "obs_id", complete.where(valid))
+    is_ok = is_finite("loss") & (F.col("loss") <= F.col("initial_loss"))
+    status = F.when(F.isnull("terms"), "invalid").when(is_ok, "ok").otherwise("diverged")
+    results = {name: F.get("terms", at) for at, name in enumerate(term_names(len(FEATURES)))}
+    results["loss"] = F.col("loss")
+    return trials.join(fits, "trial_id", "left").select(
+        "trial_id",
+        status.alias("status"),
+        *(F.when(is_ok, value).alias(name) for name, value in results.items()),
+    )
 
 
 def fit_param_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every row of the settings table on the observations; bad trials don't stop the others."""
-    estimator = fixed_steps(100, standardization=False, idCol="obs_id", batchBy="modulo")
     trials = read_table(spark, data_dir, "param_maps")
-    return run_trials(estimator, usable_observations(spark, data_dir), trials)
+    return run_trials(GradientDescentRegression(), usable_observations(spark, data_dir), trials)
 
 
 def cross_validate(

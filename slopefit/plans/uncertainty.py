@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.errors import NoTrainingRows, NoUniqueSolution
-from slopefit.functions.hashing import DEFAULT_SEED
+from slopefit.functions.hashing import DEFAULT_SEED, random_key
 from slopefit.functions.vectors import weighted_sum
 from slopefit.operators.moment_tables import moments_of_arrays
 from slopefit.operators.moments import Moments
 from slopefit.operators.ranks import order_statistics
-from slopefit.operators.resampling import bootstrap_moments
+from slopefit.operators.resampling import poisson_counts, sampled_moments
 from slopefit.plans.inputs import (
     FEATURES,
     FEATURES_AND_LABEL,
     INTERCEPT_INDEX,
     distinct_requests,
+    require_unique_fit,
     served_prediction,
     served_residual,
     uniquely_fitted_moments,
@@ -113,11 +114,14 @@ def least_squares_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_intervals(
     spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give 95% intervals for the observations' coefficients, by refitting on resamples."""
+    """Give 95% intervals for the observations' coefficients, by refitting on resamples.
+
+    A row's draws depend on its place in its file, so copies are drawn independently.
+    """
     rows = usable_observations(spark, data_dir)
-    whole = uniquely_fitted_moments(rows)
-    samples = bootstrap_moments(rows, FEATURES_AND_LABEL, whole.mean, resamples, seed)
-    estimates = whole.least_squares()
+    key = random_key("_metadata.file_name", "_metadata.row_index", *FEATURES_AND_LABEL, seed=seed)
+    whole, samples = sampled_moments(rows, FEATURES_AND_LABEL, key, poisson_counts(), resamples)
+    estimates = require_unique_fit(whole).least_squares()
     errors = samples.least_squares().std(axis=0, ddof=1)
     return report(
         spark,

@@ -12,6 +12,7 @@ from slopefit import plans
 from slopefit.errors import NoTrainingRows, NoUniqueSolution
 from slopefit.functions.hashing import random_batch
 from slopefit.plans.recovery import recover_model
+from slopefit.session import configured
 from slopefit.sources.tables import read_table, report
 from tests import brute_force
 from tests.brute_force import (
@@ -108,6 +109,18 @@ def test_weighted_fit(spark, data_dir):
     assert_same_rows(plans.weighted_fit(spark, data_dir), [expected])
 
 
+@pytest.mark.parametrize(("offset", "weight"), [(1e6, 1e-15), (1e7, 1e-18)])
+@pytest.mark.parametrize("order", [1, -1], ids=["first", "last"])
+def test_distant_rows_of_tiny_weight_may_stand_anywhere(spark, make_data, offset, weight, order):
+    features, labels = noisy_matrix(1000)
+    features[:60, 0] += offset
+    roots = np.sqrt(np.where(np.arange(1000) < 60, weight, 1.0))
+    expected = np.linalg.lstsq(with_ones(features) * roots[:, None], labels * roots)[0]
+    rows = [row | {"weight": root**2} for row, root in zip(observations(features, labels), roots)]
+    found = plans.weighted_fit(spark, make_data(observations=rows[::order])).first()
+    assert found[:4] == approx(expected, abs=1e-8)
+
+
 def test_huber_fit(spark, data_dir):
     features, labels = matrix(usable_observations(data_dir))
     terms = brute_force.huber(features, labels, 0.3)
@@ -223,7 +236,7 @@ def test_cross_validation_prefers_the_larger_penalty_and_needs_every_fold(spark,
         plans.cross_validate(spark, make_data(wide_samples=rows[:4]))
 
 
-def test_bootstrap_errors_match_the_sandwich_formula_and_repeat(spark, data_dir, make_data):
+def test_bootstrap_errors_match_the_sandwich_formula_and_repeat(spark, data_dir):
     features, labels = matrix(usable_observations(data_dir))
     terms = least_squares(features, labels)
     influence = np.linalg.pinv(with_ones(features)) * residuals(features, labels, terms)
@@ -235,8 +248,16 @@ def test_bootstrap_errors_match_the_sandwich_formula_and_repeat(spark, data_dir,
         assert row.n == len(labels)
         assert row.lower_bound == approx(row.estimate - 1.96 * row.std_error)
         assert row.upper_bound == approx(row.estimate + 1.96 * row.std_error)
-    reordered = make_data(observations=read_rows(data_dir, "observations")[::-1])
-    assert_same_rows(plans.bootstrap_intervals(spark, reordered), found)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert_same_rows(plans.bootstrap_intervals(spark, data_dir), found)
+
+
+def test_the_bootstrap_draws_copies_independently(spark, make_data):
+    features, labels = (np.repeat(part, 16, axis=0) for part in noisy_matrix(100))
+    errors = residuals(features, labels, least_squares(features, labels))
+    expected = np.linalg.norm(np.linalg.pinv(with_ones(features)) * errors, axis=1)
+    found = plans.bootstrap_intervals(spark, make_data(observations=observations(features, labels)))
+    assert [row.std_error for row in found.collect()] == approx(expected, rel=0.2)
 
 
 @pytest.mark.parametrize("job", [plans.bootstrap_intervals, plans.per_source_scoring])

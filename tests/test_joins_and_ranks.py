@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slopefit.operators import joins, ranks
 from slopefit.operators.joins import lookup_join, table_bytes
-from slopefit.operators.ranks import order_statistics
+from slopefit.operators.ranks import approximate_quantiles, order_statistics, with_rank
 from slopefit.operators.releases import with_release_in_force
 from slopefit.sources.tables import report
 from tests.compare import assert_same_rows, plan_of
@@ -46,6 +47,13 @@ def test_a_large_lookup_spreads_the_hot_key_and_the_nulls(skewed, lookup, no_aut
     assert max(row["count"] for row in sizes) < 30_000 / 4
 
 
+def test_every_frequent_key_is_salted_as_far_as_their_list_may_be_broadcast(spark, monkeypatch):
+    facts = spark.range(3_000_000).selectExpr("if(id < 2200000, id % 2000, -1) AS key")
+    assert joins._salts_per_key(facts, "key").where("_salts > 1").count() == 2001
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert [row.key for row in joins._salts_per_key(facts, "key").collect()] == [-1]
+
+
 def test_a_table_is_measured_by_its_contents(spark):
     rows = report(spark, [("é" * 5000, [0.0] * 1000), (None, None)], "text string, w array<double>")
     assert 18_000 < table_bytes(rows) < 20_000
@@ -74,6 +82,22 @@ def test_order_statistics_are_exact_despite_ties_and_extremes(spark, buckets):
     values = [*random.standard_normal(300), *(1 + random.random(300) * 1e-9), *[1.0] * 300]
     values += [0.0, -0.0, 5e-324, -1e308, 1e308, math.inf, math.nextafter(1.0, 2.0)]
     rows = report(spark, [(value,) for value in [*values, None]], "x double").repartition(3)
-    ranks = [1, 2, 150, 151, 400, 560, 700, 701, len(values) - 1, len(values)]
-    found = order_statistics(rows, F.col("x"), lambda n: [*ranks, 0, n + 1], buckets)
-    assert found == [*(sorted(values)[rank - 1] for rank in ranks), None, None]
+    places = [1, 2, 150, 151, 400, 560, 700, 701, len(values) - 1, len(values)]
+    found = order_statistics(rows, F.col("x"), lambda n: [*places, 0, n + 1], buckets)
+    assert found == [*(sorted(values)[rank - 1] for rank in places), None, None]
+
+
+def test_quantiles_hold_their_rank_when_sketches_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "_SKETCHES_PER_MERGE", 3)
+    rows = spark.range(0, 200_001, 1, 16).selectExpr("id = 200000 AS alone", "id * 7919 % 200000 AS x")
+    found = approximate_quantiles(rows, "alone", F.col("x"), [1, 50, 99, 100]).collect()
+    assert len(found) == 8
+    for row in found:
+        assert row.n == (1 if row.alone else 200_000)
+        assert abs(row.value + 1 - row.n * row.pct / 100) <= 0.001 * row.n + 1
+
+
+def test_ranks_count_smaller_rows_across_tasks(spark, no_automatic_joins):
+    ranked = with_rank(spark.range(900).selectExpr("id", "id DIV 3 AS x"), "x", "place")
+    assert_same_rows(ranked.select("id", "place"), [(i, i // 3 * 3 + 1) for i in range(900)])
+    assert "SinglePartition" not in plan_of(ranked)
