@@ -18,10 +18,10 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(_epoch_day(timestamp))
 
 
-def utc_week(timestamp: Column | str, weeks: int = 1) -> Column:
-    """The Monday that starts an instant's UTC week, or its period of several weeks."""
+def utc_week(timestamp: Column | str) -> Column:
+    """The Monday that starts an instant's UTC week."""
     day = _epoch_day(timestamp)
-    return F.date_from_unix_date(day - F.pmod(day - _FIRST_MONDAY, 7 * weeks))
+    return F.date_from_unix_date(day - F.pmod(day - _FIRST_MONDAY, 7))
 
 
 def micros(duration: timedelta) -> int:

@@ -2,10 +2,11 @@
 
 No match may be lost, however late either side comes, so both sides must be kept for good. A
 stream-stream join would hold them all in its state store, with every outcome of a request in one
-task. Here they go to a Parquet log instead. Each micro-batch reads only the stretch of the log
-that its own events can reach, and joins with it in a way that splits any hot request.
+task. Here they go to a Parquet table, partitioned by day. Each micro-batch opens only the days that
+its own events can reach, and joins with them in a way that splits any hot request.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopefit.functions.checks import all_finite, is_finite
-from slopefit.functions.dates import micros
-from slopefit.operators.joins import lookup_join, semi_join
+from slopefit.functions.dates import micros, utc_day
+from slopefit.operators.joins import lookup_join, probably_among
 from slopefit.plans.inputs import FEATURES, served_prediction
-from slopefit.sources.files import materialize, work_folder
+from slopefit.sources.files import work_folder
 from slopefit.sources.stored_table import StoredTable
 from slopefit.streaming.runtime import once_per_batch, start, stream_table
 
 # An event is an outcome with its label or, if outcome_id is null, a request with its prediction.
-_EVENT_SCHEMA = "request_id bigint, outcome_id bigint, micros bigint, value double"
+_EVENT_SCHEMA = (
+    "request_id bigint, outcome_id bigint, micros bigint, value double, day int, batch_id bigint"
+)
 _MATCH_SCHEMA = (
     "outcome_id bigint, request_id bigint, prediction double, label double, residual double"
 )
@@ -38,16 +41,8 @@ def _events(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     labelled = outcomes.where(is_finite("label") & F.isnotnull("request_id")).select(
         "request_id", "outcome_id", F.unix_micros("reported_at"), "label"
     )
-    return scored.union(labelled)
-
-
-def _logged_between(log: StoredTable, before_batch: int, low: int, high: int) -> DataFrame:
-    """Earlier micro-batches' events in a stretch of time. Batches outside it aren't opened."""
-
-    def overlaps(note: dict) -> bool:
-        return note["batch_id"] < before_batch and note["first"] <= high and note["last"] >= low
-
-    return log.read(overlaps).where(F.col("micros").between(low, high))
+    day = F.unix_date(utc_day(F.timestamp_micros("micros")))
+    return scored.union(labelled).withColumn("day", day)
 
 
 def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -86,24 +81,27 @@ def start_label_join(
     A pair is written by the micro-batch that brings its second half, and so exactly once.
     """
     spark = requests.sparkSession
-    patience = micros(within)
+    patience, reach = micros(within), math.ceil(within / timedelta(days=1))
     log = StoredTable(spark, f"{job_dir}/events", _EVENT_SCHEMA)
     matches = label_matches(spark, job_dir)
 
     def join_batch(batch: DataFrame, note: dict) -> None:
-        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        if not days:
             return
-        batch_id = note["batch_id"]
-        # A redelivery has its original's time, so this stretch holds the originals as well.
-        earlier = _logged_between(log, batch_id, first - patience, last + patience)
-        if log.exists():
-            earlier = materialize(semi_join(earlier, batch, "request_id"), "related-events")
-        if log.note.get("batch_id") != batch_id:
-            log.append(_unseen(batch, earlier), note | {"first": first, "last": last})
-        new = log.read(lambda logged: logged["batch_id"] == batch_id)
+        batch_id = F.lit(note["batch_id"]).cast("long")
+        # A redelivery has its original's time, so these days hold the originals as well.
+        near = {day + shift for day in days for shift in range(-reach, reach + 1)}
+        logged = log.read().where(F.col("day").isin(near) & (F.col("batch_id") < batch_id))
+        earlier = probably_among(logged, batch, "request_id")
+        if log.note != note:
+            unseen = _unseen(batch, earlier).withColumn("batch_id", batch_id)
+            log.append(unseen.hint("rebalance", "day"), note, partition_by=["day"])
+        new = log.read(lambda written: written == note)
         found = _match(new, new.union(earlier), patience).union(_match(earlier, new, patience))
         matches.append(found, note)
+        log.consolidate()
+        matches.consolidate()
 
     sink = once_per_batch(matches, join_batch)
     return start(_events(requests, outcomes), sink, job_dir, interval)

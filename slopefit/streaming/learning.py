@@ -8,10 +8,10 @@ into micro-batches.
 import logging
 from collections.abc import Iterator
 from datetime import date
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slopefit.errors import NoUsableModel
@@ -42,26 +42,26 @@ def daily_updates(spark: SparkSession, job_dir: str) -> StoredTable:
 
 def model_after(spark: SparkSession, job_dir: str, day: date) -> GradientDescentRegressionModel:
     """The online learner's model as it was saved after one day's update."""
-    update = daily_updates(spark, job_dir).read().where(F.col("received_day") == day).first()
-    if update is None:
+    version = daily_updates(spark, job_dir).note.get("versions", {}).get(day.isoformat())
+    if version is None:
         raise NoUsableModel(f"there was no update on {day}")
-    return GradientDescentRegressionModel.of([update.w0, update.w1, update.w2], update.intercept)
+    return ModelRegistry(spark, f"{job_dir}/registry").load(version)
 
 
-def _test_then_train(days: dict[date, Moments], step_size: float) -> Iterator[tuple]:
-    terms = np.zeros(len(FEATURES) + 1)
+def _test_then_train(
+    days: dict[date, Moments], terms: np.ndarray, step_size: float
+) -> Iterator[tuple]:
     for day in sorted(days):
         found = days[day].gradient(terms)
         terms = terms - step_size * found.slope
         yield day, found.n, 2 * found.loss, *terms
 
 
-def _publish_if_finite(registry: ModelRegistry, day: date, terms: list[float]) -> None:
-    if not np.isfinite(terms).all():
-        _log.warning("the model of %s has diverged and isn't published; lower the step size", day)
-        return
-    model = GradientDescentRegressionModel.of(terms[:-1], terms[-1])
-    registry.publish(registry.register(model, received_day=day.isoformat()))
+def _still_valid(table: StoredTable, days: dict[date, Moments]) -> list[tuple]:
+    """The stored updates before the earliest day that is new or has got more rows."""
+    stored = sorted(map(tuple, table.read().collect())) if table.exists() else []
+    sizes = ((day, days[day].n) for day in sorted(days))
+    return list(takewhile(lambda update: update[:2] == next(sizes), stored))
 
 
 def start_online_descent(
@@ -70,19 +70,29 @@ def start_online_descent(
     """Test the model on each day's rows, then make one step with them.
 
     A day may span several micro-batches, so the state is one row of moments per day, and the steps
-    are retraced from those. Every day's model is saved in `daily_updates`, and the latest is
-    published in the registry at `job_dir/registry`.
+    are retraced from the earliest day that has changed. Each update is listed in `daily_updates`
+    and saved in the registry at `job_dir/registry`, where the latest is published.
     """
     spark = observations.sparkSession
     table = daily_updates(spark, job_dir)
     registry = ModelRegistry(spark, f"{job_dir}/registry")
 
-    def update(days: DataFrame, note: dict) -> None:
-        updates = list(_test_then_train(collect_moments(days, "day"), step_size))
-        if updates:
-            day, _, _, *terms = updates[-1]
-            _publish_if_finite(registry, day, terms)
-        table.replace(report(spark, updates, _UPDATE_SCHEMA), note)
+    def update(state: DataFrame, note: dict) -> None:
+        days = collect_moments(state, "day")
+        updates = _still_valid(table, days)
+        changed = {day: days[day] for day in sorted(days)[len(updates) :]}
+        terms = np.array(updates[-1][3:]) if updates else np.zeros(len(FEATURES) + 1)
+        versions = dict(table.note.get("versions", {}))
+        for step in _test_then_train(changed, terms, step_size):
+            day, (*weights, intercept) = step[0].isoformat(), step[3:]
+            model = GradientDescentRegressionModel.of(weights, intercept)
+            versions[day] = registry.register(model, received_day=day)
+            updates.append(step)
+        if changed and np.isfinite(updates[-1][3:]).all():
+            registry.publish(versions[max(versions)])
+        elif changed:
+            _log.warning("the model has diverged and isn't published; lower the step size")
+        table.replace(report(spark, updates, _UPDATE_SCHEMA), note | {"versions": versions})
 
     usable = observations.where(all_finite(FEATURES_AND_LABEL))
     by_day = column_moments(usable, FEATURES_AND_LABEL, [utc_day("received_at").alias("day")])

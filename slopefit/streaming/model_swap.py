@@ -1,53 +1,79 @@
 """Training on one stream while another is scored with the latest published model.
 
 The two queries share nothing but a model registry, so they can run in different applications.
+
+A model must not score a request that is older than its training rows. Each version therefore names
+its newest row and a predecessor: the model of all earlier weeks. A live request gets the published
+version, and one from a backlog the newest predecessor that could have existed at its time.
 """
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopefit.errors import NoTrainingRows
+from slopefit.errors import NoTrainingRows, NoUsableModel
 from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_week
+from slopefit.functions.vectors import BAD_FEATURE, OK, linear_prediction
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.registry import ModelRegistry
-from slopefit.operators.moment_tables import collect_moments, column_moments
+from slopefit.operators.moment_tables import column_moments
+from slopefit.operators.moments import Moments
 from slopefit.plans.inputs import FEATURES, FEATURES_AND_LABEL
-from slopefit.plans.scoring import score_requests
+from slopefit.plans.scoring import NO_MODEL
 from slopefit.sources.files import work_folder
 from slopefit.sources.stored_table import StoredTable
-from slopefit.sources.tables import read_table
-from slopefit.streaming.replay import Replay
-from slopefit.streaming.runtime import catch_up, first_deliveries, once_per_batch, start
+from slopefit.streaming.runtime import first_deliveries, once_per_batch, start, stream_table
 
 _SCHEMA = (
-    "request_id bigint, requested_at timestamp, model_version int, n_train bigint, "
+    "request_id bigint, requested_at timestamp, status string, model_version int, n_train bigint, "
     "prediction double"
 )
-_REPLAY_POLL = "0 seconds"
+_MODEL_TYPE = "struct<version: int, n_train: bigint, terms: array<double>>"
+
+
+def _lineage(registry: ModelRegistry) -> Iterator[tuple[int, dict]]:
+    """The published version and then its predecessors, one per week, with their details."""
+    version = registry.published_version()
+    while version:
+        details = registry.details(version)
+        yield version, details
+        version = details.get("predecessor")
 
 
 def start_trainer(
     observations: DataFrame, registry_path: str, job_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """After each micro-batch with usable rows, fit all rows so far and publish the model."""
-    spark = observations.sparkSession
-    registry = ModelRegistry(spark, registry_path)
-
-    def publish(running_total: DataFrame, batch_id: int) -> None:
-        moments = collect_moments(running_total.withColumn("part", F.lit(0))).get(0)
-        version = registry.published_version()
-        published_rows = registry.details(version).get("n_train") if version else None
-        # The row count only grows, so it also tells a replayed micro-batch from a new one.
-        if moments and moments.n != published_rows:
-            model = GradientDescentRegression.converging().fitMoments(moments)
-            registry.publish(registry.register(model, n_train=int(moments.n)))
-
-    total = column_moments(observations.where(all_finite(FEATURES_AND_LABEL)), FEATURES_AND_LABEL)
-    return start(total, publish, job_dir, interval, mode="complete", small_state=True)
+    registry = ModelRegistry(observations.sparkSession, registry_path)
+
+    def publish(state: DataFrame, batch_id: int) -> None:
+        weeks = state.toArrow().sort_by("week").combine_chunks()
+        if not weeks.num_rows:
+            return
+        stack = Moments.from_arrow(weeks.to_batches()[0])
+        # Row counts only grow, so they tell which models an earlier micro-batch has fitted already.
+        fitted = {tuple(details.items()): version for version, details in _lineage(registry)}
+        version = None
+        for count, newest in enumerate(weeks["newest"].to_pylist(), start=1):
+            moments = stack[:count].total()
+            details = {"n_train": int(moments.n), "newest_row": newest, "predecessor": version}
+            version = fitted.get(tuple(details.items())) or registry.register(
+                GradientDescentRegression.converging().fitMoments(moments), **details
+            )
+        if version != registry.published_version():
+            registry.publish(version)
+
+    by_week = column_moments(
+        observations.where(all_finite(FEATURES_AND_LABEL)),
+        FEATURES_AND_LABEL,
+        [utc_week("received_at").alias("week")],
+        extras=[F.max(F.unix_micros("received_at")).alias("newest")],
+    )
+    return start(by_week, publish, job_dir, interval, mode="complete", small_state=True)
 
 
 def swapped_predictions(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -56,63 +82,69 @@ def swapped_predictions(spark: SparkSession, job_dir: str) -> StoredTable:
 
 
 def start_scorer(
-    requests: DataFrame, registry_path: str, job_dir: str, interval: str | None = None
+    requests: DataFrame,
+    registry_path: str,
+    job_dir: str,
+    interval: str | None = None,
+    before_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Score each request once, with the version that is published when its micro-batch starts.
+    """Score each request once, by what is published when its micro-batch is written.
 
-    Some version must have been published before the first request arrives.
+    `status` is `no_model` for a request that precedes every model, else `bad_feature` or `ok`.
+    `before_batch` may wait there, for instance until a trainer has caught up.
     """
     spark = requests.sparkSession
     registry = ModelRegistry(spark, registry_path)
     output = swapped_predictions(spark, job_dir)
-    load = lru_cache(maxsize=1)(registry.load)
+    load = lru_cache(maxsize=1024)(registry.load)
+
+    def if_old_enough(version: int, details: dict) -> Column:
+        if load(version).numFeatures != len(FEATURES):
+            raise NoUsableModel(f"version {version} doesn't take {len(FEATURES)} features")
+        model = F.struct(*map(F.lit, [version, details.get("n_train"), load(version).terms]))
+        too_new = F.unix_micros("requested_at") <= F.lit(details.get("newest_row"))
+        return F.when(too_new, None).otherwise(model.cast(_MODEL_TYPE))
 
     def score_batch(batch: DataFrame, note: dict) -> None:
-        version = registry.published_version()
-        scored = score_requests(batch, load(version)).select(
+        before_batch()
+        choices = [if_old_enough(*found) for found in _lineage(registry)]
+        chosen = batch.withColumn("model", F.coalesce(*choices, F.lit(None).cast(_MODEL_TYPE)))
+        *weights, intercept = (F.col("model.terms")[at] for at in range(len(FEATURES) + 1))
+        status = F.when(F.isnull("model"), NO_MODEL).when(all_finite(FEATURES), OK)
+        scored = chosen.select(
             "request_id",
             "requested_at",
-            F.lit(version).alias("model_version"),
-            F.lit(registry.details(version).get("n_train")).cast("long").alias("n_train"),
-            "prediction",
+            status.otherwise(BAD_FEATURE).alias("status"),
+            F.col("model.version").alias("model_version"),
+            "model.n_train",
+            linear_prediction(FEATURES, weights, intercept).alias("prediction"),
         )
         output.append(scored, note)
+        output.consolidate()
 
-    fresh = first_deliveries(requests, "request_id")
+    fresh = first_deliveries(requests.select("request_id", "requested_at", *FEATURES), "request_id")
     return start(fresh, once_per_batch(output, score_batch), job_dir, interval)
 
 
-def stream_model_swap(spark: SparkSession, data_dir: str, weeks: int = 2) -> DataFrame:
-    """Replay history through a running trainer and a running scorer, `weeks` at a time.
+def stream_model_swap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run a trainer on the streamed observations beside a scorer on the streamed requests.
 
-    A period's requests are scored with the model of all earlier periods. Only those that come
-    before any model wait for the first one.
+    The scorer lets the trainer catch up before it writes, so a run's result doesn't depend on
+    which of the two is faster. Given the `output_dir` of an earlier run, both continue.
     """
-    folder = work_folder(spark, "model-swap")
-    registry_path = f"{folder}/registry"
-    scorer_dir = f"{folder}/scorer"
-
-    def replay(table: str, time_col: str, *columns: str) -> Replay:
-        rows = read_table(spark, data_dir, table).select(time_col, *columns)
-        return Replay(rows, utc_week(time_col, weeks))
-
-    observations = replay("observations", "received_at", *FEATURES_AND_LABEL)
-    requests = replay("score_requests", "requested_at", "request_id", *FEATURES)
-    registry = ModelRegistry(spark, registry_path)
-    scorer = None
-    trainer = start_trainer(observations.stream, registry_path, f"{folder}/trainer", _REPLAY_POLL)
+    folder = output_dir or work_folder(spark, "model-swap")
+    registry, scorer_dir = f"{folder}/registry", f"{folder}/scorer"
+    observations = stream_table(spark, data_dir, "observations")
+    requests = stream_table(spark, data_dir, "score_requests")
+    trainer = start_trainer(observations, registry, f"{folder}/trainer")
     try:
-        for period in sorted({*observations.periods, *requests.periods}):
-            if requests.deliver(period) and scorer:
-                catch_up(scorer)
-            if observations.deliver(period):
-                catch_up(trainer)
-            if not scorer and registry.published_version():
-                scorer = start_scorer(requests.stream, registry_path, scorer_dir, _REPLAY_POLL)
-                catch_up(scorer)
+        scorer = start_scorer(requests, registry, scorer_dir, before_batch=trainer.awaitTermination)
+        scorer.awaitTermination()
+        trainer.awaitTermination()
     finally:
-        for query in filter(None, [trainer, scorer]):
-            query.stop()
-    if not scorer:
+        trainer.stop()
+    if not ModelRegistry(spark, registry).published_version():
         raise NoTrainingRows("there are no usable observations")
     return swapped_predictions(spark, scorer_dir).read()

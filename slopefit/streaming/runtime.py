@@ -5,6 +5,7 @@ on the same folder continues where it stopped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slopefit.session import configured, is_single_machine
+from slopefit.session import is_single_machine
 from slopefit.sources.files import SharedPath
 from slopefit.sources.stored_table import KeyedTable, StoredTable
 from slopefit.sources.tables import SCHEMAS, table_path
@@ -74,6 +75,19 @@ def _large_state_settings(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
+def _on_own_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, whose other jobs never see these settings."""
+    spark, name = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def start(
     rows: DataFrame,
     sink: BatchHandler | str,
@@ -84,21 +98,21 @@ def start(
 ) -> StreamingQuery:
     """Start a query that polls every `interval` or, without one, stops when it has caught up.
 
+    It runs in a session of its own, so the caller's `spark.streams` doesn't list it.
+
     Args:
         sink: a function that takes each micro-batch, or a folder to append Parquet files to.
         mode: Spark's output mode.
         small_state: whether the state is a few rows per day, however large the stream.
     """
-    spark = rows.sparkSession
+    settings = _SMALL_STATE if small_state else _large_state_settings(rows.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).trigger(**trigger)
+    writer = _on_own_session(rows, settings).writeStream.outputMode(mode).trigger(**trigger)
     if callable(sink):
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", sink)
-    # A query copies the session's settings as it starts.
-    with configured(spark, _SMALL_STATE if small_state else _large_state_settings(spark)):
-        return writer.start(checkpointLocation=f"{job_dir}/checkpoint")
+    return writer.start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -13,10 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slopefit import GradientDescentRegressionModel, ModelRegistry, streaming
 from slopefit.ml.catalog import model_in_service
+from slopefit.session import configured
+from slopefit.sources import stored_table
 from slopefit.sources.tables import read_table
 from slopefit.streaming import label_join, learning, model_swap, scoring, window_error
-from slopefit.streaming.runtime import catch_up, stream_table
-from tests.brute_force import FEATURES, finite, least_squares, matrix, usable_observations
+from slopefit.streaming.runtime import catch_up, start, stream_table
+from tests.brute_force import (
+    FEATURES,
+    finite,
+    least_squares,
+    matrix,
+    monday_of,
+    usable_observations,
+)
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.faults import stopping_after_commit, stopping_before_commit
 from tests.tables import add_file, at, noisy_matrix, observations, outcome, read_rows, request
@@ -30,7 +39,7 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
     last micro-batch is then replayed as if Spark had not recorded it. Returns the job's folder.
     """
 
-    def ride(start: Callable[..., StreamingQuery], *tables: str) -> str:
+    def ride(start_job: Callable[..., StreamingQuery], *tables: str) -> str:
         inbox = tmp_path / "inbox"
         job_dir = tmp_path / "job"
         rows = {name: read_rows(awkward_dir, name) for name in tables}
@@ -39,7 +48,7 @@ def rough_ride(spark, awkward_dir, tmp_path) -> Callable[..., str]:
 
         def run_once() -> None:
             streams = (stream_table(spark, str(inbox), name) for name in tables)
-            start(*streams, str(job_dir)).awaitTermination()
+            start_job(*streams, str(job_dir)).awaitTermination()
 
         faults = [None, stopping_before_commit, stopping_after_commit, None]
         for delivery, fault in enumerate(faults):
@@ -104,8 +113,32 @@ def test_each_day_gives_exactly_one_update(spark, rough_ride, awkward_dir):
     assert_matches_statement(updates, "stream_online_descent", awkward_dir)
     published = ModelRegistry(spark, f"{job_dir}/registry").load()
     assert published.terms == list(max(updates.collect())[3:])
-    first = min(updates.collect())
-    assert learning.model_after(spark, job_dir, first.received_day).terms == list(first[3:])
+    for update in updates.collect():
+        assert learning.model_after(spark, job_dir, update.received_day).terms == list(update[3:])
+
+
+def test_only_days_from_the_earliest_change_on_are_saved_again(spark, tmp_path):
+    for days in ([0, 2, 3], [4], [1]):
+        rows = [row for day in days for row in observations(*noisy_matrix(5), received_at=at(days=day))]
+        add_file(tmp_path, "observations", rows)
+        found = streaming.stream_online_descent(spark, str(tmp_path), f"{tmp_path}/job")
+    versions = learning.daily_updates(spark, f"{tmp_path}/job").note["versions"]
+    assert [versions[day] for day in sorted(versions)] == [1, 5, 6, 7, 8]
+    assert_matches_statement(found, "stream_online_descent", tmp_path)
+
+
+def test_starting_a_stream_leaves_the_session_alone(spark, tmp_path, monkeypatch):
+    seen, key = [], "spark.sql.shuffle.partitions"
+
+    def note_settings(batch, batch_id: int) -> None:
+        seen.extend(map(batch.sparkSession.conf.get, [key, "spark.sql.session.timeZone"]))
+
+    add_file(tmp_path, "score_requests", [request(1)])
+    requests = stream_table(spark, str(tmp_path), "score_requests")
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}), monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the session was changed"))
+        start(requests, note_settings, f"{tmp_path}/job", None, small_state=True).awaitTermination()
+    assert seen == ["4", "Asia/Tokyo"] and spark.conf.get(key) == "8"
 
 
 def test_source_fits_equal_those_of_the_table_at_rest(spark, data_dir):
@@ -123,7 +156,8 @@ def test_windows_count_no_row_twice(spark, rough_ride, awkward_dir):
     assert_matches_statement(found, "stream_window_error", awkward_dir)
 
 
-def test_no_label_match_is_lost_or_repeated(spark, rough_ride, awkward_dir):
+def test_no_label_match_is_lost_or_repeated(spark, rough_ride, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MERGED_AT_ONCE", 2)
     job_dir = rough_ride(label_join.start_label_join, "score_requests", "outcomes")
     found = label_join.label_matches(spark, job_dir).read()
     assert_matches_statement(found, "stream_label_join", awkward_dir)
@@ -147,21 +181,46 @@ def test_labels_match_at_the_very_edge_of_the_log_that_is_read(spark, tmp_path):
     assert_same_rows(found.select("outcome_id", "request_id"), [(10, 1), (20, 2)])
 
 
-def test_replayed_requests_get_the_model_of_the_rows_before_them(spark, data_dir):
+def test_a_very_late_row_opens_only_its_own_days(spark, tmp_path):
+    add_file(tmp_path, "score_requests", [request(day, requested_at=at(days=day)) for day in range(40)])
+    add_file(tmp_path, "outcomes", [])
+    streaming.stream_label_join(spark, str(tmp_path), f"{tmp_path}/job")
+    days = sorted((tmp_path / "job" / "events").rglob("day=*"))
+    assert len(days) == 40
+    for file in (file for day in days[5:35] for file in day.glob("*.parquet")):
+        file.write_text("Deliberately corrupted, so that opening it fails the job.")
+    add_file(tmp_path, "outcomes", [outcome(day, day, at(days=day, hours=1), 1.0) for day in (0, 39)])
+    found = streaming.stream_label_join(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(found.select("outcome_id"), [(0,), (39,)])
+
+
+def test_requests_get_the_model_of_the_weeks_before_them(spark, data_dir):
     history = sorted(usable_observations(data_dir), key=lambda row: row["received_at"])
-    requests = {row["request_id"]: row for row in read_rows(data_dir, "score_requests")}
-    found = streaming.stream_model_swap(spark, data_dir).collect()
-    assert sorted(row.request_id for row in found) == sorted(requests)
-    models = {n: least_squares(*matrix(history[:n])) for n in {row.n_train for row in found}}
-    assert len(models) == len({row.model_version for row in found}) >= 3
-    for row in found:
-        asked = requests[row.request_id]
-        values = [*map(asked.get, FEATURES), 1.0]
-        expected = pytest.approx(models[row.n_train] @ values) if finite(values) else None
-        assert row.prediction == expected
-        trained_until = history[row.n_train - 1]["received_at"]
-        assert row.model_version == 1 or trained_until < asked["requested_at"]
-    assert not spark.streams.active
+    week_ends = {monday_of(row["received_at"]): n for n, row in enumerate(history, start=1)}
+    models = {n: least_squares(*matrix(history[:n])) for n in week_ends.values()}
+    expected = {}
+    for asked in read_rows(data_dir, "score_requests"):
+        known = (n for n in models if history[n - 1]["received_at"] < asked["requested_at"])
+        n, values = max(known, default=None), [*map(asked.get, FEATURES), 1.0]
+        status = "no_model" if not n else "ok" if finite(values) else "bad_feature"
+        key = asked["request_id"]
+        expected[key] = key, status, n, models[n] @ values if status == "ok" else None
+    found = streaming.stream_model_swap(spark, data_dir)
+    assert_same_rows(found.select("request_id", "status", "n_train", "prediction"), expected.values())
+
+
+def test_trainer_and_scorer_continue_after_a_stop(spark, tmp_path):
+    def run():
+        return streaming.stream_model_swap(spark, str(tmp_path), f"{tmp_path}/job")
+
+    for day, commit in enumerate([1, 3]):
+        add_file(tmp_path, "observations", observations(*noisy_matrix(20, day), received_at=at(days=day)))
+        asked = request(day, requested_at=at(days=day, hours=1))
+        add_file(tmp_path, "score_requests", [asked, request(-1, requested_at=at(days=-1))])
+        with stopping_before_commit(commit), pytest.raises(StreamingQueryException):
+            run()
+        found = run().select("request_id", "status", "n_train")
+    assert_same_rows(found, [(-1, "no_model", None), (0, "ok", 20), (1, "ok", 40)])
 
 
 def test_a_running_scorer_follows_publications_and_rollbacks(spark, tmp_path):
