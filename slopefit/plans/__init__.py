@@ -9,6 +9,8 @@ from slopefit.plans.diagnostics import (
     moment_matrix,
     step_size_limit,
 )
+from slopefit.plans.explanations import explain_predictions, select_features_and_train
+from slopefit.plans.feedback import train_from_feedback
 from slopefit.plans.full_batch import (
     gd_fit,
     gd_fit_converged,
@@ -53,10 +55,13 @@ from slopefit.plans.scoring import (
     predict_sparse,
     saved_model_scoring,
     score_with_model_in_force,
+    shadow_scoring,
 )
 from slopefit.plans.sparse import sparse_adaptive_fit, sparse_gd_fit, sparse_ridge_fit
 from slopefit.plans.training import (
     fit_transform_holdout,
+    impute_train_and_score,
+    train_and_evaluate,
     train_and_save_model,
     train_from_text_lines,
 )
@@ -79,6 +84,7 @@ __all__ = [
     "error_by_segment",
     "evaluate_late_labels",
     "evaluate_recovery",
+    "explain_predictions",
     "feature_collinearity",
     "feature_drift",
     "feature_scales",
@@ -90,6 +96,7 @@ __all__ = [
     "gd_fit_through_origin",
     "hidden_model_labels",
     "huber_fit",
+    "impute_train_and_score",
     "incremental_refit",
     "influential_rows",
     "learning_curve",
@@ -115,11 +122,15 @@ __all__ = [
     "sampled_gd_fit",
     "saved_model_scoring",
     "score_with_model_in_force",
+    "select_features_and_train",
+    "shadow_scoring",
     "sparse_adaptive_fit",
     "sparse_gd_fit",
     "sparse_ridge_fit",
     "step_size_limit",
+    "train_and_evaluate",
     "train_and_save_model",
+    "train_from_feedback",
     "train_from_text_lines",
     "upsert_predictions",
     "validate_training_rows",

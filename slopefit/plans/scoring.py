@@ -2,6 +2,7 @@
 
 from itertools import count, takewhile
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -9,7 +10,8 @@ from pyspark.sql.types import TimestampType
 from slopefit.functions.checks import all_finite
 from slopefit.functions.dates import utc_day
 from slopefit.functions.vectors import BAD_FEATURE, OK, Features, feature_array, linear_prediction
-from slopefit.ml.catalog import model_in_service, usable_models
+from slopefit.ml.catalog import latest_releases, model_in_service, usable_models
+from slopefit.ml.features import FeatureAssembler
 from slopefit.ml.model import GradientDescentRegressionModel
 from slopefit.operators.joins import lookup_join
 from slopefit.operators.releases import with_release_in_force
@@ -112,3 +114,27 @@ def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the prediction that each request should have received at its time."""
     requests = distinct_requests(spark, data_dir, "pinned_model_id", "requested_at")
     return score_as_requested(requests, read_table(spark, data_dir, "saved_models"))
+
+
+def shadow_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score each request with the newest model and the one before; give the daily shifts.
+
+    The requests are stored with `old_prediction` and `new_prediction` in the table at `output_dir`.
+    """
+    catalog = read_table(spark, data_dir, "saved_models")
+    (new, _), (old, _) = latest_releases(catalog, len(FEATURES), 2)
+    models = [old.setPredictionCol("old_prediction"), new.setPredictionCol("new_prediction")]
+    side_by_side = PipelineModel([FeatureAssembler(inputCols=FEATURES), *models])
+    scored = side_by_side.transform(distinct_requests(spark, data_dir, "requested_at"))
+    table = StoredTable(spark, output_dir or work_folder(spark, "shadow-predictions"))
+    days = table.replace(scored.drop("features")).groupBy(utc_day("requested_at").alias("request_day"))
+    shift = F.col("new_prediction") - F.col("old_prediction")
+    return days.agg(
+        F.lit(old.getModelId()).cast("long").alias("old_model_id"),
+        F.lit(new.getModelId()).cast("long").alias("new_model_id"),
+        F.count("*").alias("n_requests"),
+        F.count(shift).alias("n_scored"),
+        F.avg(shift).alias("mean_shift"),
+        F.avg(F.abs(shift)).alias("mean_abs_shift"),
+        F.max(F.abs(shift)).alias("max_abs_shift"),
+    )

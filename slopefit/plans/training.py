@@ -12,8 +12,18 @@ from slopefit.functions.checks import all_finite, is_finite
 from slopefit.functions.vectors import BAD_FEATURE, BAD_LABEL, feature_array
 from slopefit.ml.estimator import GradientDescentRegression
 from slopefit.ml.features import FeatureAssembler
-from slopefit.ml.model import GradientDescentRegressionModel, TrainingSummary
-from slopefit.plans.inputs import FEATURES, FEATURES_AND_LABEL, TERM_COLUMNS, is_held_out
+from slopefit.ml.imputer import MeanImputer
+from slopefit.ml.model import GradientDescentRegressionModel
+from slopefit.ml.summaries import RegressionSummary, TrainingSummary
+from slopefit.plans.inputs import (
+    FEATURES,
+    FEATURES_AND_LABEL,
+    TERM_COLUMNS,
+    distinct_requests,
+    is_held_out,
+    require_unique_fit,
+    usable_observations,
+)
 from slopefit.sources.files import SharedPath, work_folder
 from slopefit.sources.stored_table import StoredTable
 from slopefit.sources.tables import read_table, report, require_columns, table_path
@@ -138,3 +148,39 @@ def fit_transform_holdout(
     scored = PipelineModel.load(path).transform(observations.where(is_held_out()))
     label = F.when(is_finite("label"), F.col("label")).alias("label")
     return scored.select("obs_id", label, "prediction")
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on earlier observations; give the model's own summary, and its errors on later ones."""
+
+    def errors(summary: TrainingSummary | RegressionSummary) -> tuple:
+        squared = summary.meanSquaredError, summary.rootMeanSquaredError
+        return summary.numInstances, *squared, summary.meanAbsoluteError, summary.r2
+
+    rows = usable_observations(spark, data_dir)
+    model = GradientDescentRegression.converging().fit(rows.where(~is_held_out()))
+    standard_errors = model.summary.coefficientStandardErrors
+    tested = model.evaluate(rows.where(is_held_out()))
+    return report(
+        spark,
+        [
+            ("train", *errors(model.summary), *standard_errors),
+            ("test", *errors(tested), *[None] * len(standard_errors)),
+        ],
+        "row_set string, n bigint, mse double, rmse double, mae double, r2 double, "
+        "se_w0 double, se_w1 double, se_w2 double, se_intercept double",
+    )
+
+
+def impute_train_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save fill values and a model as one chain, whose saved copy then scores every request."""
+    path = output_dir or work_folder(spark, "imputing-chain")
+    labelled = read_table(spark, data_dir, "observations").where(is_finite("label"))
+    stages = [MeanImputer(inputCols=FEATURES), *regression_chain(FEATURES).getStages()]
+    chain = Pipeline(stages=stages).fit(labelled)
+    require_unique_fit(chain.stages[-1].summary.moments)
+    chain.save(path)
+    scored = PipelineModel.load(path).transform(distinct_requests(spark, data_dir))
+    return scored.select("request_id", "n_filled", *FEATURES, "prediction")

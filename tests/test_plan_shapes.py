@@ -7,13 +7,15 @@ import pytest
 from slopefit import GradientDescentRegression, plans
 from slopefit.jobs import JOBS
 from tests.compare import plan_of
-from tests.tables import labelled_arrays, noisy_matrix
+from tests.tables import labelled_arrays, noisy_matrix, observations
+from tests.traffic import measuring_traffic
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "assemble_features",
+        "explain_predictions",
         "hidden_model_labels",
         "minibatch_assign",
         "predict_dense",
@@ -70,3 +72,11 @@ def test_a_fit_reads_its_input_once_however_many_steps_it_makes(spark, solver):
     batch_counts = [2] if solver == "scan" else [1, 2, 3]
     estimator.fit(rows, [{estimator.numBatches: count} for count in batch_counts])
     assert rows_read.value == 50
+
+
+@pytest.mark.parametrize("name", ["bootstrap_intervals", "per_source_scoring", "sampled_gd_fit"])
+def test_observations_are_read_once_and_never_shuffled(spark, make_data, name):
+    data_dir = make_data(observations=observations(*noisy_matrix(10_000)), score_requests=[])
+    with measuring_traffic(spark) as rows:
+        JOBS[name](spark, data_dir).collect()
+    assert 10_000 <= rows["read"] < 10_100 and rows["shuffled"] < 100

@@ -8,9 +8,11 @@ from tests.compare import assert_matches_statement, rows_of
 from tests.tables import ALL_SCHEMAS, at, observation, request, saved_model, write_tables
 
 NEED_A_MODEL = {
+    "explain_predictions",
     "predict_dense",
     "predict_sparse",
     "saved_model_scoring",
+    "shadow_scoring",
     "stream_scoring",
     "warm_start_fit",
 }
