@@ -72,7 +72,8 @@ class _MinimumTree:
 
     def __init__(self, values: np.ndarray):
         self.size = 1 << len(values).bit_length()
-        level = np.pad(values, (0, self.size - len(values))).astype(np.min_scalar_type(values.max()))
+        level = np.zeros(self.size, np.min_scalar_type(values.max()))
+        level[: len(values)] = values
         levels = [level]
         while len(level) > 1:
             level = np.minimum(level[0::2], level[1::2])
@@ -90,7 +91,7 @@ class _MinimumTree:
         return found
 
     def nearest_below(self, start: np.ndarray, bound: np.ndarray, step: int) -> np.ndarray:
-        """The first position from `start`, going by `step` (1 or -1), with a value below `bound`."""
+        """The first position from `start`, by steps of 1 or -1, with a value below `bound`."""
         near_side = int(step < 0)
         node = start + self.size
         while (passed := self.nodes[node] >= bound).any():

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from slopefit.errors import InvalidParams
 from slopefit.llm.components import connected_components
 from slopefit.llm.ngram_order import ordered_sets
-from slopefit.llm.relational import annotate, probably_among, summarize
+from slopefit.llm.relational import annotate, summarize
+from slopefit.operators.joins import probably_among
 from slopefit.sources.files import materialize
 
 _BLOCK_BYTES = 3 << 20
@@ -208,7 +209,8 @@ def near_duplicate_groups(
 
     entries = join.entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
-    rest = materialize(join.candidates_across(entries).join(tried, _PAIR, "left_anti"), "candidates")
+    untried = join.candidates_across(entries).join(tried, _PAIR, "left_anti")
+    rest = materialize(untried, "candidates")
     if not rest.isEmpty():
         components = connected_components(join.verify(rest).select(*_PAIR).union(components))
 

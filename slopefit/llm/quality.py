@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
 from slopefit.functions.hashing import DEFAULT_SEED
-from slopefit.llm.relational import identified_texts, probably_among
+from slopefit.llm.relational import identified_texts
 from slopefit.llm.text_statistics import STATISTICS, text_statistics
+from slopefit.operators.joins import probably_among
 from slopefit.sources.files import materialize
 
 _BLOCK_ROWS = 2048

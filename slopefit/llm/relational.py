@@ -4,17 +4,33 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# A key filter never has more rows than this, of 16 bytes each.
-_FILTER_WORDS = 1 << 19
+from slopefit.operators.joins import probably_among
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def group_count(rows: DataFrame, total: int, per_group: int) -> int:
-    """Into how many groups to deal `total` units: enough to bound each and to use all tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(total / per_group), tasks)
+    """Into how many groups to deal `total` units: enough to bound each, and as many per task."""
+    tasks = _task_count(rows)
+    return tasks * max(math.ceil(total / per_group / tasks), 1)
+
+
+def group_number(key: str, groups: int) -> Column:
+    """Which of so many groups a row's key puts it in."""
+    return F.pmod(F.xxhash64(key), groups).cast("int")
+
+
+def grouped_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an integer column, dealing the groups to the tasks in turn.
+
+    With only a few groups per task, hashing them would give some tasks twice their share.
+    """
+    return rows.repartitionById(_task_count(rows), number).groupBy(number)
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -26,20 +42,6 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return rows.groupBy(*keys, (F.hash(*keys) > 0).alias("_side")).agg(*aggregates).drop("_side")
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in `wanted`, and some others, without shuffling `rows`.
-
-    The keys are hashed into a bitmap of fixed size. As it fills up, more other rows pass.
-    """
-    hashed = F.xxhash64(F.col(key).cast("string"))
-    word = F.pmod(F.shiftright(hashed, 6), _FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    name = f"filter_{uuid4().hex}"
-    bitmap = wanted.groupBy(word.alias(f"{name}_word")).agg(F.bit_or(bit).alias(name))
-    is_set = (word == F.col(f"{name}_word")) & (F.col(name).bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def fetch(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Inner-join a few requests to many wide rows, shuffling hardly more of those than needed."""
     return requests.join(probably_among(rows, requests, key), key)
@@ -66,3 +68,8 @@ def annotate(
 def identified_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` of the documents that have both."""
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
+
+
+def text_key() -> Column:
+    """Tells apart rows that share an id but not their text."""
+    return F.hash(F.col("text").cast("string"))

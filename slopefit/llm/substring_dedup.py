@@ -18,14 +18,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from slopefit.errors import InvalidParams
 from slopefit.llm.fm_index import FMIndex
-from slopefit.llm.relational import annotate, fetch, group_count, identified_texts, summarize
+from slopefit.llm.relational import (
+    annotate,
+    fetch,
+    group_count,
+    group_number,
+    grouped_evenly,
+    identified_texts,
+    summarize,
+    text_key,
+)
 from slopefit.llm.words import (
+    WORD_PATTERN,
     Words,
     gram_hashes,
     ragged_range,
@@ -37,13 +48,6 @@ from slopefit.llm.words import (
 from slopefit.sources.files import materialize
 
 _PASSAGE = ["anchor", "passage"]
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_CLEANED = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("spans", pa.list_(_SPAN))])
-
-
-def _text_key() -> Column:
-    """Tells apart rows that share an id but not their text."""
-    return F.hash(F.col("text").cast("string"))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,7 +83,7 @@ def _cut_batch(texts: pa.RecordBatch, window: int, anchor_words: int) -> pa.Reco
 
 
 def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Where the passages lie whose anchor several documents have. Each is under two windows long."""
+    """Where the passages lie whose anchor several documents have. None is two windows long."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +91,14 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
                 yield _cut_batch(batch[rows], window, anchor_words)
 
     schema = "doc_id long, text_key int, start long, size long, anchor long, passage long"
-    places = materialize(texts.mapInArrow(cut, schema), "passages")
-    anchors = summarize(places, ["anchor"], (F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    return materialize(places.join(anchors.where("shared"), "anchor", "left_semi"), "passages")
+    # This is the largest table and is needed only here. Its cache keeps its lineage.
+    places = texts.mapInArrow(cut, schema).persist(StorageLevel.DISK_ONLY)
+    try:
+        is_shared = (F.min("doc_id") < F.max("doc_id")).alias("shared")
+        anchors = summarize(places, ["anchor"], is_shared).where("shared")
+        return materialize(places.join(anchors, "anchor", "left_semi"), "passages")
+    finally:
+        places.unpersist()
 
 
 def _with_words(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -97,7 +106,7 @@ def _with_words(places: DataFrame, texts: DataFrame) -> DataFrame:
     fields = [name for name in places.columns if name != "doc_id"]
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("places"))
     split = fetch(wanted, texts, "doc_id").select(
-        "doc_id", "places", _text_key().alias("found_key"), words_of("text").alias("words")
+        "doc_id", "places", text_key().alias("found_key"), words_of("text").alias("words")
     )
     found = split.select("*", F.inline("places")).where("found_key = text_key")
     text = F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("size")))
@@ -156,7 +165,7 @@ def repeated_intervals(
     if window < 1 or shard_words < 1:
         raise InvalidParams("window and shard_words must be at least 1")
     texts = identified_texts(documents)
-    whole = texts.withColumns({"text_key": _text_key(), "start": F.lit(0).cast("long")})
+    whole = texts.withColumns({"text_key": text_key(), "start": F.lit(0).cast("long")})
     places = _shared_passages(whole, window, anchor_words=max(window // 3, 1))
     places = _spread_crowded(places, texts, window, most=max(shard_words // (8 * window), 1))
 
@@ -170,8 +179,8 @@ def repeated_intervals(
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
-    sharded = _with_words(distinct, texts).withColumn("shard", F.pmod(F.xxhash64("anchor"), shards))
-    matches = sharded.groupBy("shard").applyInArrow(
+    sharded = _with_words(distinct, texts).withColumn("shard", group_number("anchor", shards))
+    matches = grouped_evenly(sharded, "shard").applyInArrow(
         search, "anchor long, passage long, first_doc long, later boolean, offset long, length long"
     )
     found = places.join(matches, _PASSAGE).where("later = (doc_id > first_doc)")
@@ -180,20 +189,33 @@ def repeated_intervals(
     )
 
 
-def _without(text: bytes, intervals: list[dict] | None) -> dict:
-    """Cut sorted word intervals out of a text, with the white space that follows them."""
-    if not intervals:
-        return {"text": None, "n_words": len(text.split()), "spans": []}
-    spans = [intervals[0]]
-    for interval in intervals[1:]:
-        if interval["start"] > spans[-1]["end"]:
-            spans.append(interval)
-        else:
-            spans[-1]["end"] = max(spans[-1]["end"], interval["end"])
-    offsets = np.append(Words([text]).starts - 1, len(text))
-    cuts = [0, *(offsets[span[side]] for span in spans for side in ("start", "end")), len(text)]
-    kept = b"".join(text[begin:end] for begin, end in zip(cuts[0::2], cuts[1::2]))
-    return {"text": kept, "n_words": len(offsets) - 1, "spans": spans}
+def _disjoint_spans(intervals: DataFrame) -> DataFrame:
+    """Per text, the `spans` that its intervals cover, in order."""
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.expr("CASE WHEN start > coalesce(reached, -1) THEN struct(start, reached) END")
+    texts = intervals.withColumn("reached", reached).groupBy("doc_id", "text_key")
+    opened = F.sort_array(F.collect_list(opening)).alias("opened")
+    texts = texts.agg(opened, F.max("end").alias("end"))
+    # A span ends where the intervals had reached when the next one opened.
+    ends = F.array_append(F.array_compact("opened.reached"), F.col("end"))
+    spans = F.arrays_zip(F.col("opened.start").alias("start"), ends.alias("end"))
+    return texts.select("doc_id", "text_key", spans.alias("spans"))
+
+
+def _without(spans: Column) -> Column:
+    """The text without the words of the spans and the white space after each of them."""
+
+    def kept(words: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.size(words).cast("long"))
+        parts = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
+        return F.array_join(F.flatten(parts), "")
+
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD_PATTERN}\s*"), 0)
+    # Passing the words through a one-element array splits the text once, not once per span.
+    remaining = F.transform(F.array(spaced_words), kept)[0]
+    return F.concat(F.regexp_extract("text", r"^\s*", 0), remaining)
 
 
 def remove_repeated_substrings(
@@ -210,29 +232,15 @@ def remove_repeated_substrings(
     empty and short texts. Columns that bear an output's name are replaced.
     """
 
-    @F.arrow_udf("text binary, n_words long, spans array<struct<start: long, end: long>>")
-    def clean(texts: pa.Array, intervals: pa.Array) -> pa.Array:
-        parts = [
-            pa.array(map(_without, utf8(texts[rows]), intervals[rows].to_pylist()), _CLEANED)
-            for rows in small_slices(texts)
-        ]
-        return pa.chunked_array(parts, _CLEANED).combine_chunks()
-
     def columns(fact: Column) -> dict[str, Column]:
-        cleaned = clean(F.col("text").cast("string"), fact["intervals"])
-        removed = F.aggregate(
-            cleaned["spans"], F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
-        )
+        spans = F.coalesce(fact["spans"], F.array())
+        sizes = F.transform(spans, lambda span: span["end"] - span["start"])
         return {
-            "text": F.coalesce(cleaned["text"].cast("string"), "text"),
-            "n_words": cleaned["n_words"],
-            "n_removed": removed,
-            "removed_spans": cleaned["spans"],
+            "text": F.when(fact.isNull(), F.col("text")).otherwise(_without(fact["spans"])),
+            "n_words": F.size(words_of("text")).cast("long"),
+            "n_removed": F.aggregate(sizes, F.lit(0).cast("long"), lambda total, n: total + n),
+            "removed_spans": spans,
         }
 
-    intervals = repeated_intervals(documents, window, shard_words)
-    per_text = intervals.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("intervals")
-    )
-    keys = {"doc_id": F.col("doc_id"), "text_key": _text_key()}
-    return annotate(documents, per_text, keys, columns)
+    spans = _disjoint_spans(repeated_intervals(documents, window, shard_words))
+    return annotate(documents, spans, {"doc_id": F.col("doc_id"), "text_key": text_key()}, columns)

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slopefit.llm.components import connected_components
-from slopefit.llm.relational import probably_among, summarize
+from slopefit.llm.relational import summarize
 from slopefit.llm.words import Words, small_slices, words_of
+from slopefit.operators.joins import probably_among
 from slopefit.session import configured
 from slopefit.sources.tables import report
 from tests.compare import plan_of
