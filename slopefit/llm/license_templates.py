@@ -79,7 +79,9 @@ _BSD_DISCLAIMER = (
 
 # Titles, standard headers and granting paragraphs, as the licences themselves word them.
 _TEXTS = [
-    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    Template(
+        "Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+    ),
     Template(
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -99,8 +101,8 @@ _TEXTS = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     Template(
         "MPL-2.0",
@@ -108,7 +110,9 @@ _TEXTS = [
         "copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/.",
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
 ]
 
 
@@ -122,9 +126,10 @@ def default_templates() -> list[Template]:
     templates = list(_TEXTS)
     for license_id, cited_as in names.items():
         texts = [notice.format(name) for name in cited_as for notice in _NOTICES]
-        texts.append(f"SPDX-License-Identifier: {license_id}")
+        tag = f"SPDX-License-Identifier: {license_id}"
+        texts.append(tag)
         if license_id in _GNU:
             texts += [form.format(*_GNU[license_id]) for form in _GNU_FORMS]
-            texts += [f"SPDX-License-Identifier: {license_id}-{end}" for end in ("only", "or-later")]
+            texts += [f"{tag}-only", f"{tag}-or-later"]
         templates += [Template(license_id, text) for text in texts]
     return templates

@@ -67,25 +67,38 @@ def _template_vectors(spark: SparkSession, templates: Sequence[Template], n: int
     return materialize(index, "license-templates")
 
 
-def _best_templates(passages: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """Per `passage` the nearest template's `license`, `similarity` and `evidence` (matched length)."""
+def _best_templates(
+    passages: DataFrame, templates: Sequence[Template], threshold: float
+) -> DataFrame:
+    """`passage, similarity, evidence, license` where the nearest template reaches the threshold.
+
+    `evidence` is the length of the part of the template's vector that the passage covers.
+    """
     n = len({template.license for template in templates})
     index = _template_vectors(passages.sparkSession, templates, n)
-    terms = _term_frequencies(passages, "passage").join(index, "term", "left")
+    terms = _term_frequencies(passages, "passage").join(index.drop("postings"), "term", "left")
     # A word that no template has is as telling as the rarest that one has.
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.log1p(F.lit(n))))
-    lengths = terms.groupBy("passage").agg(F.expr("sqrt(sum(value * value)) AS length"))
-    products = terms.select("passage", "value", F.inline("postings"))
-    products = products.groupBy("passage", "template", "license", "norm").agg(
-        F.expr("sum(value * weight) AS product")
+    vectors = terms.groupBy("passage").agg(
+        F.expr("sqrt(sum(value * value)) AS length"),
+        F.expr("sqrt(sum(value * value) FILTER (WHERE idf IS NOT NULL)) AS known_length"),
+        F.expr("collect_list(struct(term, value)) FILTER (WHERE idf IS NOT NULL) AS known"),
+    )
+    # No cosine exceeds the share of a vector that lies in the templates' words.
+    hopeful = vectors.where(F.round(F.col("known_length") / F.col("length"), 9) >= threshold)
+    postings = hopeful.select("passage", "length", F.inline("known")).join(index, "term")
+    products = (
+        postings.select("passage", "length", "value", F.inline("postings"))
+        .groupBy("passage", "length", "template", "license", "norm")
+        .agg(F.expr("sum(value * weight) AS product"))
     )
     match = F.struct(
         F.expr("round(product / length / norm, 9) AS similarity"),
         F.expr("round(product / length, 9) AS evidence"),
         "license",
     )
-    best = summarize(products.join(lengths, "passage"), ["passage"], F.max(match).alias("best"))
-    return best.select("passage", "best.*")
+    best = summarize(products, ["passage"], F.max(match).alias("best")).select("passage", "best.*")
+    return best.where(F.col("similarity") >= threshold)
 
 
 def _repo() -> Column:
@@ -108,8 +121,8 @@ def _own_licenses(files: DataFrame, templates: Sequence[Template], threshold: fl
         F.explode_outer(_passages(is_license_file)).alias("text"),
     ).where("path IS NOT NULL AND (is_license_file OR text IS NOT NULL)")
     passages = materialize(passages.withColumn("passage", F.xxhash64("text")), "notices")
-    distinct = passages.select("passage", "text").dropna().distinct()
-    matches = _best_templates(distinct, templates).where(F.col("similarity") >= threshold)
+    distinct = passages.select("passage", "text").dropna().dropDuplicates(["passage"])
+    matches = _best_templates(distinct, templates, threshold)
     found = F.struct(
         "evidence", F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), "similarity"
     )

@@ -35,10 +35,12 @@ def test_every_template_has_a_cue_and_finds_itself(spark):
 
 
 def test_headers_are_recognized_through_comment_marks_and_rewording(spark):
-    wrapped = re.sub(r"(.{60}\S*) ", r"\1\n * ", longest_text("BSD-3-Clause").replace(". ", ".\n *\n * "))
+    paragraphs = longest_text("BSD-3-Clause").replace(". ", ".\n *\n * ")
+    wrapped = re.sub(r"(.{60}\S*) ", r"\1\n * ", paragraphs)
+    bsd = f"/* Copyright 2020 Nobody.\n * All rights reserved.\n *\n * {wrapped} */"
     gpl = longest_text("GPL-2.0").replace("This program", "Frobnicator")
     cases = {
-        f"/* Copyright 2020 Nobody.\n * All rights reserved.\n *\n * {wrapped} */\nint x;": "BSD-3-Clause",
+        f"{bsd}\nint x;": "BSD-3-Clause",
         f"#!/bin/sh\n# {gpl}\n\nexit 0": "GPL-2.0",
         "x = 1\n// SPDX-License-Identifier: LGPL-2.1-only\ny = 2": "LGPL-2.1",
         "A poem. This work is licenced under CC BY-SA 4.0. The end.": "CC-BY-SA-4.0",
@@ -70,10 +72,14 @@ def test_the_nearest_licence_file_is_inherited(spark):
     wordings = {MIT: "MIT", APACHE: "Apache-2.0", "Ask us first.": UNRECOGNIZED}
 
     def place() -> tuple:
-        return rng.choice(["big"] * 4 + ["x", "y"]), *rng.choices(["a", "ab", "b"], k=rng.randrange(5))
+        return rng.choice(["big"] * 4 + ["x", "y"]), *rng.choices(
+            ["a", "ab", "b"], k=rng.randrange(5)
+        )
 
     declared = {place(): rng.choice(list(wordings)) for _ in range(30)}
-    rows = [(repo, "/".join([*dirs, "LICENSE.md"]), text) for (repo, *dirs), text in declared.items()]
+    rows = [
+        (repo, "/".join([*dirs, "LICENSE.md"]), text) for (repo, *dirs), text in declared.items()
+    ]
     expected = []
     for number in range(300):
         where, own = place(), number % 10 == 0
@@ -90,7 +96,9 @@ def test_the_nearest_licence_file_is_inherited(spark):
 def test_the_licence_lines_of_the_provided_documents_are_found(spark, sample_dir):
     documents = read_table(spark, sample_dir, "documents")
     found = scan_licenses(documents.selectExpr("source AS repo", "string(doc_id) AS path", "text"))
-    marks = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
+    marks = {
+        "MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"
+    }
     marks["All rights reserved"] = "LicenseRef-All-Rights-Reserved"
     rows = found.collect()
     assert {row.license for row in rows} == {None, *marks.values()}
