@@ -1,13 +1,16 @@
 """Near duplicates among embeddings: sign hashing, exact cosines and connected components.
 
-Each table hashes a vector to the signs of its products with random hyperplanes (Charikar, 2002).
-The vectors of a bucket are compared by a matrix product. A large bucket is cut into tiles, so its
-work spreads over the cluster. A pair counts only in the first table in which it collides. Tiles
+Each table hashes a vector to the signs of its products with random hyperplanes (Charikar, 2002). A
+large bucket is cut into tiles, so its work spreads over the cluster, and a pair counts only in the
+first table in which it collides.
+
+The tables hold short sketches of further signs instead of the vectors. A vector follows only to the
+tiles in which its sketch has a likely partner, where a matrix product gives the exact cosines. Tiles
 emit a count and a spanning link per vector, never their pairs.
 """
 
 import math
-from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +21,18 @@ from xxhash import xxh3_128_digest
 from slopefit.errors import InvalidParams
 from slopefit.functions.hashing import DEFAULT_SEED
 from slopefit.llm.components import connected_components
-from slopefit.llm.relational import annotate, summarize
+from slopefit.llm.relational import annotate, fetch, summarize
 from slopefit.sources.files import materialize
 
 # Comparing a vector with this many others costs about as much as shuffling it once more.
 _BUCKET_ROWS = 256
 _BUCKET = ["table", "width", "code"]
+_TILE = [*_BUCKET, "low", "high"]
+
+_SKETCH_BITS = 192
+
+# This share of the permitted misses is left to the sketches, and the rest to the tables.
+_SKETCH_SHARE = 0.1
 
 
 def table_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -33,8 +42,15 @@ def table_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int,
     return max(math.ceil(math.log(miss_rate) / math.log1p(-collision)), 2), bits
 
 
+def sketch_tolerance(threshold: float, miss_rate: float) -> int:
+    """The number of differing signs that a pair at the threshold exceeds only with `miss_rate`."""
+    n, flip = _SKETCH_BITS, math.acos(threshold) / math.pi
+    chances = (math.comb(n, k) * flip**k * (1 - flip) ** (n - k) for k in range(n, 0, -1))
+    return sum(tail > miss_rate for tail in accumulate(chances))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one width as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one width as doubles, scaled by powers of two so that no square overflows."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     matrix = values.reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -46,16 +62,45 @@ def _fingerprint(vector: pa.ListScalar) -> bytes | None:
     return xxh3_128_digest(values) if values.any() and np.isfinite(values).all() else None
 
 
-def _sign_codes(vectors: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
+def _signs(vectors: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
+    """Each vector's `codes`, one per table, and its `sketch`."""
     widths = vectors.value_lengths().to_numpy()
-    codes = np.empty((len(vectors), tables), np.int32)
+    signs = np.empty((len(vectors), _SKETCH_BITS + tables * bits), bool)
     for width in np.unique(widths):
-        rows = np.flatnonzero(widths == width)
-        matrix = _matrix(vectors.take(rows))
-        for table in range(tables):
-            planes = np.random.default_rng([seed, table]).standard_normal((width, bits))
-            codes[rows, table] = (matrix @ planes > 0) @ (1 << np.arange(bits))
-    return pa.array(list(codes), pa.list_(pa.int32()))
+        planes = np.random.default_rng(seed).standard_normal((width, signs.shape[1]))
+        alike = np.flatnonzero(widths == width)
+        for rows in np.array_split(alike, math.ceil(len(alike) / 1000)):
+            signs[rows] = _matrix(vectors.take(rows)) @ planes > 0
+    codes = signs[:, _SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits, dtype="i4"))
+    sketches = map(bytes, np.packbits(signs[:, :_SKETCH_BITS], axis=1))
+    fields = pa.array(list(codes), pa.list_(pa.int32())), pa.array(sketches, pa.binary())
+    return pa.StructArray.from_arrays(fields, ["codes", "sketch"])
+
+
+def _new_pairs(tile: pa.Table, points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tile's pairs of rows whose points have at least this cosine and met in no earlier table.
+
+    A tile compares chunk `low` of its bucket with chunk `high`, which may be the same one.
+    """
+    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    rows, columns = (np.flatnonzero(tile["chunk"].to_numpy() == chunk) for chunk in (low, high))
+    norms = np.linalg.norm(points, axis=1)
+    near = points[rows] @ points[columns].T / np.outer(norms[rows], norms[columns]) >= least
+    at_row, at_column = np.nonzero(np.triu(near, 1) if low == high else near)
+    one, other = rows[at_row], columns[at_column]
+    codes = tile["earlier_codes"].combine_chunks().flatten().to_numpy().reshape(len(tile), table)
+    for earlier in codes.T:
+        new = earlier[one] != earlier[other]
+        one, other = one[new], other[new]
+    return one, other
+
+
+def _screen_tile(tile: pa.Table, tolerance: int) -> pa.Table:
+    """The rows of a tile whose sketch differs from another's in at most `tolerance` signs."""
+    packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8)
+    signs = np.unpackbits(packed).reshape(len(tile), -1) - np.float32(0.5)
+    pairs = _new_pairs(tile, signs, 1 - (2 * tolerance + 1) / _SKETCH_BITS)
+    return tile.drop_columns("sketch").take(np.flatnonzero(np.bincount(np.concatenate(pairs))))
 
 
 def _local_roots(one: np.ndarray, other: np.ndarray, n: int) -> np.ndarray:
@@ -69,61 +114,59 @@ def _local_roots(one: np.ndarray, other: np.ndarray, n: int) -> np.ndarray:
     return roots
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare two chunks of a bucket, or one with itself: each linked vector's links and root."""
+def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Each linked vector's links within a tile, and the smallest id that it reaches there."""
     tile = tile.sort_by("vec_id")
-    ids, copies, chunks = (tile[name].to_numpy() for name in ("vec_id", "copies", "chunk"))
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    matrix = _matrix(tile["vector"].combine_chunks())
-    norms = np.linalg.norm(matrix, axis=1)
-    rows, columns = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
-    linked = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns]) >= threshold
-    at_row, at_column = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    one, other = rows[at_row], columns[at_column]
-
-    codes = tile["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    for earlier in codes.T[:table]:
-        new = earlier[one] != earlier[other]
-        one, other = one[new], other[new]
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+    one, other = _new_pairs(tile, _matrix(tile["vector"].combine_chunks()), threshold)
     links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(ids))
     roots = ids[_local_roots(one, other, len(ids))]
     found = pa.table({"vec_id": ids, "n_links": links.astype(np.int64), "root": roots})
     return found.filter(pa.array(links > 0))
 
 
-def _links(
-    distinct: DataFrame, threshold: float, miss_rate: float, tile_rows: int, seed: int
-) -> DataFrame:
-    """`vec_id, n_links, root` from every tile in which a vector has links."""
-    tables, bits = table_shape(distinct.count(), threshold, miss_rate)
-
-    @F.arrow_udf("array<int>")
-    def sign_codes(vectors: pa.Array) -> pa.Array:
-        return _sign_codes(vectors, tables, bits, seed)
+def _tiles(distinct: DataFrame, tables: int, bits: int, tile_rows: int, seed: int) -> DataFrame:
+    """Each vector's sketch in every tile of its bucket in every table."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+    @F.arrow_udf("codes array<int>, sketch binary")
+    def signs(vectors: pa.Array) -> pa.Array:
+        return _signs(vectors, tables, bits, seed)
 
-    hashed = distinct.withColumns({"codes": sign_codes("vector"), "width": F.size("vector")})
-    hashed = materialize(hashed.drop("fingerprint"), "sign-codes")
-    entries = hashed.select("*", F.posexplode("codes").alias("table", "code"))
-    sizes = summarize(entries, _BUCKET, F.ceil(F.count("*") / tile_rows).alias("chunks"))
-    # Only ids meet the list of large buckets, so vectors are shuffled per table just once.
-    crowded = entries.select("vec_id", *_BUCKET).join(sizes.where("chunks > 1"), _BUCKET)
-    crowded = crowded.groupBy("vec_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("table", "chunks"))).alias("chunks")
-    )
-    tiles = (
-        hashed.join(crowded, "vec_id", "left")
+    hashed = distinct.select("vec_id", F.size("vector").alias("width"), signs("vector").alias("of"))
+    entries = (
+        materialize(hashed.select("vec_id", "width", "of.*"), "signs")
         .select("*", F.posexplode("codes").alias("table", "code"))
-        .withColumn("chunks", F.coalesce(F.try_element_at("chunks", "table"), F.lit(1)))
+        .withColumn("earlier_codes", F.slice("codes", 1, F.col("table")))
+    )
+    sizes = summarize(entries, _BUCKET, F.ceil(F.count("*") / tile_rows).alias("chunks"))
+    return (
+        entries.join(materialize(sizes.where("chunks > 1"), "large-buckets"), _BUCKET, "left")
+        .fillna({"chunks": 1})
         .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .drop("chunks", "partner")
-        .groupBy(*_BUCKET, "low", "high")
+        .select(*_TILE, "vec_id", "chunk", "earlier_codes", "sketch")
     )
-    return materialize(tiles.applyInArrow(compare, "vec_id long, n_links long, root long"), "links")
+
+
+def _links(
+    distinct: DataFrame, threshold: float, miss_rate: float, tile_rows: int, seed: int
+) -> DataFrame:
+    """`vec_id, n_links, root` from every tile in which a vector has links."""
+    tables, bits = table_shape(distinct.count(), threshold, (1 - _SKETCH_SHARE) * miss_rate)
+    tolerance = sketch_tolerance(threshold, _SKETCH_SHARE * miss_rate)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, tolerance)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, threshold)
+
+    tiles = _tiles(distinct, tables, bits, tile_rows, seed)
+    likely = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("sketch").schema)
+    filled = fetch(materialize(likely, "candidates"), distinct.drop("fingerprint"), "vec_id")
+    links = filled.groupBy(*_TILE).applyInArrow(verify, "vec_id long, n_links long, root long")
+    return materialize(links, "links")
 
 
 def near_duplicate_vectors(

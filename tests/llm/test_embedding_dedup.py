@@ -48,6 +48,15 @@ def test_the_miss_rate_holds_at_every_size(count):
     assert (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables <= 1e-4
 
 
+def test_pairs_just_above_the_threshold_are_found_among_many(spark):
+    rng = np.random.default_rng(1)
+    points = [point / np.linalg.norm(point) for point in rng.standard_normal((10_000, 48))]
+    points += [turned(rng, point, 0.950001) for point in points]
+    found = near_duplicate_vectors(vectors(spark, enumerate(np.array(points).tolist())))
+    assert found.where("n_links = 1 AND component_id = vec_id - 10000").count() >= 9995
+    assert found.where("n_links > 1").count() == 0
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
