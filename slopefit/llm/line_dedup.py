@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
-from slopefit.llm.relational import annotate
+from slopefit.llm.relational import annotate, text_key
 from slopefit.sources.files import materialize
 
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -19,12 +19,11 @@ def _line_hash(line: Column) -> Column:
 
 
 def _hashed_lines(documents: DataFrame, site: str) -> DataFrame:
-    lines = documents.where("doc_id IS NOT NULL").select(
-        "doc_id",
-        F.col(site).cast("string").alias("site"),
-        F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"),
+    texts = documents.where("doc_id IS NOT NULL").select(
+        "doc_id", "text", text_key().alias("text_key"), F.col(site).cast("string").alias("site")
     )
-    hashed = lines.select("doc_id", "site", _line_hash(F.col("line")).alias("line_hash"))
+    lines = texts.select("*", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    hashed = lines.withColumn("line_hash", _line_hash(F.col("line"))).drop("text", "line")
     return materialize(hashed, "lines").where("line_hash IS NOT NULL")
 
 
@@ -79,20 +78,22 @@ def remove_boilerplate_lines(
     found = lines.join(_widespread(lines, min_sites, precision), "line_hash")
     if keep_first:
         found = found.where("doc_id > first_doc")
-    per_document = found.groupBy("doc_id").agg(F.collect_set(F.hex("line_hash")).alias("hashes"))
+    per_text = found.groupBy("doc_id", "text_key").agg(F.collect_set("number").alias("numbers"))
 
     def columns(fact: Column) -> dict[str, Column]:
         every = F.split(F.nullif("text", F.lit("")), "\n")
 
-        def stays(line: Column) -> Column:
-            is_listed = F.array_contains(fact["hashes"], F.hex(_line_hash(line)))
-            return ~F.coalesce(is_listed, F.lit(False))
+        def remaining_text(split: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), fact["numbers"])
+            return F.array_join(F.transform(kept, lambda number: split[number]), "\n")
 
-        kept = F.when(fact.isNotNull(), F.filter(every, stays))
+        # Passing the lines through a one-element array splits the text once, not once per line.
+        remaining = F.when(fact.isNotNull(), F.transform(F.array(every), remaining_text)[0])
         return {
-            "text": F.coalesce(F.array_join(kept, "\n"), "text"),
+            "text": F.coalesce(remaining, "text"),
             "n_lines": F.zeroifnull(F.array_size(every)).cast("long"),
-            "n_removed": F.zeroifnull(F.array_size(every) - F.array_size(kept)).cast("long"),
+            "n_removed": F.zeroifnull(F.array_size(fact["numbers"])).cast("long"),
         }
 
-    return annotate(documents, per_document, {"doc_id": F.col("doc_id")}, columns)
+    keys = {"doc_id": F.col("doc_id"), "text_key": text_key()}
+    return annotate(documents, per_text, keys, columns)

@@ -30,7 +30,9 @@ def test_a_coarse_sketch_still_decides_exactly(spark):
 
 def test_spread_counts_and_frequency_does_not(spark):
     rows = [(i, "big", f"house style\nstory {i}") for i in range(200)]
-    rows += [(200 + i, f"small{i}", f"Accept cookies\nnote {i}\n  Accept cookies\r") for i in range(3)]
+    rows += [
+        (200 + i, f"small{i}", f"Accept cookies\nnote {i}\n  Accept cookies\r") for i in range(3)
+    ]
     found = remove_boilerplate_lines(pages(spark, rows), min_sites=3).select(*RESULT)
     expected = [(i, text, 2, 0) for i, _, text in rows[:200]]
     assert_same_rows(found, expected + [(200 + i, f"note {i}", 3, 2) for i in range(3)])
@@ -44,7 +46,9 @@ def test_the_first_document_may_keep_a_line(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long_text = "\n".join(f"line {i}" for i in range(50_000))
-    rows = [(1, "a", "menu\n\nalone\n"), (1, "a", "menu\n\nalone\n"), (2, "b", f"{long_text}\n\nmenu")]
+    rows = [
+        (1, "a", "menu\n\nalone\n"), (1, "a", "menu\n\nalone\n"), (2, "b", f"{long_text}\n\nmenu")
+    ]
     rows += [(3, None, "alone\nmenu"), (4, "c", None), (5, "d", ""), (None, "e", "menu\nalone")]
     result = remove_boilerplate_lines(with_clashes(pages(spark, rows), *RESULT[2:]), min_sites=2)
     assert_others_untouched(result)
@@ -55,3 +59,10 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table(spark):
     assert remove_boilerplate_lines(pages(spark, [])).select(*RESULT).collect() == []
+
+
+def test_rows_that_share_an_id_are_each_cleaned_however_much_they_lose(spark):
+    flood = "\n".join(f"line {i}" for i in range(100_000))
+    rows = [(1, "a", f"first\n{flood}"), (1, "b", f"{flood}\nlast")]
+    found = remove_boilerplate_lines(pages(spark, rows), min_sites=2).select(*RESULT)
+    assert_same_rows(found, [(1, text, 100_001, 100_000) for text in ("first", "last")])
