@@ -24,11 +24,10 @@ _FRAME_WORDS = frozenset(
 _OTHER_ARTICLES = frozenset("aside comment comments related replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 _CONTAINERS = frozenset("article center div form html main section td".split())
-_NOT_PROSE = _CONTAINERS | {"h1"}
 _WORD = re.compile(r"[a-z0-9]+")
 
-# A text that is the same on this many pages belongs to the template. The page at hand counts twice
-# if the wrapper was inferred from it too.
+# Texts belong to the template if each of them comes back on this many pages, on average. The page
+# at hand counts twice if the wrapper was inferred from it too.
 _TEMPLATE_PAGES = 4
 # Near the headline, or inside an article element, this share of the longest body is enough.
 _ENOUGH = 0.25
@@ -54,11 +53,17 @@ class _Part:
     def has(self, *tags: str) -> bool:
         return self.tag in tags or any(child.has(*tags) for child in self.children)
 
+    def is_container(self) -> bool:
+        """Repeated boxes of bare text are paragraphs rather than containers."""
+        is_paragraph = self.term.repeated and [term.label for term in self.term.body] == [TEXT]
+        return self.tag in _CONTAINERS and not is_paragraph
+
     def prose(self) -> float:
-        """The text outside links that isn't in a container further down."""
+        """The text outside links that is neither a headline nor in a container further down."""
         if self.tag == TEXT:
             return self.chars - self.link_chars
-        return sum(child.prose() for child in self.children if child.tag not in _NOT_PROSE)
+        inner = (child for child in self.children if child.tag != "h1" and not child.is_container())
+        return sum(child.prose() for child in inner)
 
 
 def _with_children(term: Term, children: list[_Part | None]) -> _Part | None:
@@ -99,15 +104,29 @@ def _without_frame(part: _Part, enclosing_chars: float, in_article: bool = False
     return _with_children(part.term, kept)
 
 
-def _without_template(part: _Part) -> _Part | None:
-    if part.tag == TEXT:
-        return part if part.term.digest is None or part.term.pages < _TEMPLATE_PAGES else None
-    return _with_children(part.term, [_without_template(child) for child in part.children])
+def _without_template(part: _Part, site_pages: int, articles: float) -> _Part | None:
+    """Leave out the slots that hold few different texts, although the site has many `articles`."""
+
+    def belongs_to_template(slot: Term) -> bool:
+        # A plain paragraph or heading that few pages have may just be that of a copied article.
+        is_plain = part.term.label == part.tag and part.tag not in _CONTAINERS
+        if is_plain and 2 * slot.pages <= site_pages:
+            return False
+        chances = slot.pages if slot.variety() == 1 else min(slot.pages, articles)
+        return _TEMPLATE_PAGES * slot.variety() <= chances
+
+    def keep(child: _Part) -> _Part | None:
+        if child.tag == TEXT:
+            return None if belongs_to_template(child.term) else child
+        return _without_template(child, site_pages, articles)
+
+    return _with_children(part.term, list(map(keep, part.children)))
 
 
 def _varying(page: _Part) -> _Part:
-    """The page without constant texts, unless the site only has copies of one article."""
-    slots = _without_template(page)
+    """The page without the template's texts, unless the site only has copies of one article."""
+    longest = max((path[-1] for path in page.paths() if path[-1].tag == TEXT), key=_Part.prose)
+    slots = _without_template(page, page.term.pages, articles=longest.term.variety())
     if not slots or page.has("article") and not slots.has("article"):
         return page
     return slots
@@ -116,7 +135,7 @@ def _varying(page: _Part) -> _Part:
 def _body_length(path: tuple[_Part, ...]) -> float:
     """The prose in one instance of a container, so that many comments don't add up."""
     container = path[-1]
-    if container.tag not in _CONTAINERS:
+    if not container.is_container():
         return -1
     return container.prose() * container.term.pages / container.term.instances
 

@@ -1,8 +1,8 @@
 """The main text of web pages, by a wrapper that is inferred for each host from all of its pages.
 
-No task sees all pages of a host. Each first merges its pages that have the same shape. The shapes of
-a host are then aligned in salted groups, and last the few results of those. All merges stream, and
-follow the shapes' hashes, so a wrapper doesn't depend on how the pages were partitioned.
+No task sees all pages of a host. Each first merges its pages that have the same shape. The shapes
+of a host are then aligned in salted groups, and last the few results of those. All merges stream,
+and follow the shapes' hashes, so a wrapper doesn't depend on how the pages were partitioned.
 """
 
 from collections.abc import Iterable, Iterator

@@ -3,9 +3,8 @@
 import re
 from html import unescape
 from itertools import groupby
-from zlib import crc32
 
-from slopefit.llm.wrappers import TEXT, Term, repetition
+from slopefit.llm.wrappers import TEXT, Term, alike, repetition, text_term
 
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -30,7 +29,9 @@ _BLOCKS = HEADINGS | frozenset(
 _LINE_BREAKS = frozenset({"br", "hr"})
 # Inline elements whose content isn't running text.
 _CONTROLS = frozenset({"audio", "button", "canvas", "object", "select", "svg", "video"})
-# A run of these is a list on any site, so it is folded without waiting for a mismatch.
+# Names of inline elements whose content isn't either.
+_ASIDES = frozenset({"ad", "ads", "advert", "advertisement", "hidden", "sponsored"})
+# A run of these, or of like boxes of one class, is a list even before any page mismatches it.
 _LIST_ITEMS = frozenset({TEXT, "li", "p", "tr"})
 # Start tags that end open elements: which ones they end, and within which others.
 _IMPLIED_ENDS = {
@@ -89,7 +90,7 @@ class _Reader:
                 self.muted_by.pop()
         elif tag in _CONTROLS and not attributes.endswith("/") or self.muted_by[-1:] == [tag]:
             self.muted_by.append(tag)
-        elif tag == "span" and "hidden" in _names(attributes):
+        elif tag in ("ins", "span") and not _ASIDES.isdisjoint(_names(attributes)):
             self.muted_by.append(tag)
 
     def end_block(self) -> None:
@@ -98,8 +99,7 @@ class _Reader:
             return
         if block := " ".join("".join(self.pieces).split()):
             number = (len(self.blocks),) if self.numbered else ()
-            links = min(self.link_chars, len(block))
-            self.open[-1][2].append(Term(TEXT, (), len(block), links, crc32(block.encode()), number))
+            self.open[-1][2].append(text_term(block, self.link_chars, number))
             self.blocks.append(block)
         self.pieces, self.link_chars = [], 0
 
@@ -136,8 +136,10 @@ def _element(label: str, children: list[Term]) -> Term:
     if len(children) == 1:
         return Term(label, tuple(children))
     body = []
-    for kind, run in groupby(children, lambda child: child.label):
-        body += [repetition(list(run))] if tag_of(kind) in _LIST_ITEMS else run
+    for kind, equal in groupby(children, lambda child: child.label):
+        run = list(equal)
+        is_list = tag_of(kind) in _LIST_ITEMS or kind != tag_of(kind) and alike(run[1:], run[:-1])
+        body += [repetition(run)] if is_list else run
     return Term(label, tuple(body))
 
 

@@ -13,10 +13,13 @@ from itertools import batched
 from operator import add
 from typing import NamedTuple
 
+from xxhash import xxh32_intdigest
+
 TEXT = "#text"
 GROUP = "#group"
 
 _LONGEST_SQUARE = 4
+_DIGESTS = 16
 
 # What a pair of elements is worth to an alignment if they share nothing but their label.
 _SAME_LABEL = 0.1
@@ -31,21 +34,33 @@ class Term(NamedTuple):
     """A block of text, an element with its `body`, or a group of consecutive terms.
 
     A term also sums up what has matched it: on how many `pages` and in how many `instances`, and
-    for a text its `chars` and `link_chars`. `digest` is the hash of a text that was always the
-    same, and None for a slot. `blocks` numbers the texts of the page at hand that stand here.
+    for a text its `chars`, its `link_chars` and the least few hashes of its values, `digests`.
+    `blocks` numbers the texts of the page at hand that stand here.
     """
 
     label: str
     body: tuple["Term", ...] = ()
     chars: int = 0
     link_chars: int = 0
-    digest: int | None = None
+    digests: tuple[int, ...] = ()
     blocks: tuple[int, ...] = ()
     pages: int = 1
     instances: int = 1
     optional: bool = False
     repeated: bool = False
 
+    def variety(self) -> float:
+        """The number of different texts that have stood here; an estimate if there are many."""
+        if len(self.digests) < _DIGESTS:
+            return len(self.digests)
+        return (_DIGESTS - 1) * 2**32 / self.digests[-1]
+
+
+def text_term(text: str, link_chars: int, blocks: tuple[int, ...]) -> Term:
+    """The term for one block of text."""
+    digest = xxh32_intdigest(text.encode())
+    return Term(TEXT, (), len(text), min(link_chars, len(text)), (digest,), blocks)
+
 
 def _labels(terms: Sequence[Term]) -> list[str]:
     return [term.label for term in terms]
@@ -62,7 +77,8 @@ def _likeness(one: Term, other: Term) -> float:
     return max((len(ours & theirs) / len(ours | theirs) + begin_alike) / 2, _SAME_LABEL)
 
 
-def _alike(ours: Sequence[Term], theirs: Sequence[Term]) -> bool:
+def alike(ours: Sequence[Term], theirs: Sequence[Term]) -> bool:
+    """Whether two runs of terms could be instances of one group."""
     return len(ours) == len(theirs) and all(_likeness(*pair) > 0.5 for pair in zip(ours, theirs))
 
 
@@ -143,7 +159,7 @@ def _fold_squares(columns: list[_Column], period: int) -> Iterator[_Column]:
     terms, at = [column.term for column in columns], 0
     while at < len(terms):
         end = at + period
-        while _alike(terms[at : at + period], terms[end : end + period]):
+        while alike(terms[at : at + period], terms[end : end + period]):
             end += period
         if end == at + period:
             end = at + 1
@@ -159,7 +175,7 @@ def _fold_squares(columns: list[_Column], period: int) -> Iterator[_Column]:
 
 def _align(left: Sequence[Term], right: Sequence[Term], count_pages: _Count) -> tuple[Term, ...]:
     labels = _labels(left)
-    if labels == _labels(right) and (len(set(labels)) == len(labels) or _alike(left, right)):
+    if labels == _labels(right) and (len(set(labels)) == len(labels) or alike(left, right)):
         return tuple([generalize(one, other, count_pages) for one, other in zip(left, right)])
     left, right = _regroup(left, right), _regroup(right, left)
     matcher = _best_matches if len(left) * len(right) <= _LARGEST_TABLE else _greedy_matches
@@ -182,7 +198,7 @@ def generalize(one: Term, other: Term, count_pages: _Count = add) -> Term:
         _align(one.body, other.body, count_pages) if one.body or other.body else (),
         one.chars + other.chars,
         one.link_chars + other.link_chars,
-        one.digest if one.digest == other.digest else None,
+        tuple(sorted({*one.digests, *other.digests})[:_DIGESTS]),
         one.blocks + other.blocks,
         count_pages(one.pages, other.pages),
         one.instances + other.instances,
@@ -213,7 +229,7 @@ def most_common_part(wrapper: Term, max_terms: int) -> Term:
 def pattern(term: Term) -> str:
     """The expression in readable form, with `#fixed` for a constant text and `#slot` otherwise."""
     if term.label == TEXT:
-        inner = "#slot" if term.digest is None else "#fixed"
+        inner = "#slot" if len(term.digests) > 1 else "#fixed"
     else:
         inner = "".join(map(pattern, term.body))
         inner = inner if term.label.startswith(GROUP) else f"<{term.label}>{inner}</>"
@@ -230,7 +246,7 @@ def from_json(text: str) -> Term:
     """The inverse of `to_json`."""
 
     def build(fields: list) -> Term:
-        term = Term(*fields)
-        return term._replace(body=tuple(map(build, term.body)), blocks=tuple(term.blocks))
+        term = Term(*(tuple(field) if isinstance(field, list) else field for field in fields))
+        return term._replace(body=tuple(map(build, term.body)))
 
     return build(json.loads(text))

@@ -19,18 +19,29 @@ from tests.llm.corpora import assert_others_untouched, made_up_words, with_clash
 LAYOUTS = {
     "semantic": (
         "<header><h1>The Site</h1><nav>{menu}</nav></header>{maybe_notice}<main><article>"
-        "<header><h1>{title}</h1></header>{start}<aside>{advert}</aside>{end}<footer>{menu}</footer>"
-        "</article><section id=comments>{comments}</section></main><footer>{advert}</footer>"
+        "<header><h1>{title}</h1></header>{start}<aside>{advert}</aside>{end}"
+        "<footer>{menu}</footer></article><section id=comments>{comments}</section></main>"
+        "<footer>{advert}</footer>"
     ),
     "named": (
         "<form id=page><div id=header>{menu}</div><div class='wrap has-sidebar'><div class=post>"
-        "<h1>{title}</h1><div class=entry>{start}<div class='ad-slot'>{advert}</div>{end}</div></div>"
-        "<div class=sidebar><p>{advert}</div></div><div class=comment-list>{comments}</div></form>"
+        "<h1>{title}</h1><div class=entry>{start}<div class='ad-slot'>{advert}</div>{end}</div>"
+        "</div><div class=sidebar><p>{advert}</div></div><div class=comment-list>{comments}</div>"
+        "</form>"
     ),
     "opaque": (
-        "<div class=qa>{menu}</div>{maybe_notice}<div class=qb><div class=qc><h1>{title}</h1>{start}"
-        "<div class=qd>Sign up for our letter today</div>{end}<div class=qe><h4>More</h4>{menu}</div>"
-        "</div><div class=qf><p>{advert}</p></div></div><div class=qg>{comments}</div>"
+        "<div class=qa>{menu}</div>{maybe_notice}<div class=qb><div class=qc><h1>{title}</h1>"
+        "{start}<div class=qd>Sign up for our letter today</div><p class=qx>{slogan}</p>{end}"
+        "<div class=qe><h4>More</h4>{menu}</div></div><div class=qf><p>{advert}</p></div></div>"
+        "<div class=qg>{comments}</div>"
+    ),
+    "boxes": (
+        "<div class=ka>{menu}</div><div class=kb><div class=kc>{title}</div>{boxes}</div>"
+        "<div class=kd>{comments}</div><div class=ke>{advert} {advert} {advert} {advert}</div>"
+    ),
+    "sections": (
+        "<div class=ka>{menu}</div><h1>{title}</h1><div class=kb><section>{start}</section>"
+        "<span class=ad>{advert}</span><section>{end}</section></div><div class=kd>{comments}</div>"
     ),
     "numbered": (
         "<div class=c1>{menu}</div><div class=c2>{advert}</div><div class=c3><h1>{title}</h1>"
@@ -62,7 +73,7 @@ def site(layout: str, count: int) -> list[tuple[str, str, str]]:
         marked = [f"<{tag}>{escape(text)}</{tag}>" for tag, text in blocks]
         marked = [f"<ul>{block}</ul>" if block.startswith("<li") else block for block in marked]
         links = "".join(f"<li><a href=/x>{words(1, 2)}</a>" for _ in range(rng.randint(3, 6)))
-        remarks = [f"<div><div>{words(1, 1)}</div><p>{words(5, 50)}</div>" for _ in range(rng.randrange(9))]
+        remarks = [(words(1, 1), words(5, 50)) for _ in range(rng.randrange(9))]
         html = LAYOUTS[layout].format(
             title=title,
             start="".join(marked[:2]),
@@ -70,7 +81,9 @@ def site(layout: str, count: int) -> list[tuple[str, str, str]]:
             menu=f"<ul>{links}</ul>",
             advert=words(5, 15),
             maybe_notice="<div><p>We use cookies, as everybody does.</div>" * rng.randrange(2),
-            comments="".join(remarks),
+            slogan=rng.choice(["Buy more soap", "Visit the coast", "Try our tea"]),
+            boxes="".join(f"<div class=kc>{escape(text)}</div>" for _, text in blocks),
+            comments="".join(f"<div><div>{name}</div><p>{text}</div>" for name, text in remarks),
         )
         return html, "\n".join([title, *(text for _, text in blocks)])
 
@@ -110,7 +123,9 @@ def as_regex(term: Term) -> str:
 
 def _elements(inner: st.SearchStrategy[str]) -> st.SearchStrategy[str]:
     tags = st.sampled_from(["div", "section", "figure"])
-    return st.lists(st.builds("<{0}>{1}</{0}>".format, tags, inner), min_size=1, max_size=5).map("".join)
+    return st.lists(
+        st.builds("<{0}>{1}</{0}>".format, tags, inner), min_size=1, max_size=5
+    ).map("".join)
 
 
 @settings(deadline=None, max_examples=200)
@@ -158,6 +173,14 @@ def test_telling_markup_needs_no_second_page(layout):
         assert main_text(html) == article
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_much_copied_article_is_not_taken_for_template(layout):
+    rows = site(layout, 60)
+    rows += [max(rows, key=lambda row: row[2].count("\n"))] * 30
+    wrapper = wrapper_of(*(html for _, html, _ in rows))
+    assert [main_text(html, wrapper) for _, html, _ in rows] == [row[2] for row in rows]
+
+
 def test_wrappers_count_all_pages_under_any_partitioning(spark):
     rows = pages(spark, site("opaque", 200) + site("table", 5))
     one, many = (sorted(infer_wrappers(rows.repartition(n), salts=4).collect()) for n in (1, 9))
@@ -182,7 +205,9 @@ def test_the_provided_pages_give_their_article_elements(spark, sample_dir):
 
 def test_odd_pages_have_defined_results(spark):
     lines = [f"paragraph {i}" for i in range(30_000)]
-    rows = site("semantic", 1) * 6 + [(None, "<p>no address", "no address"), ("nonsense", "<p>x", "x")]
+    rows = site("semantic", 1) * 6 + [
+        (None, "<p>no address", "no address"), ("nonsense", "<p>x", "x")
+    ]
     rows += [("http://a.example/", None, ""), ("http://a.example/", "", ""), (None, None, "")]
     rows.append(("http://a.example/long", "<p>".join(["<article>", *lines]), "\n".join(lines)))
     result = extract_main_text(with_clashes(pages(spark, rows), "text", "wrapper"))
