@@ -1,17 +1,18 @@
 """Mixing a corpus to target shares of tokens. Only built-in Spark functions.
 
 Documents are summed into cells, one for each combination of source, language, topic or whichever
-columns have targets. Iterative proportional fitting (Deming and Stephan, 1940) then scales the cells
-to one column's targets after another until all hold. That gives the mix nearest to the corpus in
-relative entropy. The cells stay on the cluster, so there may be millions of sources.
+columns have targets. Iterative proportional fitting (Deming and Stephan, 1940) then scales the
+cells to one column's targets after another until all hold. That gives the mix nearest to the corpus
+in relative entropy. The cells stay on the cluster, so there may be millions of sources.
 """
 
+import json
 import math
 import warnings
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
@@ -19,7 +20,6 @@ from slopefit.functions.hashing import DEFAULT_SEED, random_key
 from slopefit.llm.relational import annotate, summarize
 from slopefit.llm.words import words_of
 from slopefit.sources.files import materialize
-from slopefit.sources.tables import report
 
 # Weights by value, or an exponent for the values' own shares: 1 keeps them and 0 makes them equal.
 Target = Mapping[str | None, float] | float
@@ -77,13 +77,18 @@ def _with_margin(cells: DataFrame, axis: int, margin: DataFrame) -> DataFrame:
     return cells.withColumn("value", _value(axis)).join(margin, "value").drop("value")
 
 
+def _weight_table(spark: SparkSession, target: Mapping[str | None, float]) -> DataFrame:
+    rows = [{"value": [value], "total": weight} for value, weight in target.items() if weight > 0]
+    schema = "array<struct<value array<string>, total double>>"
+    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
+
+
 def _aim(cells: DataFrame, targets: list[Target]) -> DataFrame:
     """The cells that no target rules out, each with the `goals` of its values as shares."""
     listed = {}
     for axis, target in enumerate(targets):
         if isinstance(target, Mapping):
-            rows = [([value], float(weight)) for value, weight in target.items() if weight > 0]
-            listed[axis] = report(cells.sparkSession, rows, "value array<string>, total double")
+            listed[axis] = _weight_table(cells.sparkSession, target)
             cells = _with_margin(cells, axis, listed[axis]).drop("total")
     aimed = cells.withColumn("goals", F.array().cast("array<double>"))
     for axis, target in enumerate(targets):

@@ -47,7 +47,9 @@ def test_the_drawn_mix_meets_its_targets_under_any_partitioning(spark):
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", None, 10), (1, "a", None, 10), (None, "a", "en", 20), (2, None, "en", 10**12)]
     rows += [(3, "a", "en", None), (4, "a", "en", 0), (5, "unlisted", "en", 9)]
-    result = mix_documents(with_clashes(sized(spark, rows), *OUTPUTS), {"source": {"a": 1, None: 1}})
+    result = mix_documents(
+        with_clashes(sized(spark, rows), *OUTPUTS), {"source": {"a": 1, None: 1}}
+    )
     assert_others_untouched(result)
     found = result.orderBy("doc_id").collect()
     assert [row.rate for row in found] == pytest.approx([1, 1, 1, 4e-11, 0, 0, 0], abs=1e-15)
