@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
-from slopefit.llm.relational import annotate, probably_among, summarize
+from slopefit.llm.relational import annotate, summarize
 from slopefit.llm.urls import canonical_url
+from slopefit.operators.joins import probably_among
 from slopefit.sources.files import materialize
 
 # The headers that a 304 response may update: those about freshness and identity. Headers that
@@ -31,11 +32,9 @@ def _fields(head: Column) -> Column:
     """The `name: value` lines after the first of a header block, with folded lines joined."""
     unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
     line = F.lit(r"\n([^:\s]+):([^\r\n]*)")
-    return F.zip_with(
-        F.regexp_extract_all(unfolded, line, 1),
-        F.regexp_extract_all(unfolded, line, 2),
-        lambda name, value: F.struct(name.alias("name"), F.btrim(value, F.lit(" \t")).alias("value")),
-    )
+    names, values = (F.regexp_extract_all(unfolded, line, group) for group in (1, 2))
+    trimmed = F.transform(values, lambda value: F.btrim(value, F.lit(" \t")))
+    return F.arrays_zip(names.alias("name"), trimmed.alias("value"))
 
 
 def header(headers: Column, name: str) -> Column:
@@ -63,7 +62,8 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
         return F.nullif(F.rtrim(value), F.lit(""))
 
     data = F.col(column).cast("binary")
-    halves = F.struct(F.make_valid_utf8(head_of(data)).alias("head"), after_head(data).alias("rest"))
+    head = F.make_valid_utf8(head_of(data))
+    halves = F.struct(head.alias("head"), after_head(data).alias("rest"))
     length, rest = field("Content-Length").try_cast("int"), F.col(f"{column}.rest")
     block = F.substr(rest, F.lit(1), length)
     http = F.make_valid_utf8(head_of(rest))
@@ -109,14 +109,14 @@ def _latest_earlier(events: DataFrame, slice_seconds: int) -> DataFrame:
     slices = summarize(instants, ["url", "slice"], F.max("capture").alias("capture"))
 
     def before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("capture").over(earlier)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return F.max("capture").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     carried = slices.select("url", "slice", before("slice", "url").alias("capture"))
     # What a slice inherits has no date, and so comes first in it.
     together = instants.unionByName(carried.dropna(), allowMissingColumns=True)
-    latest = together.select("url", "warc_date", before("warc_date", "url", "slice").alias("capture"))
-    return latest.dropna()
+    latest = before("warc_date", "url", "slice").alias("capture")
+    return together.select("url", "warc_date", latest).dropna()
 
 
 def _validators_agree(new: Column, stored: Column) -> Column:
@@ -129,10 +129,11 @@ def _validators_agree(new: Column, stored: Column) -> Column:
 def _merged(new: Column, stored: Column, permitted: tuple[str, ...]) -> Column:
     """The stored headers, with all values of each permitted header replaced by its new ones."""
     allowed = [name.lower() for name in permitted]
-    updates = F.filter(F.coalesce(new, F.array()), lambda field: F.lower(field["name"]).isin(allowed))
+    new, stored = F.coalesce(new, F.array()), F.coalesce(stored, F.array())
+    updates = F.filter(new, lambda field: F.lower(field["name"]).isin(allowed))
     names = F.transform(updates, lambda field: F.lower(field["name"]))
     others = F.filter(stored, lambda field: ~F.array_contains(names, F.lower(field["name"])))
-    return F.concat(F.coalesce(others, F.array()), updates)
+    return F.concat(others, updates)
 
 
 def resolve_revisits(
@@ -192,5 +193,11 @@ def resolve_revisits(
             "payload": F.when(fill, stored["payload"]).otherwise(F.col("payload")),
         }
 
-    keys = {"target_uri": F.col("target_uri"), "warc_date": F.col("warc_date")}
-    return annotate(records.where(_is_not_modified()), wanted.join(responses, "capture"), keys, columns)
+    # Until the payloads have joined, `response_id` holds the whole name of the capture.
+    matched = annotate(
+        records.where(_is_not_modified()),
+        wanted,
+        {"target_uri": F.col("target_uri"), "warc_date": F.col("warc_date")},
+        lambda fact: {"response_id": fact["capture"]},
+    )
+    return annotate(matched, responses, {"capture": F.col("response_id")}, columns)

@@ -16,7 +16,9 @@ START = datetime(2025, 3, 9, tzinfo=UTC)
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 
 
-def record(name, second, status=200, headers=('ETag: "v"',), url=URL, payload=None, **fields) -> bytes:
+def record(
+    name, second, status=200, headers=('ETag: "v"',), url=URL, payload=None, **fields
+) -> bytes:
     payload = name.encode() * (status != 304) if payload is None else payload
     block = "\r\n".join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode() + payload
     fields = {
@@ -38,8 +40,12 @@ def archive(spark, records):
 def test_spellings_of_a_url_become_one(spark):
     cases = {
         "HTTP://me:pw@Site.Example.:80": "http://site.example/",
-        " https://site.example:443/a/./b/../c/..?b=2&utm_source=x&a=1#top ": "https://site.example/a/?a=1&b=2",
-        "https://site.example:80/%7euser/%c3%a9%2f%zz?utm_medium=y": "https://site.example:80/~user/%C3%A9%2F%zz",
+        " https://site.example:443/a/./b/../c/..?b=2&utm_source=x&a=1#top ": (
+            "https://site.example/a/?a=1&b=2"
+        ),
+        "https://site.example:80/%7euser/%c3%a9%2f%zz?utm_medium=y": (
+            "https://site.example:80/~user/%C3%A9%2F%zz"
+        ),
         "http://[::1]:8080/../A//b/?%41=1": "http://[::1]:8080/A//b/?A=1",
         "/relative": None,
         "": None,
@@ -53,7 +59,9 @@ def test_a_record_is_parsed_with_its_exact_bytes(spark):
     payload = bytes(range(256)) + b"\r\n\r\nmore"
     headers = ["Set-Cookie: a=1", "set-cookie: b=2", "X-Long:  één", "\ttwee "]
     (found,) = rows_of(archive(spark, [record("<urn:1>", 5, headers=headers, payload=payload)]))
-    assert found[:7] == ("<urn:1>", "response", URL, datetime(2025, 3, 9, 0, 0, 5), None, False, 200)
+    assert found[:7] == (
+        "<urn:1>", "response", URL, datetime(2025, 3, 9, 0, 0, 5), None, False, 200
+    )
     pairs = [(field["name"], field["value"]) for field in found[7]]
     assert pairs == [("Set-Cookie", "a=1"), ("set-cookie", "b=2"), ("X-Long", "één twee")]
     assert found[8] == payload
@@ -62,9 +70,10 @@ def test_a_record_is_parsed_with_its_exact_bytes(spark):
 @pytest.mark.parametrize("slice_seconds", [1, 40, 10**6])
 def test_the_as_of_join_matches_brute_force(spark, slice_seconds):
     rng = random.Random(1)
+    pages = [rng.choice([0, 0, rng.randrange(40)]) for _ in range(500)]
     visits = [
-        (rng.choice([0, 0, rng.randrange(40)]), rng.randrange(300), f"r{i}", rng.choice([200, 304, 404]))
-        for i in range(500)
+        (page, rng.randrange(300), f"r{i}", rng.choice([200, 304, 404]))
+        for i, page in enumerate(pages)
     ]
     spellings = ["http://site.example/{}", "HTTP://SITE.example:80/{}#x"]
     records = [
@@ -104,7 +113,9 @@ def test_validators_decide_the_outcome(spark, lenient):
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Type: text/html", "Content-Length: 3", "Vary: a", "Vary: b", 'ETag: "v"']
     new = ['ETag: "v"', "content-length: 0", "Set-Cookie: x=1", "VARY: c", "Expires: never"]
-    found = resolve_revisits(archive(spark, [record("old", 0, 200, stored), record("new", 1, 304, new)]))
+    found = resolve_revisits(
+        archive(spark, [record("old", 0, 200, stored), record("new", 1, 304, new)])
+    )
     merged = [f"{name}: {value}" for name, value in found.first().headers]
     assert merged == [*stored[:2], 'ETag: "v"', "VARY: c", "Expires: never"]
 
@@ -113,8 +124,12 @@ def test_odd_records_have_defined_results(spark):
     large = b"x" * 3_000_000
     records = [record("whole", 0, payload=large)] * 2 + [record("again", 9, 304)] * 2
     # Deliberately damaged records.
-    records += [record("declared", 1, Truncated="length"), record("cut off", 2)[:-8], None, b"", b"\xff"]
-    records += [record("no date", None, 304), record("no url", 9, 304, url=None), record("undated", None)]
+    records += [
+        record("declared", 1, Truncated="length"), record("cut off", 2)[:-8], None, b"", b"\xff"
+    ]
+    records += [
+        record("no date", None, 304), record("no url", 9, 304, url=None), record("undated", None)
+    ]
     records += [record("by digest", 9, 304, Profile=PROFILES + "identical-payload-digest")]
     records += [record("no profile", 9, 304, Profile=None), record("simultaneous", 0, 304)]
     result = resolve_revisits(with_clashes(archive(spark, records), "outcome", "url", "capture"))
