@@ -13,11 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from slopefit.llm.relational import group_count, identified_texts
+from slopefit.llm.relational import group_count, group_number, grouped_evenly, identified_texts
 from slopefit.llm.words import Words, gram_hashes, ragged_range, run_starts, utf8
 from slopefit.sources.files import materialize
 
@@ -62,7 +62,7 @@ def _count_block(block: pa.Table, n: int, dropped_bits: int) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(starts)),
-            "range": counters[starts] >> _COUNTER_BITS,
+            "range": (counters[starts] >> _COUNTER_BITS).astype(np.int32),
             "once": _lists(counters[counts == 1].astype(np.int32), starts - several_starts),
             "counters": _lists(counters[several].astype(np.int32), several_starts),
             "counts": _lists(counts[several].astype(np.int32), several_starts),
@@ -103,7 +103,8 @@ def _order_block(
 ) -> pa.Table:
     ids, owners, grams = _ngram_sets(block, n)
     low_bits, rows = _flat(answers["counters"])
-    counters = answers["range"].to_numpy()[rows] << _COUNTER_BITS | low_bits.view(np.uint32)
+    ranges = answers["range"].to_numpy().astype(np.int64)
+    counters = ranges[rows] << _COUNTER_BITS | low_bits.view(np.uint32)
     order = np.argsort(counters)
     at = np.searchsorted(counters[order], grams >> dropped_bits)
     is_shared = np.append(counters[order], -1)[at] == grams >> dropped_bits
@@ -143,8 +144,8 @@ def ordered_sets(documents: DataFrame, n: int, threshold: Fraction, block_bytes:
     blocks = group_count(texts, total, block_bytes)
     dropped_bits = max(_HASH_BITS - _COUNTER_BITS - (blocks.bit_length() - 1), 0)
 
-    def by_block():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).groupBy("block")
+    def by_block() -> GroupedData:
+        return grouped_evenly(texts.withColumn("block", group_number("doc_id", blocks)), "block")
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(block, n, dropped_bits)
@@ -153,11 +154,11 @@ def ordered_sets(documents: DataFrame, n: int, threshold: Fraction, block_bytes:
         return _order_block(block, answers, n, dropped_bits, threshold)
 
     sent = by_block().applyInArrow(
-        count, "block long, range long, once array<int>, counters array<int>, counts array<int>"
+        count, "block int, range int, once array<int>, counters array<int>, counts array<int>"
     )
-    answers = sent.groupBy("range").applyInArrow(
-        _add_up_range, "block long, range long, counters array<int>, classes array<tinyint>"
+    answers = grouped_evenly(sent, "range").applyInArrow(
+        _add_up_range, "block int, range int, counters array<int>, classes array<tinyint>"
     )
-    answered = by_block().cogroup(answers.groupBy("block"))
+    answered = by_block().cogroup(grouped_evenly(answers, "block"))
     schema = "doc_id long, size long, fingerprint binary, grams array<long>"
     return materialize(answered.applyInArrow(order, schema), "ngram-sets")

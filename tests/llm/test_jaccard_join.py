@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     texts,
     with_clashes,
 )
+from tests.traffic import measuring_traffic
 
 
 def shingles(text: str | None, n: int) -> frozenset:
@@ -44,7 +45,9 @@ def families(rng: random.Random) -> list[tuple[int, str]]:
     corpus += [rng.choices("abc", k=rng.randrange(1, 40)) for _ in range(40)]
     for _ in range(160):
         parent = rng.choice(corpus[:8] + corpus[48:])
-        corpus.append(edited(rng, parent, rng.randrange(2))[: max(len(parent) - rng.randrange(3), 1)])
+        corpus.append(
+            edited(rng, parent, rng.randrange(2))[: max(len(parent) - rng.randrange(3), 1)]
+        )
     return list(zip(rng.sample(range(-500, 500), len(corpus)), map(" ".join, corpus)))
 
 
@@ -99,6 +102,14 @@ def test_rare_ngrams_come_first_and_unique_ones_are_left_out(spark):
     assert first.size == 4 and [counts[gram] for gram in first.grams] == [2, 8, 16]
 
 
+def test_both_passes_over_the_texts_share_one_shuffle(spark):
+    rng = random.Random(8)
+    documents = texts(spark, [(i, " ".join(made_up_words(rng, 9))) for i in range(2000)])
+    with measuring_traffic(spark) as rows:
+        ordered_sets(documents, 3, Fraction(9, 10), block_bytes=1 << 20)
+    assert 2000 <= rows["shuffled"] < 2500
+
+
 def test_a_crowd_of_near_copies_needs_few_verifications(spark, monkeypatch):
     rng, verified, verify = random.Random(6), [], jaccard_join._Join.verify
 
@@ -115,7 +126,9 @@ def test_a_crowd_of_near_copies_needs_few_verifications(spark, monkeypatch):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, "A b"), (1, "A b"), (2, "a\tB\n"), (3, "É b"), (4, "é b"), (5, None), (6, ""), (7, " ")]
+    rows = [
+        (1, "A b"), (1, "A b"), (2, "a\tB\n"), (3, "É b"), (4, "é b"), (5, None), (6, ""), (7, " ")
+    ]
     rows += [(8, "p q r"), (8, "q r s"), (9, "p q r s"), (None, "a b")]
     documents = with_clashes(texts(spark, rows), "n_shingles", "component_id")
     result = near_duplicate_groups(documents, n=3)
