@@ -167,7 +167,7 @@ def repeated_intervals(
     texts = identified_texts(documents)
     whole = texts.withColumns({"text_key": text_key(), "start": F.lit(0).cast("long")})
     places = _shared_passages(whole, window, anchor_words=max(window // 3, 1))
-    places = _spread_crowded(places, texts, window, most=max(shard_words // (8 * window), 1))
+    places = _spread_crowded(places, texts, window, most=max(shard_words // (32 * window), 1))
 
     distinct = places.groupBy(*_PASSAGE).agg(
         F.min(F.struct("doc_id", "text_key", "start", "size")).alias("first"),

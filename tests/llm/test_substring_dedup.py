@@ -21,7 +21,9 @@ def test_the_wavelet_tree_ranks_every_symbol_in_about_its_entropy():
     sequence = rng.permutation(np.repeat(np.arange(len(counts)), counts))
     tree = WaveletTree(sequence)
     symbols, positions = rng.integers(len(counts), size=300), rng.integers(20_001, size=300)
-    expected = [(sequence < s).sum() + (sequence[:at] == s).sum() for s, at in zip(symbols, positions)]
+    expected = [
+        (sequence < s).sum() + (sequence[:at] == s).sum() for s, at in zip(symbols, positions)
+    ]
     assert tree.sorted_position(symbols, positions).tolist() == expected
     entropy = -(counts * np.log2(counts / 20_000)).sum()
     assert sum(64 * len(level[3].words) for level in tree.levels) < entropy + 20_000
@@ -46,7 +48,9 @@ def test_matching_statistics_match_brute_force(parts, queries):
         seen = [b"", *(bytes(part) for part, owner in parts if owner < before)]
         return max(n for n in range(len(rest) + 1) if any(bytes(rest[:n]) in part for part in seen))
 
-    expected = [longest(query[at:], before) for query, before in queries for at in range(len(query))]
+    expected = [
+        longest(query[at:], before) for query, before in queries for at in range(len(query))
+    ]
     assert found.tolist() == expected
 
 
@@ -98,7 +102,9 @@ def test_only_whole_windows_of_earlier_documents_go(spark):
 
 
 @pytest.mark.parametrize("window, shard_words", [(9, 400_000), (9, 100), (1, 400_000)])
-def test_a_tiny_vocabulary_gives_the_same_at_any_shard_size(spark, tiny_blocks, window, shard_words):
+def test_a_tiny_vocabulary_gives_the_same_at_any_shard_size(
+    spark, tiny_blocks, window, shard_words
+):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices("abc", [6, 3, 1], k=rng.randrange(70)))) for i in range(80)]
     assert_like_brute_force(spark, rows, window, shard_words=shard_words)
@@ -107,17 +113,22 @@ def test_a_tiny_vocabulary_gives_the_same_at_any_shard_size(spark, tiny_blocks,
 def test_a_passage_in_a_third_of_all_documents_is_spread_and_removed(spark):
     rng = random.Random(4)
     passage = made_up_words(rng, 60)
-    corpus = [made_up_words(rng, 40) + passage * (i % 3 == 0) + made_up_words(rng, 40) for i in range(300)]
+    corpus = [
+        made_up_words(rng, 40) + passage * (i % 3 == 0) + made_up_words(rng, 40) for i in range(300)
+    ]
     rows = [(i, " ".join(words)) for i, words in enumerate(corpus)]
     assert_like_brute_force(spark, rows, 50, shard_words=4000)
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "x y z a b c"), (2, "one\ttwo a  b\nc three\n"), (2, "x y z")]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "x y z a b c")]
+    rows += [(2, "one\ttwo a  b\nc three\n"), (2, "x y z")]
     rows += [(3, None), (4, ""), (5, " \n"), (None, "a b c")]
     result = remove_repeated_substrings(with_clashes(texts(spark, rows), *OUTPUTS), window=3)
     assert_others_untouched(result)
-    found = [(r.doc_id, r.text, r.n_words, list(map(tuple, r.removed_spans))) for r in result.collect()]
+    found = [
+        (r.doc_id, r.text, r.n_words, list(map(tuple, r.removed_spans))) for r in result.collect()
+    ]
     assert sorted(found, key=str) == [
         (1, "a b c", 3, []),
         (1, "a b c", 3, []),
