@@ -118,16 +118,24 @@ def _without_template(part: _Part, site_pages: int, articles: float) -> _Part |
     def keep(child: _Part) -> _Part | None:
         if child.tag == TEXT:
             return None if belongs_to_template(child.term) else child
-        return _without_template(child, site_pages, articles)
+        is_headline = (part.tag, child.tag) == ("article", "h1")
+        return child if is_headline else _without_template(child, site_pages, articles)
 
     return _with_children(part.term, list(map(keep, part.children)))
 
 
+def _has_article_text(part: _Part) -> bool:
+    """Whether an `article` element in here holds more than a headline."""
+    if part.tag == "article":
+        return any(child.tag != "h1" for child in part.children)
+    return any(map(_has_article_text, part.children))
+
+
 def _varying(page: _Part) -> _Part:
     """The page without the template's texts, unless the site only has copies of one article."""
     longest = max((path[-1] for path in page.paths() if path[-1].tag == TEXT), key=_Part.prose)
     slots = _without_template(page, page.term.pages, articles=longest.term.variety())
-    if not slots or page.has("article") and not slots.has("article"):
+    if not slots or _has_article_text(page) and not _has_article_text(slots):
         return page
     return slots
 

@@ -48,8 +48,8 @@ LAYOUTS = {
         "{start}{end}</div><div class=c4><p>{advert}</p></div><div class=c5>{comments}</div>"
     ),
     "bare": (
-        "<div>{menu}</div>{maybe_notice}<div><h1>{title}</h1>{start}{end}</div><div>{comments}</div>"
-        "<div>{advert}</div>"
+        "<div>{menu}</div>{maybe_notice}<div><h1>{title}</h1>{start}{end}</div>"
+        "<div>{comments}</div><div>{advert}</div>"
     ),
     "table": (
         "<table><tr><td>{menu}<td><h1>{title}</h1>{start}{end}<td>{advert}"
@@ -141,7 +141,8 @@ def test_a_wrapper_matches_every_page_that_it_came_from(markups):
         ("<p>a <b>bo</b>ld\n\t<a href='x>y'>link</a> here<br>next", "a bold link here\nnext"),
         ("<p>&lt;p&gt; &amp;amp; &#x1F600;&nbsp;&copy 1 < 2", "<p> &amp; 😀 © 1 < 2"),
         ("<title>t</title><SCRIPT>x='</p>'</script ><!-- <p>no --><p>yes<style>p{}", "yes"),
-        ("<p>one<span hidden>x<span>y</span>z</span> <button>Buy</button>two</div></p><a b='", "one two"),
+        ("<p>one<span hidden>x<span>y</span>z</span> <button>Buy</button>two", "one two"),
+        ("<p>stray ends</div></p><a b='", "stray ends"),
         ("<div style='display: none'>secret</div><div>shown</div>", "shown"),
         ("no tags at all", "no tags at all"),
         ("<nav>only a menu</nav>", ""),
@@ -153,8 +154,11 @@ def test_markup_is_read_as_a_browser_would(html, expected):
     assert main_text(html) == expected
 
 
+_PIECES = "< > </ <p> <li> <td> </tr> <h1> <article> <div> </div> <a> x & '".split()
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> <li> <td> </tr> <h1> <article> <div> </div> <a> x & '".split())))
+@given(st.lists(st.sampled_from(_PIECES)))
 def test_no_markup_is_too_broken(pieces):
     html = "".join(pieces)
     assert isinstance(main_text(html, wrapper_of(html, "".join(reversed(pieces)))), str)
@@ -181,6 +185,11 @@ def test_a_much_copied_article_is_not_taken_for_template(layout):
     assert [main_text(html, wrapper) for _, html, _ in rows] == [row[2] for row in rows]
 
 
+def test_articles_keep_a_headline_that_they_all_share():
+    markups = [f"<article><h1>Daily notes</h1><p>Day {day}</article>" for day in range(9)]
+    assert main_text(markups[0], wrapper_of(*markups)) == "Daily notes\nDay 0"
+
+
 def test_wrappers_count_all_pages_under_any_partitioning(spark):
     rows = pages(spark, site("opaque", 200) + site("table", 5))
     one, many = (sorted(infer_wrappers(rows.repartition(n), salts=4).collect()) for n in (1, 9))
