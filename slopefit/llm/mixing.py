@@ -48,10 +48,11 @@ def vocabulary_topic(text: Column | str, topics: int = 8) -> Column:
     """A rough topic for corpora that have no such label: the MinHash of the long words, folded.
 
     Two texts get the same one at least as often as their vocabularies overlap. A text without a
-    word of six letters has none.
+    word of six letters gets topic 0; as a rare topic of their own, such scraps would be magnified.
     """
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{6,}"), 0)
-    return F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), topics)
+    least = F.array_min(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.pmod(F.zeroifnull(least), topics)
 
 
 def _check(targets: Mapping[str, Target]) -> None:

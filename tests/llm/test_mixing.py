@@ -74,5 +74,5 @@ def test_topics_and_counts_come_from_the_whole_text(spark):
     rows = ["Planets orbit slowly", "of " * 90_000 + "SLOWLY, planets", "to be", "", None]
     found = texts(spark, enumerate(rows)).select(vocabulary_topic("text", 1000), word_count("text"))
     topics, counts = zip(*found.collect())
-    assert topics[0] is not None and topics[0] == topics[1] and topics[2:] == (None,) * 3
+    assert topics[0] == topics[1] != 0 and topics[2:] == (0, 0, 0)
     assert counts == (3, 90_002, 2, 0, 0)
