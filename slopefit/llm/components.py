@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum
-per node and a join, so no neighbourhood is ever gathered into one row, one task or the driver.
+per node and a join, so no neighbourhood is ever gathered into one row or one process.
 """
 
 from pyspark.sql import DataFrame

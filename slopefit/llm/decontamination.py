@@ -71,7 +71,9 @@ def _signed_items(
     benchmark: DataFrame, n: int, min_words: int, threshold: Fraction, miss_rate: float
 ) -> DataFrame:
     """Each item's `shingles` of `width` words, size `partition`, `signature` and needed `hits`."""
-    plans = [signature_plan(2**p, 2 ** (p + 1) - 1, threshold, miss_rate) for p in range(_PARTITIONS)]
+    plans = [
+        signature_plan(2**p, 2 ** (p + 1) - 1, threshold, miss_rate) for p in range(_PARTITIONS)
+    ]
     lengths, hits = (F.lit(list(values))[F.col("partition")] for values in zip(*plans))
     least_first = F.sort_array(F.transform("shingles", lambda run: F.xxhash64(F.split(run, " "))))
     items = (

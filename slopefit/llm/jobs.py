@@ -68,8 +68,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has four fifths of the 5-word shingles of some benchmark item."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    flagged = flag_contaminated(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    flagged = flag_contaminated(documents, read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "containment")
 
 

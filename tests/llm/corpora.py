@@ -22,7 +22,9 @@ def made_up_words(rng: random.Random, count: int) -> list[str]:
 
 def prose(rng: random.Random, count: int) -> str:
     """Sentences and paragraphs of short and long words."""
-    words = [rng.choice([word, word[:4], rng.choice(_SMALL_WORDS)]) for word in made_up_words(rng, count)]
+    words = [
+        rng.choice([word, word[:4], rng.choice(_SMALL_WORDS)]) for word in made_up_words(rng, count)
+    ]
     sentences = [" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, count, 12)]
     return "\n".join(" ".join(sentences[at : at + 3]) for at in range(0, len(sentences), 3))
 

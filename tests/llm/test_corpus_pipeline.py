@@ -13,7 +13,7 @@ import corpus_pipeline
 from slopefit.llm import jobs
 from slopefit.sources.files import materialize
 from slopefit.sources.tables import read_table, report
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import assert_others_untouched, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,7 +45,9 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     texts |= {404: f"{prose(rng, 200)} {item}"} | {i: texts[3] for i in range(410, 422)}
     data_dir = write_corpus(spark, tmp_path, texts, junk=range(300, 400), items=[item])
     docs = read_table(spark, data_dir, "documents")
-    docs = with_clashes(docs.union(docs.where("doc_id = 7")), "score", "n_removed", "component_id", "rest")
+    docs = with_clashes(
+        docs.union(docs.where("doc_id = 7")), "score", "n_removed", "component_id", "rest"
+    )
 
     left, removals = set(texts), [range(300, 402), range(410, 422), [402, 403], [404]]
     for (_, stage), removed in zip(corpus_pipeline.STAGES, removals):
@@ -72,11 +74,15 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 def test_every_stage_takes_nulls_in_every_column(spark, tmp_path, number, kept):
     rows = [(None, "no id", "en", "a", 5), (1, None, None, None, None), (2, "", "en", "a", 0)]
     docs = report(spark, [*rows, (3, "some plain words", None, None, None)], DOCUMENTS)
-    found = corpus_pipeline.STAGES[number][1](spark, docs, write_corpus(spark, tmp_path, {})).collect()
+    found = corpus_pipeline.STAGES[number][1](
+        spark, docs, write_corpus(spark, tmp_path, {})
+    ).collect()
     assert len(found) == kept if kept else {row.doc_id for row in found} <= {3}
 
 
-@pytest.mark.parametrize("job", [jobs.source_mixing, jobs.benchmark_decontamination, jobs.line_dedup])
+@pytest.mark.parametrize(
+    "job", [jobs.source_mixing, jobs.benchmark_decontamination, jobs.line_dedup]
+)
 def test_built_in_functions_suffice(spark, sample_dir, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 
@@ -91,17 +97,40 @@ def test_built_in_functions_suffice(spark, sample_dir, monkeypatch, job):
         assert not any(node in plan for plan in plans)
 
 
-def test_executors_do_not_need_the_package(sample_dir, tmp_path):
-    program = f"""
+# It runs in an empty folder, so its workers can't import the package. Every task that reads a table
+# passes all rows on and then fails, on its first attempt.
+JOBS_WITH_FAILING_TASKS = """
 import sys
-sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+root, data_dir, *names = sys.argv[1:]
+sys.path.insert(0, root)
+from pyspark import TaskContext
 from slopefit.llm import jobs
 from slopefit.session import build_session
-spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
-for job in (jobs.substring_dedup, jobs.html_extraction, jobs.ngram_jaccard_join,
-            jobs.quality_classifier, jobs.embedding_near_dedup):
-    assert job(spark, {sample_dir!r}).collect()
+from slopefit.sources.tables import read_table
+
+def failing_once(batches):
+    yield from batches
+    assert TaskContext.get().attemptNumber() > 0
+
+def unreliable_table(*place):
+    table = read_table(*place)
+    return table.mapInArrow(failing_once, table.schema)
+
+jobs.read_table = unreliable_table
+spark = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "3"})
+for name in names:
+    getattr(jobs, name)(spark, data_dir).write.parquet(name)
 """
+
+
+def test_results_survive_failing_tasks_on_workers_without_the_package(spark, sample_dir, tmp_path):
+    names = ["embedding_near_dedup", "html_extraction", "ngram_jaccard_join"]
+    names += ["quality_classifier", "substring_dedup"]
+    root = Path(corpus_pipeline.__file__).parent
+    command = [sys.executable, "-c", JOBS_WITH_FAILING_TASKS, root, sample_dir, *names]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", program]
-    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
+    assert done.returncode == 0 and b"AssertionError" in done.stderr, done.stderr[-3000:]
+    for name in names:
+        expected = rows_of(getattr(jobs, name)(spark, sample_dir))
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected, tolerance=1e-6)
