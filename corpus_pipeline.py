@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir` holds
-`documents`, `labels` and `benchmark` as Parquet. All stages but the last return the columns that
-they were given, whatever those are named. An empty table passes through every stage.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir`
+holds `documents`, `labels` and `benchmark` as Parquet. All stages but the last return the columns
+that they were given, whatever those are named. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
