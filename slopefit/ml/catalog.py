@@ -18,7 +18,7 @@ def usable_models(catalog: DataFrame, width: int) -> DataFrame:
 def latest_releases(
     catalog: DataFrame, width: int, count: int
 ) -> list[tuple[GradientDescentRegressionModel, datetime]]:
-    """The usable models released last, newest first, and when. Among ties the larger id is newer."""
+    """The usable models released last, newest first, and when. Among ties the larger id wins."""
     released = usable_models(catalog, width).where(F.isnotnull("released_at"))
     newest_first = released.orderBy(F.desc("released_at"), F.desc("model_id"))
     latest = newest_first.select("coefficients", "intercept", "model_id", "released_at")

@@ -162,11 +162,15 @@ class GradientDescentRegression(Predictor, RegressionParams, SavedAsParams):
         if not has_target or progress.stop_reason not in (MAX_STEPS, STALLED):
             return
         if progress.stop_reason == MAX_STEPS:
-            raise NotConverged(f"maxIter={progress.steps} was reached before the requested accuracy")
+            raise NotConverged(
+                f"maxIter={progress.steps} was reached before the requested accuracy"
+            )
         tolerable = _TOLERABLE_STALL * max(np.abs(run.best_terms).max(), 1.0)
         if progress.error is None or not progress.error <= tolerable:
             raise NotConverged("rounding stalled the descent far from the requested accuracy")
-        warnings.warn(f"rounding stalled the descent at an error of {progress.error:.2g}", stacklevel=3)
+        warnings.warn(
+            f"rounding stalled the descent at an error of {progress.error:.2g}", stacklevel=3
+        )
 
     def _roles(self) -> Roles:
         settings = self.settings()

@@ -36,7 +36,7 @@ class MeanImputer(_ImputerParams, Estimator, SavedAsParams):
         require_columns(dataset, names)
         finite = [F.when(is_finite(name), F.col(name)) for name in names]
         # Rounding must not give a constant column a second value.
-        clamped = [F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)) for value in finite]
+        clamped = [F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in finite]
         means = dataset.agg(*clamped).first()
         if empty := [name for name, mean in zip(names, means) if mean is None]:
             raise NoTrainingRows(f"there is no finite value in {', '.join(empty)}")

@@ -27,7 +27,7 @@ _BAD_END = 2.0
 # Rises of the objective below this share of an untrained model's are rounding.
 _NOTICEABLE_RISE = 1e-9
 
-# Where the minimum is 0, no share of it can be proved. This share of an untrained model's then does.
+# No gap is a small share of a minimum of 0. This share of an untrained model's objective then does.
 _NO_GAP = 1e-24
 
 # After this many moves no larger than the rounding noise in `theta`, doubles can do no better.

@@ -19,7 +19,7 @@ from slopefit.sources.tables import report
 _BUCKETS_PER_DOUBLING = 32
 _BUCKETS_PER_PASS = 1 << 14
 
-# Ranks are off by the row count over the sketch's accuracy, plus the row count over the grid's size.
+# A rank among n values is off by up to n / accuracy from the sketch and n / points from the grid.
 _SKETCH_ACCURACY = 5000
 _GRID_POINTS = 2500
 _SKETCHES_PER_MERGE = 1024

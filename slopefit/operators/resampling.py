@@ -1,8 +1,8 @@
 """The moments of a narrow table and of many random samples of it, all from one pass.
 
-No sample is ever built and no row is shuffled. A task draws how often each of its rows occurs in each
-sample, and multiplies that matrix of counts by the rows' products. Draws come from a hash that the
-caller gives for each row, so they don't depend on which tasks run, or run again.
+No sample is ever built and no row is shuffled. A task draws how often each of its rows occurs in
+each sample, and multiplies that matrix of counts by the rows' products. Draws come from a hash that
+the caller gives for each row, so they don't depend on which tasks run, or run again.
 """
 
 import math
@@ -87,7 +87,8 @@ def _measure(batch: pa.RecordBatch, counts: np.ndarray, samples: int) -> _Sums:
         for at in range(0, len(keys), step)
     )
     products = np.empty((samples + 1, len(values), len(values)))
-    products[:, first, second] = products[:, second, first] = np.vstack([pairs.sum(axis=1), drawn.T])
+    sums = np.vstack([pairs.sum(axis=1), drawn.T])
+    products[:, first, second] = products[:, second, first] = sums
     return _Sums(centre, rows.min(axis=1), rows.max(axis=1), products)
 
 

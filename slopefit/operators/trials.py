@@ -63,7 +63,9 @@ def descend_trials(
     """
     if trials.isEmpty():
         return rows.sparkSession.createDataFrame([], _SCHEMA)
-    trials = trials.withColumns({name: F.col(name).cast("long") for name in ("max_iter", "num_batches")})
+    trials = trials.withColumns(
+        {name: F.col(name).cast("long") for name in ("max_iter", "num_batches")}
+    )
     batchings = trials.groupBy("num_batches").agg(
         F.max("max_iter").alias("reach"), F.ceil(F.count("*") / _TRIALS_PER_TASK).alias("salts")
     )

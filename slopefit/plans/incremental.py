@@ -171,10 +171,11 @@ class IncrementalTrainer:
         return reader.parquet(*(f"{folder}/run={run}" for run in set(runs)))
 
     def _stored_rows(self, loads: list[_Load]) -> DataFrame:
-        """The rows of these loads, in one scan. Their runs may also hold weeks that never finished."""
+        """The rows of these loads, in one scan. Their runs may also hold unfinished weeks."""
         names = [f"{load.run} {load.week}" for load in loads]
         versions = self._read_versions(load.run for load in loads)
-        return versions.where(F.concat_ws(" ", "run", "week").isin(names)).drop("replaced_in", "run")
+        is_listed = F.concat_ws(" ", "run", "week").isin(names)
+        return versions.where(is_listed).drop("replaced_in", "run")
 
     def _accept_redelivery(
         self, rows: DataFrame, closed: dict[str, list[str]], finished: list[_Load]
@@ -195,7 +196,8 @@ class IncrementalTrainer:
         changes = _weekly_changes(self._read_versions([loads[0].run]))
         for load in loads:
             week = date.fromisoformat(load.week)
-            self._merge(load, finished, changes.get(("added", week)), changes.get(("removed", week)))
+            added, removed = changes.get(("added", week)), changes.get(("removed", week))
+            self._merge(load, finished, added, removed)
             self._refit(load)
             self._journal.append(asdict(load))
             finished.append(load)

@@ -127,7 +127,8 @@ def shadow_scoring(spark: SparkSession, data_dir: str, output_dir: str | None =
     side_by_side = PipelineModel([FeatureAssembler(inputCols=FEATURES), *models])
     scored = side_by_side.transform(distinct_requests(spark, data_dir, "requested_at"))
     table = StoredTable(spark, output_dir or work_folder(spark, "shadow-predictions"))
-    days = table.replace(scored.drop("features")).groupBy(utc_day("requested_at").alias("request_day"))
+    stored = table.replace(scored.drop("features"))
+    days = stored.groupBy(utc_day("requested_at").alias("request_day"))
     shift = F.col("new_prediction") - F.col("old_prediction")
     return days.agg(
         F.lit(old.getModelId()).cast("long").alias("old_model_id"),

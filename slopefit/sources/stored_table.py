@@ -58,10 +58,11 @@ class StoredTable:
         return self._write(rows, note, partition_by, follows=None)
 
     def consolidate(self) -> None:
-        """Merge runs of appends, so that n of them leave about log n folders and rewrites of a row."""
+        """Merge runs of appends. n of them leave about log n folders, and as many rewrites."""
         while len(run := self._live_writes()[:_MERGED_AT_ONCE]) == _MERGED_AT_ONCE:
             newest, oldest = run[0], run[-1]
-            if oldest["follows"] is None or any(write["merges"] > newest["merges"] for write in run):
+            has_larger = any(write["merges"] > newest["merges"] for write in run)
+            if has_larger or oldest["follows"] is None:
                 return
             layout = newest["note"], newest["partition_by"]
             self._write(self._scan(run), *layout, oldest["follows"], newest["merges"] + 1)

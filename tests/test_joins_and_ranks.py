@@ -89,7 +89,9 @@ def test_order_statistics_are_exact_despite_ties_and_extremes(spark, buckets):
 
 def test_quantiles_hold_their_rank_when_sketches_are_merged_in_two_levels(spark, monkeypatch):
     monkeypatch.setattr(ranks, "_SKETCHES_PER_MERGE", 3)
-    rows = spark.range(0, 200_001, 1, 16).selectExpr("id = 200000 AS alone", "id * 7919 % 200000 AS x")
+    rows = spark.range(0, 200_001, 1, 16).selectExpr(
+        "id = 200000 AS alone", "id * 7919 % 200000 AS x"
+    )
     found = approximate_quantiles(rows, "alone", F.col("x"), [1, 50, 99, 100]).collect()
     assert len(found) == 8
     for row in found:

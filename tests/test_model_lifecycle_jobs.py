@@ -55,9 +55,13 @@ def test_train_and_evaluate(spark, data_dir):
     assert_same_rows(plans.train_and_evaluate(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("train", "test", "error"), [(4, 1, NoUniqueSolution), (9, 0, NoTrainingRows)])
+@pytest.mark.parametrize(
+    ("train", "test", "error"), [(4, 1, NoUniqueSolution), (9, 0, NoTrainingRows)]
+)
 def test_evaluation_needs_five_training_rows_and_a_test_row(spark, make_data, train, test, error):
-    rows = observations(*noisy_matrix(train)) + observations(*noisy_matrix(test), observed_at=at(weeks=7))
+    rows = observations(*noisy_matrix(train)) + observations(
+        *noisy_matrix(test), observed_at=at(weeks=7)
+    )
     with pytest.raises(error):
         plans.train_and_evaluate(spark, make_data(observations=rows))
 

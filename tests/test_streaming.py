@@ -119,7 +119,9 @@ def test_each_day_gives_exactly_one_update(spark, rough_ride, awkward_dir):
 
 def test_only_days_from_the_earliest_change_on_are_saved_again(spark, tmp_path):
     for days in ([0, 2, 3], [4], [1]):
-        rows = [row for day in days for row in observations(*noisy_matrix(5), received_at=at(days=day))]
+        rows = [
+            row for day in days for row in observations(*noisy_matrix(5), received_at=at(days=day))
+        ]
         add_file(tmp_path, "observations", rows)
         found = streaming.stream_online_descent(spark, str(tmp_path), f"{tmp_path}/job")
     versions = learning.daily_updates(spark, f"{tmp_path}/job").note["versions"]
@@ -135,7 +137,8 @@ def test_starting_a_stream_leaves_the_session_alone(spark, tmp_path, monkeypatch
 
     add_file(tmp_path, "score_requests", [request(1)])
     requests = stream_table(spark, str(tmp_path), "score_requests")
-    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}), monkeypatch.context() as patch:
+    zone = {"spark.sql.session.timeZone": "Asia/Tokyo"}
+    with configured(spark, zone), monkeypatch.context() as patch:
         patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the session was changed"))
         start(requests, note_settings, f"{tmp_path}/job", None, small_state=True).awaitTermination()
     assert seen == ["4", "Asia/Tokyo"] and spark.conf.get(key) == "8"
@@ -182,14 +185,18 @@ def test_labels_match_at_the_very_edge_of_the_log_that_is_read(spark, tmp_path):
 
 
 def test_a_very_late_row_opens_only_its_own_days(spark, tmp_path):
-    add_file(tmp_path, "score_requests", [request(day, requested_at=at(days=day)) for day in range(40)])
+    add_file(
+        tmp_path, "score_requests", [request(day, requested_at=at(days=day)) for day in range(40)]
+    )
     add_file(tmp_path, "outcomes", [])
     streaming.stream_label_join(spark, str(tmp_path), f"{tmp_path}/job")
     days = sorted((tmp_path / "job" / "events").rglob("day=*"))
     assert len(days) == 40
     for file in (file for day in days[5:35] for file in day.glob("*.parquet")):
         file.write_text("Deliberately corrupted, so that opening it fails the job.")
-    add_file(tmp_path, "outcomes", [outcome(day, day, at(days=day, hours=1), 1.0) for day in (0, 39)])
+    add_file(
+        tmp_path, "outcomes", [outcome(day, day, at(days=day, hours=1), 1.0) for day in (0, 39)]
+    )
     found = streaming.stream_label_join(spark, str(tmp_path), f"{tmp_path}/job")
     assert_same_rows(found.select("outcome_id"), [(0,), (39,)])
 
@@ -206,7 +213,9 @@ def test_requests_get_the_model_of_the_weeks_before_them(spark, data_dir):
         key = asked["request_id"]
         expected[key] = key, status, n, models[n] @ values if status == "ok" else None
     found = streaming.stream_model_swap(spark, data_dir)
-    assert_same_rows(found.select("request_id", "status", "n_train", "prediction"), expected.values())
+    assert_same_rows(
+        found.select("request_id", "status", "n_train", "prediction"), expected.values()
+    )
 
 
 def test_trainer_and_scorer_continue_after_a_stop(spark, tmp_path):
@@ -214,7 +223,9 @@ def test_trainer_and_scorer_continue_after_a_stop(spark, tmp_path):
         return streaming.stream_model_swap(spark, str(tmp_path), f"{tmp_path}/job")
 
     for day, commit in enumerate([1, 3]):
-        add_file(tmp_path, "observations", observations(*noisy_matrix(20, day), received_at=at(days=day)))
+        add_file(
+            tmp_path, "observations", observations(*noisy_matrix(20, day), received_at=at(days=day))
+        )
         asked = request(day, requested_at=at(days=day, hours=1))
         add_file(tmp_path, "score_requests", [asked, request(-1, requested_at=at(days=-1))])
         with stopping_before_commit(commit), pytest.raises(StreamingQueryException):

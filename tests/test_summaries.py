@@ -69,4 +69,6 @@ def test_an_existing_output_column_is_refused(spark):
     for stage in (ASSEMBLER, model):
         with pytest.raises(InvalidInput, match="already exists"):
             stage.transform(scored)
-    assert model.transform(scored, {model.predictionCol: "again"}).columns == [*scored.columns, "again"]
+    assert model.transform(
+        scored, {model.predictionCol: "again"}
+    ).columns == [*scored.columns, "again"]
