@@ -5,8 +5,12 @@ large bucket is cut into tiles, so its work spreads over the cluster, and a pair
 first table in which it collides.
 
 The tables hold short sketches of further signs instead of the vectors. A vector follows only to the
-tiles in which its sketch has a likely partner, where a matrix product gives the exact cosines. Tiles
-emit a count and a spanning link per vector, never their pairs.
+tiles in which its sketch has a likely partner, where a matrix product gives the exact cosines.
+Tiles emit a count and a spanning link per vector, never their pairs.
+
+A crowd of near copies would still fill quadratically many tiles. But vectors within half the
+permitted angle of one centre form a clique, by the triangle inequality. They are counted as a
+whole, and compared only with the vectors outside it.
 """
 
 import math
@@ -30,6 +34,7 @@ _BUCKET = ["table", "width", "code"]
 _TILE = [*_BUCKET, "low", "high"]
 
 _SKETCH_BITS = 192
+_ROUNDING = 1e-12
 
 # This share of the permitted misses is left to the sketches, and the rest to the tables.
 _SKETCH_SHARE = 0.1
@@ -78,9 +83,10 @@ def _signs(vectors: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
 
 
 def _new_pairs(tile: pa.Table, points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's pairs of rows whose points have at least this cosine and met in no earlier table.
+    """The tile's pairs of rows whose points have at least this cosine.
 
-    A tile compares chunk `low` of its bucket with chunk `high`, which may be the same one.
+    A tile compares chunk `low` of its bucket with chunk `high`, which may be the same one. Pairs
+    that share a clique, or a bucket of an earlier table, have been counted already.
     """
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     rows, columns = (np.flatnonzero(tile["chunk"].to_numpy() == chunk) for chunk in (low, high))
@@ -89,7 +95,7 @@ def _new_pairs(tile: pa.Table, points: np.ndarray, least: float) -> tuple[np.nda
     at_row, at_column = np.nonzero(np.triu(near, 1) if low == high else near)
     one, other = rows[at_row], columns[at_column]
     codes = tile["earlier_codes"].combine_chunks().flatten().to_numpy().reshape(len(tile), table)
-    for earlier in codes.T:
+    for earlier in [tile["clique"].to_numpy(), *codes.T]:
         new = earlier[one] != earlier[other]
         one, other = one[new], other[new]
     return one, other
@@ -125,34 +131,110 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return found.filter(pa.array(links > 0))
 
 
-def _tiles(distinct: DataFrame, tables: int, bits: int, tile_rows: int, seed: int) -> DataFrame:
-    """Each vector's sketch in every tile of its bucket in every table."""
+def _signed(distinct: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
+    """`vec_id, width, codes, sketch` of each vector."""
 
     @F.arrow_udf("codes array<int>, sketch binary")
     def signs(vectors: pa.Array) -> pa.Array:
         return _signs(vectors, tables, bits, seed)
 
     hashed = distinct.select("vec_id", F.size("vector").alias("width"), signs("vector").alias("of"))
-    entries = (
-        materialize(hashed.select("vec_id", "width", "of.*"), "signs")
-        .select("*", F.posexplode("codes").alias("table", "code"))
-        .withColumn("earlier_codes", F.slice("codes", 1, F.col("table")))
+    return materialize(hashed.select("vec_id", "width", "of.*"), "signs")
+
+
+def _entries(signed: DataFrame) -> DataFrame:
+    """Each row in its bucket of every table."""
+    entries = signed.select("*", F.posexplode("codes").alias("table", "code"))
+    return entries.withColumn("earlier_codes", F.slice("codes", 1, F.col("table")))
+
+
+def _crowded(signed: DataFrame, tile_rows: int) -> DataFrame:
+    """The ids in buckets that are too large for one tile, with the bucket's `size`."""
+    entries = _entries(signed).select(*_BUCKET, "vec_id")
+    sizes = summarize(entries, _BUCKET, F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > tile_rows), "large-buckets")
+    return materialize(entries.join(large, _BUCKET), "crowded-vectors")
+
+
+def _followers(distinct: DataFrame, crowded: DataFrame) -> DataFrame:
+    """`vec_id, copies, unit, leader` for the vectors of large buckets, scaled to length 1.
+
+    A vector's leader is the one among its fellows there that has the most fellows itself.
+    """
+
+    @F.arrow_udf("array<double>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        rows = (_matrix(vectors[at : at + 1])[0] for at in range(len(vectors)))
+        return pa.array([row / np.linalg.norm(row) for row in rows], pa.list_(pa.float64()))
+
+    weights = crowded.join(crowded.groupBy("vec_id").agg(F.sum("size").alias("fellows")), "vec_id")
+    leaders = summarize(weights, _BUCKET, F.max(F.struct("fellows", "vec_id")).alias("best"))
+    led = crowded.join(leaders, _BUCKET).groupBy("vec_id")
+    found = fetch(led.agg(F.max("best")["vec_id"].alias("leader")), distinct, "vec_id")
+    scaled = found.select("vec_id", "copies", unit("vector").alias("unit"), "leader")
+    return materialize(scaled, "followers")
+
+
+def _cliques(followers: DataFrame, threshold: float) -> DataFrame:
+    """`vec_id, n_links, clique` for the vectors near the mean of those that resemble their leader.
+
+    A clique is named by its smallest id.
+    """
+
+    def near(centres: DataFrame, cosine: float) -> DataFrame:
+        product = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (s, x) -> s + x)")
+        length = F.expr("sqrt(aggregate(centre, 0D, (s, x) -> s + x * x))")
+        centred = followers.join(centres.toDF("leader", "centre"), "leader")
+        return centred.where(product > cosine * length)
+
+    alike = near(followers.select("vec_id", "unit"), threshold)
+    sums = alike.select("leader", F.posexplode("unit")).groupBy("leader", "pos").sum("col")
+    ordered = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
+    means = summarize(sums, ["leader"], ordered["total"])
+    members = near(means, math.cos(math.acos(threshold) / 2) + _ROUNDING)
+    members = materialize(members.select("vec_id", "copies", "leader"), "clique-members")
+    whole = F.min("vec_id").alias("clique"), F.sum("copies").alias("total")
+    cliques = members.join(summarize(members, ["leader"], *whole), "leader")
+    return cliques.selectExpr("vec_id", "total - copies AS n_links", "clique")
+
+
+def _tiles(signed: DataFrame, crowded: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """Each entry in every tile of its bucket.
+
+    The first `loose` chunks of a large bucket meet all chunks. The `bound` others hold its largest
+    clique, and don't meet each other.
+    """
+
+    def with_clique(rows: DataFrame) -> DataFrame:
+        joined = rows.join(cliques.drop("n_links"), "vec_id", "left")
+        return joined.withColumn("clique", F.coalesce("clique", "vec_id"))
+
+    parts = with_clique(crowded).groupBy(*_BUCKET, "size", "clique").count()
+    layouts = summarize(
+        parts,
+        _BUCKET,
+        F.max(F.struct("count", "clique"))["clique"].alias("largest"),
+        F.ceil((F.max("size") - F.max("count")) / tile_rows).alias("loose"),
+        F.ceil(F.max("count") / tile_rows).alias("bound"),
     )
-    sizes = summarize(entries, _BUCKET, F.ceil(F.count("*") / tile_rows).alias("chunks"))
+    placed = _entries(with_clique(signed)).join(materialize(layouts, "layouts"), _BUCKET, "left")
+    placed = placed.fillna({"loose": 1, "bound": 0}).where("loose > 0")
+    loose, bound, hashed = F.col("loose"), F.col("bound"), F.xxhash64("vec_id")
+    is_bound = F.col("clique") == F.col("largest")
+    chunk = F.when(is_bound, loose + F.pmod(hashed, bound)).otherwise(F.pmod(hashed, loose))
+    partners = F.when(is_bound, loose).otherwise(loose + bound)
     return (
-        entries.join(materialize(sizes.where("chunks > 1"), "large-buckets"), _BUCKET, "left")
-        .fillna({"chunks": 1})
-        .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        placed.withColumn("chunk", chunk)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .select(*_TILE, "vec_id", "chunk", "earlier_codes", "sketch")
+        .select(*_TILE, "vec_id", "chunk", "clique", "earlier_codes", "sketch")
     )
 
 
 def _links(
     distinct: DataFrame, threshold: float, miss_rate: float, tile_rows: int, seed: int
 ) -> DataFrame:
-    """`vec_id, n_links, root` from every tile in which a vector has links."""
+    """`vec_id, n_links, root` from every tile and clique in which a vector has links."""
     tables, bits = table_shape(distinct.count(), threshold, (1 - _SKETCH_SHARE) * miss_rate)
     tolerance = sketch_tolerance(threshold, _SKETCH_SHARE * miss_rate)
 
@@ -162,11 +244,14 @@ def _links(
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
 
-    tiles = _tiles(distinct, tables, bits, tile_rows, seed)
+    signed = _signed(distinct, tables, bits, seed)
+    crowded = _crowded(signed, tile_rows)
+    cliques = _cliques(_followers(distinct, crowded), threshold)
+    tiles = _tiles(signed, crowded, cliques, tile_rows)
     likely = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("sketch").schema)
     filled = fetch(materialize(likely, "candidates"), distinct.drop("fingerprint"), "vec_id")
     links = filled.groupBy(*_TILE).applyInArrow(verify, "vec_id long, n_links long, root long")
-    return materialize(links, "links")
+    return materialize(links.union(cliques), "links")
 
 
 def near_duplicate_vectors(
@@ -182,8 +267,8 @@ def near_duplicate_vectors(
     Adds `n_links` (other vectors linked directly), `component_id` (the smallest id that links
     reach) and `kept` (whether that is the row's own id). No pair below the threshold is linked.
     A pair at it is missed with probability `miss_rate` at most, and closer pairs far less often.
-    Equal vectors are compared once. A group of g different near copies takes g² cosines per table,
-    in tiles of about `tile_rows` by `tile_rows`.
+    Equal and very close vectors take linear work. A looser group of g vectors takes g² cosines, in
+    tiles of about `tile_rows` by `tile_rows`.
 
     Vectors that are null, empty, zero, or hold a null or non-finite value link with nothing, nor
     do vectors of different widths. Rows that share an id are one vector, the greatest of them, and

@@ -8,6 +8,7 @@ import pytest
 from slopefit.llm.embedding_dedup import near_duplicate_vectors, table_shape
 from slopefit.sources.tables import report
 from tests.llm.corpora import assert_others_untouched, components_of, with_clashes
+from tests.traffic import measuring_traffic
 
 OUTPUTS = ["n_links", "component_id", "kept"]
 
@@ -23,7 +24,7 @@ def turned(rng: np.random.Generator, vector: np.ndarray, cosine: float) -> np.nd
     return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 60])
+@pytest.mark.parametrize("tile_rows", [1024, 60, 25])
 def test_links_and_groups_match_brute_force(spark, tile_rows):
     rng = np.random.default_rng(0)
     points = [point / np.linalg.norm(point) for point in rng.standard_normal((150, 24))]
@@ -31,6 +32,7 @@ def test_links_and_groups_match_brute_force(spark, tile_rows):
     for _ in range(30):
         points.append(turned(rng, points[-1], 0.96))
     points += [turned(rng, points[0], 0.975) for _ in range(150)] + [points[1]] * 40
+    points += [turned(rng, points[2], rng.choice([0.999] * 5 + [0.95])) for _ in range(200)] * 2
     matrix = rng.permutation(np.array(points))
     linked = matrix @ matrix.T >= 0.95
     roots = components_of(range(len(matrix)), np.argwhere(linked).tolist())
@@ -57,6 +59,16 @@ def test_pairs_just_above_the_threshold_are_found_among_many(spark):
     assert found.where("n_links > 1").count() == 0
 
 
+def test_a_crowd_of_near_copies_takes_linear_work(spark):
+    rng = np.random.default_rng(2)
+    crowd = rng.standard_normal(32) + 0.08 * rng.standard_normal((6000, 32))
+    points = np.vstack([crowd, rng.standard_normal((500, 32))])
+    with measuring_traffic(spark) as rows:
+        found = near_duplicate_vectors(vectors(spark, enumerate(points.tolist())), tile_rows=50)
+        assert found.where("n_links = 5999 AND component_id = 0").count() == 6000
+    assert rows["shuffled"] < 200 * len(points)
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
