@@ -1,29 +1,45 @@
-"""How many rows a block of code reads, shuffles and writes, by Spark's own task metrics."""
+"""How many rows a block of code reads, shuffles and writes, from an event log of its own."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def measuring_traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Counts of rows `read`, `shuffled` and `written`, which are filled in as the block ends."""
-    context, group, rows = spark.sparkContext, uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+def _logging_events(spark: SparkSession, file: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        file.name, jvm.scala.Option.empty(), jvm.java.net.URI(file.parent.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
     try:
-        yield rows
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
+@contextmanager
+def measuring_traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Counts of rows `read`, `shuffled` and `written`, which are filled in as the block ends."""
+    rows = Counter()
+    with TemporaryDirectory() as folder:
+        with _logging_events(spark, Path(folder, "events")):
+            yield rows
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
         rows.update(
-            read=stage.inputRecords(),
-            shuffled=stage.shuffleWriteRecords(),
-            written=stage.outputRecords(),
+            read=task["Input Metrics"]["Records Read"],
+            shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+            written=task["Output Metrics"]["Records Written"],
         )
