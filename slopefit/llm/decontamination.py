@@ -112,11 +112,11 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: Fraction) -> Data
     for width, partitions in groupby(sorted(tops), lambda row: row.width):
         ceilings = [(math.ceil(threshold * 2**partition), top) for _, partition, top in partitions]
         sketches.append(_sketches(texts, width, ceilings))
-    signatures = items.select("item", "hits", F.explode("signature").alias("hash"))
+    signatures = items.select("item", "hits", F.posexplode("signature").alias("rank", "hash"))
     if table_bytes(signatures) <= MAX_BROADCAST_BYTES:
         signatures = F.broadcast(signatures)
     met = reduce(DataFrame.union, sketches).join(signatures, "hash")
-    counted = met.groupBy("doc_id", "item", "hits").agg(F.count_distinct("hash").alias("found"))
+    counted = met.groupBy("doc_id", "item", "hits").agg(F.count_distinct("rank").alias("found"))
     return materialize(counted.where("found >= hits").select("doc_id", "item"), "candidates")
 
 

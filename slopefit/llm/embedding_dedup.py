@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from slopefit.errors import InvalidParams
 from slopefit.functions.hashing import DEFAULT_SEED
 from slopefit.llm.components import connected_components
-from slopefit.llm.relational import annotate, fetch, summarize
+from slopefit.llm.relational import annotate, fetch, regroup, summarize
 from slopefit.sources.files import materialize
 
 # Comparing a vector with this many others costs about as much as shuffling it once more.
@@ -188,8 +188,9 @@ def _cliques(followers: DataFrame, threshold: float) -> DataFrame:
         return centred.where(product > cosine * length)
 
     alike = near(followers.select("vec_id", "unit"), threshold)
-    sums = alike.select("leader", F.posexplode("unit")).groupBy("leader", "pos").sum("col")
-    ordered = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
+    values = alike.select("leader", F.posexplode("unit").alias("axis", "value"))
+    sums = regroup(values, ["leader", "axis"], F.sum("value").alias("total"))
+    ordered = F.sort_array(F.collect_list(F.struct("axis", "total")))
     means = summarize(sums, ["leader"], ordered["total"])
     members = near(means, math.cos(math.acos(threshold) / 2) + _ROUNDING)
     members = materialize(members.select("vec_id", "copies", "leader"), "clique-members")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
-from slopefit.llm.relational import annotate, text_key
+from slopefit.llm.relational import annotate, regroup, text_key
 from slopefit.sources.files import materialize
 
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -40,9 +40,8 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     spread = materialize(spread.where(F.col("n_sites") >= min_sites - margin), "line-spread")
     spread = spread.withColumn("exact", F.col("n_sites") <= min_sites + margin)
     doubtful = lines.join(spread.where("exact").drop("n_sites"), "line_hash")
-    counted = doubtful.groupBy("line_hash", "first_doc", "exact").agg(
-        F.count_distinct("site").alias("n_sites")
-    )
+    sites = F.count_distinct("site").alias("n_sites")
+    counted = regroup(doubtful, ["line_hash", "first_doc", "exact"], sites)
     return spread.where("NOT exact").unionByName(counted.where(F.col("n_sites") >= min_sites))
 
 

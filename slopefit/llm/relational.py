@@ -42,6 +42,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return rows.groupBy(*keys, (F.hash(*keys) > 0).alias("_side")).agg(*aggregates).drop("_side")
 
 
+def regroup(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the result of a join by keys that include the join's own.
+
+    Spark doesn't split a skewed join whose partitioning the next aggregation relies on. Grouping by
+    a struct gives that aggregation a shuffle of its own, after each task has merged its rows.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def fetch(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Inner-join a few requests to many wide rows, shuffling hardly more of those than needed."""
     return requests.join(probably_among(rows, requests, key), key)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slopefit.llm.components import connected_components
-from slopefit.llm.relational import summarize
+from slopefit.llm.relational import regroup, summarize
 from slopefit.llm.words import Words, small_slices, words_of
 from slopefit.operators.joins import probably_among
 from slopefit.session import configured
@@ -64,6 +64,9 @@ def test_a_join_back_to_a_summary_is_split_on_its_hot_key(spark):
         joined = rows.join(summarize(rows, ["key"], F.min("id").alias("first")), "key")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+        counted = regroup(joined, ["key", "first"], F.count_distinct("id").alias("n"))
+        assert sum(row.n for row in counted.collect()) == 60_000
+        assert "skew=true" in plan_of(counted)
 
 
 def _shuffled_path(rng: random.Random) -> list[tuple[int, int]]:
