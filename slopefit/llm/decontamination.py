@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from slopefit.errors import InvalidParams
 from slopefit.llm.relational import annotate, fetch, identified_texts
-from slopefit.operators.joins import MAX_BROADCAST_BYTES, table_bytes
+from slopefit.operators.joins import MAX_BROADCAST_BYTES, probably_among, table_bytes
 from slopefit.sources.files import materialize
 
 # An array has fewer than 2**31 elements, so there are no more size partitions than this.
@@ -120,6 +120,27 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: Fraction) -> Data
     return materialize(counted.where("found >= hits").select("doc_id", "item"), "candidates")
 
 
+def _containments(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """`doc_id, item_id, containment` of the candidates, counted on the shingles themselves.
+
+    A page may quote a whole benchmark. So its text is shingled once, not once per item, and the
+    shingles that some item may have are joined with those of its candidates.
+    """
+    pairs = candidates.join(items, "item").withColumn("size", F.size("shingles"))
+    each_shingle = F.explode("shingles").alias("shingle")
+    wanted = pairs.select("doc_id", "item", "item_id", "size", each_shingle)
+
+    suspects = fetch(pairs.select("doc_id", "width").distinct(), texts, "doc_id")
+    suspects = suspects.select("doc_id", F.xxhash64("text").alias("version"), "width", _words())
+    own = F.explode_outer(F.when(F.size("words") >= F.col("width"), _shingles()))
+    had = suspects.select("doc_id", "version", own.alias("shingle"))
+    had = probably_among(had, items.select(each_shingle), "shingle")
+
+    shared = had.repartition("doc_id", "shingle").distinct().join(wanted, ["doc_id", "shingle"])
+    counted = shared.groupBy("doc_id", "version", "item", "item_id", "size").count()
+    return counted.groupBy("doc_id", "item_id").agg(F.expr("max(count / size) AS containment"))
+
+
 def contained_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -142,13 +163,7 @@ def contained_items(
     share = Fraction(threshold).limit_denominator(1_000_000)
     texts = identified_texts(documents)
     items = _signed_items(benchmark, n, min_words, share, miss_rate)
-    pairs = fetch(_candidates(texts, items, share), texts, "doc_id").join(items, "item")
-    found = F.when(F.size("words") >= F.col("width"), F.array_intersect(_shingles(), "shingles"))
-    measured = (
-        pairs.select("doc_id", "item_id", "width", "shingles", _words())
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.array_size(found) / F.size("shingles")).alias("containment"))
-    )
+    measured = _containments(_candidates(texts, items, share), texts, items)
     return measured.where(F.col("containment") >= float(share))
 
 

@@ -42,6 +42,22 @@ def test_items_of_all_sizes_match_brute_force(spark, monkeypatch, threshold, bro
     assert_same_rows(found, [row for row in measured if row[2] >= threshold])
 
 
+def test_one_page_may_quote_a_whole_benchmark(spark):
+    rng = random.Random(2)
+    items = [" ".join(made_up_words(rng, 30)) for _ in range(5000)]
+    dump = texts(spark, [(1, "\n".join(items))])
+    found = contained_items(dump, benchmark(spark, enumerate(items)))
+    assert_same_rows(found, [(1, number, 1.0) for number in range(len(items))])
+
+
+def test_rows_that_share_an_id_do_not_pool_their_shingles(spark):
+    words = made_up_words(random.Random(3), 44)
+    start, end = " ".join(words[:32]), " ".join(words[12:])
+    documents = texts(spark, [(1, start), (1, start), (1, end)])
+    found = contained_items(documents, benchmark(spark, [(7, " ".join(words))]), threshold=0.5)
+    assert_same_rows(found, [(1, 7, 0.7)])
+
+
 def test_signatures_are_lossless_for_short_items_and_stay_short_for_long_ones():
     plans = [signature_plan(2**p, 2 ** (p + 1) - 1, Fraction(4, 5), 1e-9) for p in (0, 3, 5, 20)]
     assert plans[:3] == [(1, 1), (6, 3), (15, 3)] and plans[3].length < 20
