@@ -7,7 +7,7 @@ carries sites of which few pages are known.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from slopefit.llm.html_tokens import HEADINGS, tag_of
@@ -24,8 +24,17 @@ _FRAME_WORDS = frozenset(
 _OTHER_ARTICLES = frozenset("aside comment comments related replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 _CONTAINERS = frozenset("article center div form html main section td".split())
+_HEADLINE_WORDS = frozenset("h2 headline title".split())
 _WORD = re.compile(r"[a-z0-9]+")
 
+# Whole texts with which a box announces reader comments or other articles, or an advert.
+_APPENDIX_CAPTION = re.compile(
+    r"(\d+ |no |readers?'? |user )?(comments?|repl(y|ies))( \(\d+\))?:?|\d+ responses?"
+    r"|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+_ADVERT_CAPTION = re.compile(r"(?i)ads?|advert(isement)?s?|sponsored( content| links?)?")
+
 # Texts belong to the template if each of them comes back on this many pages, on average. The page
 # at hand counts twice if the wrapper was inferred from it too.
 _TEMPLATE_PAGES = 4
@@ -50,6 +59,26 @@ class _Part:
         for child in self.children:
             yield from child.paths(path)
 
+    def elements(self) -> Iterator["_Part"]:
+        """The children as the page has them, without the wrapper's groups around them."""
+        for child in self.children:
+            yield from child.elements() if child.tag == GROUP else [child]
+
+    def blocks(self) -> list[int]:
+        return [block for path in self.paths() for block in path[-1].term.blocks]
+
+    def words(self) -> set[str]:
+        """The element's tag and the words in its names."""
+        return set() if self.tag == GROUP else set(_WORD.findall(self.term.label))
+
+    def is_linked(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
+    def is_varying_line(self) -> bool:
+        """Whether this element has only a text, which differs between the site's pages."""
+        first, *others = self.children or [self]
+        return not others and first.term.pages > 1 and first.term.variety() > 1
+
     def has(self, *tags: str) -> bool:
         return self.tag in tags or any(child.has(*tags) for child in self.children)
 
@@ -66,6 +95,9 @@ class _Part:
         return sum(child.prose() for child in inner)
 
 
+_Path = tuple[_Part, ...]
+
+
 def _with_children(term: Term, children: list[_Part | None]) -> _Part | None:
     if not (kept := [child for child in children if child]):
         return None
@@ -80,30 +112,53 @@ def _filled(term: Term) -> _Part | None:
 
 
 def _may_enclose_article(part: _Part, marks: set[str]) -> bool:
-    """Layouts wrap whole pages in a form, or in a class such as "has-sidebar"."""
+    """Layouts wrap whole pages in a form, or in a class such as "sidebar-left"."""
     if marks == {"form"}:
         return part.has("h1", "p")
     return part.has("h1", "main") or marks.isdisjoint(_OTHER_ARTICLES) and part.has("article")
 
 
+def _varying_headline(header: _Part) -> _Part | None:
+    """The `h1` of a page's header, unless it is the name of the site."""
+    inner = (path[-1] for path in header.paths())
+    return next((part for part in inner if part.tag == "h1" and part.is_varying_line()), None)
+
+
 def _without_frame(part: _Part, enclosing_chars: float, in_article: bool = False) -> _Part | None:
     """Leave out what the markup calls menus, adverts and so on, unless it encloses the article."""
     if part.tag == TEXT:
         return part
     if part.tag != GROUP:
-        words = set(_WORD.findall(part.term.label))
+        words = part.words()
         in_article = in_article or not words.isdisjoint(_ARTICLE_WORDS)
         marks = words & _FRAME_WORDS | {part.tag} & _FRAME_TAGS
         if in_article and marks == {"header"} and part.has(*HEADINGS):
             marks = set()
         if marks and not (part.chars > enclosing_chars and _may_enclose_article(part, marks)):
-            return None
+            return _varying_headline(part) if marks == {"header"} else None
         if "hidden" in part.term.label.split():
             return None
     kept = [_without_frame(child, enclosing_chars, in_article) for child in part.children]
     return _with_children(part.term, kept)
 
 
+def _without_captioned(part: _Part, texts: Sequence[str], page_chars: float) -> _Part | None:
+    """Leave out the boxes whose first line calls them comments, adverts or the like."""
+
+    def is_captioned(box: _Part) -> bool:
+        if box.tag not in ("div", "section") or len(numbers := box.children[0].blocks()) > 1:
+            return False
+        if _ADVERT_CAPTION.fullmatch(texts[numbers[0]]):
+            return box.chars < _ENOUGH * page_chars
+        is_headed = box.children[0].tag in HEADINGS and not box.term.repeated
+        return is_headed and bool(_APPENDIX_CAPTION.fullmatch(texts[numbers[0]]))
+
+    if part.tag == TEXT:
+        return part
+    others = (child for child in part.children if not is_captioned(child) or child.has("h1"))
+    return _with_children(part.term, [_without_captioned(box, texts, page_chars) for box in others])
+
+
 def _without_template(part: _Part, site_pages: int, articles: float) -> _Part | None:
     """Leave out the slots that hold few different texts, although the site has many `articles`."""
 
@@ -140,7 +195,7 @@ def _varying(page: _Part) -> _Part:
     return slots
 
 
-def _body_length(path: tuple[_Part, ...]) -> float:
+def _body_length(path: _Path) -> float:
     """The prose in one instance of a container, so that many comments don't add up."""
     container = path[-1]
     if not container.is_container():
@@ -148,36 +203,93 @@ def _body_length(path: tuple[_Part, ...]) -> float:
     return container.prose() * container.term.pages / container.term.instances
 
 
-def _find_body(paths: list[tuple[_Part, ...]], headline: tuple[_Part, ...]) -> tuple[_Part, ...]:
-    """The container with the most prose, looked for in the likeliest places first."""
+def _headlines(paths: list[_Path]) -> list[_Path]:
+    """The first `h1`, best one in an `article` element; without any, all that may stand for it."""
+    main = [path for path in paths if path[-1].tag == "h1"]
+    in_article = [path for path in main if any(part.tag == "article" for part in path)]
+    lesser = (path for path in paths if not _HEADLINE_WORDS.isdisjoint(path[-1].words()))
+    return (in_article + main)[:1] or [
+        path for path in lesser if path[-1].is_varying_line() and not path[-1].is_linked()
+    ]
+
+
+def _find_article(paths: list[_Path]) -> tuple[_Path, _Path]:
+    """The headline, and the container with the most prose in the likeliest place with enough."""
     lengths = {path: _body_length(path) for path in paths}
-    enough = _ENOUGH * max(lengths.values())
+    longest_in: dict[_Part, _Path] = {}
+    for path in sorted(paths, key=lengths.get, reverse=True):
+        for part in path:
+            longest_in.setdefault(part, path)
+    longest = longest_in[paths[0][0]]
     articles = [path[-1] for path in paths if path[-1].tag == "article"]
     articles.sort(key=lambda article: article.link_chars - article.chars)
-    for scope in [*reversed(headline[1:]), *articles]:
-        best = max((path for path in paths if scope in path), key=lengths.get)
-        if lengths[best] >= enough or scope.tag == "article" and scope in headline:
-            return best
-    return max(paths, key=lengths.get)
 
+    def has_enough(scope: _Part) -> bool:
+        return lengths[longest_in[scope]] >= _ENOUGH * lengths[longest]
+
+    elsewhere = next((longest_in[article] for article in articles if has_enough(article)), longest)
+
+    def body_near(headline: _Path) -> _Path:
+        for scope in reversed(headline[1:]):
+            if has_enough(scope) or scope.tag == "article" and headline[-1].tag == "h1":
+                return longest_in[scope]
+        return elsewhere
 
-def _article_parts(body: tuple[_Part, ...], headline: tuple[_Part, ...]) -> list[_Part]:
+    places = {path: place for place, path in enumerate(paths)}
+
+    def shared_boxes(headline: _Path) -> int:
+        return len({*body_near(headline)} & {*headline[1:]})
+
+    def merit(headline: _Path) -> tuple[float, bool, int]:
+        body = body_near(headline)
+        return lengths[body], places[headline] <= places[body] + 1, shared_boxes(headline)
+
+    # Unlike an `h1`, a lesser heading counts only if it shares a box with the body.
+    headlines = [path for path in _headlines(paths) if path[-1].tag == "h1" or shared_boxes(path)]
+    headline = max(headlines, key=merit, default=())
+    return headline, body_near(headline)
+
+
+def _continues(part: _Part, container: _Part) -> bool:
+    """Whether a box beside the article's main container is another run of its paragraphs."""
+    runs = (term for term in part.term.body if term.label == "p" and term.repeated)
+    prose = sum(text.chars - text.link_chars for run in runs for text in run.body) / part.term.pages
+    return not part.term.repeated and prose > _ENOUGH * container.prose()
+
+
+def _article_parts(body: _Path, headline: _Path) -> list[_Part]:
     """Widen the container with the most prose to the whole article."""
     *above, container = (part for part in body if part.tag != GROUP)
     if articles := [part for part in body if part.tag == "article"]:
         return articles[:1]
-    if not above or container in headline:
+    if not above:
+        # The article lies loose on the page, so the boxes before and after it are the site's.
+        parts = list(container.elements())
+        loose = [at for at, part in enumerate(parts) if part.tag not in _CONTAINERS]
+        is_prose = any(part.tag == "p" for part in parts)
+        return parts[loose[0] : loose[-1] + 1] if is_prose else [container]
+    if container in headline:
         return [container]
     if container.term.repeated or container.tag == "section":
         return [above[-1]]
-    if container.term.label == container.tag:
-        return [container]
-    return [part for part in body[-2].children if part.term.label == container.term.label]
+    is_named = container.term.label != container.tag
+    opening = above[-1].term.body[0]
+    under_headline = len(above) > 1 and any(part.term is opening for part in headline)
+    return [
+        part
+        for part in above[-1].elements()
+        if part is container
+        or (is_named and part.term.label == container.term.label)
+        or (under_headline and _continues(part, container))
+    ]
 
 
 def _is_record_list(part: _Part) -> bool:
     """Whether this is, or mostly holds, repeated boxes of several fields, as comments are."""
-    if part.tag in ("article", "div") and part.term.repeated and len(part.term.body) > 1:
+    boxes = part.term.instances
+    is_box = part.tag in ("article", "div") or part.tag == "li" and part.has("div")
+    has_fields = sum(min(field.instances, boxes) for field in part.term.body) > boxes
+    if is_box and part.term.repeated and has_fields:
         return not part.has("h2", "h3", "figcaption")
     return any(2 * child.chars > part.chars and _is_record_list(child) for child in part.children)
 
@@ -185,33 +297,30 @@ def _is_record_list(part: _Part) -> bool:
 def _blocks(part: _Part, protected: set[_Part]) -> Iterator[int]:
     """The blocks within a part of the article, without its lists of links or records."""
     if part not in protected and part.tag not in HEADINGS:
-        if 2 * part.link_chars > part.chars or _is_record_list(part):
+        if part.is_linked() or _is_record_list(part):
             return
     if part.tag in HEADINGS or part.tag == "table" and part not in protected:
-        yield from (block for path in part.paths() for block in path[-1].term.blocks)
+        yield from part.blocks()
         return
     yield from part.term.blocks
     for child in part.children:
         yield from _blocks(child, protected)
 
 
-def article_blocks(aligned: Term) -> list[int]:
-    """The numbers of the article's blocks, given a wrapper with a numbered page aligned to it.
+def article_blocks(aligned: Term, texts: Sequence[str]) -> list[int]:
+    """Which of a page's `texts` are its article, given a wrapper with the page aligned to it.
 
     The article is the `article` element around the container with the most prose. Without one, it
     is that container and any siblings that continue it. The first `h1` that isn't part of the frame
-    is its headline.
+    is its headline; failing that, the varying `h2` or title nearest before the longest body.
     """
     page = _filled(aligned)
     page = page and _without_frame(page, enclosing_chars=0)
+    page = page and _without_captioned(page, texts, page.chars)
     # Of what is left then, a part that really encloses the article holds most.
     page = page and _without_frame(page, enclosing_chars=page.chars / 2)
     if not page:
         return []
-    paths = list(_varying(page).paths())
-    headlines = [path for path in paths if path[-1].tag == "h1"]
-    in_article = [path for path in headlines if any(part.tag == "article" for part in path)]
-    headline = next(iter(in_article + headlines), ())
-    body = _find_body(paths, headline)
+    headline, body = _find_article(list(_varying(page).paths()))
     parts, protected = [*_article_parts(body, headline), *headline[-1:]], {*body, *headline}
     return sorted({block for part in parts for block in _blocks(part, protected)})

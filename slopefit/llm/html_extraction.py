@@ -89,7 +89,7 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     """The article of one page. What the wrapper doesn't know is judged by this page alone."""
     page, blocks = read_page(html, numbered=True)
     aligned = generalize(wrapper, page) if wrapper else page
-    return "\n".join(blocks[number] for number in article_blocks(aligned))
+    return "\n".join(blocks[number] for number in article_blocks(aligned, blocks))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile(r"\w[\w-]*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
+# Names that begin so, like "has-sidebar" or "tag-cookies", don't say what their element is.
+_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-", "without-")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
@@ -51,15 +54,22 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
-def _names(attributes: str) -> list[str]:
-    """The class, id and role without serial numbers, and `hidden` if it is."""
+def _names(tag: str, attributes: str) -> list[str]:
+    """What an element is called, without serial numbers, and `hidden` if it is.
+
+    That is its class, id and role, and a one-word label for screen readers. The id of a heading is
+    left out, as it only repeats the heading's text.
+    """
     names = []
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role"):
+    for name, quoted in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), _CAMEL_HUMP.sub("-", quoted.strip("\"'")).lower()
+        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
             names += _NAME.findall(_SERIAL_NUMBER.sub("", value))
+        elif name == "aria-label" and value.isalpha():
+            names.append(value)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.append("hidden")
-    return sorted(set(names))
+    return sorted({name for name in names if not name.startswith(_DESCRIPTIVE)})
 
 
 class _Reader:
@@ -90,7 +100,7 @@ class _Reader:
                 self.muted_by.pop()
         elif tag in _CONTROLS and not attributes.endswith("/") or self.muted_by[-1:] == [tag]:
             self.muted_by.append(tag)
-        elif tag in ("ins", "span") and not _ASIDES.isdisjoint(_names(attributes)):
+        elif tag in ("ins", "span") and not _ASIDES.isdisjoint(_names(tag, attributes)):
             self.muted_by.append(tag)
 
     def end_block(self) -> None:
@@ -112,7 +122,8 @@ class _Reader:
         if len(self.open) > _DEEPEST:
             self.too_deep += 1
         else:
-            self.open.append((tag, " ".join([tag, *_names(attributes)]) if attributes else tag, []))
+            label = " ".join([tag, *_names(tag, attributes)]) if attributes else tag
+            self.open.append((tag, label, []))
 
     def end(self, tags: set[str], within: set[str] | tuple = ()) -> None:
         if self.too_deep:

@@ -55,6 +55,27 @@ LAYOUTS = {
         "<table><tr><td>{menu}<td><h1>{title}</h1>{start}{end}<td>{advert}"
         "<tr><td colspan=3>All rights reserved</table>"
     ),
+    "camel": (
+        "<div id=topNav>{menu}</div><h1 id=share-prices>{title}</h1><div class='text with-sidebar'>"
+        "{start}<div class=adSlot>{advert}</div><div aria-label=Advertisement>{advert}</div>{end}"
+        "</div><div class=userComments>{comments}</div>"
+    ),
+    "captioned": (
+        "<div class=ka>{menu}</div><div class=kb><h1>{title}</h1>{start}{end}"
+        "<div class=kc><h2>2 comments</h2><p>{advert}<p>{advert}</div></div>"
+    ),
+    "blog": (
+        "<div class=ka><h1><a href=/>The Site</a></h1>{menu}</div><div class=kb><h2>{title}</h2>"
+        "<div class=kc>{start}{end}</div></div><div class=kd>{comments}</div>"
+    ),
+    "headed": (
+        "<header><h1>The Site</h1></header><div class=page-header><h1>{title}</h1></div>"
+        "<div class=kb>{start}{end}</div>"
+    ),
+    "loose": (
+        "<div>{menu}</div><h1>{title}</h1>{start}{end}<div>{comments}</div><div>{advert}</div>"
+    ),
+    "wrapped": "<div class=kb><h1>{title}</h1>{wrapped}</div><div class=kd>{comments}</div>",
 }
 
 
@@ -83,6 +104,7 @@ def site(layout: str, count: int) -> list[tuple[str, str, str]]:
             maybe_notice="<div><p>We use cookies, as everybody does.</div>" * rng.randrange(2),
             slogan=rng.choice(["Buy more soap", "Visit the coast", "Try our tea"]),
             boxes="".join(f"<div class=kc>{escape(text)}</div>" for _, text in blocks),
+            wrapped="".join(f"<div class=kc>{block}</div>" for block in marked),
             comments="".join(f"<div><div>{name}</div><p>{text}</div>" for name, text in remarks),
         )
         return html, "\n".join([title, *(text for _, text in blocks)])
@@ -171,7 +193,7 @@ def test_articles_are_extracted_exactly_from_every_layout(spark):
     assert [(row.url, row.text) for row in found if row.text != row.article] == []
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "camel", "captioned"])
 def test_telling_markup_needs_no_second_page(layout):
     for _, html, article in site(layout, 30):
         assert main_text(html) == article
@@ -190,6 +212,27 @@ def test_articles_keep_a_headline_that_they_all_share():
     assert main_text(markups[0], wrapper_of(*markups)) == "Daily notes\nDay 0"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=ka>{start}</div><div><a href=/x>Buy soap</a></div><div class=kb>{end}</div>",
+        "{start}<div><div>Advertisement</div><p>Buy soap</p></div>{end}",
+        "{start}{end}<ol><li><div>Bo</div><p>Well said</li><li><div>Al</div><p>No</li></ol>",
+    ],
+)
+def test_an_interrupted_article_comes_whole_and_alone(layout):
+    rng = random.Random(0)
+    lines = [" ".join(made_up_words(rng, 20)) for _ in range(4)]
+    start, end = ("".join(f"<p>{line}</p>" for line in half) for half in (lines[:2], lines[2:]))
+    html = f"<div><h1>Title</h1>{layout.format(start=start, end=end)}</div>"
+    assert main_text(html) == "\n".join(["Title", *lines])
+
+
+def test_an_article_may_have_a_subheading_about_comments():
+    html = "<article><h1>Syntax</h1><p>Names are free.<h2 id=comments>Comments</h2><p>Use a hash."
+    assert main_text(html) == "Syntax\nNames are free.\nComments\nUse a hash."
+
+
 def test_wrappers_count_all_pages_under_any_partitioning(spark):
     rows = pages(spark, site("opaque", 200) + site("table", 5))
     one, many = (sorted(infer_wrappers(rows.repartition(n), salts=4).collect()) for n in (1, 9))
