@@ -75,6 +75,23 @@ class RegressionSummary:
         )
 
 
+def two_sided_p_value(t: float, degrees_of_freedom: int) -> float:
+    """The chance that Student's t is at least this far from 0; NaN for NaN.
+
+    In the angle atan(t / sqrt(dof)) the density is proportional to cos^(dof - 1). That is smooth
+    and falls off within a few 1 / sqrt(dof), so one quadrature serves any number of rows.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss(128)
+    scale = math.sqrt(degrees_of_freedom)
+
+    def tail(start: float) -> float:
+        width = min(math.pi / 2 - start, 10 / scale)
+        slopes = np.tan(start + width * (nodes + 1) / 2)
+        return width * weights @ np.exp((1 - degrees_of_freedom) / 2 * np.log1p(slopes**2))
+
+    return float(tail(math.atan(abs(t) / scale)) / tail(0))
+
+
 def _measured(name: str) -> property:
     return property(lambda self: getattr(self.errors, name), doc=f"`errors.{name}`")
 
@@ -155,3 +172,8 @@ class TrainingSummary:
         """Each estimate in standard errors; NaN where a perfect fit leaves none."""
         pairs = zip(self.terms.tolist(), self.coefficientStandardErrors)
         return [term / error if error else math.nan for term, error in pairs]
+
+    @property
+    def pValues(self) -> list[float]:
+        """For each estimate, the chance of one as far from 0 if its true value were 0."""
+        return [two_sided_p_value(t, self.degreesOfFreedom) for t in self.tValues]

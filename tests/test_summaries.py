@@ -1,5 +1,7 @@
 """Training summaries and evaluations, against those of Spark's own linear regression."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
@@ -7,6 +9,7 @@ from pytest import approx
 
 from slopefit import FeatureAssembler, GradientDescentRegression, GradientDescentRegressionModel
 from slopefit.errors import InvalidInput, NoTrainingRows
+from slopefit.ml.summaries import two_sided_p_value
 from slopefit.sources.tables import report
 from tests.tables import noisy_matrix
 
@@ -37,7 +40,7 @@ def test_summaries_match_the_stock_estimator(spark, tmp_path, params):
     expected = values_of(stock.evaluate(test), ERRORS)
     for copy in (model, GradientDescentRegressionModel.load(f"{tmp_path}/model")):
         assert values_of(copy.evaluate(test), ERRORS) == approx(expected)
-    names = [*ERRORS, "coefficientStandardErrors", "tValues"]
+    names = [*ERRORS, "coefficientStandardErrors", "tValues", "pValues"]
     assert values_of(model.summary, names) == approx(values_of(stock.summary, names))
     residuals = [np.sort(fit.summary.residuals.toArrow()["residuals"]) for fit in (model, stock)]
     assert residuals[0] == approx(residuals[1], abs=1e-7)
@@ -53,6 +56,24 @@ def test_weighted_summaries_match_too_and_their_r2_is_that_of_repeated_rows(spar
     assert found.r2 == approx(LinearRegression(solver="normal").fit(repeated).summary.r2)
 
 
+def test_p_values_of_features_without_effect_match_the_stock_estimator(spark):
+    rows = vectors(spark, 0).selectExpr("features", "sin(1000 * label) AS label")
+    expected = LinearRegression(solver="normal").fit(rows).summary.pValues
+    assert max(expected) > 0.1
+    assert GradientDescentRegression.converging().fit(rows).summary.pValues == approx(expected)
+
+
+@pytest.mark.parametrize("t", [0, 0.3, -2, 9, 30])
+def test_p_values_are_exact_from_one_degree_of_freedom_to_the_normal_limit(t):
+    exact = {
+        1: 1 - math.atan(abs(t)) * 2 / math.pi,
+        2: 1 - abs(t) / math.sqrt(2 + t * t),
+        10**15: math.erfc(abs(t) / math.sqrt(2)),
+    }
+    assert {dof: two_sided_p_value(t, dof) for dof in exact} == approx(exact, rel=1e-8, abs=0)
+    assert math.isnan(two_sided_p_value(math.nan, 5))
+
+
 def test_what_a_summary_cannot_tell_is_refused(spark):
     rows = vectors(spark, 0)
     model = GradientDescentRegression.converging(regParam=0.1).fit(rows)
