@@ -26,11 +26,12 @@ PERMITTED_HEADERS = (
     "vary",
 )
 _BLANK_LINE = "\r\n\r\n"
+_BARE_BLANK_LINE = "\n\n"
 
 
 def _fields(head: Column) -> Column:
     """The `name: value` lines after the first of a header block, with folded lines joined."""
-    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
     line = F.lit(r"\n([^:\s]+):([^\r\n]*)")
     names, values = (F.regexp_extract_all(unfolded, line, group) for group in (1, 2))
     trimmed = F.transform(values, lambda value: F.btrim(value, F.lit(" \t")))
@@ -49,24 +50,25 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
     These are `record_id, warc_type, target_uri, warc_date, profile, truncated`, and from the HTTP
     response `status`, `headers` (name and value, in order) and `payload` (the bytes as stored).
     A part that is missing or malformed is null. A block shorter than its length is `truncated`.
+    Lines of the HTTP head may also end in a bare line feed, as some servers send them.
     """
 
     def head_of(data: Column) -> Column:
         return F.substring_index(data.cast("string"), _BLANK_LINE, 1)
 
-    def after_head(data: Column) -> Column:
-        return F.substr(data, F.octet_length(head_of(data)) + len(_BLANK_LINE) + 1)
-
     def field(name: str) -> Column:
         value = F.regexp_extract(f"{column}.head", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
         return F.nullif(F.rtrim(value), F.lit(""))
 
     data = F.col(column).cast("binary")
     head = F.make_valid_utf8(head_of(data))
-    halves = F.struct(head.alias("head"), after_head(data).alias("rest"))
+    after_head = F.substr(data, F.octet_length(head_of(data)) + len(_BLANK_LINE) + 1)
+    halves = F.struct(head.alias("head"), after_head.alias("rest"))
     length, rest = field("Content-Length").try_cast("int"), F.col(f"{column}.rest")
-    block = F.substr(rest, F.lit(1), length)
-    http = F.make_valid_utf8(head_of(rest))
+    http_head = F.substring_index(head_of(rest), _BARE_BLANK_LINE, 1)
+    http, http_end = F.make_valid_utf8(http_head), F.octet_length(http_head)
+    is_bare = F.substr(rest, http_end + 1, F.lit(1)) == F.lit(b"\n")
+    start = http_end + F.when(is_bare, len(_BARE_BLANK_LINE)).otherwise(len(_BLANK_LINE))
     parts = {
         "record_id": field("WARC-Record-ID"),
         "warc_type": F.lower(field("WARC-Type")),
@@ -76,7 +78,7 @@ def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
         "truncated": field("WARC-Truncated").isNotNull() | (F.length(rest) < length),
         "status": F.regexp_extract(http, r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
         "headers": _fields(http),
-        "payload": after_head(block),
+        "payload": F.substr(rest, start + 1, length - start),
     }
     return raw.withColumn(column, halves).withColumns(parts).drop(column)
 
