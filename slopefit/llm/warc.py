@@ -25,12 +25,11 @@ PERMITTED_HEADERS = (
     "last-modified",
     "vary",
 )
-_BLANK_LINE = "\r\n\r\n"
 
 
 def _fields(head: Column) -> Column:
     """The `name: value` lines after the first of a header block, with folded lines joined."""
-    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
     line = F.lit(r"\n([^:\s]+):([^\r\n]*)")
     names, values = (F.regexp_extract_all(unfolded, line, group) for group in (1, 2))
     trimmed = F.transform(values, lambda value: F.btrim(value, F.lit(" \t")))
@@ -43,42 +42,53 @@ def header(headers: Column, name: str) -> Column:
     return F.nullif(F.get(found, 0)["value"], F.lit(""))
 
 
+def _halves(data: Column, **others: Column) -> Column:
+    """The `head` before the first blank line as text, the `rest` as bytes, and some `others`.
+
+    The struct comes out of a generator, which Catalyst can't inline. Otherwise every filter on a
+    part would repeat the whole expression, and with it the search for the blank line.
+    """
+    before_crlf = F.substring_index(data.cast("string"), "\n\r\n", 1)
+    before_lf = F.substring_index(F.concat(before_crlf, F.lit("\n")), "\n\n", 1)
+    end = F.least(F.octet_length(before_crlf), F.octet_length(before_lf))
+    is_bare = F.substr(data, end + 2, F.lit(1)) == F.lit(b"\n")
+    parts = others | {
+        "head": F.make_valid_utf8(F.substr(data, F.lit(1), end).cast("string")),
+        "rest": F.substr(data, end + F.when(is_bare, 3).otherwise(4)),
+    }
+    return F.explode_outer(F.array(F.struct(*(part.alias(name) for name, part in parts.items()))))
+
+
 def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
     """Replace a binary column of single, uncompressed WARC records by their parts.
 
     These are `record_id, warc_type, target_uri, warc_date, profile, truncated`, and from the HTTP
     response `status`, `headers` (name and value, in order) and `payload` (the bytes as stored).
     A part that is missing or malformed is null. A block shorter than its length is `truncated`.
+    Lines of either head may end in CRLF or, as some servers send them, in a bare line feed.
     """
+    record = F.col(column)
 
-    def head_of(data: Column) -> Column:
-        return F.substring_index(data.cast("string"), _BLANK_LINE, 1)
-
-    def after_head(data: Column) -> Column:
-        return F.substr(data, F.octet_length(head_of(data)) + len(_BLANK_LINE) + 1)
-
-    def field(name: str) -> Column:
-        value = F.regexp_extract(f"{column}.head", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
+    def field(name: str, head: Column = record["warc"]) -> Column:
+        value = F.regexp_extract(head, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)
         return F.nullif(F.rtrim(value), F.lit(""))
 
-    data = F.col(column).cast("binary")
-    head = F.make_valid_utf8(head_of(data))
-    halves = F.struct(head.alias("head"), after_head(data).alias("rest"))
-    length, rest = field("Content-Length").try_cast("int"), F.col(f"{column}.rest")
-    block = F.substr(rest, F.lit(1), length)
-    http = F.make_valid_utf8(head_of(rest))
+    length = field("Content-Length", record["head"]).try_cast("int")
+    block = F.substr(record["rest"], F.lit(1), length)
+    http = _halves(block, warc=record["head"], is_short=F.length(record["rest"]) < length)
+    split = raw.withColumn(column, _halves(record.cast("binary"))).withColumn(column, http)
     parts = {
         "record_id": field("WARC-Record-ID"),
         "warc_type": F.lower(field("WARC-Type")),
         "target_uri": F.btrim(field("WARC-Target-URI"), F.lit("<>")),
         "warc_date": field("WARC-Date").try_cast("timestamp"),
         "profile": field("WARC-Profile"),
-        "truncated": field("WARC-Truncated").isNotNull() | (F.length(rest) < length),
-        "status": F.regexp_extract(http, r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
-        "headers": _fields(http),
-        "payload": after_head(block),
+        "truncated": field("WARC-Truncated").isNotNull() | record["is_short"],
+        "status": F.regexp_extract(record["head"], r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        "headers": _fields(record["head"]),
+        "payload": record["rest"],
     }
-    return raw.withColumn(column, halves).withColumns(parts).drop(column)
+    return split.withColumns(parts).drop(column)
 
 
 def _is_full_response() -> Column:

@@ -17,10 +17,10 @@ PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 
 
 def record(
-    name, second, status=200, headers=('ETag: "v"',), url=URL, payload=None, **fields
+    name, second, status=200, headers=('ETag: "v"',), url=URL, payload=None, newline="\r\n", **fields
 ) -> bytes:
     payload = name.encode() * (status != 304) if payload is None else payload
-    block = "\r\n".join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode() + payload
+    block = newline.join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode() + payload
     fields = {
         "Type": "revisit" if status == 304 else "response",
         "Profile": PROFILES + "server-not-modified" if status == 304 else None,
@@ -55,10 +55,13 @@ def test_spellings_of_a_url_become_one(spark):
     assert dict(urls.select("url", canonical_url("url")).collect()) == cases
 
 
-def test_a_record_is_parsed_with_its_exact_bytes(spark):
-    payload = bytes(range(256)) + b"\r\n\r\nmore"
+@pytest.mark.parametrize("newline", ["\r\n", "\n"])
+@pytest.mark.parametrize("opening", [b"", b"\n\n", b"\r\n"])
+def test_a_record_is_parsed_with_its_exact_bytes(spark, newline, opening):
+    payload = opening + bytes(range(256)) + b"\r\n\r\nmore"
     headers = ["Set-Cookie: a=1", "set-cookie: b=2", "X-Long:  één", "\ttwee "]
-    (found,) = rows_of(archive(spark, [record("<urn:1>", 5, headers=headers, payload=payload)]))
+    raw = record("<urn:1>", 5, headers=headers, payload=payload, newline=newline)
+    (found,) = rows_of(archive(spark, [raw]))
     assert found[:7] == (
         "<urn:1>", "response", URL, datetime(2025, 3, 9, 0, 0, 5), None, False, 200
     )
@@ -67,6 +70,17 @@ def test_a_record_is_parsed_with_its_exact_bytes(spark):
     assert found[8] == payload
 
 
+def test_revisits_resolve_whatever_ends_the_lines_of_a_head(spark):
+    payload = b"one\r\n\r\ntwo\n\nthree"
+    heads = {"bare": ['ETag: "v"'], "mixed": ['ETag: "v"\r']}
+    records = []
+    for name, headers in heads.items():
+        records.append(record("old", 0, 200, headers, URL + name, payload, newline="\n"))
+        records.append(record(name, 1, 304, url=URL + name))
+    found = resolve_revisits(archive(spark, records)).select("record_id", "outcome", "payload")
+    assert_same_rows(found, [(name, "resolved", payload) for name in heads])
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 40, 10**6])
 def test_the_as_of_join_matches_brute_force(spark, slice_seconds):
     rng = random.Random(1)
