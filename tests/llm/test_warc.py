@@ -12,12 +12,13 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import assert_others_untouched, with_clashes
 
 URL = "http://site.example/page"
+ETAG = 'ETag: "v"'
 START = datetime(2025, 3, 9, tzinfo=UTC)
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 
 
 def record(
-    name, second, status=200, headers=('ETag: "v"',), url=URL, payload=None, newline="\r\n", **fields
+    name, second, status=200, headers=(ETAG,), url=URL, payload=None, newline="\r\n", **fields
 ) -> bytes:
     payload = name.encode() * (status != 304) if payload is None else payload
     block = newline.join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode() + payload
@@ -72,7 +73,7 @@ def test_a_record_is_parsed_with_its_exact_bytes(spark, newline, opening):
 
 def test_revisits_resolve_whatever_ends_the_lines_of_a_head(spark):
     payload = b"one\r\n\r\ntwo\n\nthree"
-    heads = {"bare": ['ETag: "v"'], "mixed": ['ETag: "v"\r']}
+    heads = {"bare": [ETAG], "mixed": [ETAG + "\r"]}
     records = []
     for name, headers in heads.items():
         records.append(record("old", 0, 200, headers, URL + name, payload, newline="\n"))
