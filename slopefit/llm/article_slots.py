@@ -10,17 +10,12 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from slopefit.llm.html_tokens import HEADINGS, tag_of
+from slopefit.llm.html_names import HEADINGS, frame_marks
+from slopefit.llm.html_tokens import tag_of
 from slopefit.llm.wrappers import GROUP, TEXT, Term
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements that surround an article.
 _FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
-)
 _OTHER_ARTICLES = frozenset("aside comment comments related replies reply".split())
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 _CONTAINERS = frozenset("article center div form html main section td".split())
@@ -115,6 +110,8 @@ def _may_enclose_article(part: _Part, marks: set[str]) -> bool:
     """Layouts wrap whole pages in a form, or in a class such as "sidebar-left"."""
     if marks == {"form"}:
         return part.has("h1", "p")
+    if marks == {"sidebar"} and any("content" in child.words() for child in part.elements()):
+        return part.has("h1", "h2", "main", "article")
     return part.has("h1", "main") or marks.isdisjoint(_OTHER_ARTICLES) and part.has("article")
 
 
@@ -129,9 +126,8 @@ def _without_frame(part: _Part, enclosing_chars: float, in_article: bool = False
     if part.tag == TEXT:
         return part
     if part.tag != GROUP:
-        words = part.words()
-        in_article = in_article or not words.isdisjoint(_ARTICLE_WORDS)
-        marks = words & _FRAME_WORDS | {part.tag} & _FRAME_TAGS
+        in_article = in_article or not part.words().isdisjoint(_ARTICLE_WORDS)
+        marks = frame_marks(part.term.label) | {part.tag} & _FRAME_TAGS
         if in_article and marks == {"header"} and part.has(*HEADINGS):
             marks = set()
         if marks and not (part.chars > enclosing_chars and _may_enclose_article(part, marks)):
@@ -323,4 +319,7 @@ def article_blocks(aligned: Term, texts: Sequence[str]) -> list[int]:
         return []
     headline, body = _find_article(list(_varying(page).paths()))
     parts, protected = [*_article_parts(body, headline), *headline[-1:]], {*body, *headline}
-    return sorted({block for part in parts for block in _blocks(part, protected)})
+    found = {block for part in parts for block in _blocks(part, protected)}
+    # A script fills the advert in, so its caption is often all that stands among the paragraphs.
+    titles = {block for part in headline[-1:] for block in part.blocks()}
+    return sorted(at for at in found if at in titles or texts[at].lower() != "advertisement")

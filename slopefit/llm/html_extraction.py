@@ -96,8 +96,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Add `text` to rows of `url, html`: the article, without what the site puts around it.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds in page order. `wrappers` are those of `infer_wrappers`, by default for
-    these pages.
+    joined by line feeds in page order. A plain paragraph among the article's own stays however
+    many pages repeat it, unless it only says "Advertisement". `wrappers` are those of
+    `infer_wrappers`, by default for these pages.
 
     Every row comes back. Null markup, or a page without an article, gives an empty text. A page
     without a host or a wrapper is judged alone. Equal pages of a host get equal texts, and a column

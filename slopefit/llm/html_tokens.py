@@ -4,6 +4,7 @@ import re
 from html import unescape
 from itertools import groupby
 
+from slopefit.llm.html_names import HEADINGS, element_names, frame_marks
 from slopefit.llm.wrappers import TEXT, Term, alike, repetition, text_term
 
 _TOKEN = re.compile(
@@ -13,17 +14,10 @@ _TOKEN = re.compile(
     r"|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile(r"\w[\w-]*")
-_SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
-_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
-# Names that begin so, like "has-sidebar" or "tag-cookies", don't say what their element is.
-_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-", "without-")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that start a new block of text. All others are inline and don't show in the stream.
+# Elements that start a new block of text, as do custom ones like <site-footer>. All others are
+# inline and don't show in the stream.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
@@ -54,24 +48,6 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
-def _names(tag: str, attributes: str) -> list[str]:
-    """What an element is called, without serial numbers, and `hidden` if it is.
-
-    That is its class, id and role, and a one-word label for screen readers. The id of a heading is
-    left out, as it only repeats the heading's text.
-    """
-    names = []
-    for name, quoted in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), _CAMEL_HUMP.sub("-", quoted.strip("\"'")).lower()
-        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            names += _NAME.findall(_SERIAL_NUMBER.sub("", value))
-        elif name == "aria-label" and value.isalpha():
-            names.append(value)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            names.append("hidden")
-    return sorted({name for name in names if not name.startswith(_DESCRIPTIVE)})
-
-
 class _Reader:
     """Builds the terms of a page from its tags and texts, supplying the end tags that it lacks."""
 
@@ -100,7 +76,7 @@ class _Reader:
                 self.muted_by.pop()
         elif tag in _CONTROLS and not attributes.endswith("/") or self.muted_by[-1:] == [tag]:
             self.muted_by.append(tag)
-        elif tag in ("ins", "span") and not _ASIDES.isdisjoint(_names(tag, attributes)):
+        elif tag in ("ins", "span") and not _ASIDES.isdisjoint(element_names(tag, attributes)):
             self.muted_by.append(tag)
 
     def end_block(self) -> None:
@@ -122,7 +98,7 @@ class _Reader:
         if len(self.open) > _DEEPEST:
             self.too_deep += 1
         else:
-            label = " ".join([tag, *_names(tag, attributes)]) if attributes else tag
+            label = " ".join([tag, *element_names(tag, attributes)]) if attributes else tag
             self.open.append((tag, label, []))
 
     def end(self, tags: set[str], within: set[str] | tuple = ()) -> None:
@@ -168,7 +144,7 @@ def read_page(html: str, numbered: bool = False) -> tuple[Term, list[str]]:
         at = end
         _, closing, tag, attributes = token.groups("")
         tag = tag.lower()
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or "-" in tag and frame_marks(tag):
             reader.end_block()
             if closing:
                 reader.end({tag})

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from slopefit.llm import jobs
 from slopefit.llm.html_extraction import extract_main_text, infer_wrappers, main_text
+from slopefit.llm.html_names import element_names
 from slopefit.llm.html_tokens import read_page
 from slopefit.llm.wrappers import GROUP, TEXT, Term, from_json, generalize, pattern, to_json
 from slopefit.sources.tables import read_table, report
@@ -75,6 +76,23 @@ LAYOUTS = {
     "loose": (
         "<div>{menu}</div><h1>{title}</h1>{start}{end}<div>{comments}</div><div>{advert}</div>"
     ),
+    "glued": (
+        "<div id=topmenu>{menu}</div><div id=maincontent><h1>{title}</h1>{start}"
+        "<div class=adbox2>{advert}</div>{end}<div class=commentlist><p>{advert}</div>"
+        "<div id=respond><p>{advert}</div></div><div id=rightsidebar><p>{advert}</div>"
+    ),
+    "attributes": (
+        "<article><h1>{title}</h1>{start}<div aria-hidden=true>{advert}</div><p>ADVERTISEMENT</p>"
+        "<div data-ad-slot=4>{advert}</div>{end}<div role=dialog><p>{advert}</div></article>"
+    ),
+    "custom": (
+        "<site-header>{menu}<p>{advert}</site-header><div><h1>{title}</h1><rich-text>{start}"
+        "<inline-ad>{advert}</inline-ad>{end}</rich-text></div><site-footer>{advert}</site-footer>"
+    ),
+    "columns": (
+        "<div class=content-sidebar-wrap><div class=content><h2>{title}</h2>{start}{end}</div>"
+        "<div class=sidebar><p>{advert}</div></div>"
+    ),
     "wrapped": "<div class=kb><h1>{title}</h1>{wrapped}</div><div class=kd>{comments}</div>",
 }
 
@@ -193,7 +211,9 @@ def test_articles_are_extracted_exactly_from_every_layout(spark):
     assert [(row.url, row.text) for row in found if row.text != row.article] == []
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "camel", "captioned"])
+@pytest.mark.parametrize(
+    "layout", ["semantic", "named", "camel", "captioned", "glued", "attributes", "custom"]
+)
 def test_telling_markup_needs_no_second_page(layout):
     for _, html, article in site(layout, 30):
         assert main_text(html) == article
@@ -207,6 +227,30 @@ def test_a_much_copied_article_is_not_taken_for_template(layout):
     assert [main_text(html, wrapper) for _, html, _ in rows] == [row[2] for row in rows]
 
 
+@pytest.mark.parametrize(
+    "attributes, expected",
+    [
+        ("id=item-5f3a9c0e class='post-12 storyBody'", ["item", "post", "story-body"]),
+        ("id=123e4567-e89b-12d3-a456-426614174000", []),
+        ("id=ad12345678 class='decade facade'", ["ad", "decade", "facade"]),
+        ("id=search data-address=x aria-hidden=false", ["search"]),
+    ],
+)
+def test_names_lose_only_their_generated_parts(attributes, expected):
+    assert element_names("div", attributes) == expected
+
+
+def test_pages_align_although_their_ids_are_hashes():
+    rng = random.Random(0)
+    rows = [
+        (html.replace("class=qc", f"id=item-{rng.getrandbits(64):016x}"), article)
+        for _, html, article in site("opaque", 60)
+    ]
+    wrapper = wrapper_of(*(html for html, _ in rows))
+    assert not any("Sign up" in main_text(html, wrapper) for html, _ in rows)
+    assert all(main_text(html, wrapper).startswith(article[:40]) for html, article in rows)
+
+
 def test_articles_keep_a_headline_that_they_all_share():
     markups = [f"<article><h1>Daily notes</h1><p>Day {day}</article>" for day in range(9)]
     assert main_text(markups[0], wrapper_of(*markups)) == "Daily notes\nDay 0"
