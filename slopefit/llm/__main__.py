@@ -15,11 +15,13 @@ JOBS = {
         jobs.benchmark_decontamination,
         jobs.embedding_near_dedup,
         jobs.html_extraction,
+        jobs.license_scan,
         jobs.line_dedup,
         jobs.ngram_jaccard_join,
         jobs.quality_classifier,
         jobs.source_mixing,
         jobs.substring_dedup,
+        jobs.warc_revisits,
     )
 }
 

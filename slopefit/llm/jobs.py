@@ -10,10 +10,12 @@ from slopefit.llm.decontamination import flag_contaminated
 from slopefit.llm.embedding_dedup import near_duplicate_vectors
 from slopefit.llm.html_extraction import extract_main_text
 from slopefit.llm.jaccard_join import near_duplicate_groups
+from slopefit.llm.licenses import scan_licenses
 from slopefit.llm.line_dedup import remove_boilerplate_lines
 from slopefit.llm.mixing import mix_documents, vocabulary_topic, word_count
 from slopefit.llm.quality import fit_quality_model
 from slopefit.llm.substring_dedup import remove_repeated_substrings
+from slopefit.llm.warc import parse_records, resolve_revisits
 from slopefit.llm.words import words_of
 from slopefit.sources.files import materialize
 from slopefit.sources.tables import read_table
@@ -60,6 +62,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own and the inherited licence of each `repo, path, text` in the table `files`."""
+    return scan_licenses(read_table(spark, data_dir, "files")).drop("text")
+
+
+def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-modified revisits, filled in, among the raw `record`s of the table `crawl`."""
+    return resolve_revisits(parse_records(read_table(spark, data_dir, "crawl")))
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))

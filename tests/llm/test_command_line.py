@@ -1,10 +1,11 @@
-"""Running a corpus job by name."""
+"""Running a corpus job by name. All pages, files and records are made up."""
 
 import pytest
 
 from slopefit.llm.__main__ import main
 from slopefit.sources.tables import report
 from tests.compare import assert_same_rows
+from tests.llm.test_warc import record
 
 
 def test_a_job_writes_its_result_to_a_new_folder_only(spark, tmp_path, capsys):
@@ -16,3 +17,20 @@ def test_a_job_writes_its_result_to_a_new_folder_only(spark, tmp_path, capsys):
         main(arguments)
     assert "already exists" in capsys.readouterr().err
     assert_same_rows(spark.read.parquet(arguments[-1]), [(1, None, "Some text", 9)])
+
+
+def test_licences_are_scanned_in_a_table_of_files(spark, tmp_path):
+    rows = [("r", "LICENSE", "Ask us first."), ("r", "src/a.py", "pass")]
+    files = report(spark, rows, "repo string, path string, text string")
+    files.write.parquet(f"{tmp_path}/files.parquet")
+    main(["license_scan", str(tmp_path), f"{tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("path", "license", "license_path")
+    assert_same_rows(found, [(path, "NOASSERTION", "LICENSE") for _, path, _ in rows])
+
+
+def test_revisits_are_resolved_in_a_table_of_records(spark, tmp_path):
+    crawl = report(spark, [(record("old", 0),), (record("new", 1, 304),)], "record binary")
+    crawl.write.parquet(f"{tmp_path}/crawl.parquet")
+    main(["warc_revisits", str(tmp_path), f"{tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").select("record_id", "payload")
+    assert_same_rows(found, [("new", b"old")])
