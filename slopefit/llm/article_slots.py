@@ -303,6 +303,24 @@ def _blocks(part: _Part, protected: set[_Part]) -> Iterator[int]:
         yield from _blocks(child, protected)
 
 
+def _content(aligned: Term, texts: Sequence[str]) -> _Part | None:
+    """What the page fills, without the parts that markup or captions rule out."""
+    page = _filled(aligned)
+    page = page and _without_frame(page, enclosing_chars=0)
+    page = page and _without_captioned(page, texts, page.chars)
+    # Of what is left then, a part that really encloses the article holds most.
+    return page and _without_frame(page, enclosing_chars=page.chars / 2)
+
+
+def body_labels(aligned: Term, texts: Sequence[str]) -> list[str]:
+    """The labels of the elements below the root, down to the article's main container."""
+    page = _content(aligned, texts)
+    if not page:
+        return []
+    _, body = _find_article(list(_varying(page).paths()))
+    return [part.term.label for part in body[1:] if part.tag != GROUP]
+
+
 def article_blocks(aligned: Term, texts: Sequence[str]) -> list[int]:
     """Which of a page's `texts` are its article, given a wrapper with the page aligned to it.
 
@@ -310,11 +328,7 @@ def article_blocks(aligned: Term, texts: Sequence[str]) -> list[int]:
     is that container and any siblings that continue it. The first `h1` that isn't part of the frame
     is its headline; failing that, the varying `h2` or title nearest before the longest body.
     """
-    page = _filled(aligned)
-    page = page and _without_frame(page, enclosing_chars=0)
-    page = page and _without_captioned(page, texts, page.chars)
-    # Of what is left then, a part that really encloses the article holds most.
-    page = page and _without_frame(page, enclosing_chars=page.chars / 2)
+    page = _content(aligned, texts)
     if not page:
         return []
     headline, body = _find_article(list(_varying(page).paths()))

@@ -3,86 +3,181 @@
 No task sees all pages of a host. Each first merges its pages that have the same shape. The shapes
 of a host are then aligned in salted groups, and last the few results of those. All merges stream,
 and follow the shapes' hashes, so a wrapper doesn't depend on how the pages were partitioned.
+
+A wrapper travels with every page that it is applied to. So a host whose wrapper grows large gets
+one for each layout instead. No term is ever left out of a wrapper.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from slopefit.errors import InvalidParams
-from slopefit.llm.article_slots import article_blocks
+from slopefit.llm.article_slots import article_blocks, body_labels
 from slopefit.llm.html_tokens import read_page
-from slopefit.llm.relational import annotate
+from slopefit.llm.relational import annotate, regroup, summarize
 from slopefit.llm.urls import host_of
 from slopefit.llm.words import small_slices, utf8
-from slopefit.llm.wrappers import Term, from_json, generalize, most_common_part, pattern, to_json
+from slopefit.llm.wrappers import (
+    ROOT,
+    Term,
+    from_json,
+    generalize,
+    pattern,
+    place_within,
+    places,
+    term_count,
+    to_json,
+)
 from slopefit.sources.files import materialize
 
-_SCHEMA = "host string, shape long, pages long, pattern string, wrapper string"
+_SCHEMA = "host string, layout long, shape long, pages long, pattern string, wrapper string"
+_ARROW_SCHEMA = pa.schema(
+    (name, pa.string() if kind == "string" else pa.int64())
+    for name, kind in map(str.split, _SCHEMA.split(","))
+)
 _ROWS_PER_BATCH = 256
 
+# A container on fewer pages, such as one named after its article, is no layout of its own. Its
+# pages share the wrapper of the element around it, and so know the site's frame.
+_LAYOUT_PAGES = 16
+
+_Key = tuple[str, int, int]
+
 
 def _decoded(html: pa.Array) -> Iterator[str]:
     return (page.decode("utf-8-sig", "replace") for page in utf8(html))
 
 
-def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
-    for some in batched(wrappers, _ROWS_PER_BATCH):
-        rows = [(*key, term.pages, pattern(term), to_json(term)) for key, term in some]
-        names = ["host", "shape", "pages", "pattern", "wrapper"]
-        yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
+def _as_batches(wrappers: Iterable[tuple[_Key, Term | None]]) -> Iterator[pa.RecordBatch]:
+    def fields(term: Term | None) -> tuple:
+        return (term.pages, pattern(term), to_json(term)) if term else (None, None, None)
+
+    for rows in batched(((*key, *fields(term)) for key, term in wrappers), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_ARROW_SCHEMA)
 
 
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in small_slices(batch["html"]):
-            merged: dict[tuple[str, int], Term] = {}
+            merged: dict[_Key, Term] = {}
             for host, html in zip(batch["host"][rows].to_pylist(), _decoded(batch["html"][rows])):
                 page, _ = read_page(html)
-                key = host, xxh3_64_intdigest(pattern(page).encode()) >> 1
+                key = host, ROOT, xxh3_64_intdigest(pattern(page).encode()) >> 1
                 merged[key] = generalize(merged[key], page) if key in merged else page
             yield from _as_batches(merged.items())
 
 
-def _align_shapes(shapes: DataFrame, salts: int, max_terms: int) -> DataFrame:
-    """One wrapper for each host and salt, with the salt as its `shape`."""
+def _align_shapes(shapes: DataFrame, salts: int, max_terms: int | None = None) -> DataFrame:
+    """One wrapper for each host, layout and salt, with the salt as its `shape`.
+
+    It is null if it, or one that goes into it, outgrows `max_terms`.
+    """
 
-    def infer(rows: Iterator[dict]) -> Term:
+    def infer(rows: Iterator[dict]) -> Term | None:
         wrapper = None
         for _, equal in groupby(rows, itemgetter("shape")):
-            shape = reduce(generalize, (from_json(row["wrapper"]) for row in equal))
-            wrapper = most_common_part(generalize(wrapper, shape) if wrapper else shape, max_terms)
+            if (first := next(equal)["wrapper"]) is None:
+                return None
+            others = (from_json(row["wrapper"]) for row in equal)
+            shape = reduce(generalize, others, from_json(first))
+            wrapper = generalize(wrapper, shape) if wrapper else shape
+            if max_terms and term_count(wrapper) > max_terms:
+                return None
         return wrapper
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        groups = groupby(rows, itemgetter("host", "salt"))
+        groups = groupby(rows, itemgetter(*keys))
         return _as_batches((key, infer(group)) for key, group in groups)
 
-    salted = shapes.select("host", "shape", "wrapper", F.pmod("shape", salts).alias("salt"))
-    ordered = salted.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
+    keys = "host", "layout", "salt"
+    salted = shapes.withColumn("salt", F.pmod("shape", salts)).select(*keys, "shape", "wrapper")
+    ordered = salted.repartition(*keys).sortWithinPartitions(*keys, "shape")
     return ordered.mapInArrow(align, _SCHEMA)
 
 
+def _route(html: Column) -> Column:
+    """The places from the root down to the container that, by this page alone, has the article."""
+
+    @F.arrow_udf("array<long>")
+    def route(html: pa.Array) -> pa.Array:
+        pages = (page for rows in small_slices(html) for page in _decoded(html[rows]))
+        labels = (body_labels(*read_page(page, numbered=True)) for page in pages)
+        routes = [list(accumulate(path, place_within, initial=ROOT)) for path in labels]
+        return pa.array(routes, pa.list_(pa.int64()))
+
+    return route(html)
+
+
+def _shapes_by_layout(pages: DataFrame) -> DataFrame:
+    """The shapes of rows of `host, html`, once for each layout whose container they have."""
+
+    @F.arrow_udf("array<long>")
+    def places_in(wrappers: pa.Array) -> pa.Array:
+        found = [sorted({*places(from_json(wrapper.as_py()))}) for wrapper in wrappers]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    keys = ["host", "layout"]
+    shapes = materialize(pages.mapInArrow(_merge_equal_shapes, _SCHEMA).drop("pattern"), "shapes")
+    held = shapes.withColumn("layout", F.explode(places_in("wrapper"))).drop("wrapper")
+    held = materialize(held.groupBy(*keys, "shape").agg(F.sum("pages").alias("pages")), "places")
+    counts = summarize(held, keys, F.sum("pages").alias("pages"))
+    common = counts.where((F.col("pages") >= _LAYOUT_PAGES) | (F.col("layout") == ROOT))
+    routes = pages.select("host", _route(F.col("html")).alias("route"))
+    routes = materialize(routes.distinct(), "routes")
+    steps = routes.select("*", F.posexplode("route").alias("depth", "layout"))
+    innermost = F.max_by("layout", "depth").alias("layout")
+    layouts = regroup(steps.join(common, keys), ["host", "route"], innermost).select(*keys)
+    members = held.join(materialize(layouts.distinct(), "layouts"), keys).drop("pages")
+    return shapes.drop("layout").join(members, ["host", "shape"])
+
+
 def infer_wrappers(pages: DataFrame, salts: int = 256, max_terms: int = 2000) -> DataFrame:
-    """`host, pages, pattern, wrapper` for every host among the rows of `url, html`.
+    """`host, layout, pages, pattern, wrapper` for every host among the rows of `url, html`.
 
     `pattern` is the expression for reading, and `wrapper` the same with its statistics, as JSON.
-    A wrapper stores its `max_terms` most frequent terms. Repeated pages each count; those without
-    markup or an absolute URL don't.
+    Repeated pages each count; those without markup or an absolute URL don't.
+
+    A host has one wrapper, whose `layout` is `ROOT`, unless that outgrows `max_terms`. Then it has
+    one for each container in which its articles stand, with the container's place as `layout`.
+    Such a wrapper comes from all pages that have the container, even if their own article is
+    elsewhere, and it is kept whole however large it is.
     """
     if salts < 1 or max_terms < 1:
         raise InvalidParams("salts and max_terms must be at least 1")
     known = pages.select(host_of("url").alias("host"), F.col("html").cast("string")).dropna()
     shapes = known.mapInArrow(_merge_equal_shapes, _SCHEMA)
-    wrappers = _align_shapes(_align_shapes(shapes, salts, max_terms), 1, max_terms)
-    return materialize(wrappers.drop("shape"), "wrappers")
+    by_host = _align_shapes(_align_shapes(shapes, salts, max_terms), 1, max_terms)
+    by_host = materialize(by_host.drop("shape"), "wrappers")
+    large = by_host.where(F.isnull("wrapper")).select("host")
+    if large.isEmpty():
+        return by_host
+    by_layout = _align_shapes(_align_shapes(_shapes_by_layout(known.join(large, "host")), salts), 1)
+    by_layout = materialize(by_layout.drop("shape"), "layout-wrappers")
+    return by_host.where(F.isnotnull("wrapper")).union(by_layout)
+
+
+def _with_layout(pages: DataFrame, wrappers: DataFrame, name: str) -> DataFrame:
+    """Add the innermost place on each page's route for which its host has a wrapper."""
+    split = wrappers.where(F.col("layout") != ROOT)
+    if split.isEmpty():
+        return pages.withColumn(name, F.lit(ROOT))
+
+    def layout(fact: Column) -> dict[str, Column]:
+        route = _route(F.when(fact.isNotNull(), F.col("html").cast("string")))
+        known = F.filter(route, lambda place: F.array_contains(fact["layouts"], place))
+        return {name: F.coalesce(F.try_element_at(known, F.lit(-1)), F.lit(ROOT))}
+
+    layouts = summarize(split, ["host"], F.collect_list("layout").alias("layouts"))
+    return annotate(pages, materialize(layouts, "host-layouts"), {"host": host_of("url")}, layout)
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -116,9 +211,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    layout = f"layout_{uuid4().hex}"
     return annotate(
-        pages,
-        wrappers.select("host", "wrapper"),
-        {"host": host_of("url")},
+        _with_layout(pages, wrappers, layout),
+        wrappers.select("host", "layout", "wrapper"),
+        {"host": host_of("url"), "layout": F.col(layout)},
         lambda fact: {"text": extract(F.col("html").cast("string"), fact["wrapper"])},
-    )
+    ).drop(layout)

@@ -13,11 +13,14 @@ from itertools import batched
 from operator import add
 from typing import NamedTuple
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 TEXT = "#text"
 GROUP = "#group"
 
+# The place of the outermost element, which every page has.
+ROOT = 0
+
 _LONGEST_SQUARE = 4
 _DIGESTS = 16
 
@@ -207,23 +210,24 @@ def generalize(one: Term, other: Term, count_pages: _Count = add) -> Term:
     )
 
 
-def _all_terms(term: Term) -> Iterator[Term]:
-    yield term
-    for child in term.body:
-        yield from _all_terms(child)
+def term_count(term: Term) -> int:
+    """The size of an expression."""
+    return 1 + sum(map(term_count, term.body))
 
 
-def most_common_part(wrapper: Term, max_terms: int) -> Term:
-    """The wrapper without its rarest terms. A page that has them adds them again when aligned."""
-    counts = sorted((term.pages for term in _all_terms(wrapper)), reverse=True)
-    if len(counts) <= max_terms:
-        return wrapper
+def place_within(parent: int, label: str) -> int:
+    """An element's place: a hash of the labels down to it. Only terms in one place ever align."""
+    return xxh3_64_intdigest(label.encode(), parent) >> 1
 
-    def trim(term: Term) -> Term:
-        common = (trim(child) for child in term.body if child.pages > counts[max_terms])
-        return term._replace(body=tuple(common))
 
-    return trim(wrapper)
+def places(term: Term, place: int = ROOT) -> Iterator[int]:
+    """The places of an expression's elements, some of them more than once."""
+    yield place
+    for child in term.body:
+        if child.label.startswith(GROUP):
+            yield from places(child, place)
+        elif child.label != TEXT:
+            yield from places(child, place_within(place, child.label))
 
 
 def pattern(term: Term) -> str:

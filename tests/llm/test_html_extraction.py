@@ -4,6 +4,7 @@ import random
 import re
 from functools import reduce
 from html import escape, unescape
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -290,6 +291,39 @@ def test_a_trimmed_wrapper_loses_no_text(spark):
     assert all(row.text == row.article for row in found)
 
 
+def test_a_small_bound_on_terms_changes_no_text(spark):
+    rows = pages(spark, [row for layout in LAYOUTS for row in site(layout, 60)])
+    odd = pages(spark, [(None, "<p>x", "x"), ("https://opaque.example/none", None, "")])
+    found = extract_main_text(rows.union(odd), infer_wrappers(rows, max_terms=12))
+    assert found.columns == [*rows.columns, "text"]
+    assert [row.text == row.article for row in found.collect()] == [True] * (60 * len(LAYOUTS) + 2)
+
+
+def test_the_layouts_of_a_large_host_give_the_same_texts_as_on_hosts_of_their_own(spark):
+    plain = site("opaque", 30)
+    apart = [
+        (f"https://{name}.example/", html.replace("class=q", f"class=q{name}"), article)
+        for number, name in enumerate(map("".join, product("bcfghjkmvw", repeat=2)))
+        for _, html, article in plain[: 30 if number % 5 else 20]
+    ]
+    together = pages(spark, [("https://large.example/", *row[1:]) for row in apart])
+    wrappers = infer_wrappers(together)
+    found = extract_main_text(together, wrappers).collect()
+    expected = dict(extract_main_text(pages(spark, apart)).select("html", "text").collect())
+    assert sum(row.text == expected[row.html] for row in found) == len(found) == len(apart)
+    assert not any("Sign up" in row.text for row in found)
+    assert sorted(row.pages for row in wrappers.collect()) == [20] * 20 + [30] * 80
+
+
+def test_containers_named_after_their_articles_share_a_wrapper(spark):
+    frame = "<div class=ka><h1>The Site</h1></div><div class=kb><div id=q{0}><p>All of {0}</div>"
+    names = map("".join, product("bcfgh", repeat=2))
+    rows = pages(spark, [("http://a.example/", frame.format(n), f"All of {n}") for n in names])
+    wrappers = infer_wrappers(rows, max_terms=2)
+    assert [row.pages for row in wrappers.collect()] == [25]
+    assert all(row.text == row.article for row in extract_main_text(rows, wrappers).collect())
+
+
 def test_the_provided_pages_give_their_article_elements(spark, sample_dir):
     found = {row.page_id: row for row in jobs.html_extraction(spark, sample_dir).collect()}
     for page in read_table(spark, sample_dir, "pages").collect():
