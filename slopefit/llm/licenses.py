@@ -1,6 +1,6 @@
 """Which licence governs each file of a set of repositories.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors.
+The passages of each file are compared with templates by the cosine of sparse TF-IDF vectors.
 A file that names no licence takes that of the licence file in the nearest directory above it.
 Notices repeat endlessly, so each distinct passage is scored once, and each distinct directory looks
 for its ancestors once.
@@ -20,9 +20,6 @@ from slopefit.sources.tables import report
 # SPDX's word for a licence that couldn't be determined.
 UNRECOGNIZED = "NOASSERTION"
 
-# A passage speaks of licensing if it has one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "released", "distribut", "permission", "warrant")
-
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 )
@@ -30,52 +27,75 @@ _COMMENT_MARK = r"(?:#|//|/\*|\*|--|;|%|<!--)"
 _HEADER_END = rf"(?m)\*/|-->|^[ \t]*+(?!{_COMMENT_MARK}|$)"
 _BLANK_LINE = r"\n[ \t\r#/*;%-]*\n"
 
+# The square of a damped count, (1 + ln n)², is at most 4/e times n, and so less than this times n.
+_SQUARE_PER_OCCURRENCE = 1.472
+
 
 def _passages(is_license_file: Column) -> Column:
     """What may be a notice: any paragraph, line or sentence, the header, a whole licence file."""
-
-    def has_cue(text: Column) -> Column:
-        return F.lower(text).rlike("|".join(CUES))
-
     text = F.col("text")
     pieces = F.concat(
         F.array(F.when(is_license_file, text), F.split(text, _HEADER_END, 2)[0]),
         *(F.split(text, border) for border in (_BLANK_LINE, "\n", r"(?<=\.)\s")),
     )
-    return F.when(has_cue(text), F.array_distinct(F.filter(pieces, has_cue)))
+    return F.array_distinct(F.array_compact(pieces))
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Damped counts of words and version numbers, among which "2.0" is "2"."""
-    plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
+def _terms(text: Column) -> Column:
+    """Words and version numbers, among which "2.0" is "2"."""
+    plain = F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", "")
     plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
-    terms = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    counts = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
-    return counts.agg((1 + F.log(F.count("*"))).alias("tf"))
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+
+def _can_reach(threshold: float, passage: Column, vocabulary: Sequence[str]) -> Column:
+    """False only if no template's cosine with the passage can reach the threshold.
+
+    No cosine exceeds the share of a vector that lies in the templates' words. Counts alone bound
+    that share, as no word has a greater IDF than an unknown one, so this takes no shuffle.
+    """
+    # Cosines are rounded to nine digits before they are compared.
+    share = max(threshold - 1e-9, 0) ** 2
+
+    def has_enough_known(terms: Column) -> Column:
+        def outweighs(unknown: Column) -> Column:
+            known = _SQUARE_PER_OCCURRENCE * (F.size(terms) - F.size(unknown))
+            return known * (1 - share) > F.size(F.array_distinct(unknown)) * share
+
+        return F.exists(F.array(F.filter(terms, lambda term: ~term.isin(vocabulary))), outweighs)
+
+    # An array of one element makes Spark compute that element once, however often it is used.
+    return F.exists(F.array(_terms(passage)), has_enough_known)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """Damped counts of the terms."""
+    counts = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
+    return counts.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[Template], n: int) -> DataFrame:
     """An inverted index: each `term`, its `idf` among the `n` licences, and its `postings`."""
     rows = [(number, *template) for number, template in enumerate(templates)]
     texts = report(spark, rows, "template int, license string, text string")
-    terms = _term_frequencies(texts, "template", "license")
+    terms = _term_frequencies(texts, "template", "license", "text")
+    capitals = F.upper("term")
+    terms = terms.withColumn("acronym", F.when(F.contains("text", capitals), capitals))
     idfs = terms.groupBy("term").agg(F.log1p(n / F.count_distinct("license")).alias("idf"))
     weights = terms.join(idfs, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weights.groupBy("template").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    postings = F.collect_list(F.struct("template", "license", "norm", "weight")).alias("postings")
+    posting = F.struct("template", "license", "norm", "weight", "acronym")
+    postings = F.collect_list(posting).alias("postings")
     index = weights.join(norms, "template").groupBy("term", "idf").agg(postings)
     return materialize(index, "license-templates")
 
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[Template], threshold: float
-) -> DataFrame:
-    """`passage, similarity, evidence, license` where the nearest template reaches the threshold.
+def _best_templates(passages: DataFrame, index: DataFrame, n: int, threshold: float) -> DataFrame:
+    """`passage, similarity, evidence, license, acronym` where a template reaches the threshold.
 
     `evidence` is the length of the part of the template's vector that the passage covers.
+    `acronym` is set if the two share a single word, and the template has that in capitals.
     """
-    n = len({template.license for template in templates})
-    index = _template_vectors(passages.sparkSession, templates, n)
     terms = _term_frequencies(passages, "passage").join(index.drop("postings"), "term", "left")
     # A word that no template has is as telling as the rarest that one has.
     terms = terms.withColumn("value", F.col("tf") * F.coalesce("idf", F.log1p(F.lit(n))))
@@ -90,12 +110,16 @@ def _best_templates(
     products = (
         postings.select("passage", "length", "value", F.inline("postings"))
         .groupBy("passage", "length", "template", "license", "norm")
-        .agg(F.expr("sum(value * weight) AS product"))
+        .agg(
+            F.expr("sum(value * weight) AS product"),
+            F.expr("if(count(*) = 1, max(acronym), NULL) AS acronym"),
+        )
     )
     match = F.struct(
         F.expr("round(product / length / norm, 9) AS similarity"),
         F.expr("round(product / length, 9) AS evidence"),
         "license",
+        "acronym",
     )
     best = summarize(products, ["passage"], F.max(match).alias("best")).select("passage", "best.*")
     return best.where(F.col("similarity") >= threshold)
@@ -113,21 +137,29 @@ def _directory() -> Column:
 
 def _own_licenses(files: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     """`repo, path, is_license_file, found` for licence files and files that have a notice."""
+    n = len({template.license for template in templates})
+    index = _template_vectors(files.sparkSession, templates, n)
+    vocabulary = [row.term for row in index.select("term").collect()]
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
+    hopeful = F.filter(
+        _passages(is_license_file), lambda passage: _can_reach(threshold, passage, vocabulary)
+    )
     passages = files.select(
         _repo().alias("repo"),
         "path",
         is_license_file.alias("is_license_file"),
-        F.explode_outer(_passages(is_license_file)).alias("text"),
+        F.explode_outer(hopeful).alias("text"),
     ).where("path IS NOT NULL AND (is_license_file OR text IS NOT NULL)")
     passages = materialize(passages.withColumn("passage", F.xxhash64("text")), "notices")
     distinct = passages.select("passage", "text").dropna().dropDuplicates(["passage"])
-    matches = _best_templates(distinct, templates, threshold)
+    matches = _best_templates(distinct, index, n, threshold)
     found = F.struct(
         "evidence", F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"), "similarity"
     )
+    # In running text only its capitals tell a lone "MIT" from the German word "mit".
+    is_meant = F.expr("acronym IS NULL OR is_license_file OR contains(text, acronym)")
     per_file = passages.join(matches, "passage", "left").groupBy("repo", "path", "is_license_file")
-    per_file = per_file.agg(F.max(found).alias("found"))
+    per_file = per_file.agg(F.max(F.when(is_meant, found)).alias("found"))
     return materialize(per_file.where("is_license_file OR found.evidence > 0"), "own-licenses")
 
 
@@ -149,9 +181,10 @@ def scan_licenses(
 
     Adds these columns, which replace any of the same name:
 
-    - `own_license` and its cosine, `similarity`: each passage that has one of the `CUES`, anywhere
-      in the text, is given its nearest template. Of those that reach `threshold`, the longest
-      match counts, so a licence outweighs the "All rights reserved" above it.
+    - `own_license` and its cosine, `similarity`: each passage, anywhere in the text, is given its
+      nearest template. Of those that reach `threshold`, the longest match counts, so a licence
+      outweighs the "All rights reserved" above it. Outside licence files, a match that rests on
+      one acronym alone needs it in capitals.
     - `inherited_license` and `license_path`, from the nearest file named like LICENSE or COPYING.
       Of several in a directory the longest match counts. One that matches nothing, or has no text,
       gives `UNRECOGNIZED` and still hides those above it.

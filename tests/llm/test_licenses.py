@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slopefit.llm.license_templates import Template, default_templates
-from slopefit.llm.licenses import CUES, UNRECOGNIZED, scan_licenses
+from slopefit.llm.licenses import UNRECOGNIZED, scan_licenses
 from slopefit.sources.tables import read_table, report
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_others_untouched, with_clashes
@@ -26,9 +26,8 @@ def longest_text(license_id: str) -> str:
     return max((text for name, text in default_templates() if name == license_id), key=len)
 
 
-def test_every_template_has_a_cue_and_finds_itself(spark):
+def test_every_template_finds_itself(spark):
     templates = default_templates()
-    assert all(any(cue in text.lower() for cue in CUES) for _, text in templates)
     rows = [(name, f"{i}.txt", text) for i, (name, text) in enumerate(templates)]
     found = scan_licenses(files(spark, rows)).collect()
     assert all(row.license == row.repo and row.similarity == 1 for row in found)
@@ -51,6 +50,52 @@ def test_headers_are_recognized_through_comment_marks_and_rewording(spark):
     assert dict(found.select("text", "license").collect()) == cases
 
 
+def test_a_bare_title_names_a_licence_wherever_it_stands(spark):
+    cases = [
+        ("LICENSE", MIT, "MIT"),
+        ("header.py", "# CC BY-NC 4.0\nx = 1", "CC-BY-NC-4.0"),
+        ("poem.txt", "Roses are red\n\nCC BY-NC 4.0\n\nViolets are blue", "CC-BY-NC-4.0"),
+        ("plain.txt", "A universal remote, version 1.0", "MIT"),
+        ("data/LICENSE", "CC0 1.0 Universal", "CC0-1.0"),
+        ("data/table.csv", "1,2", "CC0-1.0"),
+    ]
+    found = scan_licenses(files(spark, [("r", path, text) for path, text, _ in cases]))
+    assert_same_rows(found.select("path", "text", "license"), cases)
+
+
+def test_an_ordinary_word_is_not_taken_for_an_acronym(spark):
+    cases = [
+        ("README.md", "## Terms\n\nMIT", "MIT"),
+        ("brief.txt", "Wir kommen alle\nmit.", None),
+        ("lower.txt", "released under the mit license", "MIT"),
+        ("both.txt", "Mit. All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("lib/LICENSE", "mit", "MIT"),
+    ]
+    found = scan_licenses(files(spark, [("r", path, text) for path, text, _ in cases]))
+    assert_same_rows(found.select("path", "text", "license"), cases)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
+def test_no_passage_that_reaches_the_threshold_is_skipped(spark, threshold):
+    rng, known = random.Random(0), ["red", "green", "blue", "black"]
+    templates = [Template("A", "red red red green green green"), Template("B", "blue black")]
+    texts = [" ".join(rng.choices([*known * 2, *"uvwxyz"], k=1 + i % 14)) for i in range(1000)]
+    texts += [f"{text} {extra}" for _, text in templates for extra in ("", "u v w x")]
+
+    def unit_vector(text: str) -> Counter:
+        damped = {word: 1 + math.log(n) for word, n in Counter(text.split()).items()}
+        return Counter({word: tf / math.hypot(*damped.values()) for word, tf in damped.items()})
+
+    def similarity(text: str) -> float | None:
+        ours, others = unit_vector(text), (unit_vector(wording) for _, wording in templates)
+        best = round(max(sum(ours[word] * other[word] for word in known) for other in others), 9)
+        return best if best >= threshold else None
+
+    rows = files(spark, [("r", str(i), text) for i, text in enumerate(texts)])
+    found = scan_licenses(rows, templates, threshold).select("path", "similarity")
+    assert_same_rows(found, [(str(i), similarity(text)) for i, text in enumerate(texts)])
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [Template("A", "license red red green"), Template("B", "license blue")]
     text = "license red green green stranger"
